@@ -192,3 +192,15 @@ class FeatureTables:
         facts = hot.join(hot.join(spread(pairs), self.users, [USER]), self.businesses, [BUSINESS])
         derived = business_interactions(user_ratios(fill_gaps(facts, self.means)))
         return derived.select(*pairs.columns, *(f for f in features if f not in pairs.columns))
+
+
+def feature_matrices(
+    train: DataFrame, val: DataFrame, side: SideTables
+) -> tuple[DataFrame, DataFrame]:
+    """The training and the validation rows with their features, each named in ``dataset``."""
+    tables = FeatureTables.build(side).materialized()
+
+    def matrix(name: str, ratings: DataFrame) -> DataFrame:
+        return tables.attach(ratings).select(F.lit(name).alias("dataset"), "*")
+
+    return matrix("train", train), matrix("val", val)

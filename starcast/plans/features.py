@@ -14,7 +14,7 @@ from starcast.functions.sentiment import lexicon_score
 from starcast.operators import features
 from starcast.operators.activity import business_totals, checkin_amounts, photo_amounts, tip_amounts
 from starcast.operators.audit import require_unique_ids
-from starcast.operators.features import FEATURES, FeatureTables
+from starcast.operators.features import FEATURES
 from starcast.operators.ranking import preview
 from starcast.operators.ratings import labelled
 from starcast.operators.scaling import Scaler
@@ -80,22 +80,13 @@ def optional_business_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.optional_features(*tables)
 
 
-def feature_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The training and the validation rows with their features, each named in ``dataset``."""
-    tables = FeatureTables.build(SideTables.read(spark, data_dir)).materialized()
-    train, val = (
-        tables.attach(ratings).select(F.lit(name).alias("dataset"), "*")
-        for name, ratings in zip(("train", "val"), read_train_and_val(spark, data_dir))
-    )
-    return train, val
-
-
 def feature_matrix_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the 26 features of every training and validation row, and a preview of five."""
-    require_unique_ids(SideTables.read(spark, data_dir))
-    train, val = feature_matrices(spark, data_dir)
+    side = SideTables.read(spark, data_dir)
+    require_unique_ids(side)
+    train, val = features.feature_matrices(*read_train_and_val(spark, data_dir), side)
     with open_store(spark, output_dir, "feature_matrix").commit() as commit:
         train, val = in_parallel(
             spark,
@@ -111,7 +102,8 @@ def standardized_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feature matrix as z-scores. The training statistics are published for later scoring."""
-    train, val = feature_matrices(spark, data_dir)
+    side = SideTables.read(spark, data_dir)
+    train, val = features.feature_matrices(*read_train_and_val(spark, data_dir), side)
     scaler = Scaler.fit(labelled(train), FEATURES)
     with open_store(spark, output_dir, "standardized_features").commit() as commit:
         scaler.save(spark, commit.folder("scaler"))

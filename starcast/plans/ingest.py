@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS
 from starcast.operators.merge import newest_records
 from starcast.sources.csv_lines import parse_rating_lines
-from starcast.sources.json_lines import FEED_FIELDS, parse_json_lines
+from starcast.sources.json_lines import FEED_FIELDS, parse_json_lines, read_json_lines
 from starcast.sources.lines import accepted, quarantine
 from starcast.sources.scratch import materialize
 from starcast.sources.store import open_store
@@ -21,11 +21,6 @@ from starcast.sources.tables import read_table
 _BY_LINE = ["line_id"]
 
 
-def parsed_json_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    """The delivered JSON lines of some feeds, by default all, parsed once for any number of uses."""
-    return materialize(parse_json_lines(read_table(spark, data_dir, "json_lines"), *feeds))
-
-
 def ingest_ratings_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -64,7 +59,7 @@ def ingest_businesses_json(
 
     All accepted versions stay in ``business_lines``, so deliveries may come in any order.
     """
-    parsed = parsed_json_lines(spark, data_dir, "business")
+    parsed = read_json_lines(spark, data_dir, "business")
     with open_store(spark, output_dir, "ingest_businesses").commit() as commit:
         commit.upsert("business_lines", accepted(parsed), _BY_LINE)
         newest = newest_records(commit.read("business_lines"), BUSINESS)
@@ -88,7 +83,7 @@ def ingest_tips_photos_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load delivered tip and photo lines into the tables ``tips`` and ``photos``, texts intact."""
-    parsed = parsed_json_lines(spark, data_dir, "tip", "photo")
+    parsed = read_json_lines(spark, data_dir, "tip", "photo")
     with open_store(spark, output_dir, "ingest_tips_photos").commit() as commit:
         for feed, table in (("tip", "tips"), ("photo", "photos")):
             records = accepted(parsed.where(F.col("feed") == feed))

@@ -13,10 +13,9 @@ from starcast.functions.sentiment import EXPLORATORY_LEXICON
 from starcast.operators import profiling
 from starcast.operators.activity import business_totals, checkin_amounts, photo_amounts, tip_amounts
 from starcast.operators.audit import integrity_audit
-from starcast.operators.features import FEATURES, FeatureTables
+from starcast.operators.features import FEATURES, FeatureTables, feature_matrices
 from starcast.operators.ratings import labelled
 from starcast.operators.skew import spread
-from starcast.plans.features import feature_matrices
 from starcast.sources.store import open_store
 from starcast.sources.tables import SideTables, read_table, read_train_and_val
 
@@ -100,5 +99,6 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's spread, correlation with stars and drift, to spot those that are of no use."""
-    train, val = feature_matrices(spark, data_dir)
+    side = SideTables.read(spark, data_dir)
+    train, val = feature_matrices(*read_train_and_val(spark, data_dir), side)
     return profiling.screen_features(labelled(train), val, FEATURES)

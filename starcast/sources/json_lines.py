@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, USER
 from starcast.functions.strict_json import as_integer, as_map, as_number, as_text, members
 from starcast.sources.lines import LINE_COLUMNS, is_blank, status_for
+from starcast.sources.scratch import materialize
+from starcast.sources.tables import read_table
 
 # The fields of each feed. The first is the id, without which a line is rejected.
 FEED_FIELDS = {
@@ -78,3 +80,8 @@ def parse_json_lines(lines: DataFrame, *feeds: str) -> DataFrame:
         reason = reason.when(F.col("feed") == feed, _field_fault(FEED_FIELDS[feed]))
     checked = typed.withColumn("reason", reason).drop("members")
     return checked.withColumn("status", status_for("reason"))
+
+
+def read_json_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    """The delivered JSON lines of some feeds, parsed once for any number of uses."""
+    return materialize(parse_json_lines(read_table(spark, data_dir, "json_lines"), *feeds))

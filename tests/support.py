@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import os
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.operators.trees import TreeSettings
 from starcast.session import HOT_KEY_ROWS, LONG_HISTORY, SMALL_INPUT_BYTES
 from starcast.sources.tables import SCHEMAS
 
@@ -27,6 +28,9 @@ SKEW_EVERYWHERE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# For tests of what surrounds the trees. The standard settings have their own tests of accuracy.
+FEW_TREES = TreeSettings(n_trees=2)
+
 
 def sample_tables(scale: str) -> str:
     """The folder of sample tables at one scale."""
@@ -43,12 +47,11 @@ def frame(spark: SparkSession, rows: Sequence[tuple], schema: str = "train_ratin
     return spark.createDataFrame(_arrow(rows, schema))
 
 
-def add_file(folder: Path, table: str, rows: Sequence[tuple] | pa.Table) -> None:
+def add_file(folder: Path, table: str, rows: Sequence[tuple]) -> None:
     """Add a Parquet file to an input table in a folder of tables."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    content = rows if isinstance(rows, pa.Table) else _arrow(rows, table)
-    pq.write_table(content, path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow(rows, table), path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
 def tuples(df: DataFrame) -> list[tuple]:
@@ -72,6 +75,18 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def rmse(scored: pd.DataFrame, prediction: str) -> float:
+    """A prediction's root mean squared error over the rows with stars."""
+    return ((scored[prediction] - scored.stars) ** 2).mean() ** 0.5
+
+
+def gain_over_the_mean(scored: pd.DataFrame, prediction: str, data_dir: str) -> float:
+    """By what share a prediction's RMSE is below that of always predicting the training mean."""
+    assert scored[prediction].notna().all()
+    mean = run_sql("SELECT avg(stars) FROM train_ratings", data_dir)[0][0].as_py()
+    return 1 - rmse(scored, prediction) / rmse(scored.assign(mean=mean), "mean")
+
+
 def _ordered(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -106,3 +121,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def assert_scalable_plan(df: DataFrame) -> None:
+    """With automatic broadcasts off, the plan has no broadcast, cross join or Python step."""
+    plan = plan_of(df)
+    for operator in ("Broadcast", "CartesianProduct", "EvalPython", "InPandas"):
+        assert operator not in plan
