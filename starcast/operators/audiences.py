@@ -16,8 +16,7 @@ from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.functions.numeric import NOISE, sql_double
 from starcast.operators.co_ratings import co_ratings, look_up_co_ratings
 from starcast.operators.ranking import number_rows
-from starcast.operators.ratings import RatingMatrix, labelled
-from starcast.operators.skew import HotKeys
+from starcast.operators.ratings import RatingMatrix
 from starcast.sources.scratch import materialize
 
 _SIZED_PAIR = [*BUSINESS_PAIR, "audience_a", "audience_b"]
@@ -27,10 +26,11 @@ def shared_audiences(
     ratings: DataFrame, min_overlap: float = 0.5, min_audience: int = 5
 ) -> DataFrame:
     """Pairs whose common users make up at least ``min_overlap`` of the users of either."""
-    hot = HotKeys.find(ratings)
-    members = materialize(_ordered_members(ratings, min_audience, hot))
-    candidates = _candidates(members, min_overlap - NOISE)
-    audiences = RatingMatrix(members.drop("position"), hot, long_users=None)
+    matrix = RatingMatrix.of(ratings)
+    members = materialize(_members(matrix, min_audience))
+    ordered = number_rows(members, [BUSINESS], ["activity", USER], "position", matrix.hot)
+    candidates = _candidates(matrix.with_cells(ordered.drop("activity")), min_overlap - NOISE)
+    audiences = matrix.with_cells(members.drop("activity"))
     return (
         look_up_co_ratings(audiences, candidates)
         .groupBy(_SIZED_PAIR)
@@ -41,22 +41,20 @@ def shared_audiences(
     )
 
 
-def _ordered_members(ratings: DataFrame, min_audience: int, hot: HotKeys) -> DataFrame:
-    """The users of each large enough audience, with its size and their ``position`` in it."""
-    members = labelled(ratings).select(PAIR).dropna().distinct()
+def _members(matrix: RatingMatrix, min_audience: int) -> DataFrame:
+    """The users of each large enough ``audience``, with its size and their own ``activity``."""
+    members, hot = matrix.cells.select(PAIR), matrix.hot
     sizes = members.groupBy(BUSINESS).agg(F.count("*").alias("audience"))
-    activity = members.groupBy(USER).agg(F.count("*").alias("activity"))
-    members = hot.join(members, activity, [USER])
-    members = hot.join(members, sizes.where(f"audience >= {min_audience}"), [BUSINESS], "inner")
-    return number_rows(members, [BUSINESS], ["activity", USER], "position", hot).drop("activity")
+    members = hot.join(members, members.groupBy(USER).agg(F.count("*").alias("activity")), [USER])
+    return hot.join(members, sizes.where(f"audience >= {min_audience}"), [BUSINESS], "inner")
 
 
-def _candidates(members: DataFrame, min_overlap: float) -> DataFrame:
+def _candidates(ordered: RatingMatrix, min_overlap: float) -> DataFrame:
     """The pairs that could reach the overlap if all users after their last match were common."""
     overlap = sql_double(min_overlap)
-    front = members.where(f"audience - position + 1 >= {overlap} * audience")
+    front = materialize(ordered.cells.where(f"audience - position + 1 >= {overlap} * audience"))
     matches = (
-        co_ratings(RatingMatrix.of_cells(front))
+        co_ratings(ordered.with_cells(front))
         .where(f"least(audience_a, audience_b) >= {overlap} * greatest(audience_a, audience_b)")
         .groupBy(_SIZED_PAIR)
         .agg(

@@ -75,7 +75,7 @@ def look_up_co_ratings(matrix: RatingMatrix, wanted: DataFrame) -> DataFrame:
     Each pair is expanded to the raters of its less rated business, and those are looked up under
     the other. A popular business's raters are thus only listed for a still more popular partner.
     """
-    cells = materialize(matrix.cells)
+    cells = matrix.cells
     values = [name for name in cells.columns if name not in PAIR]
     wanted = materialize(wanted.select(BUSINESS_PAIR))
     hot = HotKeys.find(wanted, columns=BUSINESS_PAIR)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.functions.numeric import clamp, nine_decimals
 from starcast.operators.co_ratings import co_ratings, look_up_co_ratings
+from starcast.operators.pair_keys import join_on_pair_key, pair_key
 from starcast.operators.ranking import number_rows, top_per_group
 from starcast.operators.ratings import RatingMatrix, mean_rating
 from starcast.operators.similarity import (
@@ -60,6 +61,9 @@ class CFSettings:
 
 STANDARD_CF = CFSettings()
 
+# A target and its neighbour as a pair of businesses.
+_SMALLER_ID_FIRST = ("least(business_id, neighbour_id)", "greatest(business_id, neighbour_id)")
+
 
 def neighbour_candidates(pairs: DataFrame, cells: DataFrame, hot: HotKeys) -> DataFrame:
     """Expand each distinct pair to the other businesses that its user has rated."""
@@ -70,17 +74,6 @@ def neighbour_candidates(pairs: DataFrame, cells: DataFrame, hot: HotKeys) -> Da
     )
 
 
-def _by_business_pair(candidates: DataFrame) -> DataFrame:
-    """Key candidates like similarities. A flag says which business is the target."""
-    return candidates.selectExpr(
-        "least(business_id, neighbour_id) AS business_a",
-        "greatest(business_id, neighbour_id) AS business_b",
-        "business_id < neighbour_id AS target_is_a",
-        USER,
-        "neighbour_stars",
-    )
-
-
 def _most_similar_first() -> list[Column | str]:
     return [nine_decimals(F.col("similarity")).desc(), "neighbour_id"]
 
@@ -180,9 +173,10 @@ def _co_ratings_for(pairs: DataFrame, matrix: RatingMatrix, voters: RatingMatrix
     common = co_ratings(RatingMatrix(marked, voters.hot, long_users=None), focus="is_target")
     if long_users is None:
         return common
-    long = voters.with_cells(voters.hot.join(voters.cells, long_users, [USER], "left_semi"))
-    needed = _by_business_pair(neighbour_candidates(pairs, matrix.cells, matrix.hot))
-    return common.unionByName(look_up_co_ratings(long, needed.select(BUSINESS_PAIR).distinct()))
+    long = materialize(voters.hot.join(voters.cells, long_users, [USER], "left_semi"))
+    needed = neighbour_candidates(pairs, matrix.cells, matrix.hot).selectExpr(*_SMALLER_ID_FIRST)
+    wanted = needed.toDF(*BUSINESS_PAIR).distinct()
+    return common.unionByName(look_up_co_ratings(voters.with_cells(long), wanted))
 
 
 @dataclass(frozen=True)
@@ -219,7 +213,7 @@ class ItemCF:
         else:
             common = _co_ratings_for(only_for, matrix, voters)
         similarities = filter_neighbours(
-            pair_similarity(common, settings.centre_on_business, settings.degenerate),
+            pair_similarity(common, settings.centre_on_business, settings.degenerate, pair_key()),
             settings.min_similarity,
             settings.min_co_raters,
         ).drop("co_raters")
@@ -228,17 +222,9 @@ class ItemCF:
     def neighbours(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """A row per distinct pair and neighbour, with the user's stars for it and its similarity."""
         hot = hot or self.hot | HotKeys.find(pairs)
-        candidates = _by_business_pair(neighbour_candidates(pairs, self.cells, hot))
-        # The two businesses of a pair differ, so it takes two hot ones to make a hot pair.
-        has_hot_pairs = len(hot.values(BUSINESS)) > 1
-        hot_pairs = hot.renamed(BUSINESS, *BUSINESS_PAIR) if has_hot_pairs else HotKeys()
-        found = hot_pairs.join(candidates, self.similarities, BUSINESS_PAIR, "inner").selectExpr(
-            USER,
-            "if(target_is_a, business_a, business_b) AS business_id",
-            "if(target_is_a, business_b, business_a) AS neighbour_id",
-            "neighbour_stars",
-            "similarity",
-        )
+        candidates = neighbour_candidates(pairs, self.cells, hot)
+        keyed = candidates.select("*", *pair_key(*_SMALLER_ID_FIRST))
+        found = join_on_pair_key(keyed, self.similarities, hot)
         most = self.settings.max_neighbours
         return top_neighbours(found, most) if most else found
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.functions.numeric import clamp, sql_double
 from starcast.operators.collaborative import cold_start_fallback, is_cold
+from starcast.operators.id_codes import IdCodes
 from starcast.operators.ratings import as_side, labelled, other_side
 from starcast.operators.skew import HotKeys, spread
+from starcast.session import in_parallel
 from starcast.sources.bundles import read_tables, write_tables
 from starcast.sources.filesystem import Folder
 from starcast.sources.scratch import materialize
@@ -34,9 +36,17 @@ def bias_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
     Offsets start at 0, and businesses go first. ``damping`` pulls the offsets of rarely seen
     entities to 0, as that many average ratings would.
     """
-    rows, hot = labelled(ratings), HotKeys.find(ratings)
-    mean = sql_double(rows.agg(F.avg("stars")).first()[0])
-    residuals = materialize(spread(rows).selectExpr(*PAIR, f"stars - {mean} AS residual"))
+    rows = labelled(ratings)
+    user_codes, business_codes, hot_ids, mean = in_parallel(
+        ratings.sparkSession,
+        lambda: IdCodes.of(rows, USER),
+        lambda: IdCodes.of(rows, BUSINESS),
+        lambda: HotKeys.find(rows),
+        lambda: sql_double(rows.agg(F.avg("stars")).first()[0]),
+    )
+    coded = business_codes.encode(user_codes.encode(spread(rows), USER, hot_ids), BUSINESS, hot_ids)
+    residuals = materialize(coded.selectExpr(*PAIR, f"stars - {mean} AS residual"))
+    hot = HotKeys.find(residuals)
 
     def solve(key: str, known: DataFrame | None) -> DataFrame:
         if known is None:
@@ -54,7 +64,9 @@ def bias_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
         if iteration % _ITERATIONS_PER_CUT == 0:
             users = materialize(users)
     businesses = materialize(solve(BUSINESS, users))
-    offsets = as_side(solve(USER, businesses), USER).union(as_side(businesses, BUSINESS))
+    users = user_codes.decode(solve(USER, businesses), USER)
+    businesses = business_codes.decode(businesses, BUSINESS)
+    offsets = as_side(users, USER).union(as_side(businesses, BUSINESS))
     return offsets.selectExpr("side", "entity_id", "n", f"{mean} + offset AS adjusted_stars")
 
 

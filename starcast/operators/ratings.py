@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.operators.ranking import number_rows
 from starcast.operators.skew import HotKeys
-from starcast.session import LONG_HISTORY, limit
+from starcast.session import LONG_HISTORY, in_parallel, limit
+from starcast.sources.scratch import materialize
 
 # How reports that cover both users and businesses name the two sides.
 SIDES = {USER: "user", BUSINESS: "business"}
@@ -116,16 +117,22 @@ class RatingMatrix:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
-        """The matrix of each user's greatest stars per business."""
-        rows = labelled(ratings).dropna(subset=PAIR)
-        return cls.of_cells(rows).with_cells(greatest_ratings(rows))
+        """Write down each user's greatest stars per business, and measure the skew meanwhile."""
+        rows = labelled(ratings)
+        cells, measured = in_parallel(
+            ratings.sparkSession,
+            lambda: materialize(greatest_ratings(rows)),
+            lambda: cls.of_cells(rows),
+        )
+        return measured.with_cells(cells)
 
     @classmethod
     def of_cells(cls, cells: DataFrame) -> RatingMatrix:
         """Wrap rows that are already one per pair. This counts them, and so runs a job."""
         longest = limit(cells.sparkSession, LONG_HISTORY)
         long_users = cells.groupBy(USER).count().where(f"count > {longest}").select(USER)
-        return cls(cells, HotKeys.find(cells), None if long_users.isEmpty() else long_users)
+        hot = HotKeys.find(cells)
+        return cls(cells, hot, None if long_users.isEmpty() else materialize(long_users))
 
     def with_cells(self, cells: DataFrame) -> RatingMatrix:
         """The matrix with other values or fewer cells, which can't make it more skewed."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +46,9 @@ class Moments(NamedTuple):
         return cls(F.count(a), F.sum(a), F.sum(b), F.sum(a * a), F.sum(b * b), F.sum(a * b))
 
     @classmethod
-    def stored(cls) -> Moments:
-        """The columns of a table that holds the sums under their own names."""
-        return cls(*map(F.col, cls._fields))
+    def stored(cls, prefix: str = "") -> Moments:
+        """The columns of a table that holds the sums under their own names, after a prefix."""
+        return cls(*(F.col(prefix + name) for name in cls._fields))
 
     def named(self) -> list[Column]:
         """The sums under their own names."""
@@ -81,7 +82,10 @@ def centre_on_businesses(matrix: RatingMatrix, business_means: DataFrame) -> Rat
 
 
 def pair_similarity(
-    common: DataFrame, centred: bool = False, degenerate: float | None = 1.0
+    common: DataFrame,
+    centred: bool = False,
+    degenerate: float | None = 1.0,
+    key: Sequence[Column | str] = BUSINESS_PAIR,
 ) -> DataFrame:
     """Reduce co-ratings to ``co_raters`` and ``similarity`` per pair of businesses.
 
@@ -89,7 +93,7 @@ def pair_similarity(
     """
     sums = Moments.of()
     similarity = sums.cosine(degenerate) if centred else sums.pearson(degenerate)
-    return common.groupBy(BUSINESS_PAIR).agg(
+    return common.groupBy(*key).agg(
         sums.co_raters.alias("co_raters"), similarity.alias("similarity")
     )
 

@@ -27,16 +27,32 @@ _SIGHTINGS = 100
 _SPLITS_PER_PARTITION = 4
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the planner puts the whole DataFrame at a size that one task handles with ease."""
+def _fits(df: DataFrame, tasks: int) -> bool:
+    """Whether the planner puts a DataFrame at a size that so many tasks handle with ease."""
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) < limit(df.sparkSession, SMALL_INPUT_BYTES)
+    return int(estimate) < tasks * limit(df.sparkSession, SMALL_INPUT_BYTES)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has fewer files than there are cores."""
+    """Give every core a share of an input that is too small for Spark to split among them all."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores) if _fits(df, cores) and len(df.inputFiles()) < cores else df
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], splits: Column | None, how: str
+) -> DataFrame:
+    """Scatter each key's facts over ``splits`` tasks, and copy the table's rows for it to each.
+
+    The salt comes from a fact's ids and from its partition, which tells exact copies apart.
+    Neither changes when a task is retried, as a random number would.
+    """
+    if splits is None:
+        return facts.join(table, list(keys), how)
+    ids = [name for name in facts.columns if name.endswith("_id")]
+    scattered = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), splits))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -52,7 +68,7 @@ class HotKeys:
     def find(cls, *tables: DataFrame, columns: Sequence[str] = PAIR) -> HotKeys:
         """Estimate from a sample which values have more than ``spark.starcast.hotKeyRows`` rows."""
         spark = tables[0].sparkSession
-        if all(is_small(table) for table in tables):
+        if all(_fits(table, tasks=1) for table in tables):
             return cls()
         as_text = [F.col(name).cast("string") for name in columns]
         rows = reduce(DataFrame.union, (table.select(as_text) for table in tables))
@@ -106,16 +122,14 @@ class HotKeys:
     def join(
         self, facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
     ) -> DataFrame:
-        """A left, inner, semi or anti join of skewed ``facts`` with a ``table`` to look them up in.
+        """A left, inner, semi or anti join of skewed ``facts`` with a ``table``."""
+        return salted_join(facts, table, keys, self.split_count(keys), how)
+
+    def cluster(self, rows: DataFrame, key: str) -> DataFrame:
+        """Bring each key's rows together, so that later steps within keys need no shuffle.
 
-        The facts of a hot key are scattered over several tasks and the table's rows for it are
-        copied to each. The salt comes from a fact's ids and from its partition, which tells exact
-        copies apart. Neither changes when a task is retried, as a random number would.
+        If a key is hot, the rows stay where they are and those steps shuffle by their finer keys.
         """
-        splits = self.split_count(keys)
-        if splits is None:
-            return facts.join(table, list(keys), how)
-        ids = [name for name in facts.columns if name.endswith("_id")]
-        scattered = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), splits))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-        return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+        if self.values(key):
+            return rows
+        return rows.repartition(shuffle_partitions(rows.sparkSession), key)

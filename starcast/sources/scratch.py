@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, at the end of the block, the scratch folders that this thread made inside it.
+    """Remove, at the end of the block, the scratch folders that were made inside it.
 
     Long-running applications, such as streams, use this around each piece of work.
     """
