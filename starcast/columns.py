@@ -8,3 +8,8 @@ PAIR = [USER, BUSINESS]
 
 # Two businesses, the smaller id first: the key of a similarity.
 BUSINESS_PAIR = ["business_a", "business_b"]
+
+
+def id_columns(columns: list[str]) -> list[str]:
+    """Those of a table's columns that identify something, going by their names."""
+    return [name for name in columns if name.endswith("_id")]

@@ -5,7 +5,6 @@ Keys and values match exactly, case and spaces included. A null map has no keys.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -27,7 +26,15 @@ STATES = tuple(
 # How a true flag is spelt once strings, booleans and numbers have all become text.
 TRUE_SPELLINGS = ("True", "true", "1")
 
-_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+_PRINTED_ENTRY = r"""(?sx)
+    (?: \A \s* \{ (?= .* \} \s* \z ) | (?! \A ) \G )        # first, or right after another entry
+    \s* u? (['"]) (.*?) \1 \s* : \s*                        # group 2: the name
+    (?: ( True | u?'True' | u?"True" )                      # group 3: the value, if true
+      | u? ' (?: [^'\\]++ | \\. )*+ '
+      | u? " (?: [^"\\]++ | \\. )*+ "
+      | [^,}]*+
+    ) \s* [,}]
+"""
 
 
 def _attribute(attributes: Column | str, key: str) -> Column:
@@ -71,18 +78,14 @@ def nested_flag(attributes: Column | str, key: str, name: str, default: int = -1
     """One flag of an attribute that holds a printed dictionary, like ``{'lot': True}``.
 
     It is 1 for True, bare or quoted, and 0 for any other value. Without the entry, or without a
-    dictionary, it is ``default``. Text that merely looks like an entry inside a quoted value is
-    stepped over.
+    dictionary, it is ``default``. Spark parses the text once for all flags in the same select.
     """
-    label = rf"""(?:'{re.escape(name)}'|"{re.escape(name)}")\s*:"""
-    entry = rf"""(?s)\A\s*\{{(?=.*\}}\s*\z)(?:(?!{label})(?:[^'"]++|{_QUOTED}))*+{label}"""
-    true_entry = entry + r"""\s*(?:True|u?'True'|u?"True")\s*[,}]"""
-    printed = _attribute(attributes, key)
-    return (
-        F.when(F.rlike(printed, F.lit(true_entry)), 1)
-        .when(F.rlike(printed, F.lit(entry)), 0)
-        .otherwise(default)
+    names, if_true = (
+        F.regexp_extract_all(_attribute(attributes, key), F.lit(_PRINTED_ENTRY), group)
+        for group in (2, 3)
     )
+    is_true = F.get(if_true, (F.array_position(names, name) - 1).cast("int")) != ""
+    return F.coalesce(is_true.cast("int"), F.lit(default))
 
 
 def state_code(state: Column | str, states: Sequence[str] = STATES, default: int = 0) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.functions.numeric import NOISE, sql_double
 from starcast.operators.co_ratings import co_ratings, look_up_co_ratings
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import number_rows
-from starcast.operators.ratings import RatingMatrix
 from starcast.sources.scratch import materialize
 
 _SIZED_PAIR = [*BUSINESS_PAIR, "audience_a", "audience_b"]

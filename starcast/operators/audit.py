@@ -64,18 +64,21 @@ def integrity_audit(train: DataFrame, val: DataFrame, side: SideTables) -> DataF
     """Count missing stars, repeated keys, ids without a profile and leaked validation pairs."""
 
     def by_pair(ratings: DataFrame) -> DataFrame:
-        return ratings.groupBy(PAIR).agg(F.expr("count(*) AS count"), F.expr("count(stars) AS rated"))
+        return ratings.groupBy(PAIR).agg(
+            F.count("*").alias("count"), F.count("stars").alias("rated")
+        )
 
     pair_checks = {"null_stars": "count - rated", "repeated_pair": "count - 1"}
+    val_checks = {**pair_checks, "pair_in_training": "if(found, count, 0)"}
     val_pairs = _mark_found(by_pair(val), labelled(train).select(PAIR).distinct())
     ratings = {"train_ratings": train, "val_ratings": val}
-    about_businesses = {**ratings, "tips": side.tips, "photos": side.photos, "checkins": side.checkins}
+    others = {"tips": side.tips, "photos": side.photos, "checkins": side.checkins}
     users, businesses = side.user_profiles.select(USER), side.businesses.select(BUSINESS)
     reports = [
         _checks("train_ratings", by_pair(train), pair_checks),
-        _checks("val_ratings", val_pairs, {**pair_checks, "pair_in_training": "if(found, count, 0)"}),
+        _checks("val_ratings", val_pairs, val_checks),
         _checks("photos", side.photos.groupBy("photo_id").count(), {"repeated_id": "count - 1"}),
         *(_unknown(*table, "unknown_user", users) for table in ratings.items()),
-        *(_unknown(*table, "unknown_business", businesses) for table in about_businesses.items()),
+        *(_unknown(*table, "unknown_business", businesses) for table in (ratings | others).items()),
     ]
     return reduce(DataFrame.union, reports)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
-from starcast.operators.ratings import RatingMatrix
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.skew import HotKeys
-from starcast.session import LONG_HISTORY, limit, shuffle_partitions
+from starcast.session import LONG_HISTORY, limit
 from starcast.sources.scratch import materialize
 
 _TILE = ["_tile_row", "_tile_column"]
@@ -34,9 +34,8 @@ def co_ratings(matrix: RatingMatrix, focus: str | None = None) -> DataFrame:
         left = left.where(focus).drop(focus)
 
     # The join returns many times its input, so Spark mustn't merge partitions for being small.
-    partitions = shuffle_partitions(left.sparkSession)
-    left = _suffixed(left.repartition(partitions, *keys), values, "a")
-    right = _suffixed(right.repartition(partitions, *keys), values, "b")
+    left = _suffixed(left.repartition(matrix.partitions, *keys), values, "a")
+    right = _suffixed(right.repartition(matrix.partitions, *keys), values, "b")
     joined = left.join(right.hint("merge"), keys)
     if focus:
         return _smaller_id_first(joined.where(f"business_a < business_b OR NOT {focus}"), values)
@@ -66,7 +65,9 @@ def _cut_into_tiles(matrix: RatingMatrix, focus: str | None) -> tuple[DataFrame,
     def placed(row: Column, column: Column) -> DataFrame:
         return sized.select(*matrix.cells.columns, row.alias(_TILE[0]), column.alias(_TILE[1]))
 
-    return placed(one_of("_rows"), each_of("_columns")), placed(each_of("_rows"), one_of("_columns"))
+    left = placed(one_of("_rows"), each_of("_columns"))
+    right = placed(each_of("_rows"), one_of("_columns"))
+    return left, right
 
 
 def look_up_co_ratings(matrix: RatingMatrix, wanted: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.functions.numeric import clamp, nine_decimals
 from starcast.operators.co_ratings import co_ratings, look_up_co_ratings
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.pair_keys import join_on_pair_key, pair_key
 from starcast.operators.ranking import number_rows, top_per_group
-from starcast.operators.ratings import RatingMatrix, mean_rating
+from starcast.operators.ratings import mean_rating
 from starcast.operators.similarity import (
     MIN_SIMILARITY,
     centre_on_businesses,
@@ -165,18 +166,15 @@ def _co_ratings_for(pairs: DataFrame, matrix: RatingMatrix, voters: RatingMatrix
     Short histories only form pairs that involve a business to be scored. Long ones form none:
     the pairs that some prediction needs are looked up in them instead.
     """
-    short, long_users = voters.cells, voters.long_users
-    if long_users is not None:
-        short = voters.hot.join(voters.cells, long_users, [USER], "left_anti")
+    short, long = voters.split_by_length()
     targets = pairs.select(BUSINESS).distinct().withColumn("is_target", F.lit(True))
-    marked = voters.hot.join(short, targets, [BUSINESS]).fillna(False, ["is_target"])
-    common = co_ratings(RatingMatrix(marked, voters.hot, long_users=None), focus="is_target")
-    if long_users is None:
+    marked = short.hot.join(short.cells, targets, [BUSINESS]).fillna(False, ["is_target"])
+    common = co_ratings(short.with_cells(marked), focus="is_target")
+    if long is None:
         return common
-    long = materialize(voters.hot.join(voters.cells, long_users, [USER], "left_semi"))
     needed = neighbour_candidates(pairs, matrix.cells, matrix.hot).selectExpr(*_SMALLER_ID_FIRST)
     wanted = needed.toDF(*BUSINESS_PAIR).distinct()
-    return common.unionByName(look_up_co_ratings(voters.with_cells(long), wanted))
+    return common.unionByName(look_up_co_ratings(long, wanted))
 
 
 @dataclass(frozen=True)
@@ -203,9 +201,7 @@ class ItemCF:
         matrix = voters = RatingMatrix.of(ratings)
         user_means, business_means = mean_rating(ratings, USER), mean_rating(ratings, BUSINESS)
         if settings.history_sample:
-            shuffled = [F.xxhash64(*PAIR), BUSINESS]
-            sample = top_per_group(matrix.cells, [USER], shuffled, settings.history_sample)
-            voters = voters.with_cells(sample.drop("place"))
+            voters = voters.sampled(settings.history_sample)
         if settings.centre_on_business:
             voters = centre_on_businesses(voters, business_means)
         if only_for is None:
@@ -220,7 +216,7 @@ class ItemCF:
         return cls(matrix.cells, user_means, business_means, similarities, matrix.hot, settings)
 
     def neighbours(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """A row per distinct pair and neighbour, with the user's stars for it and its similarity."""
+        """A row per distinct pair and neighbour, with its similarity and the user's stars."""
         hot = hot or self.hot | HotKeys.find(pairs)
         candidates = neighbour_candidates(pairs, self.cells, hot)
         keyed = candidates.select("*", *pair_key(*_SMALLER_ID_FIRST))

@@ -46,11 +46,12 @@ def feature_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
     reductions = splits.selectExpr(
         "feature_index", "gain * if(tree = 0, 1, weight * (1 - weight)) AS reduction"
     )
-    share = "coalesce(try_divide(sum(reduction) FILTER (WHERE feature_index = {}), sum(reduction)), 0)"
+    own = "sum(reduction) FILTER (WHERE feature_index = {})"
+    share = f"coalesce(try_divide({own}, sum(reduction)), 0)"
     features = model.scaler.features
     shares = summary_rows(
         reductions,
-        ({"feature": f"'{name}'", "importance": share.format(i)} for i, name in enumerate(features)),
+        ({"feature": f"'{f}'", "importance": share.format(i)} for i, f in enumerate(features)),
     )
     ranked = preview(shares, [F.desc("importance"), "feature"], len(features))
     return ranked.select("feature", "importance", "place")

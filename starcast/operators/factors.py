@@ -20,11 +20,12 @@ from starcast.functions.numeric import clamp, sql_double
 from starcast.operators.collaborative import cold_start_fallback, is_cold
 from starcast.operators.id_codes import IdCodes
 from starcast.operators.ratings import as_side, labelled, other_side
-from starcast.operators.skew import HotKeys, spread
+from starcast.operators.skew import HotKeys
 from starcast.session import in_parallel
 from starcast.sources.bundles import read_tables, write_tables
 from starcast.sources.filesystem import Folder
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import IterationState, materialize
+from starcast.sources.small_inputs import spread
 
 # Long plans are slow to optimize and to recompute, so the lineage is cut this often.
 _ITERATIONS_PER_CUT = 2
@@ -44,7 +45,10 @@ def bias_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
         lambda: HotKeys.find(rows),
         lambda: sql_double(rows.agg(F.avg("stars")).first()[0]),
     )
-    coded = business_codes.encode(user_codes.encode(spread(rows), USER, hot_ids), BUSINESS, hot_ids)
+    counts = {USER: user_codes.count, BUSINESS: business_codes.count}
+    coded = business_codes.encode(user_codes.encode(rows, USER, hot_ids), BUSINESS, hot_ids)
+    # With each user's rows stored together, their sums are complete before they are shuffled.
+    coded = hot_ids.cluster(coded, USER).sortWithinPartitions(USER)
     residuals = materialize(coded.selectExpr(*PAIR, f"stars - {mean} AS residual"))
     hot = HotKeys.find(residuals)
 
@@ -52,17 +56,18 @@ def bias_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
         if known is None:
             adjusted = residuals.withColumn("offset", F.lit(0.0))
         else:
-            adjusted = hot.join(residuals, known.drop("n"), [other_side(key)])
+            other = other_side(key)
+            adjusted = hot.look_up(residuals, known.drop("n"), other, counts[other])
         return adjusted.groupBy(key).agg(
             F.expr("count(*) AS n"),
             F.expr(f"sum(residual - offset) / (count(*) + {sql_double(damping)}) AS offset"),
         )
 
-    users = None
+    state, users = IterationState(), None
     for iteration in range(1, iterations):
         users = solve(USER, solve(BUSINESS, users))
         if iteration % _ITERATIONS_PER_CUT == 0:
-            users = materialize(users)
+            users = state.advance(users)
     businesses = materialize(solve(BUSINESS, users))
     users = user_codes.decode(solve(USER, businesses), USER)
     businesses = business_codes.decode(businesses, BUSINESS)
@@ -126,9 +131,10 @@ class FactorModel:
         products = [f"sum(x{i} * x{j})" for i, j in zip(*np.triu_indices(len(inputs)))]
         products += [f"sum(x{i} * y)" for i in range(len(inputs))]
         solution = _solve_normal_equations(F.col("sums"), settings)
+        states = {key: IterationState() for key in PAIR}
 
         def solve(key: str, with_other_side: DataFrame) -> DataFrame:
-            return materialize(
+            return states[key].advance(
                 with_other_side.selectExpr(key, "stars", target, *inputs)
                 .groupBy(key)
                 .agg(F.expr(f"array({', '.join(products)}) AS sums"), F.expr("avg(stars) AS mean"))

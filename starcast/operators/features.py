@@ -19,8 +19,9 @@ from starcast.functions.attributes import (
 )
 from starcast.functions.numeric import ratio, sql_double
 from starcast.operators.activity import business_totals, checkin_amounts, photo_amounts, tip_amounts
-from starcast.operators.skew import HotKeys, spread
+from starcast.operators.skew import HotKeys
 from starcast.sources.scratch import materialize
+from starcast.sources.small_inputs import spread
 from starcast.sources.tables import SideTables
 
 # The names of the standard model's features, in the order in which it takes them.
@@ -170,7 +171,7 @@ class FeatureTables:
     def build(
         cls, side: SideTables, means: Mapping[str, float | None] | None = None
     ) -> FeatureTables:
-        """Prepare the side tables. Pass a saved model's ``means`` to fill gaps as it was trained."""
+        """Prepare the side tables. Pass a saved model's ``means`` to fill gaps as in training."""
         if means is None:
             means = imputation_means(side.user_profiles, side.businesses).first().asDict()
         activity = business_totals(

@@ -6,16 +6,14 @@ costs part of one pass and plans don't grow.
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR
+from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.functions.numeric import sql_double
-from starcast.operators.ratings import by_side, labelled
+from starcast.operators.ratings import ENTITY, SIDES, as_side, by_side, labelled, other_side
 from starcast.operators.skew import HotKeys
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import IterationState, materialize
 
 _WALK_STEPS_PER_CUT = 4
 
@@ -27,19 +25,20 @@ def connected_components(businesses: DataFrame, links: DataFrame) -> DataFrame:
     into the one among itself and its neighbours with the least hash. A constant share of the nodes
     disappears each time, so even a long chain takes a logarithmic number of passes.
     """
-    edges = materialize(links.select(BUSINESS_PAIR))
+    state = IterationState()
+    edges = state.advance(links.select(BUSINESS_PAIR))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         merges.append(materialize(_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-
-    # Later merges are the smaller tables, so following them backwards touches the fewest rows.
-    start = businesses.selectExpr("business_id AS node", "business_id AS leader")
-    *earlier, labels = [start, *merges]
-    for merge in reversed(earlier):
-        hot = HotKeys.find(merge, columns=["leader"])
-        followed = hot.join(merge, labels.toDF("leader", "root"), ["leader"])
-        labels = followed.selectExpr("node", "coalesce(root, leader) AS leader")
+        edges = state.advance(_contract(edges, merges[-1]))
+
+    labels = businesses.selectExpr("business_id AS node", "business_id AS leader")
+    if merges:
+        # Later merges are the smaller tables, so following them backwards touches the fewest rows.
+        roots = merges.pop()
+        for merge in reversed(merges):
+            roots = _follow(merge, roots, HotKeys.find(merge, columns=["leader"]))
+        labels = _follow(labels, roots, HotKeys())
     labels = materialize(labels.toDF(BUSINESS, "leader"))
 
     components = labels.groupBy("leader").agg(
@@ -58,6 +57,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.selectExpr(both_ways).groupBy("node").agg(first["id"].alias("leader"))
 
 
+def _follow(merge: DataFrame, roots: DataFrame, hot: HotKeys) -> DataFrame:
+    """Replace each node's leader with what that leader has merged into since, if anything."""
+    followed = hot.join(merge, roots.toDF("leader", "root"), ["leader"])
+    return followed.selectExpr("node", "coalesce(root, leader) AS leader")
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     hot = HotKeys.find(edges, columns=BUSINESS_PAIR)
     for end, leader in zip(BUSINESS_PAIR, ("a", "b")):
@@ -69,25 +74,28 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     """The users and businesses of the largest part of the matrix in which each has ``k`` ratings.
 
-    Users and then businesses with too few ratings are peeled off until none is left to remove.
-    ``n_core`` counts an entity's distinct ratings within the core and ``n_all`` all of them.
+    Those with too few ratings are peeled off, and their partners' counts lowered, until none is
+    left to remove. Only the counts are rewritten in each pass, not the ratings. ``n_core`` counts
+    an entity's distinct ratings within the core and ``n_all`` all of them.
     """
-    hot = HotKeys.find(ratings)
-    core = everything = materialize(labelled(ratings).select(PAIR).distinct())
-    size, settled = core.count(), set()
-    for key in cycle(PAIR):
-        sparse = core.groupBy(key).count().where(f"count < {k}").select(key)
-        core = materialize(hot.join(core, sparse, [key], "left_anti"))
-        size_before, size = size, core.count()
-        # Peeling settles this side, and unsettles the other if it removed anything.
-        settled = settled | {key} if size == size_before else {key}
-        if len(settled) == len(PAIR):
-            break
-
-    def degrees(pairs: DataFrame, name: str) -> DataFrame:
-        return by_side(pairs).groupBy("side", "entity_id").agg(F.count("*").alias(name))
-
-    return degrees(core, "n_core").join(degrees(everything, "n_all"), ["side", "entity_id"])
+    hot, state = HotKeys.find(ratings), IterationState()
+    pairs = materialize(labelled(ratings).select(PAIR).distinct())
+    counts = by_side(pairs).groupBy(ENTITY).count()
+    core = state.advance(counts.selectExpr(*ENTITY, "count AS n_core", "count AS n_all"))
+
+    def partners(peeled: DataFrame, n_peeled: int, key: str) -> DataFrame:
+        ids = peeled.where(F.col("side") == SIDES[key]).select("entity_id").toDF(key)
+        lost = hot.look_up(pairs, ids, key, n_peeled, "left_semi")
+        return as_side(lost.drop(key), other_side(key))
+
+    while n_peeled := (peeled := core.where(f"n_core < {k}")).count():
+        losers = partners(peeled, n_peeled, USER).union(partners(peeled, n_peeled, BUSINESS))
+        core = state.advance(
+            core.where(f"n_core >= {k}")
+            .join(losers.groupBy(ENTITY).count(), ENTITY, "left")
+            .selectExpr(*ENTITY, "n_core - coalesce(count, 0) AS n_core", "n_all")
+        )
+    return core
 
 
 def walk_rank(lists: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -105,14 +113,16 @@ def walk_rank(lists: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
             nodes.selectExpr(BUSINESS, BUSINESS, "0D")
         )
     )
-    even_share = 1 / max(nodes.count(), 1)
+    n_nodes = nodes.count()
+    even_share = 1 / max(n_nodes, 1)
     score = f"{sql_double((1 - damping) * even_share)} + {sql_double(damping)} * sum(score * share)"
-    scores = nodes.withColumn("score", F.lit(even_share))
+    state, scores = IterationState(), nodes.withColumn("score", F.lit(even_share))
     for step in range(steps):
         if step and step % _WALK_STEPS_PER_CUT == 0:
-            scores = materialize(scores)
+            scores = state.advance(scores)
         scores = (
-            links.join(scores, BUSINESS, "left")
+            HotKeys()
+            .look_up(links, scores, BUSINESS, n_nodes)
             .groupBy(F.expr("similar_id AS business_id"))
             .agg(F.expr("count(*) - 1 AS in_links"), F.expr(f"{score} AS score"))
         )

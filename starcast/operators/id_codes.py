@@ -13,15 +13,17 @@ from starcast.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class IdCodes:
-    """A table that gives each ``id`` its own 64-bit ``code``."""
+    """A table that gives each ``id`` its own 64-bit ``code``, and the number of ids."""
 
     table: DataFrame
+    count: int
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> IdCodes:
         """Number a column's distinct values. The numbers are written down, so they never change."""
         ids = rows.select(F.col(column).alias("id")).distinct()
-        return cls(materialize(ids.withColumn("code", F.monotonically_increasing_id())))
+        table = materialize(ids.withColumn("code", F.monotonically_increasing_id()))
+        return cls(table, table.count())
 
     def encode(self, rows: DataFrame, column: str, hot: HotKeys) -> DataFrame:
         """Put codes in place of the ids in a column."""

@@ -26,7 +26,7 @@ def undelivered(records: DataFrame) -> DataFrame:
 
 
 def newest_records(records: DataFrame, key: str) -> DataFrame:
-    """Each id's record with the greatest ``line_id``, taken whole, and its number of ``versions``."""
+    """Each id's whole record with the greatest ``line_id``, and its number of ``versions``."""
     newest = F.max_by(F.struct(*records.columns), "line_id").alias("record")
     grouped = records.groupBy(key).agg(newest, F.count("*").alias("versions"))
     return grouped.select("record.*", "versions")
@@ -39,7 +39,8 @@ def newer_than_stored(stored: DataFrame, delivered: DataFrame, key: str) -> Data
     """
     known = stored_rows_for(stored.selectExpr(key, "line_id AS stored_line_id"), delivered, [key])
     compared = delivered.join(known, key, "left")
-    return compared.where("stored_line_id IS NULL OR line_id > stored_line_id").select(stored.columns)
+    newer = compared.where("stored_line_id IS NULL OR line_id > stored_line_id")
+    return newer.select(stored.columns)
 
 
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from starcast.functions.numeric import snap_to_zero, sql_double
 from starcast.functions.sentiment import polarity, tokens
 from starcast.operators.evaluation import summary_rows
 from starcast.operators.ratings import labelled
-from starcast.operators.scaling import FeatureScale, Scaler
+from starcast.operators.scaling import CONSTANT_DEVIATION, feature_values
 from starcast.operators.skew import HotKeys
 
 
@@ -147,24 +147,35 @@ def feature_quantiles(
 def screen_features(train: DataFrame, validation: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's training mean, deviation and correlation with stars, and its validation mean.
 
-    The correlation is the mean product of z-scores. Taking it in a second pass keeps it accurate,
-    and null for a constant feature, where ``F.corr`` would divide by zero.
+    The correlation is null where either side is constant, and ``F.corr`` would divide by zero.
     """
-    stars, *scales = Scaler.fit(train, ["stars", *features]).scales
-
-    def in_training(scale: FeatureScale) -> dict[str, str]:
-        undefined = scale.is_constant or stars.is_constant
-        product = sql_double(None) if undefined else f"{scale.z_score} * {stars.z_score}"
-        deviation = scale.deviation and (0.0 if scale.is_constant else scale.deviation)
-        return {
-            "feature": f"'{scale.feature}'",
-            "train_mean": sql_double(scale.mean),
-            "train_deviation": sql_double(deviation),
-            "correlation": f"avg({product})",
-        }
-
-    in_validation = ({"feature": f"'{name}'", "val_mean": f"avg({name})"} for name in features)
-    report = summary_rows(train, map(in_training, scales)).join(
-        summary_rows(validation, in_validation), "feature"
+
+    def deviation(name: str) -> str:
+        is_constant = f"stddev_pop({name}) <= {CONSTANT_DEVIATION} * abs(avg({name}))"
+        return f"if({is_constant}, 0, stddev_pop({name}))"
+
+    deviations = f"{deviation('value')} * {deviation('stars')}"
+    correlation = f"try_divide(covar_pop(value, stars), {deviations})"
+    in_training = (
+        feature_values(train, features, "stars")
+        .groupBy("position")
+        .agg(
+            F.avg("value").alias("train_mean"),
+            F.expr(deviation("value")).alias("train_deviation"),
+            F.expr(correlation).alias("correlation"),
+        )
+    )
+    in_validation = (
+        feature_values(validation, features)
+        .groupBy("position")
+        .agg(F.avg("value").alias("val_mean"))
+    )
+    names = F.posexplode(F.lit(list(features))).alias("position", "feature")
+    report = (
+        train.sparkSession.range(1, numPartitions=1)
+        .select(names)
+        .join(in_training, "position", "left")
+        .join(in_validation, "position", "left")
+        .drop("position")
     )
     return report.withColumns({name: snap_to_zero(F.col(name)) for name in report.columns[1:]})

@@ -1,20 +1,17 @@
-"""The sparse matrix of who gave which business how many stars."""
+"""Ratings reduced, averaged and listed per pair, user and business."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.operators.ranking import number_rows
 from starcast.operators.skew import HotKeys
-from starcast.session import LONG_HISTORY, in_parallel, limit
-from starcast.sources.scratch import materialize
 
 # How reports that cover both users and businesses name the two sides.
 SIDES = {USER: "user", BUSINESS: "business"}
+ENTITY = ["side", "entity_id"]
 
 
 def other_side(key: str) -> str:
@@ -65,7 +62,7 @@ def entity_means(ratings: DataFrame) -> DataFrame:
     """The number and mean of the ratings of every user and every business. Works on streams."""
     return (
         by_side(labelled(ratings), "stars")
-        .groupBy("side", "entity_id")
+        .groupBy(ENTITY)
         .agg(F.count("*").alias("n"), F.avg("stars").alias("mean_stars"))
     )
 
@@ -94,46 +91,10 @@ def numbered_ratings(ratings: DataFrame, by: str) -> DataFrame:
 
 def size_bands(ratings: DataFrame) -> DataFrame:
     """Users and businesses counted by their number of distinct ratings, in powers of two."""
-    sizes = by_side(greatest_ratings(ratings)).groupBy("side", "entity_id").count()
+    sizes = by_side(greatest_ratings(ratings)).groupBy(ENTITY).count()
     band = F.expr("shiftleft(1L, length(bin(count)) - 1)").alias("band")
     return sizes.groupBy("side", band).agg(
         F.count("*").alias("n_entities"),
         F.sum("count").alias("n_ratings"),
         F.max("count").alias("largest"),
     )
-
-
-@dataclass(frozen=True)
-class RatingMatrix:
-    """One rating per user and business, with what joins need to know about its skew.
-
-    ``long_users`` lists the users with more than ``spark.starcast.longHistory`` ratings. It is
-    None if there are none, which lets the operators use a simpler plan.
-    """
-
-    cells: DataFrame
-    hot: HotKeys
-    long_users: DataFrame | None
-
-    @classmethod
-    def of(cls, ratings: DataFrame) -> RatingMatrix:
-        """Write down each user's greatest stars per business, and measure the skew meanwhile."""
-        rows = labelled(ratings)
-        cells, measured = in_parallel(
-            ratings.sparkSession,
-            lambda: materialize(greatest_ratings(rows)),
-            lambda: cls.of_cells(rows),
-        )
-        return measured.with_cells(cells)
-
-    @classmethod
-    def of_cells(cls, cells: DataFrame) -> RatingMatrix:
-        """Wrap rows that are already one per pair. This counts them, and so runs a job."""
-        longest = limit(cells.sparkSession, LONG_HISTORY)
-        long_users = cells.groupBy(USER).count().where(f"count > {longest}").select(USER)
-        hot = HotKeys.find(cells)
-        return cls(cells, hot, None if long_users.isEmpty() else materialize(long_users))
-
-    def with_cells(self, cells: DataFrame) -> RatingMatrix:
-        """The matrix with other values or fewer cells, which can't make it more skewed."""
-        return replace(self, cells=cells)

@@ -14,7 +14,17 @@ from starcast.functions.numeric import NOISE, sql_double
 from starcast.sources.filesystem import Folder
 
 # Merging partial means leaves a constant column with a deviation of about this share of its value.
-_RELATIVE_ERROR = 1e-12
+CONSTANT_DEVIATION = 1e-12
+
+
+def feature_values(rows: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
+    """A row for each row and feature, with the feature's ``position`` and its ``value``.
+
+    Aggregating by position is many times faster than a wide aggregate with a column per feature,
+    whose generated code is too large for the JVM to compile.
+    """
+    values = ", ".join(f"double({name})" for name in features)
+    return rows.selectExpr(f"posexplode(array({values})) AS (position, value)", *carried)
 
 
 class FeatureScale(NamedTuple):
@@ -27,7 +37,7 @@ class FeatureScale(NamedTuple):
     @property
     def is_constant(self) -> bool:
         """Whether the feature doesn't vary over the training rows."""
-        return self.mean is None or self.deviation <= _RELATIVE_ERROR * abs(self.mean)
+        return self.mean is None or self.deviation <= CONSTANT_DEVIATION * abs(self.mean)
 
     @property
     def divisor(self) -> float:
@@ -52,10 +62,13 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Scaler:
         """Measure the features in one pass over the training rows."""
-        moments = train.selectExpr(
-            *(f"array(avg({name}), stddev_pop({name}))" for name in features)
-        ).first()
-        return cls(tuple(FeatureScale(name, *pair) for name, pair in zip(features, moments)))
+        moments = (
+            feature_values(train, features)
+            .groupBy("position")
+            .agg(F.avg("value"), F.stddev_pop("value"))
+        )
+        found = {features[position]: pair for position, *pair in moments.collect()}
+        return cls(tuple(FeatureScale(name, *found.get(name, (None, None))) for name in features))
 
     @property
     def features(self) -> list[str]:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR
 from starcast.functions.numeric import clamp, nine_decimals, snap_to_zero
 from starcast.operators.co_ratings import co_ratings
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_per_group
-from starcast.operators.ratings import RatingMatrix, mean_rating
+from starcast.operators.ratings import mean_rating
 
 MIN_SIMILARITY = 0.2
 

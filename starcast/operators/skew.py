@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.columns import PAIR
-from starcast.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, limit, shuffle_partitions
+from starcast.columns import PAIR, id_columns
+from starcast.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit, shuffle_partitions
+from starcast.sources.small_inputs import fits
 
 # Any key beyond this many holds at most a few thousandths of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
@@ -27,18 +28,6 @@ _SIGHTINGS = 100
 _SPLITS_PER_PARTITION = 4
 
 
-def _fits(df: DataFrame, tasks: int) -> bool:
-    """Whether the planner puts a DataFrame at a size that so many tasks handle with ease."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) < tasks * limit(df.sparkSession, SMALL_INPUT_BYTES)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small for Spark to split among them all."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if _fits(df, cores) and len(df.inputFiles()) < cores else df
-
-
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], splits: Column | None, how: str
 ) -> DataFrame:
@@ -49,8 +38,8 @@ def salted_join(
     """
     if splits is None:
         return facts.join(table, list(keys), how)
-    ids = [name for name in facts.columns if name.endswith("_id")]
-    scattered = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), splits))
+    scatter = F.hash(F.spark_partition_id(), *id_columns(facts.columns))
+    scattered = facts.withColumn("_salt", F.pmod(scatter, splits))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -68,7 +57,7 @@ class HotKeys:
     def find(cls, *tables: DataFrame, columns: Sequence[str] = PAIR) -> HotKeys:
         """Estimate from a sample which values have more than ``spark.starcast.hotKeyRows`` rows."""
         spark = tables[0].sparkSession
-        if all(_fits(table, tasks=1) for table in tables):
+        if all(fits(table, tasks=1) for table in tables):
             return cls()
         as_text = [F.col(name).cast("string") for name in columns]
         rows = reduce(DataFrame.union, (table.select(as_text) for table in tables))
@@ -125,11 +114,21 @@ class HotKeys:
         """A left, inner, semi or anti join of skewed ``facts`` with a ``table``."""
         return salted_join(facts, table, keys, self.split_count(keys), how)
 
+    def look_up(
+        self, facts: DataFrame, table: DataFrame, key: str, n_rows: int, how: str = "left"
+    ) -> DataFrame:
+        """Like ``join``, for a narrow table that is known to have at most ``n_rows`` rows.
+
+        Up to ``spark.starcast.broadcastRows`` rows are broadcast. Left alone, Spark would shuffle
+        the facts before it found out that a table computed in the same plan is small.
+        """
+        if n_rows <= limit(facts.sparkSession, BROADCAST_ROWS):
+            return facts.join(F.broadcast(table), key, how)
+        return self.join(facts, table, [key], how)
+
     def cluster(self, rows: DataFrame, key: str) -> DataFrame:
         """Bring each key's rows together, so that later steps within keys need no shuffle.
 
         If a key is hot, the rows stay where they are and those steps shuffle by their finer keys.
         """
-        if self.values(key):
-            return rows
-        return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+        return rows if self.values(key) else rows.repartition(key)

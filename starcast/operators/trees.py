@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.features import FEATURES, FeatureTables
 from starcast.operators.ratings import labelled
-from starcast.operators.scaling import FeatureScale, Scaler
+from starcast.operators.scaling import Scaler
 from starcast.sources.filesystem import Folder
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import InputError, SideTables
@@ -127,7 +127,8 @@ class TreeModel:
         """Read a saved model back."""
         trees = GBTRegressionModel.read().session(spark).load(f"{path}/trees")
         about = Folder(spark, path).read_json("model.json")
-        return cls(trees, Scaler.load(spark, path), about["means"], TreeSettings(**about["settings"]))
+        settings = TreeSettings(**about["settings"])
+        return cls(trees, Scaler.load(spark, path), about["means"], settings)
 
 
 def fit_boosted_trees(

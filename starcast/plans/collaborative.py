@@ -128,7 +128,7 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cf_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the predictions err or are biased: by state, by price tier and by kind of cold start."""
+    """Where predictions err or are biased: by state, by price tier and by kind of cold start."""
     profiles = business_profile(read_table(spark, data_dir, "businesses"))
     hot = HotKeys.find(read_table(spark, data_dir, "val_ratings"), columns=[BUSINESS])
     scored = cf_prediction_terms(spark, data_dir)

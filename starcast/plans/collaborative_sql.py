@@ -31,7 +31,8 @@ candidates AS (
 def cf_sql(full_support: str = "50", cold_business: str = "3") -> str:
     """The prediction from the columns ``weighted``, ``support`` and the two means."""
     k = f"least(support, {full_support})"
-    mixed = f"{k} * coalesce(weighted, 0) + ({full_support} - {k}) * (user_mean + business_mean) / 2"
+    baseline = "(user_mean + business_mean) / 2"
+    mixed = f"{k} * coalesce(weighted, 0) + ({full_support} - {k}) * {baseline}"
     return f"""CASE WHEN business_mean IS NULL THEN {cold_business}
                     WHEN user_mean IS NULL THEN business_mean
                     ELSE greatest(1, least(5, ({mixed}) / {full_support})) END"""
@@ -68,7 +69,8 @@ STRICT_PREDICTIONS = _predictions(
 )
 
 FOLDS = f"""
-SELECT *, (('0x' || md5(user_id || ',' || business_id)[1:8])::BIGINT % 5)::INT AS fold FROM ({RATED})
+SELECT *, (('0x' || md5(user_id || ',' || business_id)[1:8])::BIGINT % 5)::INT AS fold
+FROM ({RATED})
 """
 OUT_OF_FOLD_PREDICTIONS = " UNION ALL ".join(
     _predictions(_terms(_model(f"{FOLDS} WHERE fold <> {f}", f"{FOLDS} WHERE fold = {f}")))
@@ -142,7 +144,8 @@ GROUP BY dimension, segment
 """
 
 _HELD_OUT = """
-SELECT user_id, business_id, max(stars) AS stars FROM val_ratings WHERE stars IS NOT NULL GROUP BY ALL
+SELECT user_id, business_id, max(stars) AS stars
+FROM val_ratings WHERE stars IS NOT NULL GROUP BY ALL
 """
 
 RANKING_QUALITY = f"""
@@ -150,7 +153,8 @@ SELECT user_id, count(*) AS n, arg_min(business_id, place) AS top_business_id,
        sum(stars / log2(place + 1)) FILTER (place <= 10)
            / sum(stars / log2(ideal + 1)) FILTER (ideal <= 10) AS ndcg
 FROM (SELECT *,
-             row_number() OVER (PARTITION BY user_id ORDER BY round(cf, 9) DESC, business_id) AS place,
+             row_number() OVER (PARTITION BY user_id
+                                ORDER BY round(cf, 9) DESC, business_id) AS place,
              row_number() OVER (PARTITION BY user_id ORDER BY stars DESC) AS ideal
       FROM ({_terms(_model(pairs=_HELD_OUT))}))
 GROUP BY user_id HAVING count(*) >= 2

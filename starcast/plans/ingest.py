@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS
 from starcast.operators.merge import newest_records
 from starcast.sources.csv_lines import parse_rating_lines
-from starcast.sources.json_lines import FEED_FIELDS, parse_json_lines, read_json_lines
-from starcast.sources.lines import accepted, quarantine
+from starcast.sources.json_lines import FEED_FIELDS, read_json_lines
+from starcast.sources.lines import LINE_COLUMNS, accepted, quarantine
 from starcast.sources.scratch import materialize
 from starcast.sources.store import open_store
 from starcast.sources.tables import read_table
@@ -36,13 +36,8 @@ def quarantine_json_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate all delivered JSON lines; publish the rejected ones and the counts per feed."""
-    parsed = parse_json_lines(read_table(spark, data_dir, "json_lines"))
-    # Only a rejected line's text is needed again.
-    verdicts = materialize(
-        parsed.select("line_id", "feed", "file_name", "raw_line", "status", "reason").withColumn(
-            "raw_line", F.nvl2("reason", "raw_line", F.lit(None))
-        )
-    )
+    parsed = read_json_lines(spark, data_dir)
+    verdicts = materialize(parsed.select(*LINE_COLUMNS, "status", "reason"))
     counts = verdicts.groupBy("feed").agg(
         F.count_if(F.isnull("reason")).alias("n_accepted"), F.count("reason").alias("n_rejected")
     )
@@ -59,7 +54,7 @@ def ingest_businesses_json(
 
     All accepted versions stay in ``business_lines``, so deliveries may come in any order.
     """
-    parsed = read_json_lines(spark, data_dir, "business")
+    parsed = materialize(read_json_lines(spark, data_dir, "business"))
     with open_store(spark, output_dir, "ingest_businesses").commit() as commit:
         commit.upsert("business_lines", accepted(parsed), _BY_LINE)
         newest = newest_records(commit.read("business_lines"), BUSINESS)
@@ -83,12 +78,14 @@ def ingest_tips_photos_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load delivered tip and photo lines into the tables ``tips`` and ``photos``, texts intact."""
-    parsed = read_json_lines(spark, data_dir, "tip", "photo")
+    parsed = materialize(read_json_lines(spark, data_dir, "tip", "photo"))
     with open_store(spark, output_dir, "ingest_tips_photos").commit() as commit:
         for feed, table in (("tip", "tips"), ("photo", "photos")):
             records = accepted(parsed.where(F.col("feed") == feed))
             commit.upsert(table, records.select("line_id", *FEED_FIELDS[feed]), _BY_LINE)
         quarantine(commit, parsed)
         tips, photos = commit.read("tips"), commit.read("photos")
-    photos = photos.selectExpr("line_id", "'photo' AS feed", BUSINESS, "photo_id", "caption AS text")
+    photos = photos.selectExpr(
+        "line_id", "'photo' AS feed", BUSINESS, "photo_id", "caption AS text"
+    )
     return photos.unionByName(tips.withColumn("feed", F.lit("tip")), allowMissingColumns=True)

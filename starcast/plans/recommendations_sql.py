@@ -20,7 +20,8 @@ JOIN user_means USING (user_id) JOIN business_means USING (business_id)
 
 CF_RECOMMENDATIONS = f"""
 SELECT user_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY round(cf, 9) DESC, business_id)::INT AS place,
+       row_number() OVER (PARTITION BY user_id
+                          ORDER BY round(cf, 9) DESC, business_id)::INT AS place,
        business_id, support, cf
 FROM ({CANDIDATES}) QUALIFY place <= 10
 """

@@ -15,7 +15,7 @@ from starcast.operators.activity import business_totals, checkin_amounts, photo_
 from starcast.operators.audit import integrity_audit
 from starcast.operators.features import FEATURES, FeatureTables, feature_matrices
 from starcast.operators.ratings import labelled
-from starcast.operators.skew import spread
+from starcast.sources.small_inputs import spread
 from starcast.sources.store import open_store
 from starcast.sources.tables import SideTables, read_table, read_train_and_val
 

@@ -17,7 +17,8 @@ FROM user_profiles WHERE useful IS NOT NULL GROUP BY useful
 UNION ALL
 SELECT 'useful_summary', 'mean', count(useful), avg(useful) FROM user_profiles
 UNION ALL
-SELECT 'useful_summary', 'distinct_sum_per_user', count(useful), sum(DISTINCT useful) / count(useful)
+SELECT 'useful_summary', 'distinct_sum_per_user', count(useful),
+       sum(DISTINCT useful) / count(useful)
 FROM user_profiles
 UNION ALL
 SELECT 'noise', if(noise = 2.5, 0, noise::INT)::VARCHAR, count(*), NULL

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.columns import BUSINESS
 from starcast.operators import graph, similarity
 from starcast.operators.audiences import shared_audiences
-from starcast.operators.ratings import RatingMatrix, labelled
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.ratings import labelled
 from starcast.sources.store import open_store
 from starcast.sources.tables import read_table
 

@@ -28,12 +28,14 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BROADCAST_ROWS = "spark.starcast.broadcastRows"
 HOT_KEY_ROWS = "spark.starcast.hotKeyRows"
 LONG_HISTORY = "spark.starcast.longHistory"
 SMALL_INPUT_BYTES = "spark.starcast.smallInputBytes"
 
 # Limits that decide how work is divided among tasks. They never change a result.
 _DEFAULT_LIMITS = {
+    BROADCAST_ROWS: 1_000_000,
     HOT_KEY_ROWS: 100_000,
     LONG_HISTORY: 2_000,
     SMALL_INPUT_BYTES: 8 * 1024 * 1024,

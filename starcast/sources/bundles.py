@@ -16,7 +16,8 @@ _SCHEMAS = "tables.json"
 
 def write_tables(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]) -> None:
     """Write named tables, and a list of their schemas, to a new folder."""
-    in_parallel(spark, *(partial(df.write.parquet, f"{path}/{name}") for name, df in tables.items()))
+    writes = (partial(df.write.parquet, f"{path}/{name}") for name, df in tables.items())
+    in_parallel(spark, *writes)
     schemas = {name: df.schema.jsonValue() for name, df in tables.items()}
     Folder(spark, path).write_json(_SCHEMAS, schemas)
 

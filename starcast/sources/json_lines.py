@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, USER
 from starcast.functions.strict_json import as_integer, as_map, as_number, as_text, members
 from starcast.sources.lines import LINE_COLUMNS, is_blank, status_for
-from starcast.sources.scratch import materialize
+from starcast.sources.small_inputs import spread
 from starcast.sources.tables import read_table
 
 # The fields of each feed. The first is the id, without which a line is rejected.
@@ -83,5 +83,6 @@ def parse_json_lines(lines: DataFrame, *feeds: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    """The delivered JSON lines of some feeds, parsed once for any number of uses."""
-    return materialize(parse_json_lines(read_table(spark, data_dir, "json_lines"), *feeds))
+    """The delivered JSON lines of some feeds, parsed. Only rejected lines keep their raw text."""
+    parsed = parse_json_lines(spread(read_table(spark, data_dir, "json_lines")), *feeds)
+    return parsed.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))

@@ -32,11 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark))
     _made_in_scope.get([]).append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -61,7 +65,24 @@ def materialize(df: DataFrame) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage and survives the loss of executors. A table also
     lets later steps read only the columns they need, and tells the planner its true size.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark)
+    return _write_and_read(df, scratch_folder(df.sparkSession))
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class IterationState:
+    """The one table that a loop carries from pass to pass, so that passes don't pile up on disk."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Materialize the next state, and then remove the previous one."""
+        previous, self._folder = self._folder, _new_folder(df.sparkSession)
+        state = _write_and_read(df, self._folder.path)
+        if previous:
+            previous.remove()
+        return state

@@ -6,6 +6,8 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.sources.filesystem import Folder
+
 _RATINGS = "user_id string, business_id string, stars double"
 _LINES = "line_id bigint, feed string, file_name string, raw_line string"
 
@@ -32,8 +34,14 @@ class InputError(ValueError):
     """The inputs are missing or break a rule that the job depends on."""
 
 
+def _require_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise InputError(f"{data_dir} lacks the table {name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
+    _require_table(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -44,6 +52,7 @@ def read_train_and_val(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream of its files."""
+    _require_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     # A stream only accepts a single file through a pattern. The same pattern matches a folder.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

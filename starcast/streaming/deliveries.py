@@ -56,7 +56,7 @@ def _merge_checkin_lines(commit: Commit, parsed: DataFrame) -> None:
 def stream_checkin_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Apply check-in records to the stored totals. A business's newest record wins, however late."""
+    """Apply check-in records to the stored totals. Each business's newest record wins."""
     store = open_store(spark, output_dir, "stream_checkin_upsert")
     checkins = undelivered(read_table(spark, data_dir, "checkins"))
     store.read_or_create("checkin_totals", _checkin_totals(checkins, "time_counts"))

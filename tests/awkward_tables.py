@@ -52,7 +52,8 @@ def random_ratings(seed: int, n: int = 260) -> list[tuple]:
     rows += [("u0", business, stars()) for business in BUSINESSES]
     rows += [("u2", "b2", 4.0)] * 40
     rows += [("fan", business, 5.0) for business in BUSINESSES[:6]]
-    rows += [(f"only{seed}", "b1", 3.0), ("u1", f"only{seed}", 2.0), (f"u-{seed}", f"b-{seed}", 1.0)]
+    new = f"only in {seed}"
+    rows += [(new, "b1", 3.0), ("u1", new, 2.0), (f"also {new}", f"also {new}", 1.0)]
     return rows + [("silent", "unrated", None)]
 
 

@@ -17,11 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starcast.operators.trees import TreeSettings
-from starcast.session import HOT_KEY_ROWS, LONG_HISTORY, SMALL_INPUT_BYTES
+from starcast.session import BROADCAST_ROWS, HOT_KEY_ROWS, LONG_HISTORY, SMALL_INPUT_BYTES
 from starcast.sources.tables import SCHEMAS
 
 # Limits so low that even tiny tables take the paths meant for hot keys and long histories.
 SKEW_EVERYWHERE = {
+    BROADCAST_ROWS: "0",
     HOT_KEY_ROWS: "8",
     LONG_HISTORY: "8",
     SMALL_INPUT_BYTES: "0",

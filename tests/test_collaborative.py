@@ -32,7 +32,8 @@ RATINGS = [(u, b, float(stars)) for u, rated in STARS.items() for b, stars in ra
 
 
 def predict(spark, ratings, pairs, **options):
-    scored = predict_item_cf(frame(spark, ratings), frame(spark, pairs, PAIRS), CFSettings(**options))
+    settings = CFSettings(**options)
+    scored = predict_item_cf(frame(spark, ratings), frame(spark, pairs, PAIRS), settings)
     return {(user, business): (cf, support) for user, business, cf, support in scored.collect()}
 
 
@@ -85,14 +86,16 @@ def test_an_unseen_business_can_take_the_users_mean(spark):
 
 def test_shrinkage_ends_at_full_support(spark):
     rows = [(5.0, support, 2.0, 4.0) for support in (0, 25, 49, 50, 51)]
-    evidence = frame(spark, rows, "weighted double, support long, user_mean double, business_mean double")
+    schema = "weighted double, support long, user_mean double, business_mean double"
+    evidence = frame(spark, rows, schema)
     assert [row[0] for row in evidence.select(shrink_to_baseline()).collect()] == [3, 4, 4.96, 5, 5]
 
 
 def test_a_similarity_of_exactly_the_threshold_is_out(spark):
     x, y = (1, 2, 3, 4), (3, 2, 1, 4)
     assert correlation(x, y) == pytest.approx(0.2)
-    ratings = [(f"u{i}", b, float(s)) for b, some in (("A", x), ("B", y)) for i, s in enumerate(some)]
+    ratings = [(f"u{i}", "A", float(stars)) for i, stars in enumerate(x)]
+    ratings += [(f"u{i}", "B", float(stars)) for i, stars in enumerate(y)]
     ratings.append(("me", "B", 5.0))
     assert predict(spark, ratings, [("me", "A")])["me", "A"][1] == 0
     assert predict(spark, ratings, [("me", "A")], min_similarity=0.19)["me", "A"][1] == 1
@@ -106,7 +109,8 @@ def test_constant_stars_that_are_not_whole_count_as_constant(spark):
 def test_ids_may_be_numbers(any_spark):
     rows = [(u, b, float(1 + u * b % 5)) for u in range(12) for b in range(12) if (u + b) % 5]
     schema = "user_id long, business_id long, stars double"
-    scored = predict_item_cf(frame(any_spark, rows, schema), frame(any_spark, [(2, 3, None)], schema))
+    pairs = frame(any_spark, [(2, 3, None)], schema)
+    scored = predict_item_cf(frame(any_spark, rows, schema), pairs)
     assert scored.first()[3:] == pytest.approx(brute_force(rows, 2, 3))
 
 
@@ -155,7 +159,8 @@ def test_sampling_long_histories_changes_little(spark, medium_dir):
 
 
 def test_the_predictions_csv_holds_the_returned_rows_after_a_rerun(spark, awkward_dir, tmp_path):
-    collaborative.score_pairs_file_job(spark, awkward_dir, str(tmp_path), CFSettings(full_support=2))
+    earlier = CFSettings(full_support=2)
+    collaborative.score_pairs_file_job(spark, awkward_dir, str(tmp_path), earlier)
     scored = collaborative.score_pairs_file_job(spark, awkward_dir, str(tmp_path))
     store = Store(spark, str(tmp_path))
     written = read_ratings(spark, store.path("predictions")).where("stars IS NOT NULL")
@@ -171,6 +176,7 @@ def test_reports_keep_their_rows_without_any_ratings(spark, tmp_path):
     folder = str(tmp_path)
     assert tuples(collaborative.item_cf_job(spark, folder)) == [("u", "b", None, 3.0, 0)]
     assert tuples(collaborative.cf_error_histogram(spark, folder)) == [(i, 0, 0) for i in range(5)]
-    assert [r[1:] for r in tuples(collaborative.baseline_rmse(spark, folder))] == [(0, None, None)] * 5
+    baselines = tuples(collaborative.baseline_rmse(spark, folder))
+    assert [row[1:] for row in baselines] == [(0, None, None)] * 5
     sweep = tuples(collaborative.cf_parameter_sweep(spark, folder))
     assert [row[2:] for row in sweep] == [(0, None, None)] * 20

@@ -78,5 +78,5 @@ def test_the_sweep_equals_blending_at_every_weight(scored):
 
 def test_reports_keep_their_rows_when_nothing_has_stars(scored):
     unlabelled = scored.where("stars IS NULL")
-    assert [row[2:] for row in tuples(evaluation.blend_weight_sweep(unlabelled))] == [(0, None)] * 50
+    assert [r[2:] for r in tuples(evaluation.blend_weight_sweep(unlabelled))] == [(0, None)] * 50
     assert [r[1:] for r in tuples(evaluation.rmse_by_support(unlabelled))] == [(0, None, None)] * 4

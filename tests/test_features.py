@@ -56,7 +56,8 @@ def test_z_scores_use_the_population_deviation_of_the_training_rows(spark, tmp_p
     train = frame(spark, [(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)], "a double, b double")
     Scaler.fit(train, ["a", "b"]).save(spark, str(tmp_path))
     scaler = Scaler.load(spark, str(tmp_path))
-    assert tuples(scaler.standardize(train)) == [(approx(-1.224745), 0), (0, 0), (approx(1.224745), 0)]
+    z = 1.224745
+    assert tuples(scaler.standardize(train)) == [(approx(-z), 0), (0, 0), (approx(z), 0)]
     other = frame(spark, [(2.0, 2.1)], "a double, b double")
     assert tuples(scaler.standardize(other)) == [(0, approx(2))]
 
@@ -105,7 +106,9 @@ def test_raters_by_state_are_exact_for_small_groups(any_spark, awkward_dir):
 
 
 def test_large_estimates_are_close_and_ignore_repeats(spark, side):
-    ratings = spark.range(150_000).selectExpr("string(id) user_id", "'known' business_id", "1D stars")
+    ratings = spark.range(150_000).selectExpr(
+        "string(id) AS user_id", "'known' AS business_id", "1D AS stars"
+    )
     (once,) = tuples(profiling.reach_by_state(ratings, side.businesses))
     (twice,) = tuples(profiling.reach_by_state(ratings.union(ratings).coalesce(1), side.businesses))
     assert once == ("NV", 150_000, approx(150_000, rel=0.03), 1)

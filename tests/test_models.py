@@ -88,7 +88,8 @@ def test_importances_and_contributions_of_a_known_function(spark):
 
 def test_nothing_is_important_when_all_stars_are_equal(spark):
     rows = spark.range(20).selectExpr("double(id) AS a", "4D AS stars")
-    assert tuples(explain.feature_importance(spark, fit_on(rows, ["a"], FEW_TREES))) == [("a", 0, 1)]
+    model = fit_on(rows, ["a"], FEW_TREES)
+    assert tuples(explain.feature_importance(spark, model)) == [("a", 0, 1)]
 
 
 def test_the_profile_stars_matter_most(spark, medium_dir):
@@ -120,7 +121,12 @@ def test_ridge_regression_finds_the_exact_minimum(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("cf", "support", "n"),
-    [("sin(id)", "id % 7", 40), ("sin(id)", "0", 40), ("2 * cos(id)", "id", 40), ("id", "id * 2", 2)],
+    [
+        ("sin(id)", "id % 7", 40),
+        ("sin(id)", "0", 40),
+        ("2 * cos(id)", "id", 40),
+        ("id", "id * 2", 2),
+    ],
     ids=["independent", "constant input", "collinear inputs", "too few rows"],
 )
 def test_the_stacker_reaches_the_least_squared_error(spark, cf, support, n):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.co_ratings import co_ratings, look_up_co_ratings
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import number_rows, preview, top_per_group
-from starcast.operators.ratings import RatingMatrix
 from starcast.operators.skew import HotKeys
 from starcast.session import HOT_KEY_ROWS
 from tests.awkward_tables import random_ratings
@@ -24,7 +24,9 @@ def largest_task_share(df) -> float:
 
 
 def test_a_sample_finds_the_hot_keys_only(skewed_spark):
-    rows = skewed_spark.range(30_000).selectExpr("id AS user_id", "if(id % 3 = 0, -1, id) AS business_id")
+    rows = skewed_spark.range(30_000).selectExpr(
+        "id AS user_id", "if(id % 3 = 0, -1, id) AS business_id"
+    )
     with settings(skewed_spark, {HOT_KEY_ROWS: "2000"}):
         hot = HotKeys.find(rows)
     assert list(hot.splits) == ["business_id"]
@@ -84,5 +86,6 @@ def test_focus_and_lookup_give_their_part_of_all_co_ratings(any_spark):
     assert tuples(focused.select(columns)) == [r for r in everything if {"b0", "b7"} & {*r[1:3]}]
 
     wanted = [("b0", "b1"), ("B1", "b0"), ("b3", "b4"), ("b3", "unknown")]
-    found = look_up_co_ratings(matrix, frame(any_spark, wanted, "business_a string, business_b string"))
+    pairs = frame(any_spark, wanted, "business_a string, business_b string")
+    found = look_up_co_ratings(matrix, pairs)
     assert tuples(found.select(columns)) == [r for r in everything if r[1:3] in wanted]
