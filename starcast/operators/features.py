@@ -146,11 +146,22 @@ def business_interactions(facts: DataFrame) -> DataFrame:
     )
 
 
+def _column_means(profiles: DataFrame, names: Mapping[str, str]) -> dict[str, float | None]:
+    means = profiles.select(*(F.avg(column).alias(feature) for column, feature in names.items()))
+    return means.first().asDict()
+
+
+def user_features(users: DataFrame) -> DataFrame:
+    """The five features of every user who has a profile."""
+    facts = user_profile(users).withColumnsRenamed(_USER_NAMES)
+    return user_ratios(fill_gaps(facts, _column_means(users, _USER_NAMES)))
+
+
 def optional_features(businesses: DataFrame, tips: DataFrame, photos: DataFrame) -> DataFrame:
     """The optional features of every business that has a profile. Counts stay integers."""
-    means = businesses.selectExpr(*(f"avg({a}) AS {b}" for a, b in _BUSINESS_NAMES.items())).first()
+    means = _column_means(businesses, _BUSINESS_NAMES)
     activity = business_totals(tip_amounts(tips), photo_amounts(photos))
-    facts = fill_gaps(business_facts(businesses, activity, "left"), means.asDict())
+    facts = fill_gaps(business_facts(businesses, activity, "left"), means)
     counts = {name: F.col(name).cast("bigint") for name in ("tip_len", "tip_score", "photo_score")}
     return business_interactions(facts).withColumns(counts).select(BUSINESS, *OPTIONAL_FEATURES)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,11 @@ class TrainingSet:
             raise InputError("there are no ratings with stars to learn from")
         return cls(rows, n_rows, Scaler.fit(rows, features), tables.means)
 
+    def only(self, features: Sequence[str]) -> TrainingSet:
+        """The same rows, for a learner that is to see only some of the features."""
+        scales = tuple(scale for scale in self.scaler.scales if scale.feature in features)
+        return replace(self, scaler=Scaler(scales))
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -115,6 +120,11 @@ class TreeModel:
         rows = tables.attach(pairs, self.scaler.features)
         return self.predict(rows).select(*pairs.columns, "model")
 
+    def staged_errors(self, rows: DataFrame) -> list[float]:
+        """The mean squared error of the first tree, the first two and so on; NaN without rows."""
+        vectors = rows.select("stars", self.scaler.vector().alias(_VECTOR))
+        return self.trees.evaluateEachIteration(vectors, "squared")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees, the features' order and scales, and the fill values to a new folder."""
         self.trees.write().session(spark).save(f"{path}/trees")

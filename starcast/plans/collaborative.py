@@ -13,7 +13,7 @@ from starcast.operators.ratings import greatest_ratings, labelled
 from starcast.operators.recommend import ranking_quality
 from starcast.operators.skew import HotKeys
 from starcast.sources.csv_lines import parse_pair_lines
-from starcast.sources.files import write_predictions
+from starcast.sources.files import read_pairs, read_ratings, write_predictions
 from starcast.sources.lines import accepted, rejected
 from starcast.sources.scratch import materialize
 from starcast.sources.store import open_store
@@ -41,6 +41,18 @@ def item_cf_job(
     return score_pairs(*read_train_and_val(spark, data_dir), output_dir, settings)
 
 
+def predict_cf_from_files(
+    spark: SparkSession,
+    ratings_csv: str,
+    pairs_csv: str,
+    output_dir: str | None = None,
+    settings: CFSettings = STANDARD_CF,
+) -> DataFrame:
+    """Predict the pairs of one CSV file from the ratings of another, and publish the rows."""
+    ratings = materialize(read_ratings(spark, ratings_csv))
+    return score_pairs(ratings, materialize(read_pairs(spark, pairs_csv)), output_dir, settings)
+
+
 def score_pairs_file_job(
     spark: SparkSession,
     data_dir: str,

@@ -25,6 +25,11 @@ from starcast.sources.tables import SideTables, read_table, read_train_and_val
 log = logging.getLogger(__name__)
 
 
+def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's profile as the model sees it: gaps filled, and useful votes as two ratios."""
+    return features.user_features(read_table(spark, data_dir, "user_profiles"))
+
+
 def business_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business and its attribute map as 19 encoded fields."""
     return features.business_profile(read_table(spark, data_dir, "businesses"))

@@ -86,6 +86,15 @@ SELECT (SELECT avg(review_count) FROM user_profiles) AS user_review_count,
 FROM businesses
 """
 
+USER_FEATURES = """
+SELECT *, if(user_review_count = 0, 0, useful / user_review_count) AS review_useful,
+       if(user_avg_stars = 0, 0, review_useful / user_avg_stars) AS star_useful
+FROM (SELECT user_id, coalesce(review_count, avg(review_count) OVER ()) AS user_review_count,
+             coalesce(useful, 0)::DOUBLE AS useful,
+             coalesce(average_stars, avg(average_stars) OVER ()) AS user_avg_stars
+      FROM user_profiles)
+"""
+
 OPTIONAL_BUSINESS_FEATURES = f"""
 WITH filled AS (
     SELECT * REPLACE (coalesce(review_count, avg(review_count) OVER ()) AS review_count,

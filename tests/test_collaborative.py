@@ -170,6 +170,13 @@ def test_the_predictions_csv_holds_the_returned_rows_after_a_rerun(spark, awkwar
     assert reasons == {"blank", "too_few_fields", "empty_id"}
 
 
+def test_predicting_from_two_csv_files(spark, tmp_path):
+    (tmp_path / "r.csv").write_text("".join(f"{u},{b},{stars}\n" for u, b, stars in RATINGS))
+    (tmp_path / "p.csv").write_text("user_id,business_id\nu6,A\n")
+    scored = collaborative.predict_cf_from_files(spark, f"{tmp_path}/r.csv", f"{tmp_path}/p.csv")
+    assert tuples(scored) == [("u6", "A", 4.125, 0)]
+
+
 def test_reports_keep_their_rows_without_any_ratings(spark, tmp_path):
     add_file(tmp_path, "train_ratings", [])
     add_file(tmp_path, "val_ratings", [("u", "b", None)])

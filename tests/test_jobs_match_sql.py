@@ -50,6 +50,7 @@ JOBS_AND_SQL = [
     (ratings.business_rating_lists, ratings_sql.BUSINESS_RATING_LISTS),
     (ratings.rating_matrix_profile, ratings_sql.RATING_MATRIX_PROFILE),
     (ratings.bias_baseline, ratings_sql.BIAS_BASELINE),
+    (features.user_features, features_sql.USER_FEATURES),
     (features.business_profile, features_sql.BUSINESS_PROFILE),
     (features.business_state_codes, features_sql.BUSINESS_STATE_CODES),
     (features.tip_scores, features_sql.TIP_SCORES),

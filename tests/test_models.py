@@ -66,6 +66,16 @@ def test_tuning_saves_the_model_with_the_least_held_out_error(spark, small_dir,
     assert (saved.max_depth, saved.learning_rate) == (best.max_depth, best.rate_pct / 100)
 
 
+def test_the_learning_curve_ends_at_the_trials_standard_error(spark, small_dir):
+    curve = table_of(models.boosted_trees_learning_curve(spark, small_dir, FEW_TREES))
+    assert list(curve.n_trees) == [1, 2]
+    assert curve.fit_rmse[1] < curve.fit_rmse[0] < curve.held_rmse[0]
+    standard, extended = models.optional_feature_trial(spark, small_dir, FEW_TREES).collect()
+    assert (standard.n_features, extended.n_features) == (26, 35)
+    assert standard.rmse == approx(curve.held_rmse[1])
+    assert extended.rmse != approx(standard.rmse)
+
+
 def fit_on(rows, features, trees):
     return TreeModel.fit(TrainingSet(rows, rows.count(), Scaler.fit(rows, features), {}), trees)
 
