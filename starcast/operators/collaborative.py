@@ -81,6 +81,9 @@ def _most_similar_first() -> list[Column | str]:
 
 def rank_neighbours(neighbours: DataFrame, hot: HotKeys) -> DataFrame:
     """Number each pair's neighbours in ``place``, the most similar first, ties by id."""
+    if hot.values(USER):
+        # Numbering reads hot and ordinary users separately, and finding neighbours is costly.
+        neighbours = materialize(neighbours)
     ranked = number_rows(neighbours, PAIR, _most_similar_first(), "place", hot)
     return ranked.withColumn("place", F.col("place").cast("int"))
 

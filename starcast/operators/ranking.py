@@ -55,16 +55,17 @@ def _number_in_slices(
     The source partition breaks ties, so even exact copies are divided among ranges. The ranges
     come from a sample and are written down, so that the sizes and the numbering see the same ones.
     """
-    ranges = df.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-        shuffle_partitions(df.sparkSession), *keys, *order, "_slice"
-    )
+    n_slices = shuffle_partitions(df.sparkSession)
+    marked = df.withColumn("_slice", F.spark_partition_id())
+    ranges = marked.repartitionByRange(n_slices, *keys, *order, "_slice")
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     slice_key = [*keys, "_slice"]
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice"))
     sizes = sliced.groupBy(slice_key).count()
     starts = sizes.select(*slice_key, (so_far - F.col("count")).alias("_start"))
     return (
-        sliced.join(starts, slice_key)
+        sliced.repartition(n_slices, *slice_key)
+        .join(starts, slice_key)
         .withColumn(name, F.col("_start") + _row_number(slice_key, order))
         .drop("_slice", "_start")
     )

@@ -38,7 +38,7 @@ def salted_join(
     """
     if splits is None:
         return facts.join(table, list(keys), how)
-    scatter = F.hash(F.spark_partition_id(), *id_columns(facts.columns))
+    scatter = F.hash(*keys, *id_columns(facts.columns)).cast("bigint") + F.spark_partition_id()
     scattered = facts.withColumn("_salt", F.pmod(scatter, splits))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
