@@ -61,7 +61,7 @@ def as_integer(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """A number as a double; null for any other value."""
+    """A number that fits a double; null for any other value."""
     return value.try_cast("double")
 
 

@@ -54,7 +54,8 @@ def monthly_tip_sentiment(tips: DataFrame) -> DataFrame:
     ``late_count`` counts the tips that arrived more than 24 hours after they were posted.
     """
     posted, received = F.unix_micros("posted_at"), F.unix_micros("received_at")
-    utc_day = F.date_from_unix_date(F.floor(posted / _MICROS_PER_DAY).cast("int"))
+    utc_midnight = posted - F.pmod(posted, F.lit(_MICROS_PER_DAY))
+    utc_day = F.date_from_unix_date((utc_midnight / _MICROS_PER_DAY).cast("int"))
     return (
         tips.where("posted_at IS NOT NULL")
         .groupBy(BUSINESS, F.trunc(utc_day, "month").alias("month_start"))

@@ -30,9 +30,8 @@ def shared_audiences(
     members = materialize(_members(matrix, min_audience))
     ordered = number_rows(members, [BUSINESS], ["activity", USER], "position", matrix.hot)
     candidates = _candidates(matrix.with_cells(ordered.drop("activity")), min_overlap - NOISE)
-    audiences = matrix.with_cells(members.drop("activity"))
     return (
-        look_up_co_ratings(audiences, candidates)
+        look_up_co_ratings(members.drop("activity"), candidates, matrix.hot)
         .groupBy(_SIZED_PAIR)
         .agg(F.count("*").alias("co_raters"))
         .withColumn("overlap", F.expr("co_raters / (audience_a + audience_b - co_raters)"))

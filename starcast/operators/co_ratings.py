@@ -1,9 +1,9 @@
 """Find the users that two businesses have in common.
 
-Both functions return a row per user and pair of businesses: ``user_id``, ``business_a``,
-``business_b`` and each other column ``x`` of the cells as ``x_a`` and ``x_b``. ``co_ratings``
-starts from the users and discovers the pairs. ``look_up_co_ratings`` starts from given pairs, and
-its work doesn't grow with the square of a user's history.
+The functions return a row per user and pair of businesses: ``user_id``, ``business_a``,
+``business_b`` and each other column ``x`` of the cells as ``x_a`` and ``x_b``. They differ in what
+a long history costs. ``co_ratings`` returns all its pairs, a square's worth, and divides them among
+tasks. The other two only look up in it the pairs that can matter.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.ranking import top_per_group
 from starcast.operators.skew import HotKeys
 from starcast.session import LONG_HISTORY, limit
 from starcast.sources.scratch import materialize
@@ -28,7 +29,7 @@ def co_ratings(matrix: RatingMatrix, focus: str | None = None) -> DataFrame:
     """
     values = [name for name in matrix.cells.columns if name not in (*PAIR, focus)]
     left, right, keys = matrix.cells, matrix.cells, [USER]
-    if matrix.long_users is not None:
+    if matrix.has_long_histories:
         (left, right), keys = _cut_into_tiles(matrix, focus), [USER, *_TILE]
     if focus:
         left = left.where(focus).drop(focus)
@@ -70,25 +71,41 @@ def _cut_into_tiles(matrix: RatingMatrix, focus: str | None) -> tuple[DataFrame,
     return left, right
 
 
-def look_up_co_ratings(matrix: RatingMatrix, wanted: DataFrame) -> DataFrame:
+def co_ratings_of_shared_pairs(matrix: RatingMatrix, min_co_raters: int) -> DataFrame:
+    """All co-ratings of the pairs with ``min_co_raters`` common raters, and of some lesser pairs.
+
+    Such a pair still has a common rater when each business ignores its ``min_co_raters - 1`` most
+    active ones. So the longest histories needn't propose pairs; they are only asked about them.
+    """
+    short, long = matrix.split_off_costly()
+    common = co_ratings(short)
+    if long is None:
+        return common
+    lengths = long.hot.join(long.cells.select(PAIR), long.cells.groupBy(USER).count(), [USER])
+    ignored = top_per_group(lengths, [BUSINESS], [F.desc("count"), USER], min_co_raters - 1)
+    proposers = long.with_cells(materialize(long.cells.join(ignored, PAIR, "left_anti")))
+    proposed = common.select(BUSINESS_PAIR).union(co_ratings(proposers).select(BUSINESS_PAIR))
+    return common.unionByName(look_up_co_ratings(long.cells, proposed.distinct(), long.hot))
+
+
+def look_up_co_ratings(cells: DataFrame, wanted: DataFrame, hot: HotKeys) -> DataFrame:
     """The common raters of the distinct pairs of businesses in ``wanted``.
 
     Each pair is expanded to the raters of its less rated business, and those are looked up under
     the other. A popular business's raters are thus only listed for a still more popular partner.
     """
-    cells = matrix.cells
     values = [name for name in cells.columns if name not in PAIR]
     wanted = materialize(wanted.select(BUSINESS_PAIR))
-    hot = HotKeys.find(wanted, columns=BUSINESS_PAIR)
+    often_wanted = HotKeys.find(wanted, columns=BUSINESS_PAIR)
     raters = cells.groupBy(BUSINESS).count()
     for side in "ab":
         key = f"business_{side}"
-        wanted = hot.join(wanted, raters.toDF(key, f"raters_{side}"), [key], "inner")
+        wanted = often_wanted.join(wanted, raters.toDF(key, f"raters_{side}"), [key], "inner")
     rarer_first = wanted.selectExpr(
         "if(raters_a <= raters_b, business_a, business_b) AS business_a",
         "if(raters_a <= raters_b, business_b, business_a) AS business_b",
     )
-    hot = matrix.hot | matrix.hot.renamed(BUSINESS, *BUSINESS_PAIR)
+    hot |= hot.renamed(BUSINESS, *BUSINESS_PAIR)
     probes = hot.join(_suffixed(cells, values, "a"), rarer_first, ["business_a"], "inner")
     found = hot.join(probes, _suffixed(cells, values, "b"), [USER, "business_b"], "inner")
     return _smaller_id_first(found, values)

@@ -16,18 +16,21 @@ from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.functions.numeric import clamp, nine_decimals
 from starcast.operators.co_ratings import co_ratings, look_up_co_ratings
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.pair_keys import join_on_pair_key, pair_key
+from starcast.operators.merge import sum_by_key
+from starcast.operators.pair_keys import PAIR_KEY, join_on_pair_key, pair_key
 from starcast.operators.ranking import number_rows, top_per_group
 from starcast.operators.ratings import mean_rating
 from starcast.operators.similarity import (
     MIN_SIMILARITY,
     centre_on_businesses,
     filter_neighbours,
-    pair_similarity,
+    pair_sums,
+    similarity_from_sums,
 )
 from starcast.operators.skew import HotKeys
 from starcast.sources.bundles import read_tables, write_tables
 from starcast.sources.filesystem import Folder
+from starcast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -163,35 +166,41 @@ def cold_start_pairs(
     )
 
 
-def _co_ratings_for(pairs: DataFrame, matrix: RatingMatrix, voters: RatingMatrix) -> DataFrame:
-    """The co-ratings among ``voters`` that scoring these pairs calls for.
+def _neighbour_similarities(sums: DataFrame, settings: CFSettings) -> DataFrame:
+    """The ``similarity`` of those pairs whose sums make them neighbours."""
+    similarities = similarity_from_sums(sums, settings.centre_on_business, settings.degenerate)
+    close = filter_neighbours(similarities, settings.min_similarity, settings.min_co_raters)
+    return close.drop("co_raters")
 
-    Short histories only form pairs that involve a business to be scored. Long ones form none:
-    the pairs that some prediction needs are looked up in them instead.
-    """
-    short, long = voters.split_by_length()
+
+def _co_ratings_for(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Only the co-ratings that involve a business to be scored."""
     targets = pairs.select(BUSINESS).distinct().withColumn("is_target", F.lit(True))
-    marked = short.hot.join(short.cells, targets, [BUSINESS]).fillna(False, ["is_target"])
-    common = co_ratings(short.with_cells(marked), focus="is_target")
-    if long is None:
-        return common
-    needed = neighbour_candidates(pairs, matrix.cells, matrix.hot).selectExpr(*_SMALLER_ID_FIRST)
-    wanted = needed.toDF(*BUSINESS_PAIR).distinct()
-    return common.unionByName(look_up_co_ratings(long, wanted))
+    marked = matrix.hot.join(matrix.cells, targets, [BUSINESS]).fillna(False, ["is_target"])
+    return co_ratings(matrix.with_cells(marked), focus="is_target")
 
 
 @dataclass(frozen=True)
 class ItemCF:
-    """A fitted predictor. It consists of four tables, none of which is ever collected."""
+    """A fitted predictor. It consists of tables, none of which is ever collected.
+
+    Attributes:
+        cells: Each user's greatest stars per business.
+        user_means: Each user's mean stars.
+        business_means: Each business's mean stars.
+        business_pairs: The similarities of neighbouring businesses. If there are ``long_cells``,
+            it holds the sums over the other users instead, to be completed for each prediction.
+        long_cells: The ratings of any users whose histories are too long to pair up. Only the
+            pairs that a prediction needs are looked up in them.
+    """
 
+    settings: CFSettings
+    hot: HotKeys
     cells: DataFrame
     user_means: DataFrame
     business_means: DataFrame
-    similarities: DataFrame
-    hot: HotKeys
-    settings: CFSettings
-
-    _TABLES = ("cells", "user_means", "business_means", "similarities")
+    business_pairs: DataFrame
+    long_cells: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -207,23 +216,28 @@ class ItemCF:
             voters = voters.sampled(settings.history_sample)
         if settings.centre_on_business:
             voters = centre_on_businesses(voters, business_means)
-        if only_for is None:
-            common = co_ratings(voters)
-        else:
-            common = _co_ratings_for(only_for, matrix, voters)
-        similarities = filter_neighbours(
-            pair_similarity(common, settings.centre_on_business, settings.degenerate, pair_key()),
-            settings.min_similarity,
-            settings.min_co_raters,
-        ).drop("co_raters")
-        return cls(matrix.cells, user_means, business_means, similarities, matrix.hot, settings)
+        short, long = voters.split_off_costly()
+        common = co_ratings(short) if only_for is None else _co_ratings_for(short, only_for)
+        sums = pair_sums(common, pair_key())
+        basics = settings, matrix.hot, matrix.cells, user_means, business_means
+        if long is None:
+            return cls(*basics, _neighbour_similarities(sums, settings))
+        return cls(*basics, sums, long.cells)
+
+    def _similarities_for(self, candidates: DataFrame) -> DataFrame:
+        if self.long_cells is None:
+            return self.business_pairs
+        wanted = candidates.selectExpr(*_SMALLER_ID_FIRST).toDF(*BUSINESS_PAIR).distinct()
+        rest = pair_sums(look_up_co_ratings(self.long_cells, wanted, self.hot), pair_key())
+        sums = sum_by_key(self.business_pairs.unionByName(rest), PAIR_KEY)
+        return _neighbour_similarities(sums, self.settings)
 
     def neighbours(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """A row per distinct pair and neighbour, with its similarity and the user's stars."""
         hot = hot or self.hot | HotKeys.find(pairs)
         candidates = neighbour_candidates(pairs, self.cells, hot)
         keyed = candidates.select("*", *pair_key(*_SMALLER_ID_FIRST))
-        found = join_on_pair_key(keyed, self.similarities, hot)
+        found = join_on_pair_key(keyed, self._similarities_for(candidates), hot)
         most = self.settings.max_neighbours
         return top_neighbours(found, most) if most else found
 
@@ -242,7 +256,8 @@ class ItemCF:
     def save(self, path: str) -> None:
         """Write the tables and the settings to a new folder."""
         spark = self.cells.sparkSession
-        write_tables(spark, path, {name: getattr(self, name) for name in self._TABLES})
+        tables = {name: value for name, value in vars(self).items() if isinstance(value, DataFrame)}
+        write_tables(spark, path, tables)
         Folder(spark, path).write_json("settings.json", asdict(self.settings))
 
     @classmethod
@@ -250,7 +265,7 @@ class ItemCF:
         """Open a saved predictor."""
         tables = read_tables(spark, path)
         settings = CFSettings(**Folder(spark, path).read_json("settings.json"))
-        return cls(**tables, hot=HotKeys.find(tables["cells"]), settings=settings)
+        return cls(settings, HotKeys.find(tables["cells"]), **tables)
 
 
 def predict_item_cf(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.functions.numeric import sql_double
 from starcast.operators.ratings import ENTITY, SIDES, as_side, by_side, labelled, other_side
-from starcast.operators.skew import HotKeys
+from starcast.operators.skew import NO_HOT_KEYS, HotKeys
 from starcast.sources.scratch import IterationState, materialize
 
 _WALK_STEPS_PER_CUT = 4
@@ -38,7 +38,7 @@ def connected_components(businesses: DataFrame, links: DataFrame) -> DataFrame:
         roots = merges.pop()
         for merge in reversed(merges):
             roots = _follow(merge, roots, HotKeys.find(merge, columns=["leader"]))
-        labels = _follow(labels, roots, HotKeys())
+        labels = _follow(labels, roots, NO_HOT_KEYS)
     labels = materialize(labels.toDF(BUSINESS, "leader"))
 
     components = labels.groupBy("leader").agg(
@@ -121,8 +121,7 @@ def walk_rank(lists: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         if step and step % _WALK_STEPS_PER_CUT == 0:
             scores = state.advance(scores)
         scores = (
-            HotKeys()
-            .look_up(links, scores, BUSINESS, n_nodes)
+            NO_HOT_KEYS.look_up(links, scores, BUSINESS, n_nodes)
             .groupBy(F.expr("similar_id AS business_id"))
             .agg(F.expr("count(*) - 1 AS in_links"), F.expr(f"{score} AS score"))
         )

@@ -28,14 +28,16 @@ class RatingMatrix:
     Attributes:
         cells: The rows: ``user_id``, ``business_id`` and any values.
         hot: The hot users and businesses.
-        long_users: The users with more than ``spark.starcast.longHistory`` ratings. It is None if
-            there are none, which lets the operators use a simpler plan.
+        has_long_histories: Whether any user has more than ``spark.starcast.longHistory`` cells.
+        costly_users: Those users, if they have more co-ratings than all others together. Only then
+            is it cheaper to look pairs up in their histories than to pair the histories up.
         partitions: The number of tasks among which to divide the join of the matrix with itself.
     """
 
     cells: DataFrame
     hot: HotKeys
-    long_users: DataFrame | None
+    has_long_histories: bool
+    costly_users: DataFrame | None
     partitions: int
 
     @classmethod
@@ -47,6 +49,9 @@ class RatingMatrix:
             lambda: materialize(greatest_ratings(rows)),
             lambda: cls.of_cells(rows),
         )
+        if measured.has_long_histories:
+            # Repeated ratings may have made them look longer than they are.
+            return replace(cls.of_cells(cells), hot=measured.hot)
         return measured.with_cells(cells)
 
     @classmethod
@@ -55,14 +60,18 @@ class RatingMatrix:
         spark = cells.sparkSession
         histories = cells.groupBy(USER).count()
         is_long = f"count > {limit(spark, LONG_HISTORY)}"
-        n_long, n_co_ratings = histories.selectExpr(
-            f"count_if({is_long})", "coalesce(sum(pow(count, 2)) / 2, 0)"
+        in_long, in_all = histories.selectExpr(
+            f"coalesce(sum(if({is_long}, pow(count, 2) / 2, 0)), 0)",
+            "coalesce(sum(pow(count, 2) / 2), 0)",
         ).first()
-        long_users = materialize(histories.where(is_long).select(USER)) if n_long else None
-        cores = spark.sparkContext.defaultParallelism
-        wanted = max(int(n_co_ratings / _CO_RATINGS_PER_TASK), cores)
-        partitions = min(wanted, _TASKS_PER_PARTITION * shuffle_partitions(spark))
-        return cls(cells, HotKeys.find(cells), long_users, partitions)
+        tasks = max(int(in_all / _CO_RATINGS_PER_TASK), spark.sparkContext.defaultParallelism)
+        return cls(
+            cells,
+            HotKeys.find(cells),
+            has_long_histories=in_long > 0,
+            costly_users=histories.where(is_long).select(USER) if in_long > in_all / 2 else None,
+            partitions=min(tasks, _TASKS_PER_PARTITION * shuffle_partitions(spark)),
+        )
 
     def with_cells(self, cells: DataFrame) -> RatingMatrix:
         """The matrix with other values or fewer cells, which can't make it more skewed."""
@@ -71,14 +80,18 @@ class RatingMatrix:
     def sampled(self, per_user: int) -> RatingMatrix:
         """A repeatable sample of each user's cells, chosen by the ids alone."""
         sample = top_per_group(self.cells, [USER], [F.xxhash64(*PAIR), BUSINESS], per_user)
+        sampled = self.with_cells(sample.drop("place"))
         stay_long = per_user > limit(self.cells.sparkSession, LONG_HISTORY)
-        long_users = self.long_users if stay_long else None
-        return replace(self, cells=sample.drop("place"), long_users=long_users)
+        return sampled if stay_long else sampled._all_short()
 
-    def split_by_length(self) -> tuple[RatingMatrix, RatingMatrix | None]:
-        """The short histories, and the long ones if there are any."""
-        if self.long_users is None:
+    def split_off_costly(self) -> tuple[RatingMatrix, RatingMatrix | None]:
+        """The matrix without the costly users, and their part of it if there are any."""
+        if self.costly_users is None:
             return self, None
-        short = self.hot.join(self.cells, self.long_users, [USER], "left_anti")
-        long = self.hot.join(self.cells, self.long_users, [USER], "left_semi")
-        return replace(self, cells=short, long_users=None), self.with_cells(materialize(long))
+        users = materialize(self.costly_users)
+        others = self.hot.join(self.cells, users, [USER], "left_anti")
+        theirs = self.hot.join(self.cells, users, [USER], "left_semi")
+        return self.with_cells(others)._all_short(), self.with_cells(materialize(theirs))
+
+    def _all_short(self) -> RatingMatrix:
+        return replace(self, has_long_histories=False, costly_users=None)

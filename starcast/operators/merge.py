@@ -50,9 +50,13 @@ def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return best.join(known, PAIR, "left").where("old_stars IS NULL OR stars > old_stars")
 
 
+def sum_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Total every other column per key, under its own name."""
+    return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in key))
+
+
 def add_to_totals(stored: DataFrame | None, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of the keys in ``amounts``: each other column summed with what is stored."""
-    rows = amounts
+    """The new totals of the keys in ``amounts``: its columns summed with what is stored, if any."""
     if stored is not None:
-        rows = amounts.unionByName(stored_rows_for(stored.select(amounts.columns), amounts, key))
-    return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in amounts.columns if c not in key))
+        amounts = amounts.unionByName(stored_rows_for(stored.select(amounts.columns), amounts, key))
+    return sum_by_key(amounts, key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR
 from starcast.functions.numeric import clamp, nine_decimals, snap_to_zero
-from starcast.operators.co_ratings import co_ratings
+from starcast.operators.co_ratings import co_ratings, co_ratings_of_shared_pairs
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_per_group
 from starcast.operators.ratings import mean_rating
@@ -82,32 +82,34 @@ def centre_on_businesses(matrix: RatingMatrix, business_means: DataFrame) -> Rat
     return matrix.with_cells(cells.select(*PAIR, deviation.alias("stars")))
 
 
-def pair_similarity(
-    common: DataFrame,
-    centred: bool = False,
-    degenerate: float | None = 1.0,
-    key: Sequence[Column | str] = BUSINESS_PAIR,
+def pair_sums(common: DataFrame, key: Sequence[Column | str] = BUSINESS_PAIR) -> DataFrame:
+    """Reduce co-ratings to the six sums per pair of businesses."""
+    return common.groupBy(*key).agg(*Moments.of().named())
+
+
+def similarity_from_sums(
+    sums: DataFrame, centred: bool = False, degenerate: float | None = 1.0
 ) -> DataFrame:
-    """Reduce co-ratings to ``co_raters`` and ``similarity`` per pair of businesses.
+    """Turn each pair's sums into ``co_raters`` and ``similarity``.
 
-    Stars are centred on their mean over the common raters, unless they come ``centred`` already.
+    Stars are centred on their mean over the common raters, unless they came ``centred`` already.
     """
-    sums = Moments.of()
-    similarity = sums.cosine(degenerate) if centred else sums.pearson(degenerate)
-    return common.groupBy(*key).agg(
-        sums.co_raters.alias("co_raters"), similarity.alias("similarity")
-    )
+    moments = Moments.stored()
+    similarity = moments.cosine(degenerate) if centred else moments.pearson(degenerate)
+    key = [name for name in sums.columns if name not in Moments._fields]
+    return sums.select(*key, "co_raters", similarity.alias("similarity"))
 
 
 def item_similarity(ratings: DataFrame, degenerate: float | None = 1.0) -> DataFrame:
     """The Pearson correlation over the common raters of every two businesses that have any."""
-    return pair_similarity(co_ratings(RatingMatrix.of(ratings)), degenerate=degenerate)
+    sums = pair_sums(co_ratings(RatingMatrix.of(ratings)))
+    return similarity_from_sums(sums, degenerate=degenerate)
 
 
 def item_similarity_global(ratings: DataFrame, degenerate: float | None = 1.0) -> DataFrame:
     """Like ``item_similarity``, with stars centred on each business's mean over all its ratings."""
     matrix = centre_on_businesses(RatingMatrix.of(ratings), mean_rating(ratings, BUSINESS))
-    return pair_similarity(co_ratings(matrix), centred=True, degenerate=degenerate)
+    return similarity_from_sums(pair_sums(co_ratings(matrix)), centred=True, degenerate=degenerate)
 
 
 def filter_neighbours(
@@ -120,8 +122,8 @@ def filter_neighbours(
 
 def trusted_links(matrix: RatingMatrix) -> DataFrame:
     """The similar pairs that enough users have rated for the similarity to mean something."""
-    similarities = pair_similarity(co_ratings(matrix))
-    return filter_neighbours(similarities, min_co_raters=TRUSTED_CO_RATERS)
+    sums = pair_sums(co_ratings_of_shared_pairs(matrix, TRUSTED_CO_RATERS))
+    return filter_neighbours(similarity_from_sums(sums), min_co_raters=TRUSTED_CO_RATERS)
 
 
 def most_similar(links: DataFrame, k: int = 10) -> DataFrame:

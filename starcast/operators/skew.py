@@ -39,7 +39,7 @@ def salted_join(
     if splits is None:
         return facts.join(table, list(keys), how)
     scatter = F.hash(*keys, *id_columns(facts.columns)).cast("bigint") + F.spark_partition_id()
-    scattered = facts.withColumn("_salt", F.pmod(scatter, splits))
+    scattered = facts.withColumn("_salt", F.when(splits > 1, F.pmod(scatter, splits)).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -54,17 +54,16 @@ class HotKeys:
     splits: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, *tables: DataFrame, columns: Sequence[str] = PAIR) -> HotKeys:
+    def find(cls, rows: DataFrame, columns: Sequence[str] = PAIR) -> HotKeys:
         """Estimate from a sample which values have more than ``spark.starcast.hotKeyRows`` rows."""
-        spark = tables[0].sparkSession
-        if all(fits(table, tasks=1) for table in tables):
+        spark = rows.sparkSession
+        if fits(rows, tasks=1):
             return cls()
-        as_text = [F.col(name).cast("string") for name in columns]
-        rows = reduce(DataFrame.union, (table.select(as_text) for table in tables))
         hot_rows = limit(spark, HOT_KEY_ROWS)
         sightings = min(_SIGHTINGS, hot_rows)
         hottest = (
             rows.sample(sightings / hot_rows, seed=0)
+            .select(*(F.col(name).cast("string") for name in columns))
             .unpivot([], list(columns), "name", "value")
             .groupBy("name", "value")
             .count()
@@ -132,3 +131,6 @@ class HotKeys:
         If a key is hot, the rows stay where they are and those steps shuffle by their finer keys.
         """
         return rows if self.values(key) else rows.repartition(key)
+
+
+NO_HOT_KEYS = HotKeys()

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -126,9 +125,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scalable_plan(df: DataFrame) -> None:

@@ -11,13 +11,15 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from starcast.operators.collaborative import CFSettings, ItemCF, predict_item_cf, shrink_to_baseline
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import item_similarity
 from starcast.plans import collaborative
+from starcast.session import LONG_HISTORY
 from starcast.sources.files import read_ratings
 from starcast.sources.store import Store
 from starcast.sources.tables import read_table
 from tests.awkward_tables import random_ratings
-from tests.support import add_file, assert_same_rows, frame, table_of, tuples
+from tests.support import add_file, assert_same_rows, frame, settings, table_of, tuples
 
 PAIRS = "user_id string, business_id string"
 STARS = {
@@ -32,8 +34,8 @@ RATINGS = [(u, b, float(stars)) for u, rated in STARS.items() for b, stars in ra
 
 
 def predict(spark, ratings, pairs, **options):
-    settings = CFSettings(**options)
-    scored = predict_item_cf(frame(spark, ratings), frame(spark, pairs, PAIRS), settings)
+    chosen = CFSettings(**options)
+    scored = predict_item_cf(frame(spark, ratings), frame(spark, pairs, PAIRS), chosen)
     return {(user, business): (cf, support) for user, business, cf, support in scored.collect()}
 
 
@@ -136,12 +138,26 @@ def test_support_beyond_fifty_in_long_histories(any_spark):
     assert_predictions(predict(any_spark, ratings, list(expected)), expected)
 
 
-def test_a_saved_predictor_scores_any_pairs(spark, tmp_path):
-    ratings, pairs = frame(spark, random_ratings(1)), frame(spark, random_ratings(2))
-    strict = CFSettings(min_co_raters=2, degenerate=None, full_support=5)
-    ItemCF.fit(ratings, strict).save(str(tmp_path))
-    loaded = ItemCF.load(spark, str(tmp_path))
-    assert_same_rows(loaded.predict(pairs), predict_item_cf(ratings, pairs, strict))
+@pytest.mark.parametrize(("long_history", "looked_up"), [(4, True), (20, False)])
+def test_long_histories_are_looked_up_only_when_they_dominate(spark, long_history, looked_up):
+    ratings, pairs = random_ratings(1), random_ratings(2, n=30)
+    with settings(spark, {LONG_HISTORY: str(long_history)}):
+        assert RatingMatrix.of(frame(spark, ratings)).has_long_histories
+        model = ItemCF.fit(frame(spark, ratings), only_for=frame(spark, pairs))
+        scored = model.predict(frame(spark, pairs)).collect()
+    assert (model.long_cells is not None) == looked_up
+    for user, business, _, *prediction in scored:
+        assert prediction == pytest.approx(brute_force(ratings, user, business))
+
+
+def test_a_saved_predictor_scores_any_pairs(any_spark, tmp_path):
+    ratings = random_ratings(1)
+    ItemCF.fit(frame(any_spark, ratings), CFSettings(default_stars=2.0)).save(str(tmp_path))
+    scored = ItemCF.load(any_spark, str(tmp_path)).predict(frame(any_spark, random_ratings(2)))
+    rated = {business for _, business, stars in ratings if stars}
+    for user, business, _, *prediction in scored.collect():
+        expected = brute_force(ratings, user, business) if business in rated else (2, 0)
+        assert prediction == pytest.approx(expected)
 
 
 def test_sampling_long_histories_changes_little(spark, medium_dir):

@@ -1,7 +1,9 @@
-"""Every batch job with an exact result returns the same rows as its plain SQL."""
+"""Every job with an exact result returns the same rows as its plain SQL."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starcast.plans import (
@@ -22,7 +24,8 @@ from starcast.plans import (
     similarity,
     similarity_sql,
 )
-from tests.support import assert_same_rows, assert_scalable_plan, run_sql
+from starcast.streaming import deliveries, results_sql, scoring, totals
+from tests.support import SKEW_EVERYWHERE, assert_same_rows, assert_scalable_plan, run_sql
 
 JOBS_AND_SQL = [
     (collaborative.item_cf_job, collaborative_sql.PREDICTIONS),
@@ -78,20 +81,40 @@ JOBS_AND_SQL = [
     (refresh.upsert_user_profiles, refresh_sql.MERGED_USER_PROFILES),
     (refresh.refresh_business_profile, refresh_sql.MERGED_BUSINESS_PROFILES),
     (refresh.refresh_item_similarity, refresh_sql.TOUCHED_SIMILARITIES),
+    (totals.stream_mean_ratings, ratings_sql.MEAN_RATINGS),
+    (totals.stream_business_activity, results_sql.BUSINESS_ACTIVITY),
+    (totals.stream_monthly_tip_sentiment, results_sql.MONTHLY_TIP_SENTIMENT),
+    (deliveries.stream_ingest_ratings, results_sql.FILE_RECEIPTS),
+    (deliveries.stream_checkin_upsert, results_sql.MERGED_CHECKIN_TOTALS),
+    (deliveries.stream_item_similarity, similarity_sql.ITEM_SIMILARITY),
+    (scoring.stream_cf_error_monitor, results_sql.ERRORS_BY_BUSINESS),
 ]
 
-each_job = pytest.mark.parametrize(
-    ("job", "sql"), JOBS_AND_SQL, ids=[job.__name__ for job, _ in JOBS_AND_SQL]
-)
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir, awkward_dir):
+    """The pending result of each selected test. Such small jobs mostly wait, so they run together.
+
+    The awkward tables are read in a session that treats even tiny groups as hot.
+    """
+    skewed = spark.newSession()
+    for name, value in SKEW_EVERYWHERE.items():
+        skewed.conf.set(name, value)
+
+    def run(tables, job, sql):
+        if tables == "sample":
+            return job(spark, small_dir).toArrow(), run_sql(sql, small_dir)
+        result = job(skewed, awkward_dir)
+        assert_scalable_plan(result)
+        return result.toArrow(), run_sql(sql, awkward_dir)
 
-@each_job
-def test_on_sample_tables(spark, small_dir, job, sql):
-    assert_same_rows(job(spark, small_dir), run_sql(sql, small_dir))
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(run, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_awkward_tables_with_hot_keys(skewed_spark, awkward_dir, job, sql):
-    result = job(skewed_spark, awkward_dir)
-    assert_scalable_plan(result)
-    assert_same_rows(result, run_sql(sql, awkward_dir))
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize(("job", "sql"), JOBS_AND_SQL, ids=[j.__name__ for j, _ in JOBS_AND_SQL])
+def test_same_rows(request, results, tables, job, sql):
+    assert_same_rows(*results[request.node].result())

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.co_ratings import co_ratings, look_up_co_ratings
+from starcast.operators.co_ratings import co_ratings, co_ratings_of_shared_pairs, look_up_co_ratings
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import number_rows, preview, top_per_group
 from starcast.operators.skew import HotKeys
@@ -87,5 +87,14 @@ def test_focus_and_lookup_give_their_part_of_all_co_ratings(any_spark):
 
     wanted = [("b0", "b1"), ("B1", "b0"), ("b3", "b4"), ("b3", "unknown")]
     pairs = frame(any_spark, wanted, "business_a string, business_b string")
-    found = look_up_co_ratings(matrix, pairs)
+    found = look_up_co_ratings(matrix.cells, pairs, matrix.hot)
     assert tuples(found.select(columns)) == [r for r in everything if r[1:3] in wanted]
+
+
+def test_two_users_who_rate_everything_are_only_asked_about_pairs(skewed_spark):
+    ratings = [(bot, f"b{i}", 3.0) for bot in ("bot1", "bot2") for i in range(200)]
+    ratings += [("keen", f"b{i}", 4.0) for i in range(10)]
+    ratings += [("casual", "b50", 5.0), ("casual", "b51", 5.0)]
+    common = co_ratings_of_shared_pairs(RatingMatrix.of(frame(skewed_spark, ratings)), 3)
+    per_user = Counter(row.user_id for row in common.collect())
+    assert per_user == {"keen": 45, "casual": 1, "bot1": 46, "bot2": 46}

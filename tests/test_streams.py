@@ -26,10 +26,6 @@ STREAMS = [
     (scoring.stream_cf_error_monitor, ["val_ratings"], results_sql.ERRORS_BY_BUSINESS),
 ]
 
-each_stream = pytest.mark.parametrize(
-    ("job", "streamed", "sql"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
-)
-
 
 @contextmanager
 def stopped(when: str):
@@ -71,12 +67,7 @@ def run_with_stops(run, source_dir: str, streamed: list[str], inbox: Path):
     return run(str(inbox))
 
 
-@each_stream
-def test_in_one_batch(spark, small_dir, job, streamed, sql):
-    assert_same_rows(job(spark, small_dir), run_sql(sql, small_dir))
-
-
-@each_stream
+@pytest.mark.parametrize(("job", "streamed", "sql"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_in_several_batches_with_stops(spark, awkward_dir, tmp_path, job, streamed, sql):
     def run(inbox):
         return job(spark, inbox, f"{tmp_path}/out")
