@@ -52,6 +52,13 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, hint: Any, default: Any) -> None:
     flag = "--" + name.replace("_", "-")
     kind, *optional = get_args(hint) or [hint]
@@ -72,6 +79,14 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("--output-dir", required=True, help="the folder to publish in")
+        command.add_argument(
+            "--conf",
+            action="append",
+            default=[],
+            type=_setting,
+            metavar="KEY=VALUE",
+            help="a Spark setting; may be repeated",
+        )
         for parameter in _parameters(job):
             default = parameter.default
             if parameter.name == "output_dir":
@@ -108,11 +123,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
+    spark = build_session(f"starcast {options.job}", settings=dict(options.conf))
     try:
-        store = run(build_session(f"starcast {options.job}"), options)
-    except InputError as error:
+        store = run(spark, options)
+    except (InputError, FileNotFoundError) as error:
         print(f"starcast: {error}", file=sys.stderr)
         return 1
     for name in store.names:
-        print(f"{name}: {store.path(name)}")
+        print(f"{name}: {' '.join(store.paths(name))}")
     return 0

@@ -73,9 +73,16 @@ class Store:
             raise FileNotFoundError(f"{self.root} holds no published output named {name!r}")
         return self._manifest["outputs"][name]
 
+    def paths(self, name: str) -> list[str]:
+        """The folders that now make up an output, oldest first."""
+        return [f"{self.root}/{folder}" for folder in self._output(name)["folders"]]
+
     def path(self, name: str) -> str:
-        """The current folder of an output that is written whole, such as a model or a CSV."""
-        return f"{self.root}/{self._output(name)['folders'][-1]}"
+        """The one folder of an output that is written whole, such as a model or a CSV."""
+        path, *later = self.paths(name)
+        if later:
+            raise ValueError(f"{name!r} spans several folders; read it with Store.read")
+        return path
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Later commits don't change the returned DataFrame."""
