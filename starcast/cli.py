@@ -77,7 +77,12 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("--output-dir", required=True, help="the folder to publish in")
         command.add_argument(
             "--conf",
@@ -94,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
             if default is parameter.empty:
                 command.add_argument(parameter.name)
             elif dataclasses.is_dataclass(default):
+                command.epilog = inspect.getdoc(default)
                 for field, hint in get_type_hints(type(default)).items():
                     _add_option(command, field, hint, getattr(default, field))
             else:

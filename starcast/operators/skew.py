@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import PAIR, id_columns
 from starcast.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit, shuffle_partitions
-from starcast.sources.small_inputs import fits
+from starcast.sources.small_inputs import is_small
 
 # Any key beyond this many holds at most a few thousandths of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
@@ -57,7 +57,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, columns: Sequence[str] = PAIR) -> HotKeys:
         """Estimate from a sample which values have more than ``spark.starcast.hotKeyRows`` rows."""
         spark = rows.sparkSession
-        if fits(rows, tasks=1):
+        if is_small(rows):
             return cls()
         hot_rows = limit(spark, HOT_KEY_ROWS)
         sightings = min(_SIGHTINGS, hot_rows)

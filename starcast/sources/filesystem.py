@@ -25,6 +25,12 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names of all that the folder holds. A missing folder holds nothing."""
+        if not self._files.exists(self._folder):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._folder)]
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._files.open(self._child(name))
@@ -35,7 +41,7 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Create a small JSON file, which appears whole or not at all. It must not exist yet."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())

@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame
 from starcast.columns import id_columns
 from starcast.session import SMALL_INPUT_BYTES, limit
 
+# A smaller share of compressed input isn't worth the cost of starting a task.
+_LEAST_BYTES_PER_TASK = 128 * 1024
 
-def fits(df: DataFrame, tasks: int) -> bool:
-    """Whether the planner puts a DataFrame at a size that so many tasks handle with ease."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < tasks * limit(df.sparkSession, SMALL_INPUT_BYTES)
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether the planner puts a DataFrame at a size that one task handles with ease."""
+    return _estimated_bytes(df) < limit(df.sparkSession, SMALL_INPUT_BYTES)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small for Spark to split among them all."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if fits(df, cores) and len(df.inputFiles()) < cores:
-        return df.repartition(cores, *id_columns(df.columns))
+    """Share out an input that is too small for Spark to split among all cores by itself."""
+    spark, size = df.sparkSession, _estimated_bytes(df)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if size < cores * limit(spark, SMALL_INPUT_BYTES) and len(df.inputFiles()) < tasks:
+        return df.repartition(tasks, *id_columns(df.columns))
     return df

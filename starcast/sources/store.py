@@ -15,7 +15,6 @@ to a retention policy. One job writes to a store at a time.
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -31,10 +30,6 @@ from starcast.sources.scratch import shared_folder
 MAX_UPSERTS = 16
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:08d}.json"
-
-
 class Store:
     """The named outputs under one folder, as of its newest commit."""
 
@@ -42,21 +37,11 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self.version = self._newest_version()
-        self._manifest = {"batch_id": -1, "outputs": {}}
-        if self.version:
-            self._manifest = self._manifests.read_json(_manifest_name(self.version))
-
-    def _newest_version(self) -> int:
-        """Versions count from 1 without gaps, so a few probes find the last among millions."""
-
-        def is_missing(version: int) -> bool:
-            return not self._manifests.has(_manifest_name(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_missing)
+        self.version, self._manifest = 0, {"batch_id": -1, "outputs": {}}
+        published = [name for name in self._manifests.names() if name.endswith(".json")]
+        if newest := max(published, default=None):
+            self.version = int(newest.removesuffix(".json"))
+            self._manifest = self._manifests.read_json(newest)
 
     @property
     def names(self) -> list[str]:
@@ -97,7 +82,7 @@ class Store:
             "batch_id": self.batch_id if batch_id is None else batch_id,
             "outputs": commit.outputs,
         }
-        self._manifests.write_json(_manifest_name(self.version + 1), manifest)
+        self._manifests.write_json(f"{self.version + 1:08d}.json", manifest)
         self.version, self._manifest = self.version + 1, manifest
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

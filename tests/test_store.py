@@ -68,6 +68,17 @@ def test_a_second_writer_is_refused(rows, reopen):
     assert tuples(reopen().read("t")) == [(1, "first")]
 
 
+def test_only_the_newest_manifest_is_needed_and_drafts_are_ignored(rows, reopen, tmp_path):
+    manifests = tmp_path / "_manifests"
+    manifests.mkdir()
+    (manifests / ".draft-cut-short").write_text("{")
+    assert reopen().names == []
+    for value in ("old", "new"):
+        reopen().replace("t", rows((1, value)))
+    (manifests / "00000001.json").unlink()
+    assert tuples(reopen().read("t")) == [(1, "new")]
+
+
 def test_an_unpublished_output_is_named(reopen):
     with pytest.raises(FileNotFoundError, match="no published output named 'model'"):
         reopen().path("model")
