@@ -64,13 +64,14 @@ class RatingMatrix:
             f"coalesce(sum(if({is_long}, pow(count, 2) / 2, 0)), 0)",
             "coalesce(sum(pow(count, 2) / 2), 0)",
         ).first()
-        tasks = max(int(in_all / _CO_RATINGS_PER_TASK), spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        waves = 1 + int(in_all / (cores * _CO_RATINGS_PER_TASK))
         return cls(
             cells,
             HotKeys.find(cells),
             has_long_histories=in_long > 0,
             costly_users=histories.where(is_long).select(USER) if in_long > in_all / 2 else None,
-            partitions=min(tasks, _TASKS_PER_PARTITION * shuffle_partitions(spark)),
+            partitions=min(waves * cores, _TASKS_PER_PARTITION * shuffle_partitions(spark)),
         )
 
     def with_cells(self, cells: DataFrame) -> RatingMatrix:
