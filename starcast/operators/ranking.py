@@ -44,10 +44,10 @@ def number_rows(
     if splits is None:
         return df.withColumn(name, number)
     ordinary = df.where(splits == 1).withColumn(name, number)
-    return ordinary.unionByName(_number_in_slices(df.where(splits > 1), keys, order, name))
+    return ordinary.unionByName(number_in_slices(df.where(splits > 1), keys, order, name))
 
 
-def _number_in_slices(
+def number_in_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Cut the sorted rows into ranges, number within each and add the sizes of earlier ranges.

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from starcast.columns import PAIR, id_columns
 from starcast.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit, shuffle_partitions
-from starcast.sources.small_inputs import is_small
 
-# Any key beyond this many holds at most a few thousandths of the rows, and is joined unsalted.
+# Any key beyond this many per column holds at most a thousandth of the rows, and isn't salted.
 MAX_HOT_KEYS = 1000
 
 # The sample is just large enough to show a hot key this often.
@@ -55,26 +54,35 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str] = PAIR) -> HotKeys:
-        """Estimate from a sample which values have more than ``spark.starcast.hotKeyRows`` rows."""
-        spark = rows.sparkSession
-        if is_small(rows):
-            return cls()
-        hot_rows = limit(spark, HOT_KEY_ROWS)
-        sightings = min(_SIGHTINGS, hot_rows)
-        hottest = (
-            rows.sample(sightings / hot_rows, seed=0)
+        """Estimate from a sample which values have more than ``spark.starcast.hotKeyRows`` rows.
+
+        Small files are sampled too: a hot key compresses to almost nothing.
+        """
+        share = min(_SIGHTINGS / limit(rows.sparkSession, HOT_KEY_ROWS), 1.0)
+        return cls._hottest(
+            rows.sample(share, seed=0)
             .select(*(F.col(name).cast("string") for name in columns))
             .unpivot([], list(columns), "name", "value")
             .groupBy("name", "value")
-            .count()
-            .where(f"count > {sightings} AND value IS NOT NULL")
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .agg((F.count("*") / share).alias("n_rows")),
+            MAX_HOT_KEYS * len(columns),
         )
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, column: str, count: str) -> HotKeys:
+        """The hot values of a column whose rows have been counted already."""
+        named = f"'{column}' AS name", f"string({column}) AS value", f"{count} AS n_rows"
+        return cls._hottest(counts.selectExpr(*named), MAX_HOT_KEYS)
+
+    @classmethod
+    def _hottest(cls, counts: DataFrame, n_keys: int) -> HotKeys:
+        spark = counts.sparkSession
+        hot_rows = limit(spark, HOT_KEY_ROWS)
+        hot = counts.where(f"n_rows > {hot_rows} AND value IS NOT NULL")
         most = _SPLITS_PER_PARTITION * shuffle_partitions(spark)
         splits: dict[str, dict[str, int]] = {}
-        for name, value, count in hottest:
-            splits.setdefault(name, {})[value] = min(math.ceil(count / sightings), most)
+        for name, value, n_rows in hot.orderBy(F.desc("n_rows")).take(n_keys):
+            splits.setdefault(name, {})[value] = min(math.ceil(n_rows / hot_rows), most)
         return cls(splits)
 
     def __or__(self, other: HotKeys) -> HotKeys:
