@@ -50,12 +50,15 @@ class QualitySettings:
             That bounds what is collected and broadcast.
         n_dimensions: The dimensions of the latent space.
         n_neighbours: How many neighbours vote. Those tied with the last one vote too.
+        sharpness: A vote weighs its cosine to this power. Any two texts have much in common, so
+            with plain cosines a few close neighbours would be outvoted by distant ones.
         seed: Chooses the sample.
     """
 
     max_examples: int = 8192
     n_dimensions: int = 64
     n_neighbours: int = 9
+    sharpness: float = 16.0
     seed: int = 0
 
 
@@ -69,7 +72,8 @@ class QualityModel:
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
-    n_neighbours: int
+    n_neighbours: int = 1
+    sharpness: float = 1.0
 
     @classmethod
     def fit(
@@ -94,12 +98,12 @@ class QualityModel:
             .sort_by("doc_id")
         )
         if not len(examples):
-            return cls(np.zeros((_N_TERMS, 1)), np.zeros((1, 1), np.float32), np.array([0.5]), 1)
+            return cls(np.zeros((_N_TERMS, 1)), np.zeros((1, 1), np.float32), np.array([0.5]))
         frequencies = matrix_of(examples["terms"], np.float32)
         projection = _latent_projection(frequencies, settings.n_dimensions)
         vectors = _on_grid(frequencies @ projection)
-        n_neighbours = min(settings.n_neighbours, len(vectors))
-        return cls(projection, vectors, examples["label"].to_numpy(), n_neighbours)
+        votes, k = examples["label"].to_numpy(), min(settings.n_neighbours, len(vectors))
+        return cls(projection, vectors, votes, k, settings.sharpness)
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The texts as unit vectors in the latent space."""
@@ -112,7 +116,8 @@ class QualityModel:
             cosines = vectors[start : start + _BLOCK_ROWS] @ self.vectors.T
             least = np.partition(cosines, -self.n_neighbours)[:, [-self.n_neighbours]]
             near = np.flatnonzero(cosines >= np.maximum(least, _GRID**-2))
-            (rows, neighbours), weights = np.divmod(near, len(self.vectors)), cosines.take(near)
+            rows, neighbours = np.divmod(near, len(self.vectors))
+            weights = cosines.take(near).astype(np.float64) ** self.sharpness
             total = np.bincount(rows, weights, len(cosines))
             good = np.bincount(rows, weights * self.labels[neighbours], len(cosines))
             np.divide(good, total, out=scores[start : start + _BLOCK_ROWS], where=total > 0)
