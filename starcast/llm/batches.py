@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from starcast.llm.arrays import offsets_of, owners_of, ranges, run_offsets, scramble
+from starcast.session import expose_package
 
 # Working arrays are tens of times the size of their text, and should stay close to the CPU.
 SLICE_BYTES = 1 << 20
@@ -32,14 +31,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from its folder. They don't inherit ``sys.path``."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array between texts into parts of about ``size`` bytes."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW

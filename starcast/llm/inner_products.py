@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import offsets_of
-from starcast.llm.batches import expose_package
 from starcast.llm.norm_buckets import Vectors, search
 from starcast.llm.tables import write_down
 from starcast.operators.ranking import top_per_group
+from starcast.session import expose_package
 
 # A shard, and a block of queries, holds about this many components.
 TILE_CELLS = 1 << 20

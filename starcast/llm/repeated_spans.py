@@ -23,11 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.llm.anchors import shared_excerpts
 from starcast.llm.arrays import run_offsets
-from starcast.llm.batches import expose_package, whole_text
+from starcast.llm.batches import whole_text
 from starcast.llm.shard_matching import VERDICTS, Shard
 from starcast.llm.tables import TEXT_KEY, text_key, write_down
 from starcast.operators.skew import HotKeys
-from starcast.session import shuffle_partitions
+from starcast.session import expose_package, shuffle_partitions
 
 # Splitting leaves about a thousandth of a passage's copies, so this is enough for 10**12 of them.
 _MAX_SPLITS = 3

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import Words, expose_package, slices, whole_text
+from starcast.llm.batches import Words, slices, whole_text
+from starcast.session import expose_package
 
 # Shorter words turn up in random strings by chance.
 _WORD_LENGTHS = range(4, 13)
