@@ -29,6 +29,9 @@ _SLICE_BYTES = 2 << 20
 # Training and calibration see each example through so many of its subwords, as if it were shorter.
 _GLIMPSES = (8, 32, 128)
 
+# An example's subwords come in runs of this many, so that a glimpse is like a real short text.
+_RUN = 32
+
 # However uniform the sample was, this share of familiar subwords is always enough.
 _FAMILIAR_ENOUGH = 0.9
 
@@ -43,7 +46,7 @@ class LanguageSettings:
     Attributes:
         max_examples: Training uses a repeatable sample of at most this many documents, shared
             evenly among the languages.
-        example_subwords: An example is this many subwords, evenly spaced over its whole text. With
+        example_subwords: An example is this many subwords, in runs from all over its text. With
             ``max_examples`` that bounds what is collected.
         n_buckets: Subwords are hashed to this many embeddings.
         n_dimensions: The length of an embedding.
@@ -122,8 +125,7 @@ class LanguageModel:
         settings: LanguageSettings,
     ) -> LanguageModel:
         """Scale the logits to the least log loss, then set both thresholds of acceptance."""
-        width = subwords.shape[1]
-        views = [subwords[:, :: max(width // n, 1)] for n in (*_GLIMPSES, width)]
+        views = [subwords[:, :n] for n in (*_GLIMPSES, None)]
         means = np.concatenate([[self.embeddings[row].mean(axis=0) for row in v] for v in views])
         lengths = np.concatenate([np.minimum(lengths, view.shape[1]) for view in views])
         labels = np.tile(labels, len(views))
@@ -212,7 +214,9 @@ def _sample_examples(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
         before_word = offsets_of(per_word[words.codes])
         before_text = before_word[offsets_of(words.counts)]
         lengths = np.diff(before_text)
-        wanted = before_text[:-1, None] + np.arange(width) * lengths[:, None] // width
+        within = np.arange(width) % _RUN
+        places = (np.arange(width) - within) * lengths[:, None] // width + within
+        wanted = before_text[:-1, None] + places % lengths[:, None]
         word = before_word.searchsorted(wanted, "right") - 1
         chosen = subwords[offsets_of(per_word)[words.codes[word]] + wanted - before_word[word]]
         return pa.StructArray.from_arrays([lengths, binaries(chosen)], type=_EXAMPLE)
@@ -243,7 +247,8 @@ def _descend(
     for step in range(settings.n_steps):
         rate = settings.learning_rate * (1 - step / settings.n_steps)
         rows, seen = random.integers(len(labels), size=_BATCH_ROWS), random.choice(_GLIMPSES)
-        glimpse = subwords[rows[:, None], random.integers(subwords.shape[1], size=seen)]
+        places = random.integers(subwords.shape[1]) + np.arange(seen)
+        glimpse = subwords[rows].take(places, axis=1, mode="wrap")
         hidden = embeddings[glimpse].mean(axis=1)
         errors = _softmax(hidden @ output)
         errors[np.arange(_BATCH_ROWS), labels[rows]] -= 1
