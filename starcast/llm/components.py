@@ -1,7 +1,7 @@
-"""Connected components of integer ids, by hooking and pointer jumping (Shiloach and Vishkin, 1982).
+"""Connected components of integer ids (Liu and Tarjan, 2019).
 
-Every step is a join or an aggregation whose result is written down, so nothing is collected and a
-lost executor costs part of one step.
+Every pass is two joins and two aggregations whose result is written down, so nothing is collected
+and a lost executor costs part of one pass.
 """
 
 from __future__ import annotations
@@ -9,47 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import HotKeys
+from starcast.operators.skew import NO_HOT_KEYS, HotKeys
+from starcast.session import HOT_KEY_ROWS, limit
 from starcast.sources.scratch import IterationState
 
 
-def smallest_linked(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """``node`` and ``root`` for each id that isn't the smallest in its component.
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for each id of ``links`` that isn't the smallest in its component.
 
-    ``links`` has the ids ``a`` and ``b``, and ``known`` is an earlier result to extend. Each pass
-    hooks every root to its smallest neighbour, and two passes at least halve the number of roots
-    that still have links.
+    In each pass an id's parent is its smallest neighbour, if that is smaller. Its link to the
+    parent moves to the grandparent, and its other links move to the parents of both ends. After a
+    polylogarithmic number of passes nothing moves, and every component is a star.
     """
-    forest, remaining = IterationState(), IterationState()
-    roots = links.selectExpr("a AS node", "b AS root").limit(0) if known is None else known
-    edges = remaining.advance(_between_roots(links, known))
-    while not edges.isEmpty():
-        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-        roots = _flatten(roots.union(hooks), forest)
-        edges = remaining.advance(_between_roots(edges, roots))
-    return roots
-
-
-def attach_root(rows: DataFrame, roots: DataFrame, node: str, name: str, hot: HotKeys) -> DataFrame:
-    """Set column ``name`` to the root of the id in column ``node``."""
-    found = hot.join(rows, roots.toDF(node, "_root"), [node])
-    return found.withColumn(name, F.coalesce("_root", node)).drop("_root")
-
-
-def _between_roots(links: DataFrame, roots: DataFrame | None) -> DataFrame:
-    if roots is not None:
-        hot = HotKeys.find(links, ["a", "b"])
-        for end in "ab":
-            links = attach_root(links, roots, end, end, hot)
-    return links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-
-
-def _flatten(parents: DataFrame, state: IterationState) -> DataFrame:
-    """Replace parents by grandparents until all are roots, which halves every path each time."""
-    parents = state.advance(parents)
+    state = IterationState()
+    edges = links.toDF("a", "b").withColumn("moved", F.lit(True))
     while True:
-        hot = HotKeys.find(parents, ["root"])
-        if hot.join(parents, parents.selectExpr("node AS root"), ["root"], "left_semi").isEmpty():
-            return parents
-        jumped = attach_root(parents, parents, "root", "root", hot)
-        parents = state.advance(jumped.select("node", "root"))
+        downward = edges.where("a != b").groupBy(F.greatest("a", "b"), F.least("a", "b"))
+        edges = state.advance(downward.agg(F.bool_or("moved")).toDF("a", "b", "moved"))
+        n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+        if not n_moved:
+            return edges.selectExpr("a AS node", "b AS root")
+        may_be_hot = n_edges > limit(edges.sparkSession, HOT_KEY_ROWS)
+        hot = HotKeys.find(edges, ["a", "b"]) if may_be_hot else NO_HOT_KEYS
+        parents = edges.groupBy("a").agg(F.min("b"))
+        for end in "ab":
+            edges = hot.join(edges, parents.toDF(end, f"above_{end}"), [end])
+        edges = edges.selectExpr(
+            "if(b = above_a, a, above_a) AS a",
+            "coalesce(above_b, b) AS b",
+            "b != above_a OR above_b IS NOT NULL AS moved",
+        )

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import scramble
 from starcast.llm.bag_minhash import Bags, signatures
 from starcast.llm.batches import binaries, over_texts, whole_text
-from starcast.llm.components import attach_root, smallest_linked
+from starcast.llm.components import smallest_linked
 from starcast.llm.near_links import NearSettings, TileComparer
 from starcast.llm.tables import TEXT_KEY, text_key, write_down
-from starcast.operators.skew import NO_HOT_KEYS, HotKeys
+from starcast.operators.skew import HotKeys
 from starcast.session import shuffle_partitions
 
 STANDARD_NEAR = NearSettings()
@@ -49,7 +49,7 @@ def find_near_copies(docs: DataFrame, settings: NearSettings = STANDARD_NEAR) ->
     roots = _roots(docs, settings)
     sizes = roots.groupBy("root").count().selectExpr("root AS class_id", "count + 1 AS class_size")
     sizes = write_down(sizes)
-    classes = attach_root(ids, roots, "doc_id", "class_id", NO_HOT_KEYS)
+    classes = _with_class(ids, roots)
     sized = HotKeys.from_counts(sizes, "class_id", "class_size").join(classes, sizes, ["class_id"])
     return sized.selectExpr(
         "doc_id", "class_id", "coalesce(class_size, 1) AS class_size", "doc_id = class_id AS kept"
@@ -72,7 +72,7 @@ def _roots(docs: DataFrame, settings: NearSettings) -> DataFrame:
     texts = docs.select(*text_key(), whole_text().alias("text")).where("doc_id IS NOT NULL")
     sketches = texts.withColumn("sketch", _sketch(settings)).select(*TEXT_KEY, "sketch.*")
     representatives, copies = _collapse_equal_bags(write_down(sketches))
-    members = write_down(_bucket_members(representatives, settings))
+    members, hot = _bucket_members(representatives, settings)
 
     parts = members.withColumn("class_id", F.col("doc_id"))
     parts = _in_tiles(parts, _one_of("n_parts"), F.lit(0), asks=True, answers=True)
@@ -81,9 +81,13 @@ def _roots(docs: DataFrame, settings: NearSettings) -> DataFrame:
     in_cut_buckets = members.where("n_parts > 1")
     if in_cut_buckets.isEmpty():
         return roots
-    classed = write_down(attach_root(in_cut_buckets, roots, "doc_id", "class_id", NO_HOT_KEYS))
-    links = _verified_links(_outsiders_against_all(classed, settings), texts, settings)
-    return smallest_linked(write_down(links), roots)
+    tiles = _outsiders_against_all(_with_class(in_cut_buckets, roots), hot, settings)
+    return smallest_linked(roots.union(_verified_links(tiles, texts, settings)))
+
+
+def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots.toDF("doc_id", "class_id"), "doc_id", "left")
+    return rooted.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def _sketch(settings: NearSettings) -> Column:
@@ -110,24 +114,25 @@ def _collapse_equal_bags(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bags.drop("bag", "n_copies"), copies.select("a", "b")
 
 
-def _parts_needed(settings: NearSettings) -> Column:
-    by_documents = F.ceil(F.count("*") / settings.tile_documents)
-    return F.greatest(by_documents, F.ceil(F.sum("size") / settings.tile_shingles))
+def _parts_needed(n_documents: Column, n_shingles: Column, settings: NearSettings) -> Column:
+    shares = n_documents / settings.tile_documents, n_shingles / settings.tile_shingles
+    return F.ceil(F.greatest(*shares))
 
 
-def _bucket_members(representatives: DataFrame, settings: NearSettings) -> DataFrame:
-    """A row for each document and band in which it isn't alone. Signatures join in only then."""
+def _bucket_members(
+    representatives: DataFrame, settings: NearSettings
+) -> tuple[DataFrame, HotKeys]:
+    """A row for each document and band in which it isn't alone, and the hot buckets."""
     band, width = F.expr(f"explode(sequence(0, {settings.n_bands - 1}))"), settings.band_rows
     components = F.expr(f"substr(signature, band * {width} + 1, {width})")
     banded = representatives.withColumn("band", band)
     banded = banded.withColumn("bucket", F.xxhash64("band", components))
-    buckets = banded.groupBy("bucket").agg(
-        F.count("*").alias("n_members"), _parts_needed(settings).alias("n_parts")
-    )
+    n_parts = _parts_needed(F.count("*"), F.sum("size"), settings).alias("n_parts")
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n_members"), n_parts)
     shared = write_down(buckets.where("n_members > 1"))
     hot = HotKeys.from_counts(shared, "bucket", "n_members")
     members = hot.join(banded.select(*TEXT_KEY, "band", "bucket"), shared, ["bucket"], "inner")
-    return members.drop("n_members").join(representatives, TEXT_KEY)
+    return write_down(members.drop("n_members").join(representatives, TEXT_KEY)), hot
 
 
 def _one_of(count: str) -> Column:
@@ -148,14 +153,15 @@ def _in_tiles(rows: DataFrame, row: Column, column: Column, asks: bool, answers:
     )
 
 
-def _outsiders_against_all(members: DataFrame, settings: NearSettings) -> DataFrame:
+def _outsiders_against_all(members: DataFrame, hot: HotKeys, settings: NearSettings) -> DataFrame:
     """Tiles in which each member outside its bucket's main class meets every other member."""
-    hot = HotKeys.find(members, ["bucket"])
-    classes = members.groupBy("bucket", "class_id").count()
-    main = classes.groupBy("bucket").agg(F.expr("max(struct(count, class_id)).class_id AS main"))
-    outsiders = hot.join(members, write_down(main), ["bucket"]).where("class_id != main")
-    grids = outsiders.groupBy("bucket", "main").agg(_parts_needed(settings).alias("n_rows"))
-    gridded = hot.join(members, write_down(grids), ["bucket"], "inner")
+    classes = members.groupBy("bucket", "class_id").agg(
+        F.expr("struct(count(*) AS n, sum(size) AS size, class_id) AS class")
+    )
+    outside = (F.sum(f"class.{name}") - F.max("class")[name] for name in ("n", "size"))
+    main, n_rows = F.max("class")["class_id"], _parts_needed(*outside, settings)
+    grids = classes.groupBy("bucket").agg(main.alias("main"), n_rows.alias("n_rows"))
+    gridded = hot.join(members, write_down(grids.where("n_rows > 0")), ["bucket"], "inner")
     asking = gridded.where("class_id != main")
     rows = _in_tiles(asking, _one_of("n_rows"), _each_of("n_parts"), asks=True, answers=False)
     columns = _in_tiles(gridded, _each_of("n_rows"), _one_of("n_parts"), asks=False, answers=True)
