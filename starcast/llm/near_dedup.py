@@ -22,7 +22,7 @@ from starcast.llm.arrays import scramble
 from starcast.llm.bag_minhash import Bags, signatures
 from starcast.llm.batches import binaries, over_texts, whole_text
 from starcast.llm.components import smallest_linked
-from starcast.llm.near_links import NearSettings, TileComparer
+from starcast.llm.near_links import TILE, NearSettings, TileComparer
 from starcast.llm.tables import TEXT_KEY, text_key, write_down
 from starcast.operators.skew import HotKeys
 from starcast.session import shuffle_partitions
@@ -30,7 +30,6 @@ from starcast.session import shuffle_partitions
 STANDARD_NEAR = NearSettings()
 
 _SKETCH = pa.struct({"bag": pa.string(), "size": pa.int64(), "signature": pa.binary()})
-_TILE = ["band", "bucket", "tile_row", "tile_column"]
 
 
 def find_near_copies(docs: DataFrame, settings: NearSettings = STANDARD_NEAR) -> DataFrame:
@@ -169,17 +168,11 @@ def _outsiders_against_all(members: DataFrame, hot: HotKeys, settings: NearSetti
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    def by_tile(rows: DataFrame) -> DataFrame:
+        # A tile is much work for its size, so Spark mustn't merge partitions for being small.
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        return rows.repartition(n_tasks, *TILE).sortWithinPartitions(*TILE, "doc_id")
+
     comparer = TileComparer(settings)
-    # A tile is much work for its size, so Spark mustn't merge partitions for being small.
-    n_tasks = shuffle_partitions(tiles.sparkSession)
-    screened = (
-        tiles.repartition(n_tasks, *_TILE)
-        .groupBy(_TILE)
-        .applyInArrow(lambda tile: comparer.screen(tile), tiles.schema)
-    )
-    return (
-        screened.join(texts, TEXT_KEY)
-        .repartition(n_tasks, *_TILE)
-        .groupBy(_TILE)
-        .applyInArrow(lambda tile: comparer.verify(tile), "a bigint, b bigint")
-    )
+    screened = by_tile(tiles).mapInArrow(comparer.screen, tiles.schema)
+    return by_tile(screened.join(texts, TEXT_KEY)).mapInArrow(comparer.verify, "a long, b long")

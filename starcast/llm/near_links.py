@@ -1,26 +1,32 @@
-"""Compare the documents of one tile of an LSH bucket.
+"""Compare the documents within tiles of LSH buckets, many small tiles at a time.
 
-A tile's rows have ``band``, ``signature``, ``size``, ``class_id`` and two flags: ``asks`` and
-``answers``. Each asking row is a candidate with each answering row of another class. Pairs are
-only ever bits of a matrix here. What leaves a tile is at most one row for each of its documents.
+A tile's rows have ``signature``, ``size``, ``class_id`` and two flags: ``asks`` and ``answers``.
+Each asking row is a candidate with each answering row of another class. Pairs only exist here, a
+bounded number at a time. What leaves a tile is at most one row for each of its documents.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from starcast.llm.arrays import changes, offsets_of, owners_of, ranges, run_offsets
 from starcast.llm.bag_minhash import Bags, weighted_jaccard
 from starcast.llm.batches import matrix_of, slices
 
+TILE = ["band", "bucket", "tile_row", "tile_column"]
+
 # How likely the signatures of a pair at the threshold may be to agree too little to be verified.
 _SCREENING_RISK = 1e-7
 
-_MAX_PARITY_WORDS = 512
+_MAX_PARITY_WORDS = 128
+_PAIRS_AT_ONCE = 1 << 13
+_SHINGLES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -64,51 +70,74 @@ class TileComparer:
     def __init__(self, settings: NearSettings):
         self._settings, self._least_agreement = settings, settings.least_agreement()
 
-    def screen(self, tile: pa.Table) -> pa.Table:
+    def screen(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows that are in a plausible pair, and whose texts are therefore worth fetching."""
-        return tile.filter(self._plausible_pairs(tile).any(axis=1))
+        for tiles in _whole_tiles(batches):
+            wanted = np.zeros(len(tiles), bool)
+            for pairs in self._plausible_pairs(tiles):
+                wanted[pairs] = True
+            yield from tiles.filter(wanted).to_batches()
 
-    def verify(self, tile: pa.Table) -> pa.Table:
+    def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links ``a``, ``b`` between classes, which connect just what all the similar pairs do.
 
         A pair is skipped only if it is connected already or provably below the threshold.
         """
-        plausible, threshold = self._plausible_pairs(tile), self._settings.threshold
-        sizes, before = tile["size"].to_numpy(), tile["class_id"].to_numpy()
-        n_bits = 64 * min(int(sizes.max()) // 16 + 1, _MAX_PARITY_WORDS)
+        threshold = self._settings.threshold
+        for tiles in _whole_tiles(batches):
+            sizes, before = tiles["size"].to_numpy(), tiles["class_id"].to_numpy()
+            (occurrences, parities), classes = self._shingle(tiles), before.copy()
+            for pairs in self._plausible_pairs(tiles):
+                differing = np.bitwise_count(parities[pairs[0]] ^ parities[pairs[1]])
+                apart, together = differing.sum(axis=1, dtype=np.int64), sizes[pairs].sum(axis=0)
+                for a, b in pairs.T[(together - apart) / (together + apart) >= threshold].tolist():
+                    low, high = sorted((classes[a], classes[b]))
+                    if low < high and weighted_jaccard(occurrences[a], occurrences[b]) >= threshold:
+                        classes[classes == high] = low
+            yield pa.record_batch({"a": before, "b": classes}).filter(before != classes)
+
+    def _shingle(self, tiles: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+        n_bits = 64 * min(int(tiles["size"].to_numpy().max()) // 16 + 1, _MAX_PARITY_WORDS)
         occurrences, bitmaps = [], []
-        for texts in slices(tile["text"].combine_chunks()):
+        for texts in slices(tiles["text"].combine_chunks()):
             bags = Bags.of(texts, self._settings.shingle_words)
             occurrences += np.split(bags.occurrences(), bags.offsets[1:-1])
             bitmaps.append(bags.parities(n_bits).view(np.uint64))
-        parities, classes = np.concatenate(bitmaps), before.copy()
-
-        for row in range(1, len(tile)):
-            others = np.flatnonzero(plausible[row, :row] & (classes[:row] != classes[row]))
-            apart = np.bitwise_count(parities[others] ^ parities[row]).sum(axis=1, dtype=np.int64)
-            together = sizes[others] + sizes[row]
-            others = others[(together - apart) / (together + apart) >= threshold]
-            while len(others):
-                other, others = others[0], others[1:]
-                if weighted_jaccard(occurrences[row], occurrences[other]) >= threshold:
-                    smaller, greater = sorted(classes[[row, other]])
-                    classes[classes == greater] = smaller
-                    others = others[classes[others] != smaller]
-        return pa.table({"a": before, "b": classes}).filter(before != classes)
-
-    def _plausible_pairs(self, tile: pa.Table) -> np.ndarray:
-        """A symmetric matrix of candidates. A pair counts only in the first band that it shares."""
-        settings, band = self._settings, tile["band"][0].as_py()
-        signatures = matrix_of(tile["signature"], np.uint8)
-        bands = signatures.view(f"V{settings.band_rows}")[:, :band]
-        earlier = np.unique(bands, return_inverse=True)[1].reshape(bands.shape)
-        sizes, classes = tile["size"].to_numpy(), tile["class_id"].to_numpy()
-        pairs = np.outer(tile["asks"].to_numpy(), tile["answers"].to_numpy())
-        pairs = np.tril(pairs | pairs.T, -1) & (classes[:, None] != classes)
-        ratios = np.minimum.outer(sizes, sizes) / np.maximum.outer(sizes, sizes)
-        pairs &= ratios >= settings.threshold
-        for row in np.flatnonzero(pairs.any(axis=1)):
-            others = np.flatnonzero(pairs[row])
-            agree = (signatures[others] == signatures[row]).sum(axis=1) >= self._least_agreement
-            pairs[row, others] = agree & (earlier[others] != earlier[row]).all(axis=1)
-        return pairs | pairs.T
+        return occurrences, np.concatenate(bitmaps)
+
+    def _plausible_pairs(self, tiles: pa.Table) -> Iterator[np.ndarray]:
+        """Candidates as two rows of row numbers. A pair counts only in the first band it shares."""
+        settings, signatures = self._settings, matrix_of(tiles["signature"], np.uint8)
+        bands, sizes, classes, asks, answers = (
+            tiles[name].to_numpy() for name in ("band", "size", "class_id", "asks", "answers")
+        )
+        n_earlier = ranges(0, np.diff(_tile_offsets(tiles)))
+        for start, end in pairwise(run_offsets(offsets_of(n_earlier)[:-1] // _PAIRS_AT_ONCE)):
+            a = start + owners_of(n_earlier[start:end])
+            b = a - ranges(1, n_earlier[start:end])
+            meet = (asks[a] & answers[b] | asks[b] & answers[a]) & (classes[a] != classes[b])
+            ratios = np.minimum(sizes[a], sizes[b]) / np.maximum(sizes[a], sizes[b])
+            a, b = pairs = np.stack([a, b]).compress(meet & (ratios >= settings.threshold), axis=1)
+            agree = (signatures.take(a, axis=0) == signatures.take(b, axis=0)).T.copy()
+            shared = agree.reshape(settings.n_bands, settings.band_rows, len(a)).all(axis=1)
+            enough = agree.sum(axis=0, dtype=np.uint16) >= self._least_agreement
+            yield pairs.compress(enough & (shared.argmax(axis=0) == bands[a]), axis=1)
+
+
+def _tile_offsets(rows: pa.Table) -> np.ndarray:
+    opens = np.any([changes(rows[name].to_numpy()) for name in TILE], axis=0)
+    return np.append(np.flatnonzero(opens), len(rows))
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by tile into tables of a handy size, without parting a tile."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*unfinished, batch])
+        starts = _tile_offsets(rows)[:-1]
+        turns = offsets_of(rows["size"].to_numpy())[starts] // _SHINGLES_AT_ONCE
+        for start, end in pairwise(starts[run_offsets(turns[:-1])]):
+            yield rows.slice(start, end - start)
+        unfinished = rows.slice(starts[-1]).to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
