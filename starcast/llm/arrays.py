@@ -40,7 +40,7 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def changes(values: np.ndarray, before: int | None = None) -> np.ndarray:
+def changes(values: np.ndarray, before: object = None) -> np.ndarray:
     """Whether each value differs from its predecessor. The first is compared with ``before``."""
     changed = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=changed[1:])
@@ -57,11 +57,13 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The stable sorting order of integers that aren't negative.
 
-    NumPy sorts values several times faster than indices, so the indices ride in the keys' spare
-    bits wherever there are enough.
+    NumPy has a radix sort for 16 bits. Beyond that it sorts values several times faster than
+    indices, so the indices ride in the keys' spare bits wherever there are enough.
     """
-    bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
+    key_bits, bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
+    if key_bits <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    if key_bits + bits > 63:
         return np.argsort(keys, kind="stable")
     packed = keys.astype(np.int64) << bits
     packed |= np.arange(len(keys))

@@ -77,7 +77,7 @@ class _Run:
 
 
 class PriorityQueue:
-    """Records with an integer field ``key``, pushed and popped in batches, smallest keys first.
+    """Records with a field ``key``, pushed and popped in batches, smallest keys first.
 
     Each push makes a sorted run, which goes to disk once ``memory_bytes`` are in use. A pop merges
     the fronts of all runs, so files are only ever read from start to end.
@@ -91,7 +91,7 @@ class PriorityQueue:
         return bool(self._runs)
 
     def push(self, records: np.ndarray) -> None:
-        """Add a batch of records in any order."""
+        """Add a batch of records with integer keys, in any order."""
         self.push_sorted(records.take(stable_order(records["key"])))
 
     def push_sorted(self, records: np.ndarray) -> None:

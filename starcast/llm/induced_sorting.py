@@ -4,7 +4,8 @@ This is induced sorting (Nong, Zhang and Chan, 2009) driven by priority queues (
 and Osipov, 2013). A suffix is *falling* if it is greater than the next one in the text, and else
 *rising*. A *valley* is a rising suffix that follows a falling one. Given the valleys in order, one
 ascending sweep puts all falling suffixes in order, and one descending sweep all the others. The
-valleys are put in order by naming the text between them, and sorting that shorter text likewise.
+valleys are put in order by naming the pieces of text between them in sorted order, and sorting the
+suffixes of that shorter text likewise.
 
 A sweep pops suffixes from a queue, and pushes for each the suffix one symbol longer. The tuples
 carry the few symbols that come before them, so the text is rarely consulted. In the two last sweeps
@@ -16,12 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starcast.llm.arrays import changes, stable_order
+from starcast.llm.arrays import changes, ranges, stable_order
 from starcast.llm.disk_queue import PriorityQueue, batch_size, join_records, record
 
 MAX_TEXT_BYTES = 2**31 - 2
@@ -73,6 +75,12 @@ class _Text:
     def rank_bits(self) -> int:
         return len(self.symbols).bit_length()
 
+    @property
+    def piece_symbols(self) -> int:
+        """The most symbols under one name: what fits in an integer key, unless that is too few."""
+        fitting = 63 // self.alphabet.bit_length()
+        return fitting if fitting >= 5 else 7
+
     def queue(self, dtype: np.dtype = _SUFFIX) -> PriorityQueue:
         return PriorityQueue(dtype, self.memory_bytes)
 
@@ -98,7 +106,20 @@ class _Text:
             yield turns[np.flatnonzero(falls[:-1] & ~falls[1:])]
         yield np.array([len(self.symbols) - 1])
 
-    def seeds(self, positions: np.ndarray, ranks: np.ndarray | int) -> np.ndarray:
+    def spell(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Pieces of text, both ends included, as keys that sort as the suffixes which they begin.
+
+        A short piece ends at a valley, where any longer one with the same symbols goes on falling.
+        So it is filled up with a symbol greater than all others.
+        """
+        places = starts + np.arange(self.piece_symbols)[:, None]
+        symbols = self.symbols.take(places, mode="clip").astype(np.int64)
+        np.putmask(symbols, places > ends, self.alphabet)
+        if self.piece_symbols * self.alphabet.bit_length() > 63:
+            return np.ascontiguousarray(symbols.T, ">u4").view(f"S{4 * len(symbols)}").ravel()
+        return reduce(lambda key, symbol: key << self.alphabet.bit_length() | symbol, symbols)
+
+    def seeds(self, positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         rows = np.zeros(len(positions), _SUFFIX)
         rows["key"] = (2 * self.symbols[positions].astype(np.int64) + 1) << self.rank_bits | ranks
         rows["position"], rows["behind"] = positions, self.behind(positions)
@@ -108,29 +129,48 @@ class _Text:
 def _ranked_valleys(text: _Text) -> Iterator[np.ndarray]:
     """The valleys in text order, each with its rank among them in its key."""
     valleys = record(text.valleys(), np.int32, text.memory_bytes)
-    seeds = text.queue()
-    for part in text.parts(len(valleys)):
-        seeds.push(text.seeds(valleys[part], 0))
-    reduced = _names_in_text_order(text, _both_sweeps(text, seeds, only_turns=True))
-    if reduced.alphabet < len(valleys):
+    reach = text.piece_symbols - 1
+
+    def pieces() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The starts and ends of the pieces between valleys, and which of them start at one."""
+        for part in text.parts(len(valleys) - 1):
+            bounds = valleys[part.start : part.stop + 1]
+            counts = -(-np.diff(bounds) // reach)
+            offsets = ranges(0, counts) * reach
+            starts = np.repeat(bounds[:-1], counts) + offsets
+            yield starts, np.repeat(bounds[1:], counts), offsets == 0
+
+    dtype = np.dtype([("key", text.spell(valleys[:1], valleys[:1]).dtype), ("position", "i8")])
+    spelled = text.queue(dtype)
+    for starts, ends, _ in pieces():
+        rows = np.empty(len(starts), dtype)
+        rows["key"], rows["position"] = text.spell(starts, ends), starts
+        spelled.push_sorted(rows.take(np.argsort(rows["key"])))
+    reduced = _names_in_text_order(text, spelled.drain(), descending=False)
+    if reduced.alphabet < len(reduced.symbols):
         seeds = reduced.queue()
         for rows in _ranked_valleys(reduced):
             seeds.push(rows)
-        reduced = _names_in_text_order(reduced, _both_sweeps(reduced, seeds))
-    for part in text.parts(len(valleys)):
-        yield text.seeds(valleys[part], reduced.symbols[part])
+        reduced = _names_in_text_order(reduced, _both_sweeps(reduced, seeds), descending=True)
+
+    ranks = reduced.symbols
+    for starts, _, at_valley in pieces():
+        yield text.seeds(starts[at_valley], ranks[: len(starts)][at_valley])
+        ranks = ranks[len(starts) :]
+    yield text.seeds(valleys[-1:], ranks)
 
 
-def _names_in_text_order(text: _Text, descending: Iterable[np.ndarray]) -> _Text:
-    """Number sorted suffixes from 1, ties alike, and spell them out by position as a new text."""
-    by_position, last_key, n_names = text.queue(_NUMBERED), -1, 0
-    for rows in filter(len, descending):
+def _names_in_text_order(text: _Text, batches: Iterable[np.ndarray], descending: bool) -> _Text:
+    """Number sorted keys from 1, equal ones alike, and set them out by position as a new text."""
+    by_position, last_key, n_names = text.queue(_NUMBERED), None, 0
+    for rows in batches:
         numbered = np.empty(len(rows), _NUMBERED)
         numbered["key"] = rows["position"]
         numbered["value"] = n_names + np.cumsum(changes(rows["key"], last_key))
         last_key, n_names = rows["key"][-1], int(numbered["value"][-1])
         by_position.push(numbered)
-    names = chain((n_names + 1 - rows["value"] for rows in by_position.drain()), [np.zeros(1)])
+    numbers = (rows["value"] for rows in by_position.drain())
+    names = chain((n_names + 1 - part if descending else part for part in numbers), [np.zeros(1)])
     return _Text(record(names, np.int32, text.memory_bytes), n_names + 1, text.memory_bytes)
 
 
@@ -160,15 +200,13 @@ def _with_common_prefixes(
         yield rows
 
 
-def _both_sweeps(
-    text: _Text, seeds: PriorityQueue, max_common: int = 0, only_turns: bool = False
-) -> Iterator[np.ndarray]:
-    """From the valleys, all suffixes but the last in descending order, or only the valleys."""
-    ascending = _Sweep(text, seeds, False, max_common).batches(only_turns)
+def _both_sweeps(text: _Text, seeds: PriorityQueue, max_common: int = 0) -> Iterator[np.ndarray]:
+    """From the ranked valleys, all suffixes but the last in descending order."""
+    ascending = _Sweep(text, seeds, False, max_common).batches()
     induced = (rows.compress(rows["key"] >> text.rank_bits & 1 == 0) for rows in ascending)
     turned = text.queue()
     turned.push_run(_turned_round(text, record(induced, _SUFFIX, text.memory_bytes)))
-    return _Sweep(text, turned, True, max_common).batches(only_turns)
+    return _Sweep(text, turned, True, max_common).batches()
 
 
 def _turned_round(text: _Text, falling: np.ndarray) -> Iterator[np.ndarray]:
@@ -191,15 +229,13 @@ class _Sweep:
     def __init__(self, text: _Text, queue: PriorityQueue, descending: bool, max_common: int):
         self._text, self._queue, self._descending = text, queue, descending
         self._prefixes = _CommonPrefixes(2 * text.alphabet, max_common) if max_common else None
-        self._last_key = self._last_rank = -1
 
-    def batches(self, only_turns: bool) -> Iterator[np.ndarray]:
-        """The suffixes with their own ranks in their keys; all, or those that end a slope."""
-        shift = self._text.rank_bits
+    def batches(self) -> Iterator[np.ndarray]:
+        """The suffixes in order, with their own ranks in their keys."""
+        shift, n_done = self._text.rank_bits, 0
         while self._queue:
-            rows, targets, fresh, merged_at = self._next_batch()
-            buckets, ranks = rows["key"] >> shift, self._last_rank + np.cumsum(fresh)
-            self._last_key, self._last_rank = rows["key"][-1], ranks[-1]
+            rows, targets, merged_at = self._next_batch()
+            buckets = rows["key"] >> shift
             inducers = np.flatnonzero(targets >= (0 if self._prefixes else buckets[-1]))
             inducers = inducers[stable_order(targets[inducers])]
             common = 0
@@ -207,11 +243,12 @@ class _Sweep:
                 common = self._prefixes.induce(rows, buckets, inducers, targets, merged_at)
                 inducers = inducers[len(merged_at) :]
             longer = self._step_back(rows.take(inducers), targets[inducers])
-            longer["key"] |= ranks[inducers]
+            longer["key"] |= n_done + inducers
             longer["common"] = common
             self._queue.push_sorted(longer)
-            rows["key"] = buckets << shift | ranks
-            yield rows.compress((targets < 0) & (rows["position"] > 0)) if only_turns else rows
+            rows["key"] = buckets << shift | np.arange(n_done, n_done + len(rows))
+            n_done += len(rows)
+            yield rows
 
     def _targets(self, rows: np.ndarray) -> np.ndarray:
         """The bucket of each suffix's predecessor, or -1 if it isn't this sweep's to induce."""
@@ -235,22 +272,17 @@ class _Sweep:
         return rows
 
     def _next_batch(self) -> tuple[np.ndarray, ...]:
-        """The next suffixes, their targets, which start a new rank and which were merged in."""
+        """The next suffixes in order, their targets, and the places of those merged in."""
         popped = self._queue.pop()
-        continues_tie = popped["key"][0] == self._last_key
-        # All of a tie must have induced before any of what it induces is ranked.
-        size = popped["key"].searchsorted(self._last_key, "right") if continues_tie else len(popped)
-        while (family := self._with_descendants(popped[:size])) is None:
-            size //= 2
-        self._queue.push_sorted(popped[size:])
+        while (family := self._with_descendants(popped)) is None:
+            popped, postponed = np.array_split(popped, 2)
+            self._queue.push_sorted(postponed)
         layers, targets, parents = family
-        fresh = changes(popped["key"][:size], self._last_key)
         if len(layers) == 1:
-            return layers[0], targets, fresh, np.empty(0, np.int64)
+            return popped, targets, np.empty(0, np.int64)
         rows = join_records(layers, _SUFFIX)
-        buckets = rows["key"] >> self._text.rank_bits
-        order, fresh, merged_at = _merge_descendants(buckets, fresh, parents, len(layers) - 1)
-        return rows.take(order), targets[order], fresh, merged_at
+        order, merged_at = _merge(rows["key"] >> self._text.rank_bits, len(popped), parents)
+        return rows.take(order), targets[order], merged_at
 
     def _with_descendants(self, popped: np.ndarray) -> tuple[list, np.ndarray, np.ndarray] | None:
         """Generations induced inside a batch, with targets and parents; None if too many."""
@@ -267,38 +299,30 @@ class _Sweep:
         return None
 
 
-def _merge_descendants(
-    buckets: np.ndarray, fresh: np.ndarray, parents: np.ndarray, generations: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merge(buckets: np.ndarray, n_popped: int, parents: np.ndarray) -> tuple[np.ndarray, ...]:
     """Order a sorted batch together with the suffixes induced inside it, which are listed after it.
 
     Those follow the batch's own in each bucket, in the order of their parents. Parents may be
-    descendants too, so ranks are refined by ever more distant ancestors. Returns the order, where
-    in it a new rank starts, and where the descendants are.
+    descendants too, so ties are broken by ever more distant ancestors. Returns the order, and where
+    in it the descendants are.
     """
-    n_popped, n = len(fresh), len(buckets)
+    n = len(buckets)
     young = n_popped + stable_order(buckets[n_popped:])
-    young_slots = np.arange(len(young)) + buckets[:n_popped].searchsorted(buckets[young], "right")
-    is_old = np.ones(n, bool)
-    is_old[young_slots] = False
-    old_slots = np.flatnonzero(is_old)
-
+    merged_at = np.arange(len(young)) + buckets[:n_popped].searchsorted(buckets[young], "right")
     ranks = np.empty(n, np.int64)
-    ranks[:n_popped] = np.maximum.accumulate(old_slots * fresh)
-    ranks[young] = np.maximum.accumulate(young_slots * changes(buckets[young]))
-    order, all_fresh = np.empty(n, np.int64), np.empty(n, bool)
-    order[old_slots], all_fresh[old_slots] = np.arange(n_popped), fresh
-    slots = young_slots
-    for _ in range(generations.bit_length()):
+    ranks[:n_popped] = np.delete(np.arange(n), merged_at)
+    slots, fresh = merged_at, changes(buckets[young])
+    while len(young):
+        ranks[young] = np.maximum.accumulate(slots * fresh)
+        tied = ~(fresh & np.append(fresh[1:], True))
+        young, slots = young.compress(tied), slots.compress(tied)
         keys = ranks[young] * n + ranks[parents[young]]
-        resorted = stable_order(keys)
-        young, starts = young[resorted], changes(keys[resorted])
-        ranks[young] = np.maximum.accumulate(slots * starts)
-        order[slots], all_fresh[slots] = young, starts
-        tied = ~(starts & np.append(starts[1:], True)) & (parents[young] >= n_popped)
         parents[young] = parents[parents[young]]
-        young, slots = young.compress(tied), slots.compress(tied)
-    return order, all_fresh, young_slots
+        resorted = stable_order(keys)
+        young, fresh = young[resorted], changes(keys[resorted])
+    order = np.empty(n, np.int64)
+    order[ranks] = np.arange(n)
+    return order, merged_at
 
 
 class _CommonPrefixes:
