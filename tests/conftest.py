@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starcast.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import SKEW_EVERYWHERE, sample_tables, settings
+from tests.support import SKEW_EVERYWHERE, note_written, sample_tables, settings
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def watched_writes():
+    """Lets ``written_plans`` see every DataFrame that is about to be written."""
+    start_writing = DataFrameWriter.__init__
+
+    def watched(writer, df):
+        note_written(df)
+        start_writing(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", watched)
+        yield
+
+
 @pytest.fixture
 def skewed_spark(spark):
     """The session, set to treat even tiny groups as hot and to broadcast nothing."""

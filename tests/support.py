@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,8 @@ SKEW_EVERYWHERE = {
 # For tests of what surrounds the trees. The standard settings have their own tests of accuracy.
 FEW_TREES = TreeSettings(n_trees=2)
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def sample_tables(scale: str) -> str:
     """The folder of sample tables at one scale."""
@@ -67,11 +71,10 @@ def table_of(df: DataFrame) -> pd.DataFrame:
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
@@ -128,8 +131,51 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(df: DataFrame) -> None:
-    """With automatic broadcasts off, the plan has no broadcast, cross join or Python step."""
-    plan = plan_of(df)
-    for operator in ("Broadcast", "CartesianProduct", "EvalPython", "InPandas"):
-        assert operator not in plan
+def _metric_total(df: DataFrame, node_name: str, metric: str) -> int:
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith(node_name):
+            total += node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def rows_shuffled(df: DataFrame) -> int:
+    """How many rows all the shuffles of a DataFrame write when it is run."""
+    return _metric_total(df, "Exchange", "shuffleRecordsWritten")
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows a DataFrame reads from Parquet files when it is run."""
+    return _metric_total(df, "Scan parquet", "numOutputRows")
+
+
+def note_written(df: DataFrame) -> None:
+    """Add a DataFrame's plan to the enclosing ``written_plans``, if there is one."""
+    if (plans := _written.get()) is not None:
+        plans.append(plan_of(df))
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all that a block writes, whether to scratch folders or as outputs."""
+    plans: list[str] = []
+    token = _written.set(plans)
+    try:
+        yield plans
+    finally:
+        _written.reset(token)
+
+
+def assert_scalable_plan(plan: str) -> None:
+    """With automatic broadcasts off, the plan has no broadcast, cross join or Python step.
+
+    The one exception is the step that only sees JSON lines too large for Spark's parser.
+    """
+    assert not re.search(r"Broadcast|CartesianProduct|InPandas|EvalPython(?! \[cut_down)", plan)
