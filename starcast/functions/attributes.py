@@ -29,12 +29,13 @@ TRUE_SPELLINGS = ("True", "true", "1")
 _PRINTED_ENTRY = r"""(?sx)
     (?: \A \s* \{ (?= .* \} \s* \z ) | (?! \A ) \G )        # first, or right after another entry
     \s* u? (['"]) (.*?) \1 \s* : \s*                        # group 2: the name
-    (?: ( True | u?'True' | u?"True" )                      # group 3: the value, if true
-      | u? ' (?: [^'\\]++ | \\. )*+ '
+    (   u? ' (?: [^'\\]++ | \\. )*+ '                       # group 3: the value
       | u? " (?: [^"\\]++ | \\. )*+ "
       | [^,}]*+
     ) \s* [,}]
 """
+_PRINTED_TRUE = r"""\A(?:True|u?'True'|u?"True")\z"""
+_SPACES = " \t\n\v\f\r"
 
 
 def _attribute(attributes: Column | str, key: str) -> Column:
@@ -77,14 +78,17 @@ def flag_attribute(attributes: Column | str, key: str, default: float = 0.5) ->
 def nested_flag(attributes: Column | str, key: str, name: str, default: int = -1) -> Column:
     """One flag of an attribute that holds a printed dictionary, like ``{'lot': True}``.
 
-    It is 1 for True, bare or quoted, and 0 for any other value. Without the entry, or without a
-    dictionary, it is ``default``. Spark parses the text once for all flags in the same select.
+    It is 1 for True, bare or quoted, and for a bare number that equals 1. Any other value gives 0.
+    Without the entry, or without a dictionary, it is ``default``. Spark parses the text once for
+    all flags in the same select.
     """
-    names, if_true = (
+    names, values = (
         F.regexp_extract_all(_attribute(attributes, key), F.lit(_PRINTED_ENTRY), group)
         for group in (2, 3)
     )
-    is_true = F.get(if_true, (F.array_position(names, name) - 1).cast("int")) != ""
+    value = F.btrim(F.get(values, (F.array_position(names, name) - 1).cast("int")), F.lit(_SPACES))
+    number = F.when(value.rlike(r"[0-9.]\z"), value.try_cast("double"))
+    is_true = value.rlike(_PRINTED_TRUE) | number.eqNullSafe(1)
     return F.coalesce(is_true.cast("int"), F.lit(default))
 
 
@@ -96,8 +100,9 @@ def state_code(state: Column | str, states: Sequence[str] = STATES, default: int
 def checkin_total(time_counts: Column | str) -> Column:
     """The sum of a check-in map's non-null counts, 0 for a null or empty map.
 
-    A sum beyond 64 bits gives null instead of an error, so one absurd record can't block a stream.
+    It is exact whenever it fits 64 bits, even if partial sums don't. Beyond that it is null instead
+    of an error, so one absurd record can't block a stream.
     """
-    zero = F.lit(0).cast("bigint")
-    total = F.aggregate(F.array_compact(F.map_values(time_counts)), zero, F.try_add)
-    return F.nvl2(time_counts, total, zero)
+    zero = F.lit(0).cast("decimal(38, 0)")
+    total = F.aggregate(F.array_compact(F.map_values(time_counts)), zero, lambda a, b: a + b)
+    return F.coalesce(total, zero).try_cast("bigint")

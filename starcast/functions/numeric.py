@@ -33,11 +33,6 @@ def nine_decimals(value: Column) -> Column:
     return F.rint(value * 1e9) / 1e9
 
 
-def root_mean_square(error: Column) -> Column:
-    """Aggregate: the root of the mean square of the non-null errors, null if there are none."""
-    return F.sqrt(F.avg(error * error))
-
-
 def sql_double(value: float | None) -> str:
     """A number as a Spark SQL literal of type double, without loss of precision."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"

@@ -1,10 +1,10 @@
 """Read JSON lines more strictly than ``from_json`` does alone.
 
-``from_json`` ignores whatever follows the first value, and when it reads fields as text it can't
-tell ``5`` from ``"5"``. So a mark is put at the start of every string literal before parsing. A
-member read as text then shows its JSON type: strings begin with the mark, and everything else is
-plain JSON text. The ``as_*`` functions convert such *marked values*. An absent or null member
-is null throughout.
+``from_json`` ignores whatever follows the first value, rewrites numbers, and when it reads fields
+as text it can't tell ``5`` from ``"5"``. So before parsing, a mark is put at the start of every
+string literal, and every number becomes a string with another mark. A member read as text then
+shows its JSON type, and a number keeps its digits. The ``as_*`` functions convert such *marked
+values*. An absent or null member is null throughout.
 """
 
 from __future__ import annotations
@@ -14,8 +14,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "s"
+from starcast.functions.outsize_json import within_parser_limits
+
+_MARK, _NUMBER_MARK = "s", "n"
 _STRING_TAIL = r'(?s)((?:[^"\\]++|\\.)*+"?)'
+
+# All up to the next number outside strings, and that number if it is well-formed and ends a value.
+_UP_TO_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\n\r]*+[,}\]])"
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,14 +35,15 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def members(line: Column | str, names: Sequence[str]) -> Column:
+def members(line: Column, names: Sequence[str]) -> Column:
     """The named top-level members of a JSON object, as a struct of marked values.
 
     The struct is null unless the line is exactly one valid object. A repeated name's last value
     counts. The line is parsed as the first item of an array whose second item has an unmarked
     name. No line can imitate that item, so finding it in second place proves that nothing trails.
     """
-    marked = F.regexp_replace(line, f'"{_STRING_TAIL}', f'"{_MARK}$1')
+    marked = F.regexp_replace(within_parser_limits(line, names), f'"{_STRING_TAIL}', f'"{_MARK}$1')
+    marked = F.regexp_replace(marked, _UP_TO_NUMBER + _NUMBER, f'$1"{_NUMBER_MARK}$2"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"last":true}]}'))
     fields = ", ".join(f"`{_MARK}{name}`: string" for name in names)
     schema = f"items array<struct<{fields}, last: boolean>>, corrupt string"
@@ -48,21 +56,24 @@ def members(line: Column | str, names: Sequence[str]) -> Column:
     return _with(F.from_json(wrapped, schema, _OPTIONS), only_object)
 
 
+def _unmarked(value: Column, mark: str) -> Column:
+    return F.when(F.startswith(value, F.lit(mark)), F.substr(value, F.lit(2)))
+
+
 def as_text(value: Column) -> Column:
     """A string's content, or the JSON text of any other value."""
-    return F.when(F.startswith(value, F.lit(_MARK)), F.substr(value, F.lit(2))).otherwise(
-        F.regexp_replace(value, f'"{_MARK}{_STRING_TAIL}', '"$1')
-    )
+    nested = F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*+)"|("){_MARK}{_STRING_TAIL}', "$1$2$3")
+    return F.coalesce(_unmarked(value, _MARK), _unmarked(value, _NUMBER_MARK), nested)
 
 
 def as_integer(value: Column) -> Column:
     """A number without fraction or exponent that fits 64 bits; null for any other value."""
-    return value.try_cast("bigint")
+    return _unmarked(value, _NUMBER_MARK).try_cast("bigint")
 
 
 def as_number(value: Column) -> Column:
-    """A number that fits a double; null for any other value."""
-    return value.try_cast("double")
+    """A number as the nearest double, which may be infinite; null for any other value."""
+    return _unmarked(value, _NUMBER_MARK).try_cast("double")
 
 
 def as_map(value: Column, convert: Callable[[Column], Column]) -> Column:

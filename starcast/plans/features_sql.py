@@ -24,9 +24,11 @@ def _flag(key: str) -> str:
 
 
 def _parking(name: str) -> str:
-    entry = rf"""[''"]{name}[''"]\s*:\s*u?[''"]?(\w+)"""
-    return f"""CASE coalesce(regexp_extract(attributes['BusinessParking'], '{entry}', 1), '')
-               WHEN 'True' THEN 1 WHEN '' THEN -1 ELSE 0 END AS {name}"""
+    entry = rf"""[''"]{name}[''"]\s*:\s*([^,}}]*[^,}}\s])"""
+    value = f"regexp_extract(attributes['BusinessParking'], '{entry}', 1)"
+    return f"""CASE WHEN coalesce({value}, '') = '' THEN -1
+                    WHEN regexp_full_match({value}, 'True|u?[''"]True[''"]')
+                      OR try_cast({value} AS DOUBLE) = 1 THEN 1 ELSE 0 END AS {name}"""
 
 
 # A select list over a relation with the columns of ``businesses``.

@@ -68,7 +68,8 @@ def parse_json_lines(lines: DataFrame, *feeds: str) -> DataFrame:
         lines = lines.where(F.col("feed").isin(*feeds))
     feeds = feeds or tuple(FEED_FIELDS)
     names = list(dict.fromkeys(name for feed in feeds for name in FEED_FIELDS[feed]))
-    typed = lines.select(*LINE_COLUMNS, members("raw_line", names).alias("members")).withColumns(
+    parsed = lines.select(*LINE_COLUMNS, members(F.col("raw_line"), names).alias("members"))
+    typed = parsed.withColumns(
         {name: _TYPED_FIELDS.get(name, as_text)(F.col(f"members.{name}")) for name in names}
     )
     reason = (

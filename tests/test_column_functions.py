@@ -56,6 +56,8 @@ def test_a_flag_inside_a_printed_dictionary(spark):
         "{u'lot':u'True'}": 1,
         f"{{{many}, 'lot': True}}": 1,
         "{'lot': False, 'valet': True}": 0,
+        **{f"{{'lot': {number} }}": 1 for number in ("1", "1.0", "+1.", "10e-1")},
+        **{f"{{'lot': {other}}}": 0 for other in ("'1'", "0", "11", "1.5", "1f", "true")},
         "{'lot': None}": 0,
         "{'lot': 'Truer'}": 0,
         "{'lot': 'True story'}": 0,
@@ -81,6 +83,7 @@ def test_state_codes(spark):
 
 def test_checkin_totals_skip_nulls_and_exceed_32_bits(spark):
     cases = [(None, 0), ({}, 0), ({"a": None}, 0), ({"a": 2**40, "b": None, "c": 1}, 2**40 + 1)]
+    cases += [({"a": 2**63 - 1, "b": 1, "c": -5}, 2**63 - 5), ({"a": 2**63 - 1, "b": 1}, None)]
     check(spark, attributes.checkin_total("x"), "map<string,bigint>", cases)
 
 
