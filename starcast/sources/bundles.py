@@ -11,20 +11,26 @@ from pyspark.sql.types import StructType
 from starcast.session import in_parallel
 from starcast.sources.filesystem import Folder
 
-_SCHEMAS = "tables.json"
+_CONTENTS = "tables.json"
 
 
 def write_tables(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write named tables, and a list of their schemas, to a new folder."""
+    """Write named tables, and a list of their schemas and sizes, to a new folder."""
     writes = (partial(df.write.parquet, f"{path}/{name}") for name, df in tables.items())
     in_parallel(spark, *writes)
-    schemas = {name: df.schema.jsonValue() for name, df in tables.items()}
-    Folder(spark, path).write_json(_SCHEMAS, schemas)
+    contents = {
+        name: dict(schema=df.schema.jsonValue(), n_bytes=Folder(spark, f"{path}/{name}").n_bytes())
+        for name, df in tables.items()
+    }
+    Folder(spark, path).write_json(_CONTENTS, contents)
 
 
 def read_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The tables that ``write_tables`` wrote, by name."""
-    return {
-        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{name}")
-        for name, schema in Folder(spark, path).read_json(_SCHEMAS).items()
-    }
+    """The tables that ``write_tables`` wrote, by name. Each must still have the size it had."""
+    tables = {}
+    for name, about in Folder(spark, path).read_json(_CONTENTS).items():
+        if Folder(spark, f"{path}/{name}").n_bytes() != about["n_bytes"]:
+            raise FileNotFoundError(f"{path}/{name} no longer has the files that were saved")
+        reader = spark.read.schema(StructType.fromJson(about["schema"]))
+        tables[name] = reader.parquet(f"{path}/{name}")
+    return tables

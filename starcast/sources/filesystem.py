@@ -31,8 +31,16 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._folder)]
 
+    def n_bytes(self) -> int:
+        """The total size of the files in the folder. A missing folder has none."""
+        if not self._files.exists(self._folder):
+            return 0
+        return self._files.getContentSummary(self._folder).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.path} lacks {name}")
         stream = self._files.open(self._child(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -19,15 +19,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.sources.buckets import BUCKET, by_bucket
 from starcast.sources.filesystem import Folder
 from starcast.sources.scratch import shared_folder
 
-# After this many upserts a table is rewritten as one folder, which keeps reading it cheap.
-MAX_UPSERTS = 16
+# Beyond this many folders a table's newest ones are merged, which keeps reading it cheap.
+MAX_FOLDERS = 16
 
 
 class Store:
@@ -121,10 +122,18 @@ class Commit:
         self.outputs[name] = {"folders": [self._new_folder(name)]}
         return f"{self.store.root}/{self._folders(name)[0]}"
 
+    def alias(self, name: str, output: str) -> None:
+        """Publish an output under a second name as well."""
+        self.outputs[name] = self.outputs[output]
+
     def read(self, name: str) -> DataFrame:
         """A table's rows, including what this commit has written so far."""
         return _read_table(self.store, self.outputs[name])
 
+    def read_buckets(self, name: str, touched: Column | None) -> DataFrame:
+        """Like ``buckets.narrowed`` for a stored table. The filter reaches each of its folders."""
+        return _read_table(self.store, self.outputs[name], touched).drop(BUCKET)
+
     def find(self, name: str) -> DataFrame | None:
         """Like ``read``, but None if there is no such table yet."""
         return self.read(name) if name in self.outputs else None
@@ -137,6 +146,7 @@ class Commit:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         self._write(name, rows, after=self._folders(name))
+        self._compact(name)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows to a table in place of those with the same key. Only these rows are written.
@@ -144,25 +154,43 @@ class Commit:
         Keys must be unique among ``rows`` and not null.
         """
         self._write(name, rows, after=self._folders(name), key=key)
-        if len(self._folders(name)) > MAX_UPSERTS:
-            self._write(name, self.read(name), key=key)
+        self._compact(name)
 
+    def _compact(self, name: str) -> None:
+        """Merge the newest folders, leaving alone each that is larger than all after it together.
 
-def _read_table(store: Store, output: dict) -> DataFrame:
-    reader = store.spark.read.schema(StructType.fromJson(output["schema"]))
-    base, *later = (f"{store.root}/{folder}" for folder in output["folders"])
-    key = output["key"]
+        Small changes thus never cause a large table to be written again.
+        """
+        output, folders = self.outputs[name], self._folders(name)
+        if len(folders) > MAX_FOLDERS:
+            sizes = [Folder(self.store.spark, f"{self.store.root}/{f}").n_bytes() for f in folders]
+            kept = 0
+            while kept < len(folders) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+                kept += 1
+            newest = _read_table(self.store, {**output, "folders": folders[kept:]})
+            if BUCKET in output["key"]:
+                newest = by_bucket(newest)
+            self._write(name, newest, after=folders[:kept], key=output["key"])
+
+
+def _read_table(store: Store, output: dict, only: Column | None = None) -> DataFrame:
+    def scan(*folders: str) -> DataFrame:
+        reader = store.spark.read.schema(StructType.fromJson(output["schema"]))
+        rows = reader.parquet(*(f"{store.root}/{folder}" for folder in folders))
+        return rows if only is None else rows.where(only)
+
+    (base, *later), key = output["folders"], output["key"]
     if not (key and later):
-        return reader.parquet(base, *later)
+        return scan(base, *later)
     upserts = reduce(
         DataFrame.union,
         (
-            reader.parquet(path).select(*key, F.struct("*").alias("row"), F.lit(i).alias("turn"))
-            for i, path in enumerate(later)
+            scan(folder).select(*key, F.struct("*").alias("row"), F.lit(i).alias("turn"))
+            for i, folder in enumerate(later)
         ),
     )
     newest = upserts.groupBy(key).agg(F.max_by("row", "turn").alias("row")).select("row.*")
-    return newest.unionByName(reader.parquet(base).join(upserts.select(key), key, "left_anti"))
+    return newest.unionByName(scan(base).join(upserts.select(key), key, "left_anti"))
 
 
 def open_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:

@@ -42,7 +42,7 @@ def test_a_stop_midway_publishes_nothing(rows, reopen):
 
 
 def test_upserts_replace_by_key_before_and_after_compaction(rows, reopen, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = {}
     for changes in ({1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None}, {}, {3: "e"}):
         with reopen().commit() as commit:
@@ -60,6 +60,17 @@ def test_appends_keep_repeated_rows(rows, reopen):
     assert reopen().batch_id == 1
 
 
+def test_small_appends_are_merged_and_the_large_table_left_alone(spark, rows, reopen, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    reopen().replace("t", spark.range(10_000).selectExpr("int(id)", "md5(string(id)) AS value"))
+    large = reopen().path("t")
+    for _ in range(7):
+        with reopen().commit() as commit:
+            commit.append("t", rows((-1, "x")))
+    assert reopen().paths("t")[0] == large and len(reopen().paths("t")) <= 3
+    assert reopen().read("t").count() == 10_007
+
+
 def test_a_second_writer_is_refused(rows, reopen):
     first, second = reopen(), reopen()
     first.replace("t", rows((1, "first")))
