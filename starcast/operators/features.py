@@ -191,16 +191,22 @@ class FeatureTables:
         users = user_profile(side.user_profiles).withColumnsRenamed(_USER_NAMES)
         return cls(users, business_facts(side.businesses, activity), means)
 
-    def materialized(self) -> FeatureTables:
-        """The same tables with the texts scored and attributes parsed once, for repeated use."""
-        return replace(self, businesses=materialize(self.businesses))
+    def materialized(self, features: Sequence[str] = FEATURES) -> FeatureTables:
+        """The tables for some features, with texts scored and attributes parsed once for all uses.
 
-    def attach(self, pairs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+        Captions are only scored if their score is among the features.
+        """
+        unused = {"photo_score"}.difference(features)
+        return replace(self, businesses=materialize(self.businesses.drop(*unused)))
+
+    def attach(
+        self, pairs: DataFrame, features: Sequence[str] = FEATURES, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Add standard or optional features to every row, whether its ids are known or not.
 
         The narrow user facts are joined first, so the wide rows that result are never shuffled.
         """
-        hot = HotKeys.find(pairs)
+        hot = hot or HotKeys.find(pairs)
         facts = hot.join(hot.join(spread(pairs), self.users, [USER]), self.businesses, [BUSINESS])
         derived = business_interactions(user_ratios(fill_gaps(facts, self.means)))
         return derived.select(*pairs.columns, *(f for f in features if f not in pairs.columns))

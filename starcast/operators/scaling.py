@@ -83,10 +83,12 @@ class Scaler:
         }
         return df.withColumns(scores)
 
-    def vector(self) -> Column:
-        """The z-scores as the vector that MLlib takes. A null counts as the mean."""
-        scores = ", ".join(f"coalesce({scale.z_score}, 0)" for scale in self.scales)
-        return array_to_vector(F.expr(f"array({scores})"))
+    def vector(self, step: float | None = None) -> Column:
+        """The z-scores as the vector that MLlib takes, rounded to any ``step``. A null gives 0."""
+        scores = [f"coalesce({scale.z_score}, 0)" for scale in self.scales]
+        if step:
+            scores = [f"rint({z} / {sql_double(step)}) * {sql_double(step)}" for z in scores]
+        return array_to_vector(F.expr(f"array({', '.join(scores)})"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the features, in order, with their means and deviations."""

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starcast.columns import PAIR
 from starcast.operators.features import FEATURES, FeatureTables
+from starcast.operators.ranking import number_rows
 from starcast.operators.ratings import labelled
 from starcast.operators.scaling import Scaler
+from starcast.operators.skew import HotKeys
 from starcast.sources.filesystem import Folder
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import InputError, SideTables
 
 _VECTOR = "_features"
+_LOT = "_lot"
+
+# Trees see z-scores in steps of this size, so that noise in a mean can't carry one over a split.
+_Z_STEP = 2**-20
+
+# The learner gets a few tasks from the lower number of rows each, and more beyond the upper one.
+_FEW_TASKS, _ROWS_PER_TASK = 8, (30_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -26,7 +38,8 @@ class TreeSettings:
         n_trees: The number of trees. MLlib gives the first one full weight, so few are needed.
         max_depth: The greatest number of splits on the way to a leaf.
         learning_rate: The share of the remaining error that each tree after the first corrects.
-        min_loss_reduction: A split must lower the total squared error by about this much.
+        min_loss_reduction: A split must lower its node's mean squared error by this much divided by
+            the number of all rows. Only at the first tree's root is that a fall in total error.
         max_bins: The number of intervals in which a feature's split points are sought.
         seed: Seeds the sample from which those intervals are drawn.
     """
@@ -62,11 +75,7 @@ STANDARD_TREES = TreeSettings()
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with stars and features, written down once for the many passes of a learner.
-
-    Boosting lines rows up with their running errors by position, so a partition that is computed
-    again after an executor is lost must come back in the same order. Files guarantee that.
-    """
+    """Rows with stars and features, written down once for the many passes of a learner."""
 
     rows: DataFrame
     n_rows: int
@@ -78,18 +87,36 @@ class TrainingSet:
         cls, ratings: DataFrame, tables: FeatureTables, features: Sequence[str] = FEATURES
     ) -> TrainingSet:
         """Attach the features to the ratings that have stars, and measure their scales."""
-        rows = materialize(tables.attach(labelled(ratings), features).select("stars", *features))
+        hot = HotKeys.find(ratings)
+        copies = number_rows(labelled(ratings), PAIR, ["stars"], _LOT, hot)
+        drawn = copies.withColumn(_LOT, F.xxhash64(*PAIR, _LOT))
+        rows = materialize(tables.attach(drawn, features, hot).select("stars", *features, _LOT))
         n_rows = rows.count()
         if not n_rows:
             raise InputError("there are no ratings with stars to learn from")
         return cls(rows, n_rows, Scaler.fit(rows, features), tables.means)
 
+    def in_fixed_layout(self) -> DataFrame:
+        """The rows in partitions, and in an order, that depend on nothing but the rows themselves.
+
+        MLlib draws its split points from a sample by position, and lines rows up with their running
+        errors by position too. Each row's lot is a hash of its pair and its number among the pair's
+        rows, so even exact copies are spread evenly.
+        """
+        many, few = (math.ceil(self.n_rows / rows) for rows in _ROWS_PER_TASK)
+        n_tasks = max(min(many, _FEW_TASKS), few)
+        return self.rows.repartition(n_tasks, _LOT).sortWithinPartitions(_LOT)
+
     def only(self, features: Sequence[str]) -> TrainingSet:
         """The same rows, for a learner that is to see only some of the features."""
         scales = tuple(scale for scale in self.scaler.scales if scale.feature in features)
         return replace(self, scaler=Scaler(scales))
 
 
+def _vector(scaler: Scaler) -> Column:
+    return scaler.vector(_Z_STEP).alias(_VECTOR)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """Fitted trees, with all that it takes to prepare new rows as the training rows were."""
@@ -102,7 +129,7 @@ class TreeModel:
     @classmethod
     def fit(cls, training: TrainingSet, settings: TreeSettings = STANDARD_TREES) -> TreeModel:
         """Learn stars from the standardized features under squared error."""
-        vectors = training.rows.select("stars", training.scaler.vector().alias(_VECTOR))
+        vectors = training.in_fixed_layout().select("stars", _vector(training.scaler))
         trees = settings.regressor(training.n_rows).fit(vectors)
         return cls(trees, training.scaler, training.means, settings)
 
@@ -112,7 +139,7 @@ class TreeModel:
         ``leaves`` names a further column for the number of the leaf reached in each tree.
         """
         names = {self.trees.predictionCol: output, self.trees.leafCol: leaves}
-        vectors = rows.withColumn(_VECTOR, self.scaler.vector())
+        vectors = rows.select("*", _vector(self.scaler))
         return self.trees.transform(vectors, names).drop(_VECTOR)
 
     def score(self, pairs: DataFrame, tables: FeatureTables) -> DataFrame:
@@ -122,21 +149,24 @@ class TreeModel:
 
     def staged_errors(self, rows: DataFrame) -> list[float]:
         """The mean squared error of the first tree, the first two and so on; NaN without rows."""
-        vectors = rows.select("stars", self.scaler.vector().alias(_VECTOR))
+        vectors = rows.select("stars", _vector(self.scaler))
         return self.trees.evaluateEachIteration(vectors, "squared")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees, the features' order and scales, and the fill values to a new folder."""
         self.trees.write().session(spark).save(f"{path}/trees")
         self.scaler.save(spark, path)
-        about = {"means": dict(self.means), "settings": asdict(self.settings)}
+        n_bytes = Folder(spark, f"{path}/trees").n_bytes()
+        about = {"means": dict(self.means), "settings": asdict(self.settings), "n_bytes": n_bytes}
         Folder(spark, path).write_json("model.json", about)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
         """Read a saved model back."""
-        trees = GBTRegressionModel.read().session(spark).load(f"{path}/trees")
         about = Folder(spark, path).read_json("model.json")
+        if Folder(spark, f"{path}/trees").n_bytes() != about["n_bytes"]:
+            raise FileNotFoundError(f"{path}/trees no longer has the files that were saved")
+        trees = GBTRegressionModel.read().session(spark).load(f"{path}/trees")
         settings = TreeSettings(**about["settings"])
         return cls(trees, Scaler.load(spark, path), about["means"], settings)
 

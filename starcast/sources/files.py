@@ -35,6 +35,9 @@ _JSON_SCHEMAS = {
 # Quotes are doubled, as in RFC 4180, and spaces around an id belong to it.
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file whose ids may hold line breaks can't be split, so each must be small enough for one task.
+_ROWS_PER_CSV = 2_000_000
+
 
 @dataclass(frozen=True)
 class InputFiles:
@@ -94,7 +97,7 @@ def read_input_files(spark: SparkSession, folder: str, multiline: bool = False)
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
-    rows.write.csv(path, header=True, **_CSV_OPTIONS)
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_CSV).csv(path, header=True, **_CSV_OPTIONS)
 
 
 def write_predictions(scored: DataFrame, path: str, prediction: str = "prediction") -> None:

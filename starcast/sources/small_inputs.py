@@ -1,4 +1,4 @@
-"""Recognize small inputs, which can't overload a task but may leave cores idle."""
+"""Share out small inputs, which would leave cores idle."""
 
 from __future__ import annotations
 
@@ -15,11 +15,6 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the planner puts a DataFrame at a size that one task handles with ease."""
-    return _estimated_bytes(df) < limit(df.sparkSession, SMALL_INPUT_BYTES)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Share out an input that is too small for Spark to split among all cores by itself."""
     spark, size = df.sparkSession, _estimated_bytes(df)
