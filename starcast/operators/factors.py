@@ -77,10 +77,17 @@ def bias_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """The number of factors and of alternations, and the ridge penalty on each kind of unknown."""
+    """The size of the model, when to stop, and the ridge penalty on each kind of unknown.
+
+    Attributes:
+        iterations: The greatest number of alternations.
+        tolerance: Stop once an alternation changes the users' mean squared offset and factors by
+            less than this. Factors that the ratings don't support shrink to nothing meanwhile.
+    """
 
     rank: int = 8
-    iterations: int = 3
+    iterations: int = 20
+    tolerance: float = 1e-3
     offset_penalty: float = 3.0
     factor_penalty: float = 15.0
 
@@ -149,10 +156,15 @@ class FactorModel:
 
         guesses = ", ".join(f"hash(user_id, {i}) / pow(2, 32)" for i in range(settings.rank))
         with_users = rows.selectExpr("*", "0D AS offset", f"array({guesses}) AS factors")
+        squared_length = F.expr("aggregate(factors, offset * offset, (sum, x) -> sum + x * x)")
+        size = float("inf")
         for _ in range(settings.iterations):
             businesses = solve(BUSINESS, with_users)
             users = solve(USER, hot.join(rows, businesses, [BUSINESS]))
             with_users = hot.join(rows, users, [USER])
+            before, size = size, users.agg(F.avg(squared_length)).first()[0] or 0.0
+            if abs(size - before) < settings.tolerance:
+                break
         return cls(mean, users, businesses)
 
     def predict(self, pairs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -14,15 +16,19 @@ from starcast.operators.features import FEATURES
 from starcast.operators.scaling import Scaler
 from starcast.operators.trees import TrainingSet, TreeModel, TreeSettings, fit_boosted_trees
 from starcast.plans import collaborative_sql, features_sql, models
+from starcast.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from starcast.sources.store import Store
-from starcast.sources.tables import InputError, SideTables, read_table
+from starcast.sources.tables import InputError, SideTables, read_table, read_train_and_val
 from tests.awkward_tables import random_ratings
 from tests.support import (
     FEW_TREES,
     assert_same_rows,
     frame,
     gain_over_the_mean,
+    rmse,
     run_sql,
+    sample_tables,
+    settings,
     table_of,
     tuples,
 )
@@ -43,6 +49,20 @@ def test_saved_trees_beat_the_mean_and_score_any_tables(spark, medium_dir, awkwa
     assert (others.groupby(COPIED[:2]).model.nunique() == 1).all()
 
 
+def test_the_trees_do_not_depend_on_how_the_rows_are_laid_out(spark):
+    large_dir = sample_tables("sf0.1")
+    train, val = read_train_and_val(spark, large_dir)
+
+    def predictions(ratings):
+        model, tables = fit_boosted_trees(ratings, SideTables.read(spark, large_dir), FEW_TREES)
+        return model.score(val, tables).toArrow()
+
+    usual = predictions(train)
+    other = {SMALL_INPUT_BYTES: "0", HOT_KEY_ROWS: "2000", "spark.sql.shuffle.partitions": "7"}
+    with settings(spark, other):
+        assert_same_rows(predictions(train.repartition(5)), usual)
+
+
 def test_training_needs_stars(spark, awkward_dir):
     with pytest.raises(InputError, match="no ratings with stars"):
         fit_boosted_trees(frame(spark, [("u", "b", None)]), SideTables.read(spark, awkward_dir))
@@ -160,6 +180,19 @@ def test_user_factors_solve_their_penalized_least_squares(any_spark):
         assert [user.offset, *user.factors] == approx(expected, abs=1e-9)
 
 
+def test_factors_find_planted_tastes_that_offsets_cannot(spark):
+    rng = np.random.default_rng(0)
+    stars = np.clip(np.rint(3 + rng.normal(0, 0.8, (200, 2)) @ rng.normal(0, 0.9, (2, 150))), 1, 5)
+    cells = [(f"u{u}", f"b{b}", value) for (u, b), value in np.ndenumerate(stars)]
+    held = rng.random(len(cells)) < 0.4
+    train, val = (frame(spark, list(compress(cells, side))) for side in (~held, held))
+    with_factors, offsets_alone = (
+        rmse(table_of(FactorModel.fit(train, chosen).predict(val)), "prediction")
+        for chosen in (FactorSettings(), FactorSettings(factor_penalty=1e9))
+    )
+    assert with_factors < 0.5 * offsets_alone
+
+
 def test_latent_factors_beat_the_mean(spark, medium_dir, tmp_path):
     scored = table_of(models.latent_factor_model(spark, medium_dir, str(tmp_path)))
     assert gain_over_the_mean(scored, "prediction", medium_dir) >= 0.10
