@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_per_group
-from starcast.operators.skew import HotKeys
+from starcast.operators.skew import HotKeys, grid_join
 from starcast.session import LONG_HISTORY, limit
 from starcast.sources.scratch import materialize
 
@@ -105,8 +105,10 @@ def look_up_co_ratings(cells: DataFrame, wanted: DataFrame, hot: HotKeys) -> Dat
         "if(raters_a <= raters_b, business_a, business_b) AS business_a",
         "if(raters_a <= raters_b, business_b, business_a) AS business_b",
     )
+    rarer_first = materialize(rarer_first)
+    often_first = HotKeys.find(rarer_first, columns=["business_a"])
     hot |= hot.renamed(BUSINESS, *BUSINESS_PAIR)
-    probes = hot.join(_suffixed(cells, values, "a"), rarer_first, ["business_a"], "inner")
+    probes = grid_join(_suffixed(cells, values, "a"), hot, rarer_first, often_first, "business_a")
     found = hot.join(probes, _suffixed(cells, values, "b"), [USER, "business_b"], "inner")
     return _smaller_id_first(found, values)
 

@@ -27,7 +27,8 @@ from starcast.operators.similarity import (
     pair_sums,
     similarity_from_sums,
 )
-from starcast.operators.skew import HotKeys
+from starcast.operators.skew import HotKeys, grid_join
+from starcast.sources.buckets import bucketed, narrowed, touched_by
 from starcast.sources.bundles import read_tables, write_tables
 from starcast.sources.filesystem import Folder
 from starcast.sources.scratch import materialize
@@ -68,11 +69,21 @@ STANDARD_CF = CFSettings()
 # A target and its neighbour as a pair of businesses.
 _SMALLER_ID_FIRST = ("least(business_id, neighbour_id)", "greatest(business_id, neighbour_id)")
 
+# The column by which each table of a saved predictor is looked up.
+_LOOKUP_KEYS = {
+    "cells": USER,
+    "user_means": USER,
+    "business_means": BUSINESS,
+    "business_pairs": PAIR_KEY[0],
+}
 
-def neighbour_candidates(pairs: DataFrame, cells: DataFrame, hot: HotKeys) -> DataFrame:
+
+def neighbour_candidates(
+    pairs: DataFrame, hot_pairs: HotKeys, cells: DataFrame, hot_cells: HotKeys
+) -> DataFrame:
     """Expand each distinct pair to the other businesses that its user has rated."""
     history = cells.selectExpr(USER, "business_id AS neighbour_id", "stars AS neighbour_stars")
-    candidates = hot.join(history, pairs.select(PAIR).distinct(), [USER], "inner")
+    candidates = grid_join(history, hot_cells, pairs.select(PAIR).distinct(), hot_pairs, USER)
     return candidates.where("neighbour_id != business_id").select(
         *PAIR, "neighbour_id", "neighbour_stars"
     )
@@ -211,7 +222,7 @@ class ItemCF:
     ) -> ItemCF:
         """Fit on ratings. Fitting ``only_for`` some pairs is cheaper, but only serves those."""
         matrix = voters = RatingMatrix.of(ratings)
-        user_means, business_means = mean_rating(ratings, USER), mean_rating(ratings, BUSINESS)
+        user_means, business_means = matrix.means(USER), matrix.means(BUSINESS)
         if settings.history_sample:
             voters = voters.sampled(settings.history_sample)
         if settings.centre_on_business:
@@ -232,18 +243,18 @@ class ItemCF:
         sums = sum_by_key(self.business_pairs.unionByName(rest), PAIR_KEY)
         return _neighbour_similarities(sums, self.settings)
 
-    def neighbours(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def neighbours(self, pairs: DataFrame, hot_pairs: HotKeys | None = None) -> DataFrame:
         """A row per distinct pair and neighbour, with its similarity and the user's stars."""
-        hot = hot or self.hot | HotKeys.find(pairs)
-        candidates = neighbour_candidates(pairs, self.cells, hot)
+        hot_pairs = hot_pairs or HotKeys.find(pairs)
+        candidates = neighbour_candidates(pairs, hot_pairs, self.cells, self.hot)
         keyed = candidates.select("*", *pair_key(*_SMALLER_ID_FIRST))
-        found = join_on_pair_key(keyed, self._similarities_for(candidates), hot)
+        found = join_on_pair_key(keyed, self._similarities_for(candidates), self.hot | hot_pairs)
         most = self.settings.max_neighbours
         return top_neighbours(found, most) if most else found
 
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Add ``cf`` and its terms to every row. A repeated pair is only worked out once."""
-        hot = self.hot | HotKeys.find(pairs)
+        hot = HotKeys.find(pairs)
         with_means = attach_means(pairs, self.user_means, self.business_means, hot)
         evidence = hot.join(with_means, weighted_rating(self.neighbours(pairs, hot)), PAIR)
         terms = ["user_mean", "business_mean", "weighted", "support", "cf"]
@@ -257,15 +268,24 @@ class ItemCF:
         """Write the tables and the settings to a new folder."""
         spark = self.cells.sparkSession
         tables = {name: value for name, value in vars(self).items() if isinstance(value, DataFrame)}
+        tables |= {name: bucketed(tables[name], key) for name, key in _LOOKUP_KEYS.items()}
         write_tables(spark, path, tables)
-        Folder(spark, path).write_json("settings.json", asdict(self.settings))
+        about = {"settings": asdict(self.settings), "hot": self.hot.splits}
+        Folder(spark, path).write_json("model.json", about)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ItemCF:
-        """Open a saved predictor."""
-        tables = read_tables(spark, path)
-        settings = CFSettings(**Folder(spark, path).read_json("settings.json"))
-        return cls(settings, HotKeys.find(tables["cells"]), **tables)
+    def load(cls, spark: SparkSession, path: str, only_for: DataFrame | None = None) -> ItemCF:
+        """Open a saved predictor. ``only_for`` a few pairs, it reads just what those need."""
+        tables, about = read_tables(spark, path), Folder(spark, path).read_json("model.json")
+        hot, touched = HotKeys(about["hot"]), {}
+        if only_for is not None and (users := touched_by(only_for, USER)) is not None:
+            histories = narrowed(tables["cells"], users)
+            candidates = neighbour_candidates(only_for, HotKeys.find(only_for), histories, hot)
+            pairs = touched_by(candidates.select(pair_key(*_SMALLER_ID_FIRST)), PAIR_KEY[0])
+            touched = {USER: users, BUSINESS: touched_by(only_for, BUSINESS), PAIR_KEY[0]: pairs}
+        for name, key in _LOOKUP_KEYS.items():
+            tables[name] = narrowed(tables[name], touched.get(key))
+        return cls(CFSettings(**about["settings"]), hot, **tables)
 
 
 def predict_item_cf(

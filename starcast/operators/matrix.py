@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.operators.ranking import top_per_group
-from starcast.operators.ratings import greatest_ratings, labelled
+from starcast.operators.ratings import SIDES, labelled
 from starcast.operators.skew import HotKeys
 from starcast.session import LONG_HISTORY, in_parallel, limit, shuffle_partitions
 from starcast.sources.scratch import materialize
@@ -32,6 +32,7 @@ class RatingMatrix:
         costly_users: Those users, if they have more co-ratings than all others together. Only then
             is it cheaper to look pairs up in their histories than to pair the histories up.
         partitions: The number of tasks among which to divide the join of the matrix with itself.
+        totals: The sum and the number of the ratings behind each cell, if it was made from ratings.
     """
 
     cells: DataFrame
@@ -39,20 +40,14 @@ class RatingMatrix:
     has_long_histories: bool
     costly_users: DataFrame | None
     partitions: int
+    totals: DataFrame | None = None
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
-        """Write down each user's greatest stars per business, and measure the shape meanwhile."""
-        rows = labelled(ratings)
-        cells, measured = in_parallel(
-            ratings.sparkSession,
-            lambda: materialize(greatest_ratings(rows)),
-            lambda: cls.of_cells(rows),
-        )
-        if measured.has_long_histories:
-            # Repeated ratings may have made them look longer than they are.
-            return replace(cls.of_cells(cells), hot=measured.hot)
-        return measured.with_cells(cells)
+        """Each user's greatest stars per business. All else derives from this one scan."""
+        figures = "max(stars) AS stars", "sum(stars) AS total", "count(*) AS n_rows"
+        totals = materialize(labelled(ratings).groupBy(PAIR).agg(*map(F.expr, figures)))
+        return replace(cls.of_cells(totals.select(*PAIR, "stars")), totals=totals)
 
     @classmethod
     def of_cells(cls, cells: DataFrame) -> RatingMatrix:
@@ -60,20 +55,25 @@ class RatingMatrix:
         spark = cells.sparkSession
         histories = cells.groupBy(USER).count()
         is_long = f"count > {limit(spark, LONG_HISTORY)}"
-        in_long, in_all = histories.selectExpr(
+        co_ratings = histories.selectExpr(
             f"coalesce(sum(if({is_long}, pow(count, 2) / 2, 0)), 0)",
             "coalesce(sum(pow(count, 2) / 2), 0)",
-        ).first()
+        )
+        (in_long, in_all), hot = in_parallel(spark, co_ratings.first, lambda: HotKeys.find(cells))
         cores = spark.sparkContext.defaultParallelism
         waves = 1 + int(in_all / (cores * _CO_RATINGS_PER_TASK))
         return cls(
             cells,
-            HotKeys.find(cells),
+            hot,
             has_long_histories=in_long > 0,
             costly_users=histories.where(is_long).select(USER) if in_long > in_all / 2 else None,
             partitions=min(waves * cores, _TASKS_PER_PARTITION * shuffle_partitions(spark)),
         )
 
+    def means(self, by: str) -> DataFrame:
+        """Each user's ``user_mean`` or each business's ``business_mean``. Repeats all count."""
+        return self.totals.groupBy(by).agg(F.expr(f"sum(total) / sum(n_rows) AS {SIDES[by]}_mean"))
+
     def with_cells(self, cells: DataFrame) -> RatingMatrix:
         """The matrix with other values or fewer cells, which can't make it more skewed."""
         return replace(self, cells=cells)

@@ -8,11 +8,14 @@ of 10**14 pairs do is below one in ten billion.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS
-from starcast.operators.skew import HotKeys, salted_join
+from starcast.operators.skew import HotKeys, salted_join, scatter
+from starcast.session import BROADCAST_ROWS, limit
 
 PAIR_KEY = ["pair_hash", "hash_a", "hash_b"]
 
@@ -27,11 +30,29 @@ def pair_key(smaller: str = "business_a", greater: str = "business_b") -> list[C
 
 
 def join_on_pair_key(facts: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:
-    """An inner join on the key, salted for the pairs whose businesses are both hot."""
-    businesses, splits = hot.values(BUSINESS), None
-    if len(businesses) > 1:
-        hashes = F.transform(F.lit(list(businesses)), lambda id: F.xxhash64(id).cast("string"))
-        hot_hashes = facts.sparkSession.range(1).select(hashes).first()[0]
-        by_hash = dict(zip(hot_hashes, businesses.values()))
-        splits = HotKeys({"hash_a": by_hash, "hash_b": by_hash}).split_count(["hash_a", "hash_b"])
-    return salted_join(facts, table, PAIR_KEY, splits, "inner").drop(*PAIR_KEY)
+    """An inner join on the key with a table of one value, which is never null.
+
+    Only a pair of two hot businesses can have too many facts for a task. While such pairs are few
+    enough, they are looked up in a broadcast of their rows, and the table stays where it is.
+    """
+    businesses = hot.values(BUSINESS)
+    if len(businesses) < 2:
+        return facts.join(table, PAIR_KEY).drop(*PAIR_KEY)
+    hashes = F.transform(F.lit(list(businesses)), lambda id: F.xxhash64(id).cast("string"))
+    by_hash = dict(zip(facts.sparkSession.range(1).select(hashes).first()[0], businesses.values()))
+    splits = HotKeys({"hash_a": by_hash, "hash_b": by_hash}).split_count(["hash_a", "hash_b"])
+    if math.comb(len(businesses), 2) > limit(facts.sparkSession, BROADCAST_ROWS):
+        return salted_join(facts, table, PAIR_KEY, splits, "inner").drop(*PAIR_KEY)
+
+    (value,) = set(table.columns).difference(PAIR_KEY)
+    # A plain filter would be pushed into the making of the table, which would then run twice.
+    hot_rows = table.where(F.when(F.spark_partition_id() >= 0, splits > 1))
+    stray = F.when(splits > 1, scatter(facts, PAIR_KEY)).otherwise(F.col("pair_hash"))
+    return (
+        facts.join(F.broadcast(hot_rows.withColumnRenamed(value, "_hot")), PAIR_KEY, "left")
+        .withColumn("pair_hash", stray)
+        .join(table, PAIR_KEY, "left")
+        .withColumn(value, F.coalesce("_hot", value))
+        .where(F.isnotnull(value))
+        .drop("_hot", *PAIR_KEY)
+    )

@@ -13,7 +13,6 @@ from starcast.functions.numeric import clamp, nine_decimals, snap_to_zero
 from starcast.operators.co_ratings import co_ratings, co_ratings_of_shared_pairs
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_per_group
-from starcast.operators.ratings import mean_rating
 
 MIN_SIMILARITY = 0.2
 
@@ -108,7 +107,8 @@ def item_similarity(ratings: DataFrame, degenerate: float | None = 1.0) -> DataF
 
 def item_similarity_global(ratings: DataFrame, degenerate: float | None = 1.0) -> DataFrame:
     """Like ``item_similarity``, with stars centred on each business's mean over all its ratings."""
-    matrix = centre_on_businesses(RatingMatrix.of(ratings), mean_rating(ratings, BUSINESS))
+    matrix = RatingMatrix.of(ratings)
+    matrix = centre_on_businesses(matrix, matrix.means(BUSINESS))
     return similarity_from_sums(pair_sums(co_ratings(matrix)), centred=True, degenerate=degenerate)
 
 

@@ -27,22 +27,51 @@ _SIGHTINGS = 100
 _SPLITS_PER_PARTITION = 4
 
 
+def scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that spreads the rows of a key.
+
+    It comes from a row's ids and from its partition, which tells exact copies apart. Neither
+    changes when a task is retried, as a random number would.
+    """
+    return F.hash(*keys, *id_columns(rows.columns)).cast("bigint") + F.spark_partition_id()
+
+
+def _salt(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], splits: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    one = F.when(splits > 1, F.pmod(scatter(facts, keys), splits)).otherwise(0)
+    each = F.explode(F.sequence(F.lit(0), splits - 1))
+    return facts.withColumn(name, one), table.withColumn(name, each)
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], splits: Column | None, how: str
 ) -> DataFrame:
-    """Scatter each key's facts over ``splits`` tasks, and copy the table's rows for it to each.
-
-    The salt comes from a fact's ids and from its partition, which tells exact copies apart.
-    Neither changes when a task is retried, as a random number would.
-    """
+    """Scatter each key's facts over ``splits`` tasks, and copy the table's rows for it to each."""
     if splits is None:
         return facts.join(table, list(keys), how)
-    scatter = F.hash(*keys, *id_columns(facts.columns)).cast("bigint") + F.spark_partition_id()
-    scattered = facts.withColumn("_salt", F.when(splits > 1, F.pmod(scatter, splits)).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+    scattered, copied = _salt(facts, table, keys, splits, "_salt")
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(
+    left: DataFrame, left_hot: HotKeys, right: DataFrame, right_hot: HotKeys, key: str
+) -> DataFrame:
+    """An inner join in which either side may have many rows of a key.
+
+    Each side is divided by its own size, and copied only to the other side's parts. A side with few
+    rows of the key is thus never divided, and the large one never copied for it.
+    """
+    salts = []
+    if (splits := left_hot.split_count([key])) is not None:
+        left, right = _salt(left, right, [key], splits, "_row")
+        salts.append("_row")
+    if (splits := right_hot.split_count([key])) is not None:
+        right, left = _salt(right, left, [key], splits, "_column")
+        salts.append("_column")
+    return left.join(right, [key, *salts]).drop(*salts)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """For each column, its hot values and the number of tasks to divide each among.
@@ -118,7 +147,7 @@ class HotKeys:
     def join(
         self, facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
     ) -> DataFrame:
-        """A left, inner, semi or anti join of skewed ``facts`` with a ``table``."""
+        """A left, inner, semi or anti join of skewed ``facts`` with a table of few rows per key."""
         return salted_join(facts, table, keys, self.split_count(keys), how)
 
     def look_up(

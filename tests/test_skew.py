@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.co_ratings import co_ratings, co_ratings_of_shared_pairs, look_up_co_ratings
+from starcast.operators.collaborative import neighbour_candidates
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.pair_keys import join_on_pair_key, pair_key
 from starcast.operators.ranking import number_rows, preview, top_per_group
 from starcast.operators.skew import HotKeys
-from starcast.session import HOT_KEY_ROWS
+from starcast.session import BROADCAST_ROWS, HOT_KEY_ROWS
 from tests.awkward_tables import random_ratings
-from tests.support import frame, plan_of, settings, tuples
+from tests.support import frame, plan_of, rows_shuffled, settings, tuples
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -33,6 +35,43 @@ def test_a_sample_finds_the_hot_keys_only(skewed_spark):
     assert hot.values("business_id") == {"-1": pytest.approx(5, abs=1)}
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    rows = spark.range(2_000_000).selectExpr("'u' AS user_id", "'b' AS business_id")
+    rows.write.parquet(f"{tmp_path}/rows")
+    assert list(HotKeys.find(spark.read.parquet(f"{tmp_path}/rows")).values("business_id")) == ["b"]
+
+
+def test_a_user_with_most_of_the_pairs_is_divided_and_not_copied(skewed_spark):
+    pairs = frame(skewed_spark, [("u", f"p{i}", None) for i in range(5000)])
+    cells = frame(skewed_spark, [("u", f"b{i}", 3.0) for i in range(4)])
+    with settings(skewed_spark, NO_MERGING):
+        found = neighbour_candidates(pairs, HotKeys.find(pairs), cells, HotKeys.find(cells))
+        assert found.count() == 20_000 and largest_task_share(found) < 0.6
+        assert rows_shuffled(found) < 2.1 * 5000
+
+
+def test_a_business_in_most_lookups_is_divided_and_not_copied(skewed_spark):
+    cells = frame(skewed_spark, [("bot", f"b{i}", 3.0) for i in range(5000)])
+    wanted = [("b0", f"b{i}") for i in range(1, 5000)]
+    pairs = frame(skewed_spark, wanted, "business_a string, business_b string")
+    with settings(skewed_spark, NO_MERGING):
+        found = look_up_co_ratings(cells, pairs, HotKeys.find(cells))
+        assert found.count() == 4999 and largest_task_share(found) < 0.6
+        assert rows_shuffled(found) < 4.1 * 5000
+
+
+def test_hot_pairs_are_looked_up_without_moving_the_table(skewed_spark):
+    rows = [("a", "b")] * 3000 + [(first, f"c{i}") for i in range(500) for first in "ab"]
+    facts = frame(skewed_spark, rows, "business_a string, business_b string")
+    facts = facts.select(F.monotonically_increasing_id().alias("user_id"), *pair_key())
+    table = facts.groupBy(facts.columns[1:]).count()
+    with settings(skewed_spark, {**NO_MERGING, BROADCAST_ROWS: "1"}):
+        found = join_on_pair_key(facts, table, HotKeys({"business_id": {"a": 8, "b": 8}}))
+        plain = join_on_pair_key(facts, table, HotKeys())
+        assert tuples(found) == tuples(plain) and largest_task_share(found) < 0.4
+        assert rows_shuffled(found) == rows_shuffled(plain)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed_spark, how):
     facts = frame(skewed_spark, random_ratings(3) + [("u1", None, 1.0)])
