@@ -36,3 +36,20 @@ JOIN businesses USING (business_id)
 WHERE n >= 5 AND is_open = 1 AND state IS NOT NULL
 QUALIFY place <= 10
 """
+
+NEW_BUSINESSES_NEARBY = f"""
+WITH places AS (
+    SELECT business_id, is_open, radians(latitude) AS y, radians(longitude) AS x,
+           business_id IN (SELECT business_id FROM ({RATED})) AS is_rated
+    FROM businesses WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+distances AS (
+    SELECT a.business_id, b.business_id AS new_id,
+           round(2 * 6371 * asin(least(1, sqrt(
+               sin((a.y - b.y) / 2) ** 2 + cos(a.y) * cos(b.y) * sin((a.x - b.x) / 2) ** 2
+           ))), 6) AS km
+    FROM places a JOIN places b ON a.is_rated AND NOT b.is_rated AND b.is_open = 1)
+SELECT user_id, new_id AS business_id, min(km) AS distance_km
+FROM ({RATED}) JOIN distances USING (business_id)
+WHERE km <= 2
+GROUP BY user_id, new_id
+"""
