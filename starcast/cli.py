@@ -22,6 +22,7 @@ from starcast.plans import (
     recommendations,
     refresh,
     reports,
+    serving,
     similarity,
 )
 from starcast.session import build_session
@@ -32,7 +33,7 @@ from starcast.streaming import deliveries, scoring, totals
 Job = Callable[..., DataFrame | None]
 
 _JOB_MODULES = (
-    *(hybrid, collaborative, similarity, ratings, features, models, recommendations),
+    *(hybrid, serving, collaborative, similarity, ratings, features, models, recommendations),
     *(reports, ingest, refresh, totals, deliveries, scoring),
 )
 

@@ -36,12 +36,12 @@ def stream_hybrid_scoring(
     if "model" not in store.names:
         train, side = read_table(spark, data_dir, "train_ratings"), SideTables.read(spark, data_dir)
         with store.commit() as commit:
-            HybridModel.fit_and_save(train, side, commit.folder("model"), trees)
+            HybridModel.fit_and_save(train, side, commit.folder("model"), trees, cf_weight)
     model = HybridModel.load(spark, store.path("model"))
 
     def score(commit: Commit, parsed: DataFrame) -> None:
         parsed = materialize(parsed)
-        commit.append("predictions", model.predict(accepted(parsed), cf_weight))
+        commit.append("predictions", model.predict(accepted(parsed)))
         commit.append("quarantine", rejected(parsed))
 
     run_stream(parse_pair_lines(stream_table(spark, data_dir, "csv_lines")), store, score, interval)
@@ -56,7 +56,6 @@ def stream_cf_error_monitor(
     if "model" not in store.names:
         with store.commit() as commit:
             ItemCF.fit(read_table(spark, data_dir, "train_ratings")).save(commit.folder("model"))
-    model = ItemCF.load(spark, store.path("model"))
     figures = {
         "mean_stars": F.expr("stars_sum / n"),
         "mean_cf": F.expr("cf_sum / n"),
@@ -64,7 +63,9 @@ def stream_cf_error_monitor(
     }
 
     def measure(commit: Commit, ratings: DataFrame) -> None:
-        sums = model.predict(materialize(ratings)).groupBy(BUSINESS).agg(
+        ratings = materialize(ratings)
+        model = ItemCF.load(spark, store.path("model"), only_for=ratings)
+        sums = model.predict(ratings).groupBy(BUSINESS).agg(
             F.expr("count(*) AS n"),
             F.expr("sum(stars) AS stars_sum"),
             F.expr("sum(cf) AS cf_sum"),
