@@ -1,4 +1,4 @@
-"""Iterative analyses of the similarity graph and of the rating matrix as a graph.
+"""Iterative analyses of the similarity graph.
 
 Every pass is joins and aggregations, and its result is written down, so the loss of an executor
 costs part of one pass and plans don't grow.
@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.columns import BUSINESS, BUSINESS_PAIR, PAIR, USER
+from starcast.columns import BUSINESS, BUSINESS_PAIR
 from starcast.functions.numeric import sql_double
-from starcast.operators.ratings import ENTITY, SIDES, as_side, by_side, labelled, other_side
 from starcast.operators.skew import NO_HOT_KEYS, HotKeys
 from starcast.sources.scratch import IterationState, materialize
 
@@ -71,33 +70,6 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return between.toDF(*BUSINESS_PAIR).distinct()
 
 
-def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
-    """The users and businesses of the largest part of the matrix in which each has ``k`` ratings.
-
-    Those with too few ratings are peeled off, and their partners' counts lowered, until none is
-    left to remove. Only the counts are rewritten in each pass, not the ratings. ``n_core`` counts
-    an entity's distinct ratings within the core and ``n_all`` all of them.
-    """
-    hot, state = HotKeys.find(ratings), IterationState()
-    pairs = materialize(labelled(ratings).select(PAIR).distinct())
-    counts = by_side(pairs).groupBy(ENTITY).count()
-    core = state.advance(counts.selectExpr(*ENTITY, "count AS n_core", "count AS n_all"))
-
-    def partners(peeled: DataFrame, n_peeled: int, key: str) -> DataFrame:
-        ids = peeled.where(F.col("side") == SIDES[key]).select("entity_id").toDF(key)
-        lost = hot.look_up(pairs, ids, key, n_peeled, "left_semi")
-        return as_side(lost.drop(key), other_side(key))
-
-    while n_peeled := (peeled := core.where(f"n_core < {k}")).count():
-        losers = partners(peeled, n_peeled, USER).union(partners(peeled, n_peeled, BUSINESS))
-        core = state.advance(
-            core.where(f"n_core >= {k}")
-            .join(losers.groupBy(ENTITY).count(), ENTITY, "left")
-            .selectExpr(*ENTITY, "n_core - coalesce(count, 0) AS n_core", "n_all")
-        )
-    return core
-
-
 def walk_rank(lists: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank (Brin and Page, 1998) over the lists of similar businesses, weighted by similarity.
 

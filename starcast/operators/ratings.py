@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, PAIR, USER
-from starcast.operators.ranking import number_rows
+from starcast.operators.ranking import number_in_slices, number_rows
 from starcast.operators.skew import HotKeys
 
 # How reports that cover both users and businesses name the two sides.
@@ -89,6 +89,13 @@ def numbered_ratings(ratings: DataFrame, by: str) -> DataFrame:
     return number_rows(rows, [by], order, "list_pos", hot).select(by, "list_pos", *order)
 
 
+def dense_index(ratings: DataFrame, by: str) -> DataFrame:
+    """The users or businesses with ratings, numbered from 0 in the order of their ids."""
+    name = f"{SIDES[by]}_index"
+    numbered = number_in_slices(labelled(ratings).select(by).distinct(), [], [by], name)
+    return numbered.withColumn(name, F.col(name) - 1)
+
+
 def size_bands(ratings: DataFrame) -> DataFrame:
     """Users and businesses counted by their number of distinct ratings, in powers of two."""
     sizes = by_side(greatest_ratings(ratings)).groupBy(ENTITY).count()

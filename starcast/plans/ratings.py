@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.columns import BUSINESS, USER
-from starcast.operators import blending, factors, graph, ratings
+from starcast.operators import blending, cores, factors, ratings
+from starcast.operators.skew import HotKeys
+from starcast.sources.store import open_store
 from starcast.sources.tables import read_table
 
 
@@ -29,6 +31,20 @@ def business_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.numbered_ratings(read_table(spark, data_dir, "train_ratings"), BUSINESS)
 
 
+def export_rating_matrix_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the matrix by user as numbered entries with dense indexes, however long a history."""
+    train = read_table(spark, data_dir, "train_ratings")
+    entries, hot = ratings.numbered_ratings(train, USER), HotKeys.find(train)
+    columns = [*entries.columns, "user_index", "business_index"]
+    with open_store(spark, output_dir, "export_rating_matrix").commit() as commit:
+        for key, table in ((USER, "users"), (BUSINESS, "businesses")):
+            index = commit.replace(table, ratings.dense_index(train, key))
+            entries = hot.join(entries, index, [key])
+        return commit.replace("entries", entries.select(columns))
+
+
 def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sparse and skewed the matrix is: users and businesses by their number of ratings."""
     return ratings.size_bands(read_table(spark, data_dir, "train_ratings"))
@@ -36,7 +52,7 @@ def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-observed core, where each user and business has five ratings among the others."""
-    return graph.dense_core(read_table(spark, data_dir, "train_ratings"))
+    return cores.dense_core(read_table(spark, data_dir, "train_ratings"))
 
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

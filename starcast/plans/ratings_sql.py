@@ -31,6 +31,14 @@ SELECT business_id,
 FROM ({RATED})
 """
 
+MATRIX_ENTRIES = f"""
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY business_id, stars) AS list_pos,
+       business_id, stars,
+       dense_rank() OVER (ORDER BY user_id) - 1 AS user_index,
+       dense_rank() OVER (ORDER BY business_id) - 1 AS business_index
+FROM ({RATED})
+"""
+
 _SIZES = f"""
 SELECT 'user' AS side, user_id AS entity_id, count(*) AS size
 FROM ({DEDUPE_RATINGS}) GROUP BY user_id

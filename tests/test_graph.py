@@ -8,12 +8,12 @@ from itertools import combinations
 
 import pytest
 
-from starcast.operators import graph
+from starcast.operators import cores, graph
 from starcast.operators.audiences import shared_audiences
 from starcast.plans import ratings as rating_jobs
 from starcast.plans import similarity, similarity_sql
 from starcast.sources.tables import read_table
-from tests.support import add_file, frame, run_sql, tuples
+from tests.support import add_file, frame, run_sql, tuples, written_plans
 
 
 def brute_force_components(nodes, links):
@@ -54,6 +54,16 @@ def test_components_of_the_similarity_graph(spark, awkward_dir):
     assert tuples(similarity.neighbour_components(spark, awkward_dir)) == expected
 
 
+def test_a_long_chain_is_peeled_in_few_passes(spark):
+    ring = [(f"u{i}", f"b{(i + step) % 40}", 3.0) for i in range(40) for step in (0, 1)]
+    chain = [(f"u{i}", f"b{i + step}", 3.0) for i in range(40, 340) for step in (-1, 0)]
+    with written_plans() as plans:
+        core = cores.dense_core(frame(spark, ring + chain), 2)
+    assert tuples(core) == brute_force_core(ring + chain, 2)
+    # Removing one entity at a time would write 600 tables.
+    assert len(plans) < 120
+
+
 def test_the_core_of_the_sample(spark, small_dir):
     expected = brute_force_core(tuples(read_table(spark, small_dir, "train_ratings")), 5)
     assert expected
@@ -64,7 +74,7 @@ def test_a_chain_unravels_back_to_the_core(any_spark):
     block = [(u, b, 3.0) for u in ("u0", "x") for b in ("y", "z")] * 6
     chain = [(f"u{i + step}", f"b{i}", 3.0) for i in range(6) for step in (0, 1)]
     ratings = [*block, *chain, ("u6", "y", None)]
-    core = tuples(graph.dense_core(frame(any_spark, ratings), k=2))
+    core = tuples(cores.dense_core(frame(any_spark, ratings), k=2))
     assert core == brute_force_core(ratings, 2)
     assert len(core) == 4
 

@@ -25,7 +25,14 @@ from starcast.plans import (
     similarity_sql,
 )
 from starcast.streaming import deliveries, results_sql, scoring, totals
-from tests.support import SKEW_EVERYWHERE, assert_same_rows, assert_scalable_plan, run_sql
+from tests.support import (
+    SKEW_EVERYWHERE,
+    assert_same_rows,
+    assert_scalable_plan,
+    plan_of,
+    run_sql,
+    written_plans,
+)
 
 JOBS_AND_SQL = [
     (collaborative.item_cf_job, collaborative_sql.PREDICTIONS),
@@ -51,6 +58,7 @@ JOBS_AND_SQL = [
     (ratings.mean_ratings, ratings_sql.MEAN_RATINGS),
     (ratings.user_rating_lists, ratings_sql.USER_RATING_LISTS),
     (ratings.business_rating_lists, ratings_sql.BUSINESS_RATING_LISTS),
+    (ratings.export_rating_matrix_job, ratings_sql.MATRIX_ENTRIES),
     (ratings.rating_matrix_profile, ratings_sql.RATING_MATRIX_PROFILE),
     (ratings.bias_baseline, ratings_sql.BIAS_BASELINE),
     (features.user_features, features_sql.USER_FEATURES),
@@ -104,8 +112,10 @@ def results(request, spark, small_dir, awkward_dir):
     def run(tables, job, sql):
         if tables == "sample":
             return job(spark, small_dir).toArrow(), run_sql(sql, small_dir)
-        result = job(skewed, awkward_dir)
-        assert_scalable_plan(result)
+        with written_plans() as plans:
+            result = job(skewed, awkward_dir)
+        for plan in [*plans, plan_of(result)]:
+            assert_scalable_plan(plan)
         return result.toArrow(), run_sql(sql, awkward_dir)
 
     tests = [test for test in request.session.items if test.module is request.module]
