@@ -34,7 +34,7 @@ from starcast.llm.tables import TEXT_KEY
 from starcast.session import shuffle_partitions
 
 # A stretch of this many bytes draws one number, and an excerpt has at most this many windows.
-STRETCH = 2048
+STRETCH = 1024
 
 _WINDOWS_PER_PASS = 1 << 15
 

@@ -2,7 +2,7 @@
 
 Spark cuts the corpus into shards such that equal windows of bytes meet in one (``anchors``). Each
 shard's suffix array is built in external memory (``induced_sorting``), and decides every match
-(``shard_matching``).
+between its distinct excerpts (``shard_matching``).
 
 A passage with too many copies for one shard is split among several. Each then removes all but its
 own first copy, and what they have left goes through the same steps again.
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starcast.llm.anchors import shared_excerpts
 from starcast.llm.arrays import run_offsets
 from starcast.llm.batches import whole_text
-from starcast.llm.shard_matching import VERDICTS, Shard
+from starcast.llm.shard_matching import VERDICTS, match_shard
 from starcast.llm.tables import TEXT_KEY, text_key, write_down
 from starcast.operators.skew import HotKeys
 from starcast.session import expose_package, shuffle_partitions
@@ -127,7 +127,7 @@ def _match_in_shards(excerpts: DataFrame, settings: SpanSettings) -> DataFrame:
             for start, end in pairwise(run_offsets(batch["shard"].to_numpy()))
         )
         for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
-            yield from Shard(shard, settings.window, settings.memory_bytes).verdicts()
+            yield from match_shard(shard, settings.window, settings.memory_bytes)
 
     n_tasks = shuffle_partitions(excerpts.sparkSession)
     return (
