@@ -40,6 +40,7 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._classes = _byte_classes(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -78,19 +79,31 @@ class WordTokenizer:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        ids = [
-            encoding.ids
-            for part in slices(new.view(pa.string()))
-            for encoding in self._tokenizer.encode_batch_fast(
-                part.to_pylist(), add_special_tokens=False
-            )
-        ]
-        ends = len(self._ids) + np.cumsum([len(word) for word in ids], dtype=np.int64)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), np.uint32))
-        self._offsets = np.append(self._offsets, ends)
+        encoded = [self._encode_words(part) for part in slices(new)]
+        ends = np.cumsum(np.concatenate([self._offsets[-1:], *(counts for _, counts in encoded)]))
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
+        self._offsets = np.append(self._offsets, ends[1:])
         self._known = pa.concat_arrays([self._known, new])
         return places
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words end to end, and how many each has.
+
+        Each input to the tokenizer has a high fixed cost. So words that open with a sure boundary
+        are appended to the one before, and told apart again by the tokens' lengths.
+        """
+        data, offsets = bytes_of(words)
+        classes = np.frombuffer(data.tobytes().translate(self._classes) + b"\0", np.uint8)
+        first, second = classes[offsets[:-1]], classes[offsets[:-1] + 1]
+        joins = (first == _BLANK) & (second & _SOLID > 0) & (np.diff(offsets) > 1)
+        inputs = binaries(data, np.delete(offsets, 1 + np.flatnonzero(joins[1:]))).view(pa.string())
+        encodings = self._tokenizer.encode_batch_fast(inputs.to_pylist(), add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+        if len(inputs) == len(words):
+            return ids, np.array([len(word) for word in lists])
+        return ids, np.diff(offsets_of(self._token_bytes[ids]).searchsorted(offsets))
+
 
 @lru_cache(maxsize=1)
 def tokenizer_for(definition: str) -> WordTokenizer:
@@ -98,6 +111,14 @@ def tokenizer_for(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id of a byte-level tokenizer stands for."""
+    lengths = {id: len(token) for token, id in tokenizer.get_vocab().items()}
+    for id, added in tokenizer.get_added_tokens_decoder().items():
+        lengths[id] = len(added.content.encode())
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
 def _byte_classes(tokenizer: Tokenizer) -> bytes:
     """What each byte says about boundaries; nothing, if the tokenizer's aren't known."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
