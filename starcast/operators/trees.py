@@ -101,11 +101,12 @@ class TrainingSet:
 
         MLlib draws its split points from a sample by position, and lines rows up with their running
         errors by position too. Each row's lot is a hash of its pair and its number among the pair's
-        rows, so even exact copies are spread evenly.
+        rows, so even exact copies are spread evenly. Rows that came without one go by their values.
         """
         many, few = (math.ceil(self.n_rows / rows) for rows in _ROWS_PER_TASK)
         n_tasks = max(min(many, _FEW_TASKS), few)
-        return self.rows.repartition(n_tasks, _LOT).sortWithinPartitions(_LOT)
+        lot = _LOT if _LOT in self.rows.columns else F.xxhash64(*self.rows.columns)
+        return self.rows.repartition(n_tasks, lot).sortWithinPartitions(lot)
 
     def only(self, features: Sequence[str]) -> TrainingSet:
         """The same rows, for a learner that is to see only some of the features."""
