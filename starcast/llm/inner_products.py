@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, over vectors that are grouped by their length.
 
-Spark divides the vectors into bands of similar length, and large bands into shards. The longest
-vectors give each query a first floor, and a query is only sent to the bands that are long enough to
+Spark divides the vectors into bands of similar length, and large bands into shards. Some of the
+longest give each query a first floor, and a query is only sent to the bands that are long enough to
 reach it. Queries go in blocks, so that neither side is ever broadcast or gathered, and each task
 searches one shard for one block (``norm_buckets``).
 """
@@ -72,11 +72,14 @@ def top_inner_products(
     first_shards = offsets_of(n_shards)
 
     layout = pa.table({"band": names, "first_shard": first_shards[:-1], "n_shards": n_shards})
-    shards = vectors.join(F.broadcast(spark.createDataFrame(layout)), "band").selectExpr(
-        *("id", "vector", "first_shard + pmod(xxhash64(id, vector), n_shards) AS shard"),
-        f"explode(sequence(0L, {n_blocks - 1})) AS block",
-    )
-    seeds = vectors.orderBy(F.desc("length"), "id").limit(min(_SEED_ROWS, tile_rows)).toArrow()
+    shard = F.expr("first_shard + pmod(xxhash64(id, vector), n_shards)")
+    vectors = vectors.join(F.broadcast(spark.createDataFrame(layout)), "band")
+    each_block = F.expr(f"explode(sequence(0L, {n_blocks - 1})) AS block")
+    shards = vectors.select("id", "vector", shard.alias("shard"), each_block)
+    # Seeds come from the first few shards alone, so that little is gathered to choose them.
+    n_seeds = min(_SEED_ROWS, tile_rows)
+    leading = vectors.where(shard <= int(first_shards[np.cumsum(counts).searchsorted(n_seeds)]))
+    seeds = leading.orderBy(F.desc("length"), "id").limit(n_seeds).toArrow()
     shared_seeds = spark.sparkContext.broadcast(Vectors.of(seeds, width))
 
     def set_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ from starcast.llm.batches import (
     string_hashes,
     whole_text,
 )
+from starcast.llm.tables import bounded_sample
 
 _WORD_TERMS, _SHAPE_TERMS, _LAYOUT_MEASURES, _LAYOUT_BINS = 512, 512, 6, 16
 _N_TERMS = _WORD_TERMS + _SHAPE_TERMS + _LAYOUT_MEASURES * _LAYOUT_BINS
@@ -85,8 +86,8 @@ class QualityModel:
         """
         known = labels.select("doc_id", "quality").dropna()
         known = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-        lot = F.xxhash64(F.lit(settings.seed), "doc_id")
-        sample = known.join(docs, "doc_id", "left_semi").orderBy(lot).limit(settings.max_examples)
+        known = known.join(docs, "doc_id", "left_semi")
+        sample = bounded_sample(known, settings.max_examples, settings.seed, "doc_id")
         terms = over_texts(whole_text(), lambda t: binaries(term_frequencies(t)), pa.binary())
         examples = (
             docs.select("doc_id", "text")

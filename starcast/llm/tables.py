@@ -29,6 +29,16 @@ def never_null(column: str) -> Column:
     return F.expr(f"coalesce(concat('=', string({column})), '~')")
 
 
+def bounded_sample(rows: DataFrame, n: int, seed: int, *by: str) -> DataFrame:
+    """The ``n`` rows with the smallest hashes of some columns, in that order in one partition.
+
+    Only about twice as many are gathered to choose from, rather than ``n`` from every partition.
+    """
+    lot = F.xxhash64(F.lit(seed), *by)
+    share = (2 * n + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(n)
+
+
 def write_down(df: DataFrame) -> DataFrame:
     """Compute a step into a table in the shared folder, and free its shuffle files at once.
 
