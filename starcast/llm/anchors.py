@@ -89,6 +89,8 @@ class _Block:
     """The passages of some documents, as runs of consecutive windows that have the same anchor."""
 
     def __init__(self, passages: pa.Table, window: int, anchor: int):
+        # Rows arrive in any order, but a retried task must come to the same homes.
+        passages = passages.sort_by([(name, "ascending") for name in (*TEXT_KEY, "start")])
         self._passages, self._window = passages, window
         self._data, self._offsets = data, offsets = bytes_of(passages["data"])
         starts, anchors = [], []

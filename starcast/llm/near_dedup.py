@@ -171,7 +171,8 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, settings: NearSettings)
     def by_tile(rows: DataFrame) -> DataFrame:
         # A tile is much work for its size, so Spark mustn't merge partitions for being small.
         n_tasks = shuffle_partitions(rows.sparkSession)
-        return rows.repartition(n_tasks, *TILE).sortWithinPartitions(*TILE, "doc_id")
+        # The order leaves no ties, so a retried task picks the same links.
+        return rows.repartition(n_tasks, *TILE).sortWithinPartitions(*TILE, *TEXT_KEY, "asks")
 
     comparer = TileComparer(settings)
     screened = by_tile(tiles).mapInArrow(comparer.screen, tiles.schema)
