@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import whole_text
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import IterationState, materialize
 
 # Identifies a text even where several rows share an id.
 TEXT_KEY = ["doc_id", "variant"]
@@ -39,16 +39,16 @@ def bounded_sample(rows: DataFrame, n: int, seed: int, *by: str) -> DataFrame:
     return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(n)
 
 
-def write_down(df: DataFrame) -> DataFrame:
+def write_down(df: DataFrame, state: IterationState | None = None) -> DataFrame:
     """Compute a step into a table in the shared folder, and free its shuffle files at once.
 
     They may be as large as the corpus, and nothing can need them again: a lost executor's work is
-    redone from the table.
+    redone from the table. With a ``state``, the table takes the place of that one's previous.
     """
     conf = df.sparkSession.conf
     before = conf.get(_FREE_SHUFFLE_FILES)
     conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(df)
+        return state.advance(df) if state else materialize(df)
     finally:
         conf.set(_FREE_SHUFFLE_FILES, before)
