@@ -16,6 +16,7 @@ from starcast.llm.near_dedup import drop_near_copies
 from starcast.llm.packing import assign_slots, cut_into_pieces
 from starcast.llm.queries import LEAST_QUALITY, SOURCE_WEIGHTS, fit_quality_model
 from starcast.llm.tables import read_corpus_table, write_down
+from starcast.sources.scratch import IterationState
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     says. All stages but the last keep the documents' columns as they are, whatever their names.
     """
     *earlier, (_, last) = STAGES
-    docs = read_corpus_table(spark, sf_dir)
+    docs, state = read_corpus_table(spark, sf_dir), IterationState()
     for _, stage in earlier:
-        docs = write_down(stage(spark, docs, sf_dir))
+        docs = write_down(stage(spark, docs, sf_dir), state)
     return last(spark, docs, sf_dir)
