@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starcast.llm.batches import over_texts, whole_text
 from starcast.llm.secret_features import value_features
 from starcast.llm.tables import write_down
+from starcast.operators.skew import NO_HOT_KEYS
 
 _CANDIDATE = re.compile(
     r"""
@@ -73,9 +74,9 @@ STANDARD_FOREST = ForestSettings()
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """A row per string that may be a secret: a value assigned or quoted, or a long opaque token.
 
-    Besides ``doc_id`` and ``path``, rows have the ``start`` and exclusive ``end`` in characters,
-    the ``rule`` that matched, the ``value`` and the text ``before`` and ``after`` it. Add a
-    ``label`` to such rows to train a ``SecretForest``.
+    Besides ``doc_id``, ``path`` and a key of the row of ``origin``, rows have the ``start`` and
+    exclusive ``end`` in characters, the ``rule`` that matched, the ``value`` and the text
+    ``before`` and ``after`` it. Add a ``label`` to such rows to train a ``SecretForest``.
     """
 
     def found_in(text: str) -> list[tuple]:
@@ -90,7 +91,12 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         ]
 
     found = over_texts(whole_text(), lambda t: list(map(found_in, t.to_pylist())), pa.list_(_FOUND))
-    return docs.select("doc_id", F.col(path).cast("string").alias("path"), F.inline(found))
+    about_row = "doc_id", F.col(path).cast("string").alias("path"), _origin(path)
+    return docs.select(*about_row, F.inline(found))
+
+
+def _origin(path: str) -> Column:
+    return F.concat_ws(":", "doc_id", F.xxhash64("text", path)).alias("origin")
 
 
 @dataclass(frozen=True)
@@ -167,6 +173,39 @@ def scan_for_secrets(
     return scored.select("doc_id", "start", "end", "rule", "score", is_secret)
 
 
+def redact_secrets(
+    docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
+    """Overwrite each secret in ``text`` with asterisks, and list them in the column ``secrets``.
+
+    Rows are scanned as by ``scan_for_secrets``, and a null text stays null. Other columns are kept,
+    but for one named ``secrets``. Texts are only shuffled if the secrets are too many to broadcast.
+    """
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        return pa.array(map(_masked, texts.to_pylist(), secrets.to_pylist()), pa.string())
+
+    confirmed = forest.score(find_candidates(docs, path)).where(F.col("score") >= threshold)
+    finding = F.struct("start", "end", "rule", "score").alias("finding")
+    findings = write_down(confirmed.select("origin", finding))
+    lists = findings.groupBy("origin").agg(F.sort_array(F.collect_set("finding")).alias("secrets"))
+    rows = docs.drop("secrets").select(F.struct("*").alias("row"), _origin(path))
+    return (
+        NO_HOT_KEYS.look_up(rows, lists, "origin", findings.count())
+        .selectExpr("row.*", "nvl(secrets, array()) AS secrets")
+        .withColumn("text", masked(F.make_valid_utf8("text"), "secrets"))
+    )
+
+
+def _masked(text: str | None, secrets: list[dict]) -> str | None:
+    parts, done = [], 0
+    for secret in secrets:
+        parts += [text[done : secret["start"]], "*" * (secret["end"] - secret["start"])]
+        done = secret["end"]
+    return text and "".join([*parts, text[done:]])
+
+
 def _context() -> Column:
     """The three words before a candidate, the two after it and those of its path, marked apart."""
 

@@ -8,7 +8,13 @@ import string
 import pytest
 
 from starcast.llm.secret_features import common_words, dictionary_coverage
-from starcast.llm.secret_scan import ForestSettings, SecretForest, find_candidates, scan_for_secrets
+from starcast.llm.secret_scan import (
+    ForestSettings,
+    SecretForest,
+    find_candidates,
+    redact_secrets,
+    scan_for_secrets,
+)
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents
 from tests.support import frame, table_of, tuples
 
@@ -81,6 +87,16 @@ def test_odd_rows(spark, forest):
     assert scan_for_secrets(odd_documents(spark, []), forest).collect() == []
 
 
+def test_redacting_masks_secrets_and_nothing_else(any_spark, forest):
+    def rows(value):
+        text = f'é token = "{value}" and some more words checksum = "{HEX}12345678"'
+        return [*ODD_ROWS, *((doc_id, text, "", "src/app.py", 0) for doc_id in (7, 10, 10, None))]
+
+    redacted = redact_secrets(odd_documents(any_spark, rows(HEX)), forest).drop("secrets")
+    assert tuples(redacted) == tuples(odd_documents(any_spark, rows("*" * len(HEX))))
+    assert redact_secrets(odd_documents(any_spark, []), forest).collect() == []
+
+
 def test_without_examples_nothing_is_ruled_out(spark):
     nothing = find_candidates(odd_documents(spark, [])).selectExpr("*", "1 AS label")
     forest = SecretForest.fit(nothing, common_words(odd_documents(spark, [])))
