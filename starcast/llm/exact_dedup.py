@@ -44,8 +44,8 @@ def find_exact_copies(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
     """
     groups = _combine(docs, digest)
     hot = HotKeys.from_counts(groups, "digest", "group_size")
-    members = _same_content(hot.join(_keyed(docs, digest), groups, ["digest"]), groups)
-    kept = F.expr("doc_id <=> keep_id") & _first_of_repeated_rows()
+    members = _same_content(hot.join(_numbered(docs, digest), groups, ["digest"]), groups)
+    kept = F.expr("doc_id <=> keep_id AND repeat = 1")
     return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
@@ -53,8 +53,8 @@ def drop_exact_copies(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns unchanged."""
     groups = _combine(docs, digest)
     winners = groups.withColumn("id", never_null("keep_id"))
-    kept = _same_content(_keyed(docs, digest).join(winners, ["id", "digest"]), groups)
-    return kept.withColumn("first", _first_of_repeated_rows()).where("first").select("row.*")
+    kept = _numbered(docs, digest).where("repeat = 1").join(winners, ["id", "digest"])
+    return _same_content(kept, groups).select("row.*")
 
 
 def _keyed(docs: DataFrame, digest: Digest) -> DataFrame:
@@ -65,6 +65,13 @@ def _keyed(docs: DataFrame, digest: Digest) -> DataFrame:
     return keyed.withColumns(keys)
 
 
+def _numbered(docs: DataFrame, digest: Digest) -> DataFrame:
+    """The keyed rows, with those that have the same id and text numbered in ``repeat``."""
+    repeats = Window.partitionBy("id", "digest", "variant").orderBy("id")
+    keyed = _keyed(docs, digest).withColumn("variant", F.xxhash64("content"))
+    return keyed.repartition("id", "digest").withColumn("repeat", F.row_number().over(repeats))
+
+
 def _combine(docs: DataFrame, digest: Digest) -> DataFrame:
     """A row per distinct text. The text itself is only kept if another one has the same digest."""
     salt_winners = (
@@ -89,8 +96,3 @@ def _same_content(matched: DataFrame, groups: DataFrame) -> DataFrame:
     if groups.where("colliding_content IS NOT NULL").isEmpty():
         return matched
     return matched.where("colliding_content IS NULL OR colliding_content = content")
-
-
-def _first_of_repeated_rows() -> Column:
-    repeats = Window.partitionBy("id", "digest", "colliding_content").orderBy("id")
-    return F.row_number().over(repeats) == 1
