@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import Words, slices, whole_text
+from starcast.llm.tables import write_down
 from starcast.session import expose_package
 
 # Shorter words turn up in random strings by chance.
@@ -35,8 +36,14 @@ def common_words(docs: DataFrame, n_words: int = 20_000) -> frozenset[str]:
 
     expose_package(docs.sparkSession)
     counts = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n_sum bigint")
-    totals = counts.groupBy("word").agg(F.sum("n_sum").alias("n"))
-    return frozenset(row.word for row in totals.orderBy(F.desc("n"), "word").take(n_words))
+    totals = write_down(counts.groupBy("word").agg(F.sum("n_sum").alias("n")))
+    # A histogram of at most a thousand bins rules out the rare words before any are gathered.
+    level = F.floor(16 * F.log2("n"))
+    bins = sorted(totals.groupBy(level).count().collect(), reverse=True)
+    reached = zip(bins, accumulate(size for _, size in bins))
+    least = next((bin[0] for bin, n_above in reached if n_above >= n_words), 0)
+    frequent = totals.where(level >= least).orderBy(F.desc("n"), "word")
+    return frozenset(row.word for row in frequent.take(n_words))
 
 
 def _word_counts(texts: pa.Array) -> pa.Table:

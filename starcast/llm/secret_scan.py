@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.batches import over_texts, whole_text
 from starcast.llm.secret_features import value_features
-from starcast.llm.tables import write_down
+from starcast.llm.tables import bounded_sample, write_down
 from starcast.operators.skew import NO_HOT_KEYS
 
 _CANDIDATE = re.compile(
@@ -120,8 +120,8 @@ class SecretForest:
         labels there is nothing to learn, and the model then rules out no candidate.
         """
         labelled = findings.select(*_EVIDENCE, F.col("label").cast("double")).fillna("").dropna()
-        lot = F.xxhash64(F.lit(settings.seed), *labelled.columns)
-        sample = write_down(labelled.orderBy(lot).limit(settings.max_examples))
+        sample = bounded_sample(labelled, settings.max_examples, settings.seed, *labelled.columns)
+        sample = write_down(sample)
         if sample.select("label").distinct().count() < 2:
             return cls(dictionary)
         words = sample.select(F.explode(_context()).alias("word")).groupBy("word").count()
