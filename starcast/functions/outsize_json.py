@@ -28,6 +28,13 @@ _TOKEN = re.compile(
 _VALUE = ("string", "scalar", "{", "[")
 
 
+def may_be_outsize(line: Column) -> Column:
+    """Whether a line is long enough, or has enough brackets, to be beyond one of the limits."""
+    size = F.octet_length(line)
+    is_deep = (size > _SAFE_BRACKETS) & (F.regexp_count(line, F.lit(r"[\[{]")) > _SAFE_BRACKETS)
+    return (size > _SAFE_BYTES) | is_deep
+
+
 def within_parser_limits(line: Column, names: Sequence[str]) -> Column:
     """The line, or only its named members if it may be too deep or long. Python sees no others."""
     expose_package(SparkSession.active())
@@ -36,9 +43,7 @@ def within_parser_limits(line: Column, names: Sequence[str]) -> Column:
     def cut_down(lines: pa.Array) -> pa.Array:
         return pa.array([x and only_members(x, names) for x in lines.to_pylist()], pa.string())
 
-    size = F.octet_length(line)
-    is_deep = (size > _SAFE_BRACKETS) & (F.regexp_count(line, F.lit(r"[\[{]")) > _SAFE_BRACKETS)
-    return F.coalesce(cut_down(F.when((size > _SAFE_BYTES) | is_deep, line)), line)
+    return F.coalesce(cut_down(F.when(may_be_outsize(line), line)), line)
 
 
 def only_members(line: str, names: Sequence[str]) -> str | None:

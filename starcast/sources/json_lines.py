@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, USER
+from starcast.functions.outsize_json import may_be_outsize, within_parser_limits
 from starcast.functions.strict_json import as_integer, as_map, as_number, as_text, members
 from starcast.sources.lines import LINE_COLUMNS, is_blank, status_for
 from starcast.sources.small_inputs import spread
@@ -68,8 +69,10 @@ def parse_json_lines(lines: DataFrame, *feeds: str) -> DataFrame:
         lines = lines.where(F.col("feed").isin(*feeds))
     feeds = feeds or tuple(FEED_FIELDS)
     names = list(dict.fromkeys(name for feed in feeds for name in FEED_FIELDS[feed]))
-    parsed = lines.select(*LINE_COLUMNS, members(F.col("raw_line"), names).alias("members"))
-    typed = parsed.withColumns(
+    line = F.col("raw_line")
+    if lines.isStreaming or not lines.where(may_be_outsize(line)).isEmpty():
+        line = within_parser_limits(line, names)
+    typed = lines.select(*LINE_COLUMNS, members(line, names).alias("members")).withColumns(
         {name: _TYPED_FIELDS.get(name, as_text)(F.col(f"members.{name}")) for name in names}
     )
     reason = (
