@@ -22,6 +22,7 @@ from starcast.llm.batches import over_texts, whole_text
 from starcast.llm.secret_features import value_features
 from starcast.llm.tables import bounded_sample, write_down
 from starcast.operators.skew import NO_HOT_KEYS
+from starcast.sources.scratch import IterationState
 
 _CANDIDATE = re.compile(
     r"""
@@ -184,17 +185,21 @@ def redact_secrets(
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        return pa.array(map(_masked, texts.to_pylist(), secrets.to_pylist()), pa.string())
+        return pa.array((_masked(t.as_py(), s.as_py()) for t, s in zip(texts, secrets)), "string")
 
-    confirmed = forest.score(find_candidates(docs, path)).where(F.col("score") >= threshold)
+    # The candidates' table holds their values, and goes as soon as they are scored.
+    state = IterationState()
+    scored = forest.score(write_down(find_candidates(docs, path), state))
+    confirmed = scored.where(F.col("score") >= threshold)
     finding = F.struct("start", "end", "rule", "score").alias("finding")
-    findings = write_down(confirmed.select("origin", finding))
+    findings = write_down(confirmed.select("origin", finding), state)
     lists = findings.groupBy("origin").agg(F.sort_array(F.collect_set("finding")).alias("secrets"))
     rows = docs.drop("secrets").select(F.struct("*").alias("row"), _origin(path))
+    affected = F.when(F.size("secrets") > 0, F.make_valid_utf8("text"))
     return (
         NO_HOT_KEYS.look_up(rows, lists, "origin", findings.count())
         .selectExpr("row.*", "nvl(secrets, array()) AS secrets")
-        .withColumn("text", masked(F.make_valid_utf8("text"), "secrets"))
+        .withColumn("text", F.coalesce(masked(affected, "secrets"), "text"))
     )
 
 
