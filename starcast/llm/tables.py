@@ -11,7 +11,12 @@ from starcast.sources.scratch import IterationState, materialize
 # Identifies a text even where several rows share an id.
 TEXT_KEY = ["doc_id", "variant"]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Shuffle files may be as large as the corpus, and once the table is written nothing needs them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches on their way to Python lie outside the heap, in several copies for each core.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -40,15 +45,16 @@ def bounded_sample(rows: DataFrame, n: int, seed: int, *by: str) -> DataFrame:
 
 
 def write_down(df: DataFrame, state: IterationState | None = None) -> DataFrame:
-    """Compute a step into a table in the shared folder, and free its shuffle files at once.
+    """Compute a step into a table in the shared folder, which outlives any executor.
 
-    They may be as large as the corpus, and nothing can need them again: a lost executor's work is
-    redone from the table. With a ``state``, the table takes the place of that one's previous.
+    With a ``state``, the table takes the place of that one's previous table.
     """
     conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
+    before = {name: conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            conf.set(name, value)
         return state.advance(df) if state else materialize(df)
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            conf.set(name, value)
