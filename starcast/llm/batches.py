@@ -45,7 +45,11 @@ def over_texts(
     expose_package(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(work(part), returns) for part in slices(texts, size)]
+        parts = []
+        for part in slices(texts, size):
+            parts.append(pa.array(work(part), returns))
+            # Workers live long, and Arrow would keep all the memory that they ever needed.
+            pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, returns).combine_chunks()
 
     return F.arrow_udf(run, from_arrow_type(returns))(text)
