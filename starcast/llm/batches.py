@@ -20,12 +20,27 @@ from starcast.session import expose_package
 # Working arrays are tens of times the size of their text, and should stay close to the CPU.
 SLICE_BYTES = 1 << 20
 
+# A batch on its way to Python lies outside the JVM's heap, in several copies for each core, and the
+# allocator holds on to that room. Spark's default suits far larger executors than text needs.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STANDARD_BATCH_BYTES = "3m"
+
 # Each row counts as this many bytes more, so that a slice of short texts has few rows too.
 _BYTES_PER_ROW = 512
 
 _ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)).lower()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import this package, and send them small batches unless the session has a size.
+
+    The size stays in force, since a DataFrame is only computed after its operator has returned.
+    """
+    expose_package(spark)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, _STANDARD_BATCH_BYTES)
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column with null as empty, and any invalid UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -42,7 +57,7 @@ def over_texts(
     text: Column, work: Callable[[pa.Array], Any], returns: pa.DataType, size: int = SLICE_BYTES
 ) -> Column:
     """A column that ``work`` computes from slices of the texts, with one value for each text."""
-    expose_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         parts = []

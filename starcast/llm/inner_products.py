@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import offsets_of
+from starcast.llm.batches import prepare_workers
 from starcast.llm.norm_buckets import Vectors, search
 from starcast.llm.tables import write_down
 from starcast.operators.ranking import top_per_group
-from starcast.session import expose_package
 
 # A shard, and a block of queries, holds about this many components.
 TILE_CELLS = 1 << 20
@@ -54,7 +54,7 @@ def top_inner_products(
     id share one list. Other columns are ignored, and an empty table gives no rows.
     """
     spark = vectors.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     length = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
     band = F.floor(F.log2(F.greatest("length", F.lit(0.5))) * _BANDS_PER_DOUBLING)
     vectors = write_down(_usable(vectors).withColumn("length", length).withColumn("band", band))

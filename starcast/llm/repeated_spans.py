@@ -23,11 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.llm.anchors import shared_excerpts
 from starcast.llm.arrays import run_offsets
-from starcast.llm.batches import whole_text
+from starcast.llm.batches import prepare_workers, whole_text
 from starcast.llm.shard_matching import VERDICTS, match_shard
 from starcast.llm.tables import TEXT_KEY, text_key, write_down
 from starcast.operators.skew import HotKeys
-from starcast.session import expose_package, shuffle_partitions
+from starcast.session import shuffle_partitions
 
 # Splitting leaves about a thousandth of a passage's copies, so this is enough for 10**12 of them.
 _MAX_SPLITS = 3
@@ -90,7 +90,7 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = STANDARD_SPA
 
 def _repeated_spans(texts: DataFrame, settings: SpanSettings) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated windows."""
-    expose_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     window, found = settings.window, []
     passages = texts.where(f"doc_id IS NOT NULL AND length(data) >= {window}")
     passages, anchor = passages.withColumn("start", F.expr("0L")), min(settings.anchor, window)

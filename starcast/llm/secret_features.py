@@ -13,9 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import Words, slices, whole_text
+from starcast.llm.batches import Words, prepare_workers, slices, whole_text
 from starcast.llm.tables import write_down
-from starcast.session import expose_package
 
 # Shorter words turn up in random strings by chance.
 _WORD_LENGTHS = range(4, 13)
@@ -34,7 +33,7 @@ def common_words(docs: DataFrame, n_words: int = 20_000) -> frozenset[str]:
             totals = counts.group_by("word", use_threads=False).aggregate([("n", "sum")])
             yield from totals.to_batches()
 
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counts = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n_sum bigint")
     totals = write_down(counts.groupBy("word").agg(F.sum("n_sum").alias("n")))
     # A histogram of at most a thousand bins rules out the rare words before any are gathered.

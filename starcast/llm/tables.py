@@ -11,12 +11,8 @@ from starcast.sources.scratch import IterationState, materialize
 # Identifies a text even where several rows share an id.
 TEXT_KEY = ["doc_id", "variant"]
 
-_STEP_SETTINGS = {
-    # Shuffle files may be as large as the corpus, and once the table is written nothing needs them.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Batches on their way to Python lie outside the heap, in several copies for each core.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
-}
+# Shuffle files may be as large as the corpus, and once a step is written nothing needs them.
+_CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -50,11 +46,9 @@ def write_down(df: DataFrame, state: IterationState | None = None) -> DataFrame:
     With a ``state``, the table takes the place of that one's previous table.
     """
     conf = df.sparkSession.conf
-    before = {name: conf.get(name) for name in _STEP_SETTINGS}
+    before = conf.get(_CLEAN_UP_SHUFFLES)
+    conf.set(_CLEAN_UP_SHUFFLES, "true")
     try:
-        for name, value in _STEP_SETTINGS.items():
-            conf.set(name, value)
         return state.advance(df) if state else materialize(df)
     finally:
-        for name, value in before.items():
-            conf.set(name, value)
+        conf.set(_CLEAN_UP_SHUFFLES, before)
