@@ -7,16 +7,21 @@ by the next, so a lost executor never costs more than part of one stage.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.exact_dedup import drop_exact_copies
 from starcast.llm.mixing import mix
 from starcast.llm.near_dedup import drop_near_copies
-from starcast.llm.packing import assign_slots, cut_into_pieces
+from starcast.llm.packing import assemble_sequences, assign_slots, cut_into_pieces
 from starcast.llm.queries import LEAST_QUALITY, SOURCE_WEIGHTS, fit_quality_model
 from starcast.llm.tables import read_corpus_table, write_down
-from starcast.sources.scratch import IterationState
+from starcast.session import build_session
+from starcast.sources.scratch import IterationState, scratch_scope
+from starcast.sources.store import Store
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +72,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = write_down(stage(spark, docs, sf_dir), state)
     return last(spark, docs, sf_dir)
+
+
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> Store:
+    """Run all stages, and publish the packed ``sequences`` together with an index of ``pieces``.
+
+    The index tells where each document's tokens went. A rerun replaces both or neither.
+    """
+    store = Store(spark, output_dir)
+    with scratch_scope(), store.commit() as commit:
+        pieces = write_down(run(spark, data_dir))
+        commit.replace("sequences", assemble_sequences(pieces))
+        commit.replace("pieces", pieces.drop("ids"))
+    return store
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the sequences of a corpus, and say where they are."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output-dir", required=True, help="the folder to publish in")
+    options = parser.parse_args(argv)
+    store = publish(build_session("starcast corpus"), options.data_dir, options.output_dir)
+    for name in store.names:
+        print(f"{name}: {store.path(name)}")
+
+
+if __name__ == "__main__":
+    main()
