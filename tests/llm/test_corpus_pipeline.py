@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from starcast.llm.tables import read_corpus_table, write_down
+from starcast.sources.store import Store
 from tests.llm.corpus import ODD_ROWS, odd_documents
 from tests.llm.test_near_dedup import brute_force as near_classes
 from tests.llm.test_packing import expected_pieces, gapless_loads
@@ -41,3 +43,15 @@ def test_the_whole_run(spark, tmp_path, rows):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert packed >= {5, 7} and packed.isdisjoint({1, 2, 4, 6}) if rows else not packed
+
+
+def test_the_command_publishes_sequences_that_hold_each_piece(spark, small_dir, tmp_path, capsys):
+    corpus_pipeline.main([small_dir, "--output-dir", str(tmp_path)])
+    store = Store(spark, str(tmp_path))
+    assert f"sequences: {store.path('sequences')}" in capsys.readouterr().out
+    sequences = dict(store.read("sequences").select("sequence_id", "ids").collect())
+    pieces = store.read("pieces").collect()
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
