@@ -28,7 +28,7 @@ from starcast.operators.similarity import (
     similarity_from_sums,
 )
 from starcast.operators.skew import HotKeys, grid_join
-from starcast.sources.buckets import bucketed, narrowed, touched_by
+from starcast.sources.buckets import bucketed, narrowed, rows_for, touched_by
 from starcast.sources.bundles import read_tables, write_tables
 from starcast.sources.filesystem import Folder
 from starcast.sources.scratch import materialize
@@ -282,9 +282,12 @@ class ItemCF:
             histories = narrowed(tables["cells"], users)
             candidates = neighbour_candidates(only_for, HotKeys.find(only_for), histories, hot)
             pairs = touched_by(candidates.select(pair_key(*_SMALLER_ID_FIRST)), PAIR_KEY[0])
-            touched = {USER: users, BUSINESS: touched_by(only_for, BUSINESS), PAIR_KEY[0]: pairs}
+            touched = {USER: users, PAIR_KEY[0]: pairs}
         for name, key in _LOOKUP_KEYS.items():
-            tables[name] = narrowed(tables[name], touched.get(key))
+            if only_for is not None and name in ("user_means", "business_means"):
+                tables[name] = rows_for(tables[name], only_for, key)
+            else:
+                tables[name] = narrowed(tables[name], touched.get(key))
         return cls(CFSettings(**about["settings"]), hot, **tables)
 
 

@@ -48,3 +48,13 @@ def _one_of(buckets: list[int]) -> str:
 def narrowed(table: DataFrame, touched: Column | None) -> DataFrame:
     """A bucketed table's rows as they were, but only those that pass a ``touched_by`` filter."""
     return (table if touched is None else table.where(touched)).drop(BUCKET)
+
+
+def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows that a batch needs from a bucketed table with one row per key.
+
+    A batch with too many keys to list has to scan the table. The semi-join still spares it from
+    shuffling the table, for as long as Spark finds the keys small enough to broadcast.
+    """
+    keys = batch.select(key).distinct()
+    return narrowed(table, touched_by(batch, key)).join(keys, key, "left_semi")

@@ -8,6 +8,8 @@ from starcast.operators.cf_tuning import predict_out_of_fold
 from starcast.operators.collaborative import ItemCF, predict_item_cf
 from starcast.operators.features import OPTIONAL_FEATURES, FeatureTables
 from starcast.operators.similarity_updates import store_similarities, update_similarities
+from starcast.sources.buckets import bucketed, rows_for
+from starcast.sources.scratch import materialize
 from starcast.sources.store import Store
 from starcast.sources.tables import SideTables, read_train_and_val
 from tests.support import (
@@ -15,6 +17,7 @@ from tests.support import (
     frame,
     plan_of,
     rows_scanned,
+    rows_shuffled,
     settings,
     tuples,
     written_plans,
@@ -57,6 +60,16 @@ def test_a_few_pairs_read_a_small_part_of_a_saved_predictor(spark, medium_dir, t
     assert_same_rows(part.predict(pairs), whole.predict(pairs))
 
 
+def test_a_batch_of_many_keys_does_not_shuffle_the_stored_table(spark):
+    users = spark.range(100_000).selectExpr("string(id) AS user_id", "md5(string(id)) AS fact")
+    stored = materialize(bucketed(users, "user_id"))
+    batch = materialize(users.where("user_id % 100 = 0").select("user_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        looked_up = batch.join(rows_for(stored, batch, "user_id"), "user_id", "left")
+        assert rows_shuffled(looked_up) <= 3 * batch.count()
+    assert_same_rows(looked_up, batch.join(users, "user_id"))
+
+
 def test_a_small_delivery_reads_only_its_buckets(spark, small_dir, tmp_path):
     train, val = read_train_and_val(spark, small_dir)
     long_plans = settings(spark, {"spark.sql.maxMetadataStringLength": "1000"})
