@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.tables import write_down
 from starcast.operators.skew import NO_HOT_KEYS, HotKeys
 from starcast.session import HOT_KEY_ROWS, limit
 from starcast.sources.scratch import IterationState
@@ -25,7 +26,7 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").withColumn("moved", F.lit(True))
     while True:
         downward = edges.where("a != b").groupBy(F.greatest("a", "b"), F.least("a", "b"))
-        edges = state.advance(downward.agg(F.bool_or("moved")).toDF("a", "b", "moved"))
+        edges = write_down(downward.agg(F.bool_or("moved")).toDF("a", "b", "moved"), state)
         n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()
         if not n_moved:
             return edges.selectExpr("a AS node", "b AS root")

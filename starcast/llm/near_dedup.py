@@ -81,7 +81,8 @@ def _roots(docs: DataFrame, settings: NearSettings) -> DataFrame:
     if in_cut_buckets.isEmpty():
         return roots
     tiles = _outsiders_against_all(_with_class(in_cut_buckets, roots), hot, settings)
-    return smallest_linked(roots.union(_verified_links(tiles, texts, settings)))
+    further = write_down(_verified_links(tiles, texts, settings))
+    return roots if further.isEmpty() else smallest_linked(roots.union(further))
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
