@@ -1,10 +1,10 @@
 """Prepare a text corpus for training language models.
 
-* Filtering: ``quality``, ``language_id``.
+* Filtering: ``quality``, ``language_id``, ``filter_audit``.
 * Privacy: ``pseudonyms``, ``secret_scan``.
 * Duplicates: ``exact_dedup``, ``near_dedup``, ``repeated_spans``.
 * Search: ``inner_products``.
-* Training input: ``mixing``, ``packing``.
+* Training input: ``mixing``, ``packing``, ``chat_format``, ``fill_in_middle``.
 
 ``queries`` applies each of them to a folder of tables. Nothing else in Starcast depends on this
 package.

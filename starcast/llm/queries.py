@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.exact_dedup import find_exact_copies
+from starcast.llm.fill_in_middle import fill_in_middle, restore
+from starcast.llm.filter_audit import STANDARD_RULES, audit_filters, filter_masks, with_labels
 from starcast.llm.inner_products import quantize, top_inner_products
 from starcast.llm.language_id import LanguageModel
 from starcast.llm.mixing import plan_mix
@@ -103,3 +105,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, and digests of the result and of its way back."""
+    return restore(fill_in_middle(read_corpus_table(spark, data_dir))).selectExpr(
+        *("doc_id", "n", "form"),
+        "bigint(length(prefix)) AS prefix_chars",
+        "bigint(length(middle)) AS middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(text, 256) AS restored_sha256",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the four standard rules and exact deduplication, as E, remove from each source."""
+    masks = filter_masks(read_corpus_table(spark, data_dir))
+    kinds = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labelled = with_labels(masks, read_corpus_table(spark, data_dir, "labels"), kinds)
+    return audit_filters(labelled, [*STANDARD_RULES, "E"], list(kinds))
