@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,15 +15,36 @@ MAX_STARS = 5.0
 # must not decide a threshold, a tie or a histogram band.
 NOISE = 1e-9
 
+LARGEST = sys.float_info.max
+
 
 def clamp(value: Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Column:
     """Limit a non-null value to a range, by default that of the star scale."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def finite(value: Column) -> Column:
+    """The value, or null if it is infinite or NaN."""
+    return F.when(F.abs(value) <= LARGEST, value)
+
+
+def saturated(value: Column) -> Column:
+    """The value, or the nearest finite double if it has overflowed. Null stays null."""
+    return F.signum(value) * F.least(F.abs(value), F.lit(LARGEST))
+
+
+def finite_mean(column: str) -> Column:
+    """The mean of a column's finite values, also where their sum would overflow."""
+    value, more_than_any_count = finite(F.col(column).cast("double")), 2.0**64
+    rescaled = saturated(F.avg(value / more_than_any_count) * more_than_any_count)
+    return F.coalesce(finite(F.avg(value)), rescaled)
+
+
 def ratio(numerator: Column | str, divisor: Column | str) -> Column:
-    """A quotient that is 0 where the divisor is 0."""
-    return F.when(F.equal_null(divisor, F.lit(0)), 0.0).otherwise(F.try_divide(numerator, divisor))
+    """A quotient that is 0 where the divisor is 0, or so near 0 that the quotient overflows."""
+    quotient = F.try_divide(numerator, divisor)
+    is_undefined = F.equal_null(divisor, F.lit(0)) | (F.abs(quotient) > LARGEST)
+    return F.when(is_undefined, 0.0).otherwise(quotient)
 
 
 def snap_to_zero(value: Column) -> Column:
@@ -35,4 +59,6 @@ def nine_decimals(value: Column) -> Column:
 
 def sql_double(value: float | None) -> str:
     """A number as a Spark SQL literal of type double, without loss of precision."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"

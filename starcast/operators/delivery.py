@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, USER
+from starcast.functions.numeric import finite
 from starcast.operators.merge import newest_records
 from starcast.sources.lines import accepted
 
@@ -31,9 +32,8 @@ def merged_inputs(
     """
     train = tables["train_ratings"]
     merged = {"train_ratings": train.unionByName(accepted(rating_lines).select(train.columns))}
-    doubles = [name for name, kind in json_lines.dtypes if kind == "double"]
-    finite = {name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in doubles}
-    json_lines = json_lines.withColumns(finite).withColumnRenamed("time", "time_counts")
+    doubles = {name: finite(F.col(name)) for name, kind in json_lines.dtypes if kind == "double"}
+    json_lines = json_lines.withColumns(doubles).withColumnRenamed("time", "time_counts")
     for name, (feed, key) in _FEEDS.items():
         stored, records = tables[name], accepted(json_lines.where(F.col("feed") == feed))
         columns = [column for column in stored.columns if column in records.columns]

@@ -1,4 +1,4 @@
-"""The model's features: what is known of a user and a business, as numbers with no gaps."""
+"""The model's features: what is known of a user and a business, as finite numbers."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from starcast.functions.attributes import (
     noise_level,
     state_code,
 )
-from starcast.functions.numeric import ratio, sql_double
+from starcast.functions.numeric import LARGEST, finite_mean, ratio, saturated, sql_double
 from starcast.operators.activity import business_totals, checkin_amounts, photo_amounts, tip_amounts
 from starcast.operators.skew import HotKeys
 from starcast.sources.scratch import materialize
@@ -98,7 +98,7 @@ def imputation_means(users: DataFrame, businesses: DataFrame) -> DataFrame:
         businesses.select(*_BUSINESS_NAMES).withColumnsRenamed(_BUSINESS_NAMES),
         allowMissingColumns=True,
     )
-    return figures.selectExpr(*(f"avg({name}) AS {name}" for name in figures.columns))
+    return figures.select(*(finite_mean(name).alias(name) for name in figures.columns))
 
 
 def business_facts(businesses: DataFrame, activity: DataFrame, how: str = "full") -> DataFrame:
@@ -110,20 +110,24 @@ def business_facts(businesses: DataFrame, activity: DataFrame, how: str = "full"
 
 
 def fill_gaps(facts: DataFrame, means: Mapping[str, float | None]) -> DataFrame:
-    """Turn the facts present into doubles, with their mean or default in place of null."""
+    """Turn the facts present into doubles, with their mean or default in place of null.
+
+    An infinite figure, which is how a number too large for a double is read, counts as null.
+    """
     fill = {**_DEFAULTS, **means}
-    return facts.selectExpr(
-        *(
-            f"coalesce(double({name}), {sql_double(fill[name])}) AS {name}"
-            if name in fill
-            else f"`{name}`"
-            for name in facts.columns
-        )
-    )
+
+    def filled(name: str, kind: str) -> str:
+        value = f"double({name})"
+        if kind == "double" and name in means:
+            value = f"if(abs({name}) <= {sql_double(LARGEST)}, {name}, NULL)"
+        return f"coalesce({value}, {sql_double(fill[name])}) AS {name}"
+
+    columns = (filled(name, kind) if name in fill else f"`{name}`" for name, kind in facts.dtypes)
+    return facts.selectExpr(*columns)
 
 
 def user_ratios(facts: DataFrame) -> DataFrame:
-    """Add a user's useful votes per review and per star given."""
+    """Add a user's useful votes per review and per star given; 0 where that isn't finite."""
     return facts.withColumns(
         {
             "review_useful": ratio("useful", "user_review_count"),
@@ -141,13 +145,13 @@ def business_interactions(facts: DataFrame) -> DataFrame:
             "price_kid": F.expr("business_price * business_kids"),
             "price_star": ratio("business_price", "business_stars"),
             "star_review_count": ratio("business_review_count", "business_stars"),
-            "star_attire": F.expr("business_stars * attire"),
+            "star_attire": saturated(F.expr("business_stars * attire")),
         }
     )
 
 
 def _column_means(profiles: DataFrame, names: Mapping[str, str]) -> dict[str, float | None]:
-    means = profiles.select(*(F.avg(column).alias(feature) for column, feature in names.items()))
+    means = profiles.select(*(finite_mean(column).alias(name) for column, name in names.items()))
     return means.first().asDict()
 
 

@@ -1,21 +1,31 @@
-"""Z-scores with the statistics of the training rows."""
+"""Z-scores with the statistics of the training rows, over the whole range of doubles.
+
+Squares overflow from about 1e154 on and vanish below 1e-162. So very large and very small values
+are measured apart from the rest, each kind in a unit of its own (Blue, 1978), and the three sets of
+moments are pooled in decimals. That still takes one pass, and leaves ordinary values untouched.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal, localcontext
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import NOISE, sql_double
+from starcast.functions.numeric import LARGEST, saturated, snap_to_zero, sql_double
 from starcast.sources.filesystem import Folder
 
 # Merging partial means leaves a constant column with a deviation of about this share of its value.
 CONSTANT_DEVIATION = 1e-12
 
+# Magnitudes beyond this, or below its inverse, are measured in units of its square or the inverse.
+_ORDINARY = 2.0**300
+
 
 def feature_values(rows: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
     """A row for each row and feature, with the feature's ``position`` and its ``value``.
@@ -34,6 +44,20 @@ class FeatureScale(NamedTuple):
     mean: float | None
     deviation: float | None
 
+    @classmethod
+    def pooled(cls, feature: str, parts: Sequence[Sequence[float]]) -> FeatureScale:
+        """From parts of the values, each with its unit, count, and mean and deviation in units."""
+        if not parts:
+            return cls(feature, None, None)
+        with localcontext(prec=60):
+            exact = [map(Decimal, part) for part in parts]
+            moments = [(n, unit * mean, unit * deviation) for unit, n, mean, deviation in exact]
+            count = sum(n for n, _, _ in moments)
+            mean = sum(n * own for n, own, _ in moments) / count
+            squares = sum(n * (within**2 + (own - mean) ** 2) for n, own, within in moments)
+            figures = mean, (squares / count).sqrt()
+        return cls(feature, *(max(-LARGEST, min(float(figure), LARGEST)) for figure in figures))
+
     @property
     def is_constant(self) -> bool:
         """Whether the feature doesn't vary over the training rows."""
@@ -46,8 +70,12 @@ class FeatureScale(NamedTuple):
 
     @property
     def z_score(self) -> str:
-        """The SQL for the feature's z-score."""
-        return f"(({self.feature} - {sql_double(self.mean)}) / {sql_double(self.divisor)})"
+        """The SQL for the feature's z-score, which is finite in all training rows."""
+        value, mean, divisor = self.feature, self.mean, self.divisor
+        if abs(mean or 0) > _ORDINARY:
+            # Two finite doubles may be further apart than the largest, but their halves can't.
+            value, mean, divisor = f"{value} / 2", mean / 2, divisor / 2
+        return f"(({value} - {sql_double(mean)}) / {sql_double(divisor)})"
 
 
 @dataclass(frozen=True)
@@ -61,14 +89,26 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Scaler:
-        """Measure the features in one pass over the training rows."""
+        """Measure the features in one pass. Null, infinite and NaN values are left out."""
+        unit = f"""CASE
+            WHEN abs(value) > {sql_double(_ORDINARY)} THEN {sql_double(_ORDINARY**2)}
+            WHEN abs(value) >= {sql_double(1 / _ORDINARY)} OR value = 0 THEN 1D
+            ELSE {sql_double(_ORDINARY**-2)}
+        END"""
+        # Rounding mustn't move the mean of a constant feature off its value, however large that is.
+        mean = "least(greatest(avg(value), min(value)), max(value))"
         moments = (
             feature_values(train, features)
-            .groupBy("position")
-            .agg(F.avg("value"), F.stddev_pop("value"))
+            .where(F.abs("value") <= LARGEST)
+            .withColumn("unit", F.expr(unit))
+            .withColumn("value", F.expr("value / unit"))
+            .groupBy("position", "unit")
+            .agg(F.count("*"), F.expr(mean), F.stddev_pop("value"))
         )
-        found = {features[position]: pair for position, *pair in moments.collect()}
-        return cls(tuple(FeatureScale(name, *found.get(name, (None, None))) for name in features))
+        parts = defaultdict(list)
+        for position, *part in moments.collect():
+            parts[position].append(part)
+        return cls(tuple(FeatureScale.pooled(name, parts[i]) for i, name in enumerate(features)))
 
     @property
     def features(self) -> list[str]:
@@ -76,18 +116,21 @@ class Scaler:
         return [scale.feature for scale in self.scales]
 
     def standardize(self, df: DataFrame) -> DataFrame:
-        """Replace each feature with its z-score. Scores within noise of zero become 0."""
-        scores = {
-            scale.feature: F.expr(f"if(abs({scale.z_score}) <= {NOISE}, 0, {scale.z_score})")
-            for scale in self.scales
-        }
-        return df.withColumns(scores)
+        """Replace each feature with its z-score.
+
+        Scores within noise of zero become 0. One too large for a double, as only a value far from
+        all training rows can have, becomes the largest double.
+        """
+        raw = df.withColumns({scale.feature: F.expr(scale.z_score) for scale in self.scales})
+        return raw.withColumns({f: saturated(snap_to_zero(F.col(f))) for f in self.features})
 
     def vector(self, step: float | None = None) -> Column:
-        """The z-scores as the vector that MLlib takes, rounded to any ``step``. A null gives 0."""
+        """The z-scores as a finite vector for MLlib, rounded to any ``step``. A null gives 0."""
         scores = [f"coalesce({scale.z_score}, 0)" for scale in self.scales]
         if step:
             scores = [f"rint({z} / {sql_double(step)}) * {sql_double(step)}" for z in scores]
+        most = sql_double(LARGEST)
+        scores = [f"least(greatest({z}, -{most}), {most})" for z in scores]
         return array_to_vector(F.expr(f"array({', '.join(scores)})"))
 
     def save(self, spark: SparkSession, path: str) -> None:
