@@ -1,41 +1,51 @@
 """Identify languages from averaged subword embeddings (Joulin and others, 2017).
 
 A text is the mean of the embeddings of its words' hashed byte n-grams, and a linear softmax names
-its language. The model is trained by stochastic gradient descent on a bounded sample and then
+its language. Spark turns a bounded sample of documents into sparse counts of all their subwords,
+and stochastic gradient descent streams through those a shard at a time. The model is then
 broadcast, so predicting needs no shuffle. Part of the sample is held back to calibrate it: to make
 its probabilities honest for short texts too, and to decide when it should decline to answer.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import offsets_of, owners_of, scramble, segment_sums
-from starcast.llm.batches import Words, binaries, bytes_of, matrix_of, over_texts, whole_text
+from starcast.llm.arrays import (
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    scramble,
+    segment_sums,
+    stable_order,
+)
+from starcast.llm.batches import Words, binaries, bytes_of, over_texts, whole_text
+from starcast.llm.tables import write_down
 
 UNDETERMINED = "und"
 
 _SUBWORD_BYTES = (2, 3, 4)
-_BATCH_ROWS = 16
 _SLICE_BYTES = 2 << 20
+_TEXTS_PER_SHARD = 1000
 
-# Training and calibration see each example through so many of its subwords, as if it were shorter.
-_GLIMPSES = (8, 32, 128)
-
-# An example's subwords come in runs of this many, so that a glimpse is like a real short text.
-_RUN = 32
+# Besides itself, each text gives runs of so many words as examples of short texts.
+_GLIMPSE_WORDS = (1, 4, 16)
 
 # However uniform the sample was, this share of familiar subwords is always enough.
 _FAMILIAR_ENOUGH = 0.9
 
-_EXAMPLE = pa.struct({"n_subwords": pa.int64(), "subwords": pa.binary()})
+_COUNT = np.dtype([("bucket", "<u4"), ("n", "<u4")])
 _PREDICTION = pa.struct({"best": pa.string(), "score": pa.float64(), "accepted": pa.bool_()})
 
 
@@ -45,12 +55,10 @@ class LanguageSettings:
 
     Attributes:
         max_examples: Training uses a repeatable sample of at most this many documents, shared
-            evenly among the languages.
-        example_subwords: An example is this many subwords, in runs from all over its text. With
-            ``max_examples`` that bounds what is collected.
+            evenly among the languages. Each is used whole.
         n_buckets: Subwords are hashed to this many embeddings.
         n_dimensions: The length of an embedding.
-        n_steps: The number of gradient steps, of 16 examples each.
+        n_steps: The least number of gradient steps. Each takes one example, and all get their turn.
         learning_rate: The first step's size, which falls linearly to zero.
         precision: The share of accepted answers that should be right.
         unfamiliar_share: Texts are rejected if they have fewer familiar subwords than all but this
@@ -59,10 +67,9 @@ class LanguageSettings:
     """
 
     max_examples: int = 10_000
-    example_subwords: int = 512
     n_buckets: int = 1 << 17
     n_dimensions: int = 16
-    n_steps: int = 4000
+    n_steps: int = 20_000
     learning_rate: float = 0.5
     precision: float = 0.99
     unfamiliar_share: float = 0.002
@@ -72,6 +79,77 @@ class LanguageSettings:
 STANDARD_LANGUAGE = LanguageSettings()
 
 
+class Example(NamedTuple):
+    """A text's language, its distinct buckets, their shares of its subwords, and that number."""
+
+    label: int
+    buckets: np.ndarray
+    shares: np.ndarray
+    n_subwords: int
+
+    def mean(self, rows: np.ndarray) -> np.ndarray:
+        """The mean of its buckets' rows. This is too small a product to share among threads."""
+        return np.einsum("i,ij", self.shares, rows)
+
+
+@dataclass(frozen=True)
+class Sample:
+    """The sampled documents as a table of subword counts, of which one shard is read at a time."""
+
+    table: DataFrame
+    languages: tuple[str, ...]
+    shards: Sequence[int]
+    held_shards: Sequence[int]
+
+    @classmethod
+    def of(cls, docs: DataFrame, settings: LanguageSettings) -> Sample:
+        """Take each language's documents with the lowest lots, and hold every fifth back."""
+        lot = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 11) / 2**53
+        labelled = docs.select("text", F.col("lang").cast("string"), lot.alias("lot"))
+        labelled, most = labelled.where("lang IS NOT NULL"), settings.max_examples
+        counts = labelled.groupBy("lang").count().limit(most + 1).toArrow()
+        if len(counts) > most:
+            raise ValueError(f"a sample of {most} documents can't cover so many languages")
+        quota = most // max(len(counts), 1)
+        n_texts = int(np.minimum(counts["count"].to_numpy(), quota).sum())
+        n_shards = 5 * math.ceil(max(n_texts, 1) / (5 * _TEXTS_PER_SHARD))
+
+        def count(texts: pa.Array) -> pa.Array:
+            return _subword_counts(texts, settings.n_buckets)
+
+        place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+        table = write_down(
+            labelled.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
+            .where((F.col("lot") * F.col("count") < quota) & _has_letter("text"))
+            .withColumns({"place": place, "shard": place % n_shards})
+            .where(F.col("place") <= quota)
+            .repartitionById(n_shards, "shard")
+            .withColumn("views", over_texts(whole_text(), count, pa.list_(pa.binary())))
+            .select("shard", "lang", "place", "views")
+        )
+        languages, shards = table.agg(F.collect_set("lang"), F.collect_set("shard")).first()
+        held = {shard for shard in shards if shard % 5 == 0}
+        return cls(table, tuple(sorted(languages)), sorted(set(shards) - held), sorted(held))
+
+    def examples(self, shard: int) -> list[Example]:
+        """Each document of a shard as a whole, followed by its glimpses."""
+        rows = self.table.where(F.col("shard") == shard).toArrow()
+        rows = rows.sort_by([("place", "ascending"), ("lang", "ascending")])
+        labels = pc.index_in(rows["lang"], pa.array(self.languages)).to_numpy()
+        data, offsets = bytes_of(pc.list_flatten(rows["views"]))
+        examples = []
+        for label, (start, end) in zip(labels.repeat(1 + len(_GLIMPSE_WORDS)), pairwise(offsets)):
+            counts = data[start:end].view(_COUNT)
+            total = int(counts["n"].sum())
+            examples.append(Example(label, counts["bucket"], counts["n"] / total, total))
+        return examples
+
+    def held_back(self) -> Iterator[Example]:
+        """The examples that training doesn't see."""
+        for shard in self.held_shards:
+            yield from self.examples(shard)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained and calibrated classifier.
@@ -96,39 +174,25 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: LanguageSettings = STANDARD_LANGUAGE) -> LanguageModel:
-        """Learn ``lang`` from ``text``. Rows without a label or without a letter are ignored."""
-        examples = _sample_examples(docs, settings)
-        if not len(examples):
+        """Learn ``lang`` from ``text``.
+
+        Rows without a label or without a letter are ignored, and a repeated row is an example each
+        time. Other columns are ignored too. An empty table gives a model that knows no language.
+        """
+        sample = Sample.of(docs, settings)
+        if not sample.languages:
             return cls((), np.zeros((1, 1)), np.zeros((0, 0)))
-        languages, labels = np.unique(examples["lang"].to_pylist(), return_inverse=True)
-        subwords = matrix_of(examples["subwords"], np.int32)
-        held = np.zeros(len(labels), bool)
-        for label in range(len(languages)):
-            held[np.flatnonzero(labels == label)[4::5]] = True
-        random = np.random.default_rng(settings.seed)
-        weights = _descend(subwords[~held], labels[~held], len(languages), settings, random)
-        model = cls(tuple(languages.tolist()), *weights)
-        if not held.any():
-            return model
-        lengths = examples["n_subwords"].to_numpy()
-        return model._calibrated(subwords[held], lengths[held], labels[held], settings)
+        model = cls(sample.languages, *_descend(sample, settings))
+        return model._calibrated(sample.held_back(), settings) if sample.held_shards else model
 
     def _probabilities(self, means: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         trust = self.sharpness * lengths / np.maximum(lengths + self.half_trust, 1)
         return _softmax(means[:, :-1].astype(np.float64) @ self.output * trust[:, None])
 
-    def _calibrated(
-        self,
-        subwords: np.ndarray,
-        lengths: np.ndarray,
-        labels: np.ndarray,
-        settings: LanguageSettings,
-    ) -> LanguageModel:
+    def _calibrated(self, held: Iterator[Example], settings: LanguageSettings) -> LanguageModel:
         """Scale the logits to the least log loss, then set both thresholds of acceptance."""
-        views = [subwords[:, :n] for n in (*_GLIMPSES, None)]
-        means = np.concatenate([[self.embeddings[row].mean(axis=0) for row in v] for v in views])
-        lengths = np.concatenate([np.minimum(lengths, view.shape[1]) for view in views])
-        labels = np.tile(labels, len(views))
+        embedded = ((e.mean(self.embeddings[e.buckets]), e.n_subwords, e.label) for e in held)
+        means, lengths, labels = map(np.array, zip(*embedded))
 
         def log_loss(model: LanguageModel) -> float:
             right = model._probabilities(means, lengths)[np.arange(len(labels)), labels]
@@ -199,63 +263,47 @@ def _subwords(vocabulary: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndar
     return ((scramble(grams) >> 32) * n_buckets >> 32).astype(np.int32), per_word
 
 
-def _sample_examples(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
-    most, width = settings.max_examples, settings.example_subwords
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 11) / 2**53
-    labelled = docs.select("text", F.col("lang").cast("string"), lot.alias("lot"))
-    labelled = labelled.where("lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().limit(most + 1).toArrow()
-    if len(counts) > most:
-        raise ValueError(f"a sample of {most} documents can't cover so many languages")
-
-    def example(texts: pa.Array) -> pa.Array:
-        words = Words.of_letters(texts)
-        subwords, per_word = _subwords(words.vocabulary, settings.n_buckets)
-        before_word = offsets_of(per_word[words.codes])
-        before_text = before_word[offsets_of(words.counts)]
-        lengths = np.diff(before_text)
-        within = np.arange(width) % _RUN
-        places = (np.arange(width) - within) * lengths[:, None] // width + within
-        wanted = before_text[:-1, None] + places % lengths[:, None]
-        word = before_word.searchsorted(wanted, "right") - 1
-        chosen = subwords[offsets_of(per_word)[words.codes[word]] + wanted - before_word[word]]
-        return pa.StructArray.from_arrays([lengths, binaries(chosen)], type=_EXAMPLE)
-
-    return (
-        labelled.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
-        .withColumn("turn", F.col("lot") * F.col("count"))
-        .where((F.col("turn") * len(counts) < most) & _has_letter("text"))
-        .select("turn", "lang", over_texts(whole_text(), example, _EXAMPLE).alias("example"))
-        .orderBy("turn", "lang")
-        .limit(most)
-        .select("lang", "example.*")
-        .toArrow()
-    )
-
-
-def _descend(
-    subwords: np.ndarray,
-    labels: np.ndarray,
-    n_languages: int,
-    settings: LanguageSettings,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray]:
+def _subword_counts(texts: pa.Array, n_buckets: int) -> pa.Array:
+    """For each text, packed counts of the buckets of all its subwords, and then of each glimpse."""
+    words = Words.of_letters(texts)
+    subwords, per_word = _subwords(words.vocabulary, n_buckets)
+    n_words = words.counts[:, None]
+    sizes = np.hstack([n_words, np.minimum(n_words, _GLIMPSE_WORDS)])
+    skipped = (scramble(n_words << 32 | sizes) >> 1).view(np.int64) % (n_words - sizes + 1)
+    starts, sizes = (offsets_of(words.counts)[:-1, None] + skipped).ravel(), sizes.ravel()
+
+    seen = owners_of(sizes) * len(per_word) + words.codes[ranges(starts, sizes)]
+    seen, n_uses = np.unique(seen, return_counts=True)
+    views, codes = np.divmod(seen, max(len(per_word), 1))
+    buckets = subwords[ranges(offsets_of(per_word)[codes], per_word[codes])]
+    cells = views.repeat(per_word[codes]) * n_buckets + buckets
+    order = stable_order(cells)
+    runs = run_offsets(cells[order])
+    counts = np.empty(len(runs) - 1, _COUNT)
+    views, counts["bucket"] = np.divmod(cells[order[runs[:-1]]], n_buckets)
+    counts["n"] = np.diff(offsets_of(n_uses.repeat(per_word[codes])[order])[runs])
+    packed = binaries(counts, views.searchsorted(np.arange(len(sizes) + 1)))
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * (1 + len(_GLIMPSE_WORDS)), packed)
+
+
+def _descend(sample: Sample, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
     """Embeddings, with their column of seen buckets, and output weights that minimize log loss."""
-    n = settings.n_dimensions
-    embeddings = np.zeros((settings.n_buckets, n))
-    output = random.normal(0, n**-0.5, (n, n_languages))
-    for step in range(settings.n_steps):
-        rate = settings.learning_rate * (1 - step / settings.n_steps)
-        rows, seen = random.integers(len(labels), size=_BATCH_ROWS), random.choice(_GLIMPSES)
-        places = random.integers(subwords.shape[1]) + np.arange(seen)
-        glimpse = subwords[rows].take(places, axis=1, mode="wrap")
-        hidden = embeddings[glimpse].mean(axis=1)
-        errors = _softmax(hidden @ output)
-        errors[np.arange(_BATCH_ROWS), labels[rows]] -= 1
-        pull = np.repeat(errors @ output.T * (rate / seen), seen, axis=0)
-        cells = glimpse.reshape(-1, 1) * n + np.arange(n)
-        np.subtract.at(embeddings.ravel(), cells.ravel(), pull.ravel())
-        output -= hidden.T @ errors * (rate / _BATCH_ROWS)
-    familiar = np.bincount(subwords.ravel(), minlength=settings.n_buckets) > 0
+    random, n = np.random.default_rng(settings.seed), settings.n_dimensions
+    embeddings, familiar = np.zeros((settings.n_buckets, n)), np.zeros(settings.n_buckets)
+    output = random.normal(0, n**-0.5, (n, len(sample.languages)))
+    for n_done, shard in enumerate(sample.shards):
+        examples = sample.examples(shard)
+        n_passes = max(math.ceil(settings.n_steps / len(sample.shards) / len(examples)), 1)
+        turns = np.concatenate([random.permutation(len(examples)) for _ in range(n_passes)])
+        progress = (n_done + np.arange(len(turns)) / len(turns)) / len(sample.shards)
+        for turn, rate in zip(turns, settings.learning_rate * (1 - progress)):
+            label, buckets, shares, _ = example = examples[turn]
+            rows = embeddings.take(buckets, axis=0)
+            hidden = example.mean(rows)
+            (errors,) = _softmax(hidden[None] @ output)
+            errors[label] -= 1
+            rows -= shares[:, None] * (rate * output @ errors)
+            embeddings[buckets], familiar[buckets] = rows, 1
+            output -= hidden[:, None] * (rate * errors)
     # On a coarse grid sums are exact, so a text's score doesn't depend on the batch that it is in.
     return np.column_stack([np.rint(embeddings * 1024) / 1024, familiar]).astype(np.float32), output
