@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import math
 import re
-import string
+import unicodedata
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
@@ -16,8 +20,56 @@ _MONTHS = (
 )
 _MONTH = "|".join(_MONTHS)
 
-# The characters of an address are each replaced within their alphabet.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# The length of each country's IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_LENGTHS = {code: n for n, codes in _IBAN_COUNTRIES.items() for code in codes.split()}
+
+# The least and the greatest number of digits after each calling code. All others have three digits.
+_CALLING_CODES = {
+    (6, 11): "39 49",
+    (7, 9): "46 353",
+    (7, 10): "95",
+    (7, 13): "43",
+    (8, 8): "45 47 53 65 852",
+    (8, 9): "32 36 51 66 971 972",
+    (8, 10): "20 60 64 82",
+    (8, 12): "62",
+    (9, 9): "27 31 33 34 40 41 48 56 61 93 94 351 380 420 421 966",
+    (9, 10): "44 63 81 84 92",
+    (10, 10): "1 7 30 52 57 58 90 91 98",
+    (10, 11): "54 55 86",
+}
+_PHONE_LENGTHS = {code: n for n, codes in _CALLING_CODES.items() for code in codes.split()}
+_OTHER_PHONE_LENGTHS = (7, 12)
+
+# How the numbers of the large card networks start.
+_ISSUER = re.compile(r"2[2-7]|3[04-8]|4|5[1-5]|6011|6[245]")
+_YEAR = re.compile(r"19|20")
+
+# Accents and vowel signs, which belong to a word although ``\w`` doesn't match them.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x3100)) if unicodedata.category(c)[0] == "M")
+
+# Where the characters of one, two, three and four bytes in UTF-8 start and end.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000, 0x110000)
 
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -26,12 +78,21 @@ _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 class Numbered(NamedTuple):
     """A value as a number among all values of its format.
 
-    ``write`` turns any such number into text laid out like the value, or None if it doesn't fit.
+    Attributes:
+        number: The value's own number,
+        size: which is below this.
+        write: Turns any such number into text laid out like the value, or None if it doesn't fit.
+        group: Tells apart the formats of a kind that have the same size.
+        doubt: Of two readings of a kind that overlap, the one with less doubt counts.
+        n_optional: So many of the number's last digits might belong to whatever follows the value.
     """
 
     number: int
     size: int
     write: Callable[[int], str | None]
+    group: str = ""
+    doubt: int = 0
+    n_optional: int = 0
 
 
 def _numbered(parts: Sequence, choices: Sequence[Sequence], write: Callable) -> Numbered | None:
@@ -61,7 +122,7 @@ def _with_digits(layout: str, digits: str) -> str:
     return re.sub("[0-9]", lambda _: next(supply), layout)
 
 
-def _free_digits(digits: str, write: Callable[[str], str]) -> Numbered:
+def _free_digits(digits: str, write: Callable[[str], str | None]) -> Numbered:
     return Numbered(int(digits), 10 ** len(digits), lambda n: write(f"{n:0{len(digits)}d}"))
 
 
@@ -71,10 +132,20 @@ def _luhn_digit(payload: str) -> str:
 
 
 def _card(text: str) -> Numbered | None:
+    """A pseudonym starts like a card, like a year or like neither, whichever the value does."""
+
+    def oddness(number: str) -> int:
+        return 0 if _ISSUER.match(number) else 2 if _YEAR.match(number) else 1
+
+    def write(new: str) -> str | None:
+        is_alike = oddness(new) == oddness(digits)
+        return _with_digits(text, new + _luhn_digit(new)) if is_alike else None
+
     digits = _digits(text)
     if digits[-1] != _luhn_digit(digits[:-1]):
         return None
-    return _free_digits(digits[:-1], lambda new: _with_digits(text, new + _luhn_digit(new)))
+    doubt = 2 * oddness(digits) + (" " in text and "-" in text)
+    return _free_digits(digits[:-1], write)._replace(doubt=doubt)
 
 
 def _iban(text: str) -> Numbered | None:
@@ -83,7 +154,9 @@ def _iban(text: str) -> Numbered | None:
         as_number = "".join(str(int(c, 36)) for c in f"{account}{text[:2]}00" if c != " ")
         return f"{text[:2]}{98 - int(as_number) % 97:02d}{account}"
 
-    account = _digits(text[4:])
+    account, length = _digits(text[4:]), len(text.replace(" ", ""))
+    if length != _IBAN_LENGTHS.get(text[:2], length):
+        return None
     valid = account and with_check_digits(account) == text
     return _free_digits(account, with_check_digits) if valid else None
 
@@ -94,13 +167,19 @@ def _ssn(text: str) -> Numbered | None:
 
 
 def _phone(text: str) -> Numbered | None:
-    """The last ten digits are replaced, so a number stays linked with or without its country."""
+    """The national number is replaced. One without a calling code is North American."""
     digits = _digits(text)
-    if not 8 <= len(digits) <= 15:
+    code, kept = "1", digits[:-10]
+    if text[0] == "+":
+        code = next((digits[:n] for n in (1, 2) if digits[:n] in _PHONE_LENGTHS), digits[:3])
+        kept = code + "0" if re.match(rf"\+{code}\W?\(0\)", text) else code
+    national = digits[len(kept) :]
+    if not 8 <= len(code + national) <= 15:
         return None
-    country = re.match(r"\+([0-9]{1,3})[^0-9]", text)
-    kept = digits[: max(len(digits) - 10, len(country[1]) if country else 0)]
-    return _free_digits(digits[len(kept) :], lambda new: _with_digits(text, kept + new))
+    least, most = _PHONE_LENGTHS.get(code, _OTHER_PHONE_LENGTHS)
+    value = _free_digits(national, lambda new: _with_digits(text, kept + new))
+    doubt = 0 if least <= len(national) <= most else 1
+    return value._replace(group=code, doubt=doubt, n_optional=max(len(national) - least, 0))
 
 
 def _ipv4(text: str) -> Numbered | None:
@@ -109,59 +188,98 @@ def _ipv4(text: str) -> Numbered | None:
     return _numbered([int(octet) for octet in octets], choices, lambda new: ".".join(map(str, new)))
 
 
+def _small(character: str) -> str:
+    small = character.lower()
+    return small if len(small) == 1 and small.upper() == character else character
+
+
+def _sort_of(character: str) -> tuple[str, str, bool]:
+    """Script, category and whether it has a capital. The names are those that never change."""
+    script, capital = unicodedata.ucd_3_2_0.name(character, "").partition(" ")[0], character.upper()
+    return script, unicodedata.category(character), capital != character == _small(capital)
+
+
+@cache
+def _alphabets(n_bytes: int) -> dict[tuple, str]:
+    found = defaultdict(list)
+    for character in map(chr, range(*_UTF8_STEPS[n_bytes - 1 : n_bytes + 1])):
+        if (character.isalnum() or character in _MARKS) and character == _small(character):
+            found[_sort_of(character)].append(character)
+    return {sort: "".join(characters) for sort, characters in found.items()}
+
+
+@cache
+def _alphabet(character: str) -> str:
+    """The small letters or the digits that may stand for a character, if there are any."""
+    small = _small(character)
+    return _alphabets(bisect_right(_UTF8_STEPS, ord(small))).get(_sort_of(small), "")
+
+
 def _email(text: str) -> Numbered | None:
     """All before the top-level domain is replaced. Case is kept, and doesn't affect the link."""
-    alphabets = {
-        place: alphabet
-        for place, character in enumerate(text[: text.rindex(".")])
-        for alphabet in _ALPHABETS
-        if character in alphabet or character in alphabet.upper()
-    }
+    # In scripts without spaces, the words before an ASCII address run straight into it.
+    for before, after in pairwise(text.partition("@")[0]):
+        if after.isascii() and after.isalnum() and unicodedata.category(before) == "Lo":
+            return None
+    named, _, top_level = text.rpartition(".")
+    alphabets = {place: _alphabet(c) for place, c in enumerate(named) if len(_alphabet(c)) > 1}
 
     def write(new: list[str]) -> str:
         characters = list(text)
-        for place, character in zip(alphabets, new):
-            characters[place] = character.upper() if text[place].isupper() else character
+        for place, small in zip(alphabets, new):
+            characters[place] = small if text[place] == _small(text[place]) else small.upper()
         return "".join(characters)
 
-    return _numbered([text[place].lower() for place in alphabets], list(alphabets.values()), write)
+    value = _numbered([_small(text[place]) for place in alphabets], [*alphabets.values()], write)
+    return value and value._replace(doubt=0 if top_level.isascii() else 1)
 
 
-def _read_date(text: str) -> tuple[date, str] | None:
-    """A valid date and the format string of its layout."""
+def _shape_of(day: date) -> str:
+    return str((day.month < 10, day.day < 10, day.day <= 12, day.day == day.month))
+
+
+@cache
+def _days_by_shape() -> dict[str, list[date]]:
+    days = defaultdict(list)
+    for day in map(date.fromordinal, range(FIRST_DATE.toordinal(), LAST_DATE.toordinal() + 1)):
+        if day.month <= day.day:
+            days[_shape_of(day)].append(day)
+    return days
+
+
+def _date(text: str) -> Numbered | None:
+    """A day becomes one whose day and month have as many digits, so it fits every layout alike.
+
+    A day that could be a month stays such a day, and swapping the two swaps them in the pseudonym.
+    So ``05/03/2001`` stays linked with its other layouts whichever way round it was meant.
+    """
     parts = re.split(r"([^0-9A-Za-z]+)", text)
-    first, separator, second = parts[:3]
+    first, separator = parts[:2]
     if first.isdigit() and len(first) == 4:
         order = "ymd"
     elif first.isalpha() or (separator in "/-" and int(first) <= 12):
         order = "mdy"
     else:
         order = "dmy"
-    fields, named = dict(zip(order, parts[::2])), first.isalpha() or second.isalpha()
+    fields = dict(zip(order, parts[::2]))
+    y, m, d = (_MONTHS.index(f) + 1 if f.isalpha() else int(f) for f in map(fields.get, "ymd"))
     try:
-        month = _MONTHS.index(fields["m"]) + 1 if named else int(fields["m"])
-        value = date(int(fields["y"]), month, int(fields["d"]))
+        value = date(y, d, m) if d < m <= 12 else date(y, m, d)
     except ValueError:
         return None
-    padded = fields["d"][0] == "0" if named else len(fields["d"]) == len(fields["m"]) == 2
-    width = ":02d" if padded else ""
-    slots = {"y": "{y}", "m": "{name}" if named else f"{{m{width}}}", "d": f"{{d{width}}}"}
-    parts[::2] = [slots[field] for field in order]
-    return value, "".join(parts)
-
-
-def _date(text: str) -> Numbered | None:
-    """A day stays linked across layouts, but for those that only some days can be written in."""
-    value, layout = _read_date(text) or (date.min, "")
     if not FIRST_DATE <= value <= LAST_DATE:
         return None
+    days = _days_by_shape()[_shape_of(value)]
 
-    def write(number: int) -> str | None:
-        day = date.fromordinal(FIRST_DATE.toordinal() + number)
-        written = layout.format(y=day.year, m=day.month, d=day.day, name=_MONTHS[day.month - 1])
-        return written if _read_date(written) == (day, layout) else None
+    def write(number: int) -> str:
+        new, written = dict(zip("ydm" if d < m else "ymd", days[number].timetuple())), list(parts)
+        written[::2] = [
+            _MONTHS[new[name] - 1] if old.isalpha() else f"{new[name]:0{len(old)}d}"
+            for name, old in fields.items()
+        ]
+        return "".join(written)
 
-    return Numbered((value - FIRST_DATE).days, (LAST_DATE - FIRST_DATE).days + 1, write)
+    return Numbered(bisect_left(days, value), len(days), write, _shape_of(value))
 
 
 class Kind(NamedTuple):
@@ -171,25 +289,25 @@ class Kind(NamedTuple):
     number: Callable[[str], Numbered | None]
 
 
-# In order of precedence. Digits are those of ASCII.
+# In order of precedence: any four groups of digits may pass for a card. Digits are those of ASCII.
 KINDS = {
-    "email": Kind(r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", _email),
-    "iban": Kind(
-        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}(?: [A-Z]{0,3}\d[A-Z0-9]{0,3}){1,6})",
-        _iban,
+    "email": Kind(
+        rf"(?u:[\w{_MARKS}.%+-]{{1,64}}+@(?:[\w{_MARKS}-]{{1,63}}\.){{1,8}}"
+        rf"(?:[A-Za-z]{{2,24}}|[^\W\d_A-Za-z][\w{_MARKS}]{{1,23}}))",
+        _email,
     ),
-    "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    "ssn": Kind(r"\d{3}-\d\d-\d{4}", _ssn),
-    "ipv4": Kind(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
+    "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}", _iban),
     "phone": Kind(
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
-        r"|\+\d(?:[ .-]?\(?\d\)?){6,13}[ .-]?\d",
+        r"(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"|\+\d(?:[ .-]?\(?\d\)?){6,14}[ .-]?\d",
         _phone,
     ),
+    "ssn": Kind(r"\d{3}-\d\d-\d{4}", _ssn),
+    "ipv4": Kind(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
     "date": Kind(
         r"\d{4}[-/]\d\d?[-/]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{4}"
         rf"|(?:{_MONTH}) \d\d?,? \d{{4}}|\d\d? (?:{_MONTH}),? \d{{4}}",
         _date,
     ),
+    "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
 }

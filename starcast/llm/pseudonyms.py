@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,26 +20,40 @@ from pyspark.sql import functions as F
 
 from starcast.llm.batches import over_texts
 from starcast.llm.feistel import FeistelCycle
-from starcast.llm.identifier_formats import KINDS
-
-_ANY_KIND = "|".join(f"(?P<{name}>{kind.pattern})" for name, kind in KINDS.items())
+from starcast.llm.identifier_formats import KINDS, Numbered
 
 # An identifier stands apart from letters and digits, but a date may run on into a time of day.
-_CANDIDATE = re.compile(rf"(?<![^\W_])(?:{_ANY_KIND})(?:(?![^\W_])|(?=T\d\d:))", re.ASCII)
+_APART = r"(?:(?![^\W_])|(?=T\d\d:))"
+_PATTERNS = {name: re.compile(f"(?a)(?:{kind.pattern}){_APART}") for name, kind in KINDS.items()}
+_START = re.compile(rf"(?a)(?<![^\W_])(?={'|'.join(kind.pattern for kind in KINDS.values())})")
+_GROUP_END = re.compile(r"(?<=\w)\b|\Z")
 
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "pseudonyms": pa.list_(_FINDING)})
 
 
+class Reading(NamedTuple):
+    """A stretch of text that is a valid identifier. Of two that overlap, the lower rank counts."""
+
+    rank: tuple[int, int]
+    start: int
+    end: int
+    kind: str
+    value: Numbered
+
+
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the identifiers in ``text``, and list their places in the column ``pseudonyms``.
 
     Each entry has a ``kind`` and the ``start`` and exclusive ``end`` of the pseudonym, counted in
     characters of the new text. No identifier is its own pseudonym. What fails validation is left
-    alone, as are letters of an address that are neither ASCII nor Latin-1.
+    alone. A number beside an identifier doesn't change its pseudonym, unless the two can be read as
+    another card of a known network. Where phone numbers vary in length, a short number after one
+    may be replaced along with it.
 
     A null text stays null and an empty one empty, and texts of any length are searched whole. Each
-    row is treated alone, whatever its id. Other columns are kept, but for one named ``pseudonyms``.
+    row is treated alone, also if it is repeated or has no id. Other columns are kept, but for one
+    named ``pseudonyms``, and an empty table gives no rows.
     """
     result = _substituted(key, 1)
     return docs.withColumns({"text": result["text"], "pseudonyms": result["pseudonyms"]})
@@ -47,7 +62,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Put back into ``text`` the identifiers that ``pseudonymize`` replaced under the same key.
 
-    A date that had a leading zero in only one of its day and month comes back with none.
+    Rows are treated as they are there. Pseudonyms are found anew, so one that happens to form a
+    likelier card with the number beside it is misread.
     """
     return docs.withColumn("text", _substituted(key, -1)["text"])
 
@@ -55,25 +71,54 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
 def substitute(text: str, key: bytes, direction: int = 1) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its identifiers moved a step along their cycles, and their kinds and places."""
     parts, findings, read, written = [], [], 0, 0
-    for match, new in _replacements(text, key, direction):
-        parts += [text[read : match.start()], new]
-        written += match.start() - read + len(new)
-        findings.append((match.lastgroup, written - len(new), written))
-        read = match.end()
+    for _, start, end, kind, value in _identifiers(text):
+        number = _step(value, value.number, key, kind, direction)
+        while (new := value.write(number)) is None:
+            number = _step(value, number, key, kind, direction)
+        parts += [text[read:start], new]
+        written += start - read + len(new)
+        findings.append((kind, written - len(new), written))
+        read = end
     return "".join([*parts, text[read:]]), findings
 
 
-def _replacements(text: str, key: bytes, direction: int) -> Iterator[tuple[re.Match, str]]:
-    position = 0
-    while match := _CANDIDATE.search(text, position):
-        value = KINDS[match.lastgroup].number(match[0])
-        position = match.end() if value else match.start() + 1
-        if value:
-            cycle = FeistelCycle(key, match.lastgroup, value.size)
-            number = cycle.step(value.number, direction)
-            while (new := value.write(number)) is None:
-                number = cycle.step(number, direction)
-            yield match, new
+def _step(value: Numbered, number: int, key: bytes, kind: str, direction: int) -> int:
+    """The next number in the cycle. Optional digits have no effect on the digits before them."""
+    tweak, scale = f"{kind}{value.group}", 10**value.n_optional
+    new = FeistelCycle(key, tweak, value.size // scale).step(number // scale, direction)
+    while scale > 1:
+        in_clear, scale = number // scale if direction > 0 else new, scale // 10
+        digits = FeistelCycle(key, f"{tweak}:{value.size // scale}:{in_clear}", 10)
+        new = 10 * new + digits.step(number // scale % 10, direction)
+    return new
+
+
+def _readings(text: str) -> Iterator[Reading]:
+    """All valid identifiers. A pattern may take in too much, so each group's end is tried too."""
+    for start in map(re.Match.start, _START.finditer(text)):
+        for precedence, (kind, pattern) in enumerate(_PATTERNS.items()):
+            if longest := pattern.match(text, start):
+                for end in map(re.Match.start, _GROUP_END.finditer(text, start, longest.end())):
+                    fits = pattern.fullmatch(text, start, end)
+                    if value := fits and KINDS[kind].number(fits[0]):
+                        yield Reading((precedence, value.doubt), start, end, kind, value)
+
+
+def _identifiers(text: str) -> list[Reading]:
+    """The best readings that don't overlap, each as long as it can be without spoiling another."""
+    readings, taken, chosen = sorted(_readings(text)), set(), {}
+
+    def take(reading: Reading, start: int) -> None:
+        if start < reading.end and taken.isdisjoint(range(start, reading.end)):
+            taken.update(range(start, reading.end))
+            chosen[reading.start] = reading
+
+    for reading in readings:
+        take(reading, reading.start)
+    for reading in readings:
+        if (shorter := chosen.get(reading.start)) and shorter.rank == reading.rank:
+            take(reading, shorter.end)
+    return [chosen[start] for start in sorted(chosen)]
 
 
 def _substituted(key: bytes, direction: int) -> Column:

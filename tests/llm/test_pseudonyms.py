@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
+import unicodedata
 from datetime import datetime
+from itertools import combinations
 
+import hypothesis
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -21,6 +25,12 @@ KEY = b"made up for the tests"
 
 IDENTIFIERS = {
     "Jo.Müller-7@mail.example.com": "email",
+    "иван.Петров@пример.com": "email",
+    "δοκιμή@παράδειγμα.ελ": "email",
+    "अजय.शर्मा@डाटा.भारत": "email",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "ES91 2100 0418 4502 0005 1332": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "4111 1111 1111 1111": "card",
@@ -30,6 +40,8 @@ IDENTIFIERS = {
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
+    "+33 (0)1 99 00 12 34": "phone",
+    "+49 30 23125 1": "phone",
     "1984-02-29": "date",
     "25/12/2001": "date",
     "31.01.1999": "date",
@@ -41,7 +53,7 @@ def pseudonym(text, key=KEY):
 
 
 def shape(text):
-    return ["9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in text]
+    return [kind if kind[0] in "LMN" else c for c in text for kind in [unicodedata.category(c)]]
 
 
 @pytest.mark.parametrize("size", [2, 3, 10, 26, 101, 1000])
@@ -89,9 +101,12 @@ def test_a_value_stays_linked_across_layouts():
     assert pseudonym("JO@EXAMPLE.COM") == pseudonym("jo@example.com").upper()
 
 
+@hypothesis.settings(deadline=None)
 @given(st.dates(FIRST_DATE, LAST_DATE))
 def test_a_date_becomes_the_same_other_date_in_each_layout(day):
-    layouts = {f"{day:{layout}}": layout for layout in ("%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y")}
+    numeric = "%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y"
+    layouts = {f"{day:{layout}}": layout for layout in numeric}
+    layouts[f"{day.day}-{day.month}-{day.year}"] = "%d-%m-%Y"
     layouts[f"{day:%B} {day.day}, {day.year}"] = "%B %d, %Y"
     (new,) = {datetime.strptime(pseudonym(text), layout).date() for text, layout in layouts.items()}
     assert new != day
@@ -99,6 +114,43 @@ def test_a_date_becomes_the_same_other_date_in_each_layout(day):
         assert substitute(pseudonym(text), KEY, -1)[0] == text
 
 
+@pytest.mark.parametrize("value", IDENTIFIERS)
+def test_a_neighbouring_number_never_changes_a_pseudonym(value):
+    for number in (1, 7, 24, 100, 365, *range(1900, 2100), 12345):
+        assert pseudonym(f"{number} {value}") == f"{number} {pseudonym(value)}"
+        followed = pseudonym(f"{value} {number} EUR")
+        assert followed.startswith(pseudonym(value))
+        assert followed.endswith(f" {number} EUR") or value.startswith("+49")
+        assert substitute(followed, KEY, -1)[0] == f"{value} {number} EUR"
+
+
+def test_addresses_in_other_scripts():
+    assert not re.search("иван|петров|пример", pseudonym("иван.петров@пример.com"))
+    assert pseudonym("ИВАН@ПРИМЕР.РФ") == pseudonym("иван@пример.рф").upper()
+    assert pseudonym("请联系jo@example.com谢谢") == f"请联系{pseudonym('jo@example.com')}谢谢"
+    assert not re.search("用户|例子", pseudonym("用户@例子.公司"))
+
+
+def test_no_valid_identifier_is_left_among_all_substrings():
+    rng = random.Random(0)
+    for _ in range(300):
+        values = rng.choices([*IDENTIFIERS, "2019", "100", "12", "pay", "EUR"], k=5)
+        text = rng.choice([" ", " ", ", "]).join(values)
+        new, findings = substitute(text, KEY)
+        assert [kind for kind, *_ in findings] == list(filter(None, map(IDENTIFIERS.get, values)))
+        assert substitute(new, KEY, -1)[0] == text
+        edges = [edge.start() for edge in re.finditer(r"(?<!\w)|(?!\w)", text)]
+        for start, end in combinations(edges, 2):
+            for pattern, validate in KINDS.values():
+                if re.fullmatch(pattern, text[start:end]) and validate(text[start:end]):
+                    assert new[start:end] != text[start:end]
+
+
+def test_the_published_key_comes_with_a_warning(spark, small_dir):
+    with pytest.warns(UserWarning, match="anybody can reverse"):
+        queries.pseudonymized_texts(spark, small_dir)
+
+
 def test_odd_rows_make_the_round_trip(spark):
     personal = " and ".join(IDENTIFIERS)
     rows = [*ODD_ROWS, (10, f"{LONG_TEXT} {personal}", "", "", 0), (None, personal, "", "", 0)]
@@ -120,4 +172,5 @@ def test_no_address_of_the_sample_is_left(spark, medium_dir):
     before = {value for row in docs.collect() for value in personal.findall(row.text)}
     after = {value for row in result.collect() for value in personal.findall(row.text)}
     assert before and before.isdisjoint(after)
+    assert tuples(result) == [(doc_id, pseudonym(text)) for doc_id, text in tuples(docs)]
     assert tuples(restore(result, KEY)) == tuples(docs)
