@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.tables import write_down
 from starcast.operators.skew import NO_HOT_KEYS, HotKeys
-from starcast.session import HOT_KEY_ROWS, limit
+from starcast.session import BROADCAST_ROWS, limit
 from starcast.sources.scratch import IterationState
 
 
@@ -30,11 +30,12 @@ def smallest_linked(links: DataFrame) -> DataFrame:
         n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()
         if not n_moved:
             return edges.selectExpr("a AS node", "b AS root")
-        may_be_hot = n_edges > limit(edges.sparkSession, HOT_KEY_ROWS)
-        hot = HotKeys.find(edges, ["a", "b"]) if may_be_hot else NO_HOT_KEYS
+        # A large component's links all end at its root. They stay where they are, or are salted.
+        must_shuffle = n_edges > limit(edges.sparkSession, BROADCAST_ROWS)
+        hot = HotKeys.find(edges, ["a", "b"]) if must_shuffle else NO_HOT_KEYS
         parents = edges.groupBy("a").agg(F.min("b"))
         for end in "ab":
-            edges = hot.join(edges, parents.toDF(end, f"above_{end}"), [end])
+            edges = hot.look_up(edges, parents.toDF(end, f"above_{end}"), end, n_edges)
         edges = edges.selectExpr(
             "if(b = above_a, a, above_a) AS a",
             "coalesce(above_b, b) AS b",

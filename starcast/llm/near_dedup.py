@@ -1,11 +1,15 @@
 """Group documents into classes of near copies, by BagMinHash, banding and exact verification.
 
 1. Each text gets a signature. Of the texts with the same bag of shingles, one represents all.
-2. Representatives that agree in a band share a bucket. A large bucket is cut into parts.
+2. Representatives that agree in a band share a bucket. A large bucket is cut into parts, each of
+   which also gets the bucket's shortest text: a bare template links all that is built on it.
 3. Each part is screened by signatures, and the documents that are left are verified by their texts.
-4. By then most of a large bucket is one class. Its other members are compared with the whole
-   bucket, in tiles. So no candidate is passed over, and a large group of near copies costs work in
-   proportion to its size.
+4. A large group of near copies is by then one class. The other members of its bucket are compared
+   with the whole bucket, in tiles.
+5. Where those others are many, as with shared boilerplate, the tiles would be quadratic in number.
+   An exact prefix filter first takes out the documents for which it can name all possible partners.
+
+So no candidate is passed over, and both kinds of large bucket cost work in line with their size.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from starcast.llm.arrays import scramble
 from starcast.llm.bag_minhash import Bags, signatures
 from starcast.llm.batches import binaries, over_texts, whole_text
 from starcast.llm.components import smallest_linked
-from starcast.llm.near_links import TILE, NearSettings, TileComparer
+from starcast.llm.near_links import NO_BAND, TILE, NearSettings, TileComparer
+from starcast.llm.prefix_filter import prefix_groups
 from starcast.llm.tables import TEXT_KEY, text_key, write_down
 from starcast.operators.skew import HotKeys
 from starcast.session import shuffle_partitions
@@ -72,15 +77,12 @@ def _roots(docs: DataFrame, settings: NearSettings) -> DataFrame:
     sketches = texts.withColumn("sketch", _sketch(settings)).select(*TEXT_KEY, "sketch.*")
     representatives, copies = _collapse_equal_bags(write_down(sketches))
     members, hot = _bucket_members(representatives, settings)
-
-    parts = members.withColumn("class_id", F.col("doc_id"))
-    parts = _in_tiles(parts, _one_of("n_parts"), F.lit(0), asks=True, answers=True)
-    roots = smallest_linked(copies.union(_verified_links(parts, texts, settings)))
+    roots = smallest_linked(copies.union(_verified_links(_parts(members), texts, settings)))
 
     in_cut_buckets = members.where("n_parts > 1")
     if in_cut_buckets.isEmpty():
         return roots
-    tiles = _outsiders_against_all(_with_class(in_cut_buckets, roots), hot, settings)
+    tiles = _tiles_across_parts(_with_class(in_cut_buckets, roots), hot, texts, settings)
     further = write_down(_verified_links(tiles, texts, settings))
     return roots if further.isEmpty() else smallest_linked(roots.union(further))
 
@@ -114,11 +116,6 @@ def _collapse_equal_bags(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bags.drop("bag", "n_copies"), copies.select("a", "b")
 
 
-def _parts_needed(n_documents: Column, n_shingles: Column, settings: NearSettings) -> Column:
-    shares = n_documents / settings.tile_documents, n_shingles / settings.tile_shingles
-    return F.ceil(F.greatest(*shares))
-
-
 def _bucket_members(
     representatives: DataFrame, settings: NearSettings
 ) -> tuple[DataFrame, HotKeys]:
@@ -127,7 +124,7 @@ def _bucket_members(
     components = F.expr(f"substr(signature, band * {width} + 1, {width})")
     banded = representatives.withColumn("band", band)
     banded = banded.withColumn("bucket", F.xxhash64("band", components))
-    n_parts = _parts_needed(F.count("*"), F.sum("size"), settings).alias("n_parts")
+    n_parts = settings.parts_for(F.count("*"), F.sum("size")).alias("n_parts")
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n_members"), n_parts)
     shared = write_down(buckets.where("n_members > 1"))
     hot = HotKeys.from_counts(shared, "bucket", "n_members")
@@ -153,15 +150,48 @@ def _in_tiles(rows: DataFrame, row: Column, column: Column, asks: bool, answers:
     )
 
 
-def _outsiders_against_all(members: DataFrame, hot: HotKeys, settings: NearSettings) -> DataFrame:
-    """Tiles in which each member outside its bucket's main class meets every other member."""
+def _parts(members: DataFrame) -> DataFrame:
+    """A tile for each part of each bucket, with every document as a class of its own."""
+    members = members.withColumn("class_id", F.col("doc_id"))
+    shortest = F.min_by(F.struct(*members.columns), F.struct("size", *TEXT_KEY)).alias("shortest")
+    hubs = members.where("n_parts > 1").groupBy("bucket").agg(shortest).select("shortest.*")
+    own = _in_tiles(members, _one_of("n_parts"), F.lit(0), asks=True, answers=True)
+    return own.union(_in_tiles(hubs, _each_of("n_parts"), F.lit(0), asks=False, answers=True))
+
+
+def _tiles_across_parts(
+    members: DataFrame, hot: HotKeys, texts: DataFrame, settings: NearSettings
+) -> DataFrame:
+    """Tiles in which any two near copies meet that share a cut bucket but not yet a class."""
+    gridded = _with_grids(members, hot, settings)
+    crowded = gridded.where("n_rows > 1")
+    if crowded.isEmpty():
+        return _outsiders_against_all(gridded)
+    crowd = write_down(crowded.select(*TEXT_KEY, "class_id", "size", "signature").distinct())
+    groups, unsettled = prefix_groups(crowd.join(texts, TEXT_KEY), settings)
+    groups = groups.join(crowd, TEXT_KEY).withColumn("band", F.lit(NO_BAND))
+    left = gridded.where("n_rows = 1").unionByName(crowded.join(unsettled, TEXT_KEY, "left_semi"))
+    in_groups = _in_tiles(groups, F.lit(0), F.lit(0), asks=True, answers=True)
+    return in_groups.union(_outsiders_against_all(_with_grids(write_down(left), hot, settings)))
+
+
+def _with_grids(members: DataFrame, hot: HotKeys, settings: NearSettings) -> DataFrame:
+    """The members of buckets with several classes, with the ``main`` one and the grid of tiles."""
     classes = members.groupBy("bucket", "class_id").agg(
         F.expr("struct(count(*) AS n, sum(size) AS size, class_id) AS class")
     )
-    outside = (F.sum(f"class.{name}") - F.max("class")[name] for name in ("n", "size"))
-    main, n_rows = F.max("class")["class_id"], _parts_needed(*outside, settings)
-    grids = classes.groupBy("bucket").agg(main.alias("main"), n_rows.alias("n_rows"))
-    gridded = hot.join(members, write_down(grids.where("n_rows > 0")), ["bucket"], "inner")
+    main, n, size = F.max("class"), F.sum("class.n"), F.sum("class.size")
+    grid = {
+        "main": main["class_id"],
+        "n_rows": settings.parts_for(n - main["n"], size - main["size"]),
+        "n_parts": settings.parts_for(n, size),
+    }
+    grids = classes.groupBy("bucket").agg(*(figure.alias(name) for name, figure in grid.items()))
+    return hot.join(members.drop(*grid), write_down(grids.where("n_rows > 0")), ["bucket"], "inner")
+
+
+def _outsiders_against_all(gridded: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its bucket's main class meets every other member."""
     asking = gridded.where("class_id != main")
     rows = _in_tiles(asking, _one_of("n_rows"), _each_of("n_parts"), asks=True, answers=False)
     columns = _in_tiles(gridded, _each_of("n_rows"), _one_of("n_parts"), asks=False, answers=True)

@@ -10,10 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from starcast.llm.arrays import changes, offsets_of, owners_of, ranges, run_offsets
 from starcast.llm.bag_minhash import Bags, weighted_jaccard
@@ -21,6 +24,9 @@ from starcast.llm.batches import matrix_of, slices
 
 TILE = ["band", "bucket", "tile_row", "tile_column"]
 
+# The band of a tile whose documents were brought together by something other than their signatures.
+NO_BAND = -1
+
 # How likely the signatures of a pair at the threshold may be to agree too little to be verified.
 _SCREENING_RISK = 1e-7
 
@@ -52,6 +58,25 @@ class NearSettings:
     tile_shingles: int = 2_000_000
     seed: int = 0
 
+    @classmethod
+    def for_edits(cls, share: float, shingle_words: int = 3) -> NearSettings:
+        """Settings that link a copy in which up to this share of the words is replaced.
+
+        The defaults do so up to about 2%. An edit spoils each shingle that it is in, which sets the
+        threshold, and there are enough bands to miss one in 10,000 pairs at that threshold.
+        """
+        intact = 1 - shingle_words * share
+        if not 0.5 <= intact < 1:
+            raise ValueError("the edits must spoil some of the shingles, but at most half")
+        threshold, band_rows = intact / (2 - intact), 4
+        n_bands = math.ceil(math.log(1e-4) / math.log1p(-(threshold**band_rows)))
+        return cls(shingle_words, threshold, n_bands, band_rows)
+
+    def parts_for(self, n_documents: Column, n_shingles: Column) -> Column:
+        """Into how many parts so many documents must be cut, for each to be a side of a tile."""
+        shares = n_documents / self.tile_documents, n_shingles / self.tile_shingles
+        return F.ceil(F.greatest(*shares))
+
     @property
     def n_components(self) -> int:
         """The length of a signature."""
@@ -60,8 +85,8 @@ class NearSettings:
     def least_agreement(self) -> int:
         """In how many components the signatures of a linked pair are all but sure to agree."""
         n, p = self.n_components, self.threshold
-        tail = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
-        return sum(chance <= _SCREENING_RISK for chance in tail)
+        chances = reduce(np.convolve, [(1 - p, p)] * n)
+        return int((np.cumsum(chances) <= _SCREENING_RISK).sum())
 
 
 class TileComparer:
@@ -121,7 +146,8 @@ class TileComparer:
             agree = (signatures.take(a, axis=0) == signatures.take(b, axis=0)).T.copy()
             shared = agree.reshape(settings.n_bands, settings.band_rows, len(a)).all(axis=1)
             enough = agree.sum(axis=0, dtype=np.uint16) >= self._least_agreement
-            yield pairs.compress(enough & (shared.argmax(axis=0) == bands[a]), axis=1)
+            counts_here = (shared.argmax(axis=0) == bands[a]) | (bands[a] == NO_BAND)
+            yield pairs.compress(enough & counts_here, axis=1)
 
 
 def _tile_offsets(rows: pa.Table) -> np.ndarray:

@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starcast.llm import queries
+from starcast.llm import near_dedup, queries
 from starcast.llm.bag_minhash import Bags, signatures, weighted_jaccard
 from starcast.llm.components import smallest_linked
 from starcast.llm.near_dedup import drop_near_copies, find_near_copies
 from starcast.llm.near_links import NearSettings
+from starcast.llm.prefix_filter import prefix_groups
 from starcast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import frame, tuples
@@ -92,6 +93,49 @@ def test_no_link_is_lost_when_buckets_are_cut_into_tiles(skewed_spark):
     assert tuples(found) == brute_force(enumerate(texts))
 
 
+def test_the_prefix_filter_parts_no_near_copies(skewed_spark):
+    rng = random.Random(2)
+    stocks = [rng.choices(prose(0, 70).split(), k=rng.randint(4, 30)) for _ in range(40)]
+    texts = [" ".join(w for w in rng.choice(stocks) if rng.random() < 0.9) for _ in range(200)]
+    bags = [bag(text, 1) for text in texts]
+    rows = [(i, 0, bags[i].total(), i, text) for i, text in enumerate(texts)]
+    schema = "doc_id long, variant long, size long, class_id long, text string"
+    crowd = frame(skewed_spark, rows, schema)
+    groups, unsettled = prefix_groups(crowd, NearSettings(shingle_words=1, tile_documents=16))
+    unsettled, buckets = {row.doc_id for row in unsettled.collect()}, [set() for _ in texts]
+    for row in groups.collect():
+        buckets[row.doc_id].add(row.bucket)
+    pairs = combinations(range(len(texts)), 2)
+    similar = [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8]
+    assert len(similar) > 100 and 0 < len(unsettled) < 150
+    assert all(buckets[a] & buckets[b] or {a, b} <= unsettled for a, b in similar)
+
+
+def test_shared_boilerplate_costs_linear_work_and_hides_no_link(spark, monkeypatch):
+    verify, n_rows = near_dedup._verified_links, Counter()
+
+    def counted(tiles, *others):
+        n_rows[n] += tiles.count()
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", counted)
+    for n in (200, 400):
+        rng, own = random.Random(n), [prose(10 + i, 30) for i in range(n)]
+        own += [edited(text, rng.randint(2, 4), rng) for text in own[::5]]
+        texts = [f"{prose(1, 124)} {text}" for text in own]
+        found = find_near_copies(documents(spark, texts), NearSettings(tile_documents=8))
+        assert tuples(found) == brute_force(enumerate(texts))
+    assert n_rows[400] < 2.2 * n_rows[200] and n_rows[400] < 32 * 400
+
+
+def test_settings_for_heavier_edits_find_them_and_nothing_else(spark):
+    rng = random.Random(3)
+    originals = [prose(seed, rng.randint(50, 400)) for seed in range(200)]
+    copies = [edited(text, len(text.split()) // 10, rng) for text in originals[:100]]
+    found = find_near_copies(documents(spark, originals + copies), NearSettings.for_edits(0.1))
+    assert [class_id for _, class_id, *_ in tuples(found)] == [*range(200), *range(100)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert tuples(find_near_copies(docs)) == brute_force(ODD_ROWS)
