@@ -7,8 +7,7 @@ copied passage thus get the same home, and stay together as one excerpt. Equal w
 excerpts with the same home, so shards made of whole homes miss no match. Colliding hashes only let
 a few more excerpts through.
 
-Anchors travel in packed arrays, at eight bytes each and once per block of documents. A passage that
-is everywhere therefore weighs on no task.
+Blocks of documents find out their anchors' homes through ``anchor_exchange``.
 """
 
 from __future__ import annotations
@@ -20,16 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import (
-    changes,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-    scramble,
-    stable_order,
-)
-from starcast.llm.batches import binaries, bytes_of
+from starcast.llm.anchor_exchange import MESSAGES, Hop, exchange, replies_in
+from starcast.llm.arrays import changes, offsets_of, owners_of, ranges, run_offsets, scramble
+from starcast.llm.batches import bytes_of
 from starcast.llm.tables import TEXT_KEY
 from starcast.session import shuffle_partitions
 
@@ -37,34 +29,30 @@ from starcast.session import shuffle_partitions
 STRETCH = 1024
 
 _WINDOWS_PER_PASS = 1 << 15
+_BYTES_PER_ANCHOR = 8
 
-# The last bit of ``home`` says whether the block alone has the anchor in several documents.
-_SIGHTING = np.dtype([("fingerprint", "u4"), ("home", "u4")])
-_REPLY = np.dtype([("index", "u4"), ("home", "u4")])
 
-
-def shared_excerpts(passages: DataFrame, window: int, anchor: int, block_bytes: int) -> DataFrame:
+def shared_excerpts(
+    passages: DataFrame, window: int, anchor: int, block_bytes: int, fan_out: int
+) -> DataFrame:
     """The parts of ``passages`` with an anchor of another document, each with its ``home``.
 
     Passages and excerpts both have a text's key, their ``start`` in it and their bytes as ``data``.
     """
     n_bytes = passages.agg(F.sum(F.length("data"))).first()[0] or 0
-    sighting_bytes = n_bytes * _SIGHTING.itemsize * 2 / (window - anchor + 2)
-    n_blocks = math.ceil(max(n_bytes, sighting_bytes) / block_bytes)
-    n_blocks = max(n_blocks, shuffle_partitions(passages.sparkSession))
+    anchor_bytes = n_bytes * _BYTES_PER_ANCHOR * 2 / (window - anchor + 2)
+    n_blocks = math.ceil(max(n_bytes, anchor_bytes) / block_bytes)
+    hop = Hop.first(max(n_blocks, shuffle_partitions(passages.sparkSession)), fan_out)
 
     def report(block: pa.Table) -> pa.Table:
-        return _Block(block, window, anchor).sightings(n_buckets=n_blocks)
+        return _Block(block, window, anchor).sightings(hop)
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _Block(block, window, anchor).excerpts(bytes_of(replies["homes"])[0].view(_REPLY))
+        return _Block(block, window, anchor).excerpts(replies_in(replies))
 
-    blocks = passages.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks)).groupBy("block")
-    replies = (
-        blocks.applyInArrow(report, "bucket bigint, sender bigint, first bigint, anchors binary")
-        .groupBy("bucket")
-        .applyInArrow(_choose_homes, "sender bigint, homes binary")
-    )
+    blocks = passages.withColumn("block", F.pmod(F.xxhash64("doc_id"), hop.n_nodes))
+    blocks = blocks.groupBy("block")
+    replies = exchange(blocks.applyInArrow(report, MESSAGES), hop)
     return blocks.cogroup(replies.groupBy("sender")).applyInArrow(
         cut, "doc_id bigint, variant bigint, start bigint, data binary, home bigint"
     )
@@ -115,23 +103,16 @@ class _Block:
     def _places_in_text(self, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return starts + (self._passages["start"].to_numpy() - self._offsets[:-1])[rows]
 
-    def sightings(self, n_buckets: int) -> pa.Table:
-        """The distinct anchors in order, packed into a row for each bucket of their hashes."""
+    def sightings(self, hop: Hop) -> pa.Table:
+        """The messages that report the distinct anchors, in order, each with its least draw."""
         doc_ids, firsts = self._passages["doc_id"].to_numpy(), self._groups[:-1]
         stretches = (self._places_in_text(self._starts, self._rows) // STRETCH).view(np.uint64)
         draws = (scramble(scramble(doc_ids)[self._rows] + stretches) >> 33).astype(np.uint32)
         another_doc = changes(doc_ids[self._rows[self._order]])
         another_doc[firsts] = False
-        packed = np.empty(len(firsts), _SIGHTING)
-        packed["fingerprint"] = self._distinct.astype(np.uint32)
-        packed["home"] = np.minimum.reduceat(draws[self._order], firsts) << 1
-        packed["home"] |= np.diff(offsets_of(another_doc)[self._groups]) > 0
-
-        buckets = ((self._distinct >> 32) * n_buckets >> 32).view(np.int64)
-        cuts = run_offsets(buckets)
-        sender = np.full(len(cuts) - 1, self._passages["block"][0].as_py())
-        columns = [buckets[cuts[:-1]], sender, cuts[:-1], binaries(packed, cuts)]
-        return pa.table(columns, ["bucket", "sender", "first", "anchors"])
+        homes = np.minimum.reduceat(draws[self._order], firsts) << 1
+        homes |= np.diff(offsets_of(another_doc)[self._groups]) > 0
+        return hop.send(self._passages["block"][0].as_py(), hop.keys(self._distinct), homes)
 
     def excerpts(self, replies: np.ndarray) -> pa.Table:
         """Join up the neighbouring runs whose anchors got the same home."""
@@ -151,24 +132,3 @@ class _Block:
         keys = self._passages.select(TEXT_KEY).take(rows).columns
         columns = [*keys, self._places_in_text(starts, rows), data, homes[firsts]]
         return pa.table(columns, [*TEXT_KEY, "start", "data", "home"])
-
-
-def _choose_homes(bucket: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors several documents have, and the homes of those."""
-    data, offsets = bytes_of(bucket["anchors"])
-    sightings, offsets = data.view(_SIGHTING), offsets // _SIGHTING.itemsize
-    order = stable_order(sightings["fingerprint"])
-    fresh = changes(sightings["fingerprint"][order])
-    alone = fresh & np.append(fresh[1:], True) & (sightings["home"][order] & 1 == 0)
-    shared = order[~alone]
-    groups = run_offsets(sightings["fingerprint"][shared])
-    homes = np.minimum.reduceat(sightings["home"][shared] >> 1, groups[:-1])
-
-    by_sender = stable_order(shared)
-    shared = shared[by_sender]
-    cuts = shared.searchsorted(offsets)
-    replies = np.empty(len(shared), _REPLY)
-    replies["home"] = np.repeat(homes, np.diff(groups))[by_sender]
-    replies["index"] = shared + np.repeat(bucket["first"].to_numpy() - offsets[:-1], np.diff(cuts))
-    table = pa.table({"sender": bucket["sender"], "homes": binaries(replies, cuts)})
-    return table.filter(np.diff(cuts) > 0)

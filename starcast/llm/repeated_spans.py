@@ -2,7 +2,7 @@
 
 Spark cuts the corpus into shards such that equal windows of bytes meet in one (``anchors``). Each
 shard's suffix array is built in external memory (``induced_sorting``), and decides every match
-between its distinct excerpts (``shard_matching``).
+between its excerpts (``shard_matching``).
 
 A passage with too many copies for one shard is split among several. Each then removes all but its
 own first copy, and what they have left goes through the same steps again.
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starcast.llm.anchors import shared_excerpts
 from starcast.llm.arrays import run_offsets
 from starcast.llm.batches import prepare_workers, whole_text
-from starcast.llm.shard_matching import VERDICTS, match_shard
+from starcast.llm.shard_matching import VERDICTS, Shard
 from starcast.llm.tables import TEXT_KEY, text_key, write_down
 from starcast.operators.skew import HotKeys
 from starcast.session import shuffle_partitions
@@ -42,6 +42,8 @@ class SpanSettings:
         anchor: The length of the substrings that route windows to shards; at least 8. Shorter ones
             are fewer, and longer ones repeat less often by chance.
         block_bytes: How much text a task scans for anchors at once.
+        fan_out: With how many others a block exchanges anchors directly. With more blocks than
+            this, anchors take several hops: two up to 64 TiB of text.
         shard_bytes: How much text a suffix array is meant to cover.
         memory_bytes: What each of a shard's queues and tapes may hold before it moves to disk.
     """
@@ -49,12 +51,15 @@ class SpanSettings:
     window: int = 50
     anchor: int = 32
     block_bytes: int = 4 << 20
+    fan_out: int = 4096
     shard_bytes: int = 2 << 20
     memory_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
         if min(self.window, self.anchor) < 8:
             raise ValueError("window and anchor must be at least 8 bytes")
+        if self.fan_out < 2:
+            raise ValueError("the fan-out must be at least 2")
 
 
 STANDARD_SPANS = SpanSettings()
@@ -95,8 +100,8 @@ def _repeated_spans(texts: DataFrame, settings: SpanSettings) -> DataFrame:
     passages = texts.where(f"doc_id IS NOT NULL AND length(data) >= {window}")
     passages, anchor = passages.withColumn("start", F.expr("0L")), min(settings.anchor, window)
     while True:
-        excerpts = write_down(shared_excerpts(passages, window, anchor, settings.block_bytes))
-        sharded = _deal(excerpts, settings.shard_bytes, may_split=len(found) < _MAX_SPLITS)
+        excerpts = shared_excerpts(passages, window, anchor, settings.block_bytes, settings.fan_out)
+        sharded = _deal(write_down(excerpts), settings.shard_bytes, len(found) < _MAX_SPLITS)
         verdicts = write_down(_match_in_shards(sharded, settings))
         found.append(verdicts.where("data IS NULL").drop("data"))
         # What is left shares a few anchors in many settings, so now each window is its own anchor.
@@ -127,7 +132,7 @@ def _match_in_shards(excerpts: DataFrame, settings: SpanSettings) -> DataFrame:
             for start, end in pairwise(run_offsets(batch["shard"].to_numpy()))
         )
         for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
-            yield from match_shard(shard, settings.window, settings.memory_bytes)
+            yield from Shard(shard, settings.window, settings.memory_bytes).verdicts()
 
     n_tasks = shuffle_partitions(excerpts.sparkSession)
     return (

@@ -28,40 +28,10 @@ _CHUNK_BYTES = 1 << 20
 _EXCERPTS_PER_BATCH = 1024
 
 _EXCERPT = np.dtype([("doc_id", "i8"), ("variant", "i8"), ("start", "i8"), ("split", "i8")])
-_SPAN = np.dtype([(name, "i8") for name in VERDICTS.names[:-1]])
 _KEY = np.dtype([("key", "i8")])
 _UNDECIDED, _REPEATED = 1, 2
 
 
-def match_shard(
-    batches: Iterable[pa.RecordBatch], window: int, memory_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """The ``Shard.verdicts`` on excerpts that come in the order of their ids.
-
-    Identical excerpts are combined first, as far as memory allows, and only the earliest is sorted.
-    """
-    copies = Tape(_SPAN, memory_bytes)
-
-    def distinct() -> Iterator[pa.RecordBatch]:
-        earliest: dict[bytes, int] = {}
-        held_bytes = 0
-        for batch in batches:
-            doc_ids, variants, starts = (batch[name].to_numpy() for name in _SPAN.names[:3])
-            texts = batch["data"].to_pylist()
-            is_copy = doc_ids > list(map(earliest.setdefault, texts, doc_ids.tolist()))
-            spans = [doc_ids, variants, starts, starts + list(map(len, texts))]
-            copies.append(np.rec.fromarrays(spans, dtype=_SPAN)[is_copy])
-            yield batch.filter(~is_copy)
-            if (held_bytes := held_bytes + batch.nbytes) > memory_bytes:
-                earliest, held_bytes = {}, 0
-
-    yield from Shard(distinct(), window, memory_bytes).verdicts()
-    spans = copies.finish()
-    for part in np.array_split(spans, len(spans) // _EXCERPTS_PER_BATCH + 1):
-        columns = [*(part[name] for name in _SPAN.names), [None] * len(part)]
-        yield pa.record_batch(columns, schema=VERDICTS)
-
-
 class Shard:
     """Excerpts end to end in the order of their ids, on disk if they don't fit in memory."""
 

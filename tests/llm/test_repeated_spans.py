@@ -7,7 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from starcast.llm import queries
+from starcast.llm.anchor_exchange import Hop
 from starcast.llm.repeated_spans import SpanSettings, remove_repeated_spans
 from starcast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
@@ -50,6 +54,23 @@ def test_a_passage_in_most_documents_is_split_among_shards_on_disk(skewed_spark)
     assert found(documents(skewed_spark, texts), tiny) == Counter(brute_force(enumerate(texts), 20))
 
 
+def test_anchors_that_take_three_hops_find_the_same_spans(spark):
+    rng, passages = random.Random(1), [prose(seed, 15) for seed in range(30)]
+    texts = [prose(100 + i, 9) + rng.choice(passages) + passages[0] * (i % 2) for i in range(90)]
+    three_hops = SpanSettings(block_bytes=800, fan_out=3)
+    assert 9 < sum(map(len, texts)) / three_hops.block_bytes < 25
+    assert found(documents(spark, texts), three_hops) == Counter(brute_force(enumerate(texts)))
+
+
+@pytest.mark.parametrize("n_blocks", [1, 4096, 4097, 10**6, 25 * 10**6])
+def test_a_block_sends_a_bounded_number_of_rows_at_any_size(n_blocks):
+    hashes = np.arange(1 << 16, dtype=np.uint64) << 48 | (1 << 48) - 1
+    hop = Hop.first(n_blocks, 4096)
+    sent = hop.send(n_blocks - 1, hop.keys(hashes), np.zeros(len(hashes), np.uint32))
+    assert len(sent) == hop.fan_out <= 4096 and n_blocks <= hop.n_nodes <= 1.05 * n_blocks
+    assert all(0 <= node < hop.n_nodes for node in sent["receiver"].to_pylist())
+
+
 def test_an_empty_table(spark):
     assert not found(odd_documents(spark, []))
 
