@@ -3,7 +3,8 @@
 A source that must give 2.3 times its words gives every document twice for certain. The other 0.3
 is a sample without replacement, whose size is fixed in words. Documents are ranked by their random
 odds ``u / (1 - u)`` over their inclusion odds, and taken from the lowest up until the sample has
-that size. All that comes of this is one cutoff per source, so texts never need to be shuffled.
+that size. All that comes of this is one cutoff per source, so texts needn't be shuffled, but to
+number any repeated rows.
 """
 
 from __future__ import annotations
@@ -14,13 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.tables import never_null, write_down
+from starcast.llm.tables import Repeats, never_null, write_down
 from starcast.operators.ranking import number_in_slices
 from starcast.operators.skew import HotKeys
 
 # Ranks are logarithms in these units. One unit holds about 1/65,536 of a source's rows at most.
 _UNITS_PER_LOG = 1 << 14
 
+# The order in which rows with the same id and text get their draws.
+_REPEATS_ORDER = ("key", "log_odds")
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -55,32 +59,39 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = STANDARD
     The words taken from a source miss its target by half a document at most.
 
     A null source is a source like any other. A null or empty text has no words and gets only the
-    certain copies, and texts of any length are counted whole. Rows with the same id, null or not,
-    and text share one draw. Other columns are ignored, and an empty table gives no rows.
+    certain copies, and texts of any length are counted whole. Every row has its own draw, also if
+    it is repeated or has no id. Other columns are ignored, and an empty table gives no rows.
     """
-    draws = write_down(_draws(docs, settings).drop("row"))
+    measured = write_down(_measured(docs, settings).drop("row"))
+    draws = _ranked(Repeats.find(measured, "lot").number(measured, _REPEATS_ORDER, "repeat"))
     planned = _with_copies(draws, _quotas(draws, weights, settings))
     return planned.select("doc_id", "size", "source_size", "target", "copies", "source")
 
 
 def mix(docs: DataFrame, weights: Weights, settings: MixSettings = STANDARD_MIX) -> DataFrame:
     """Each row of ``docs`` as often as ``plan_mix`` says, with all its columns unchanged."""
-    draws = _draws(docs, settings)
-    quotas = _quotas(write_down(draws.select("key", "size", "rank")), weights, settings)
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return _with_copies(draws, quotas).select("row", repeats).select("row.*")
+    whole = _measured(docs, settings)
+    measured = write_down(whole.select("key", "size", "log_odds", "lot"))
+    repeats = Repeats.find(measured, "lot")
+    quotas = _quotas(_ranked(repeats.number(measured, _REPEATS_ORDER, "repeat")), weights, settings)
+    order = [*_REPEATS_ORDER, F.xxhash64(F.col("row").cast("string"))]
+    planned = _with_copies(_ranked(repeats.number(whole, order, "repeat")), quotas)
+    return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
-def _draws(docs: DataFrame, settings: MixSettings) -> DataFrame:
+def _measured(docs: DataFrame, settings: MixSettings) -> DataFrame:
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    noise = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
-    drawn = docs.select(
+    return docs.select(
         *("doc_id", "source", never_null("source").alias("key"), F.struct("*").alias("row")),
         size.cast("bigint").alias("size"),
-        ((F.shiftrightunsigned(noise, 12) + 0.5) / 2**52).alias("u"),
-    )
-    rank = f"(ln(u / (1 - u)) - ln({settings.inclusion_odds})) * {_UNITS_PER_LOG}"
-    return drawn.withColumn("rank", F.expr(rank)).drop("u")
+        F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("lot"),
+    ).withColumn("log_odds", F.expr(f"ln({settings.inclusion_odds})"))
+
+
+def _ranked(numbered: DataFrame) -> DataFrame:
+    noise = F.expr("if(repeat = 0, lot, xxhash64(lot, repeat))")
+    u = (F.shiftrightunsigned(noise, 12) + 0.5) / 2**52
+    return numbered.withColumn("rank", (F.ln(u / (1 - u)) - F.col("log_odds")) * _UNITS_PER_LOG)
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import whole_text
+from starcast.operators.ranking import number_rows
+from starcast.operators.skew import HotKeys
 from starcast.sources.scratch import IterationState, materialize
 
 # Identifies a text even where several rows share an id.
@@ -14,6 +22,11 @@ TEXT_KEY = ["doc_id", "variant"]
 # Shuffle files may be as large as the corpus, and once a step is written nothing needs them.
 _CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, the number of steps that are being written, and its setting before the first.
+_n_writing: Counter[SparkSession] = Counter()
+_own_setting: dict[SparkSession, str] = {}
+_writers_lock = threading.Lock()
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of a corpus folder, which holds ``NAME.parquet`` as a file or a folder."""
@@ -45,10 +58,43 @@ def write_down(df: DataFrame, state: IterationState | None = None) -> DataFrame:
 
     With a ``state``, the table takes the place of that one's previous table.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_CLEAN_UP_SHUFFLES)
-    conf.set(_CLEAN_UP_SHUFFLES, "true")
-    try:
+    with _cleaning_up_shuffles(df.sparkSession):
         return state.advance(df) if state else materialize(df)
+
+
+@contextmanager
+def _cleaning_up_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark only has this setting per session. Of several threads, the last one restores it."""
+    with _writers_lock:
+        _own_setting.setdefault(spark, spark.conf.get(_CLEAN_UP_SHUFFLES))
+        _n_writing[spark] += 1
+        spark.conf.set(_CLEAN_UP_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(_CLEAN_UP_SHUFFLES, before)
+        with _writers_lock:
+            _n_writing[spark] -= 1
+            if not _n_writing[spark]:
+                del _n_writing[spark]
+                spark.conf.set(_CLEAN_UP_SHUFFLES, _own_setting.pop(spark))
+
+
+@dataclass(frozen=True)
+class Repeats:
+    """Tells apart the rows that share a key. If no two do, that takes no shuffle of whole rows."""
+
+    key: str
+    hot: HotKeys | None
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> Repeats:
+        """Count the rows of each value of a column without nulls."""
+        counts = write_down(rows.groupBy(key).count().where("count > 1"))
+        return cls(key, None if counts.isEmpty() else HotKeys.from_counts(counts, key, "count"))
+
+    def number(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+        """Number each key's rows from 0. They must be those counted, with whatever columns."""
+        if self.hot is None:
+            return rows.withColumn(name, F.lit(0).cast("bigint"))
+        numbered = number_rows(rows, [self.key], order, name, self.hot)
+        return numbered.withColumn(name, F.col(name) - 1)

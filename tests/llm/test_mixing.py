@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import pytest
 
 from starcast.llm import queries
 from starcast.llm.mixing import MixSettings, mix, plan_mix
+from starcast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_ROWS, odd_documents
 from tests.support import table_of, tuples
 
@@ -23,7 +25,7 @@ def expected_targets(sizes):
     return targets | {source: left * w / weights.total() for source, w in weights.items()}
 
 
-def check_plan(rows, tolerance):
+def check_plan(rows):
     by_source = {row.source: [r for r in rows if r.source == row.source] for row in rows}
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in expected_targets(sizes).items():
@@ -31,13 +33,36 @@ def check_plan(rows, tolerance):
         assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in own)
         assert all(rate - 1 < row.copies < rate + 1 and row.copies <= 3 for row in own)
         taken = sum(row.copies * row.size for row in own)
-        assert abs(taken - target) <= tolerance * max(row.size for row in own)
+        assert abs(taken - target) <= max(row.size for row in own) / 2
 
 
 def test_the_sample_comes_within_half_a_document_of_each_target(spark, medium_dir):
     rows = queries.source_mix(spark, medium_dir).collect()
     assert len(rows) == 1000 and all(row.taken == row.copies * row.size for row in rows)
-    check_plan(rows, 0.5)
+    check_plan(rows)
+
+
+def test_the_chosen_documents_are_the_first_of_a_full_sort(spark, medium_dir):
+    docs = read_corpus_table(spark, medium_dir)
+    lots = docs.selectExpr("doc_id", "xxhash64(0, doc_id, text) AS lot")
+    rows = queries.source_mix(spark, medium_dir).join(lots, "doc_id").collect()
+
+    def pareto_rank(row):
+        u = ((row.lot % 2**64 >> 12) + 0.5) / 2**52
+        return u / (1 - u) / math.log1p(row.size)
+
+    for source in {row.source for row in rows}:
+        own = sorted((row for row in rows if row.source == source), key=pareto_rank)
+        certain, wanted = divmod(own[0].target, own[0].source_size)
+        misses = [abs(n - wanted) for n in accumulate((row.size for row in own), initial=0)]
+        n_chosen = misses.index(min(misses))
+        assert [row.copies - certain for row in own] == [i < n_chosen for i in range(len(own))]
+
+
+def test_each_of_many_repeated_rows_has_its_own_draw(any_spark):
+    docs = odd_documents(any_spark, [(1, "x y", str(i % 2), "a", 3) for i in range(200)])
+    mixed = mix(docs.repartition(3), {"a": 1.0}, MixSettings(share=0.3))
+    assert mixed.count() == 60
 
 
 def test_odd_rows_and_sources_at_their_limit(skewed_spark):
@@ -46,7 +71,7 @@ def test_odd_rows_and_sources_at_their_limit(skewed_spark):
     sizes = [len((row.text or "").split()) for row in docs.collect()]
     assert sorted(row.size for row in plan) == sorted(sizes)
     assert any(row.copies == 3 for row in plan)
-    check_plan(plan, 1)
+    check_plan(plan)
     mixed = tuples(mix(docs.repartition(3), (1, 2, 3)))
     assert set(mixed) <= set(tuples(docs))
     planned = [row.doc_id for row in plan for _ in range(row.copies)]
