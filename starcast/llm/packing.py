@@ -3,25 +3,27 @@
 Best-fit decreasing only ever looks at a piece's length, so it can be planned on the histogram of
 lengths (Krell and others, 2021). The plan's size depends on the sequence length and not on the
 corpus. Each piece then finds its planned slot from its rank among the pieces of its length.
+
+Copies of a document have pieces of equal lengths, which best fit would put side by side. So pieces
+may be packed in *layers*: all first copies, then all second ones, and so on.
 """
 
 from __future__ import annotations
 
 import math
-import os
-from collections.abc import Mapping
-from pathlib import Path
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import offsets_of, ranges
 from starcast.llm.batches import binaries, over_texts, whole_text
-from starcast.llm.tables import write_down
-from starcast.llm.tokens import tokenizer_for
+from starcast.llm.tables import Repeats, never_null, write_down
+from starcast.llm.tokens import read_definition, tokenizer_for
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
@@ -29,6 +31,9 @@ END_OF_DOCUMENT = 2
 _PIECE = pa.struct({"start": pa.int64(), "ids": pa.binary()})
 _SLICE_BYTES = 2 << 20
 
+# Pieces that agree in these can take each other's slots.
+_KIND = ["layer", "length"]
+
 
 class SlotRun(NamedTuple):
     """Slots for consecutive ranks of one length: a few in each of some consecutive sequences."""
@@ -41,13 +46,23 @@ class SlotRun(NamedTuple):
     first_offset: int
 
 
+def number_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a ``copy`` number that counts the rows of each id from 0.
+
+    Rows without an id count together. Other columns are ignored, and an empty table gives no rows.
+    """
+    keyed = docs.select("doc_id", "text", never_null("doc_id").alias("id"))
+    return Repeats.find(keyed, "id").number(keyed, [F.xxhash64("text")], "copy").drop("id")
+
+
 def cut_into_pieces(
     docs: DataFrame,
     tokenizer_file: str | None = None,
     capacity: int = CAPACITY,
     end_id: int = END_OF_DOCUMENT,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """A row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
+    """A row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` and any ``carried``.
 
     A document is its text's tokens and then ``end_id``. Only one that exceeds the capacity is cut,
     into full pieces of which the first may be shorter. ``ids`` are little-endian 32-bit integers.
@@ -57,8 +72,7 @@ def cut_into_pieces(
     Every row is a document, also if it is repeated or has no id. Other columns are ignored, and an
     empty table gives no rows.
     """
-    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def cut(texts: pa.Array) -> pa.Array:
         ids, offsets = tokenizer_for(definition.value).encode(texts)
@@ -71,12 +85,14 @@ def cut_into_pieces(
         return pa.ListArray.from_arrays(offsets_of(n_pieces), pieces)
 
     pieces = over_texts(whole_text(), cut, pa.list_(_PIECE), _SLICE_BYTES)
-    return docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "cut")).selectExpr(
-        "doc_id", "piece", "cut.start", "length(cut.ids) DIV 4 AS length", "cut.ids"
-    )
+    rows = docs.select("doc_id", *carried, F.posexplode_outer(pieces).alias("piece", "cut"))
+    length = F.expr("length(cut.ids) DIV 4 AS length")
+    return rows.select("doc_id", "piece", "cut.start", length, "cut.ids", *carried)
 
 
-def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[SlotRun]:
+def plan_slots(
+    histogram: Mapping[int, int], capacity: int = CAPACITY, first_sequence: int = 0
+) -> list[SlotRun]:
     """Best-fit decreasing over the number of pieces of each length.
 
     Sequences with the same content are one range of numbers. Each length adds at most two ranges
@@ -85,7 +101,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[S
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
     ranges_by_room: list[list[range]] = [[] for _ in range(capacity)]
-    runs, n_sequences = [], 0
+    runs, n_sequences = [], first_sequence
     for length, count in sorted(histogram.items(), reverse=True):
         placed, room = 0, length
         while left := count - placed:
@@ -108,19 +124,35 @@ def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[S
     return runs
 
 
-def assign_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def assign_slots(pieces: DataFrame, capacity: int = CAPACITY, n_layers: int = 1) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have ``doc_id``, ``piece`` and ``length``.
 
     Each sequence is filled from offset 0 without gaps. Every row gets its own slot, also if it is
     repeated, and reruns agree. Other columns are kept, but for any with those two names.
+
+    With several layers, rows need a ``copy`` number, by which they are dealt to the layers in turn.
+    Each layer has its own range of sequences, so up to that many copies never share one.
     """
     pieces = write_down(pieces.drop("sequence_id", "offset"))
-    histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
-    plan = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(SlotRun._fields))
-    runs = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), SlotRun._fields))
+    copy = F.coalesce("copy", F.lit(0)) if n_layers > 1 else F.lit(0)
+    layered = pieces.select(
+        *("doc_id", copy.alias("copy"), "piece", "length", F.struct("*").alias("row")),
+        F.pmod(copy, n_layers).cast("int").alias("layer"),
+    )
+    histograms: list[dict[int, int]] = [{} for _ in range(n_layers)]
+    for layer, length, n in layered.groupBy(_KIND).count().take(n_layers * capacity + 1):
+        histograms[layer][length] = n
+
+    plan, n_sequences = [], 0
+    for layer, histogram in enumerate(histograms):
+        for run in plan_slots(histogram, capacity, n_sequences):
+            plan.append((layer, *run))
+            n_sequences = max(n_sequences, run.first_sequence + run.n_slots // run.per_sequence)
+    names = "layer", *SlotRun._fields
+    runs = pa.table(list(np.array(plan, np.int64).reshape(-1, len(names)).T), names)
     return (
-        _rank_within_length(pieces, histogram)
-        .join(F.broadcast(runs), "length")
+        _rank_within_length(layered, _slice_counts(histograms))
+        .join(F.broadcast(pieces.sparkSession.createDataFrame(runs)), _KIND)
         .where("rank >= first_rank AND rank < first_rank + n_slots")
         .selectExpr(
             "row.*",
@@ -130,20 +162,22 @@ def assign_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number each length's pieces from 0. Its ``n`` pieces are ranked in ``sqrt(n)`` slices."""
-    lengths = range(max(histogram, default=0) + 1)
-    n_slices = ", ".join(str(math.isqrt(histogram.get(length, 1))) for length in lengths)
-    sliced = pieces.selectExpr(
-        *("length", "doc_id", "piece", "struct(*) AS row"),
-        f"pmod(xxhash64(doc_id, piece), array({n_slices})[int(length)]) AS slice",
-    )
-    up_to_slice = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
-    sizes = sliced.groupBy("length", "slice").count()
-    starts = sizes.select("length", "slice", (up_to_slice - F.col("count")).alias("first"))
-    in_slice = Window.partitionBy("length", "slice").orderBy("doc_id", "piece")
-    rank = F.col("first") + F.row_number().over(in_slice) - 1
-    return sliced.join(starts, ["length", "slice"]).select("row", "length", rank.alias("rank"))
+def _slice_counts(histograms: Sequence[Mapping[int, int]]) -> Column:
+    """The ``n`` pieces of a length are ranked in ``sqrt(n)`` slices."""
+    counts = sum(map(Counter, histograms), Counter())
+    roots = (math.isqrt(counts.get(length, 1)) for length in range(max(counts, default=0) + 1))
+    return F.expr(f"array({', '.join(map(str, roots))})[int(length)]")
+
+
+def _rank_within_length(pieces: DataFrame, n_slices: Column) -> DataFrame:
+    """Number the pieces of each layer and length from 0."""
+    key, slice_key = ["doc_id", "piece", "copy"], [*_KIND, "slice"]
+    sliced = pieces.withColumn("slice", F.pmod(F.xxhash64(*key), n_slices))
+    up_to_slice = F.sum("count").over(Window.partitionBy(_KIND).orderBy("slice"))
+    sizes = sliced.groupBy(slice_key).count()
+    starts = sizes.select(*slice_key, (up_to_slice - F.col("count")).alias("first"))
+    rank = F.col("first") + F.row_number().over(Window.partitionBy(slice_key).orderBy(key)) - 1
+    return sliced.join(starts, slice_key).select("row", *_KIND, rank.alias("rank"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 import string
 from functools import lru_cache
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -139,3 +140,9 @@ def _byte_classes(tokenizer: Tokenizer) -> bytes:
         classes[list(string.ascii_letters.encode())] |= _LETTER
         classes[list(set(string.punctuation.encode()) - set(reserved))] |= _MARK
     return classes.tobytes()
+
+
+def read_definition(tokenizer_file: str | None = None) -> str:
+    """A tokenizer's JSON, by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
+    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return path.read_text(encoding="utf-8")

@@ -13,10 +13,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starcast.llm import queries
-from starcast.llm.packing import assemble_sequences, assign_slots, cut_into_pieces, plan_slots
+from starcast.llm.packing import (
+    assemble_sequences,
+    assign_slots,
+    cut_into_pieces,
+    number_copies,
+    plan_slots,
+)
 from starcast.llm.tables import read_corpus_table
 from starcast.llm.tokens import WordTokenizer
 from tests.llm.corpus import ODD_ROWS, odd_documents
@@ -100,6 +107,17 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     assert all(len(row.ids) == 4 * sum(row.lengths) <= 4096 for row in sequences.values())
 
 
+def test_copies_are_numbered_and_packed_in_layers(skewed_spark):
+    rows = [row for row in ODD_ROWS if row[0] not in (4, -8)] + [(10, "again", "", "", 0)] * 40
+    copies = number_copies(odd_documents(skewed_spark, rows).withColumn("copy", F.lit("extra")))
+    placed = assign_slots(cut_into_pieces(copies, carried=["copy"]), n_layers=3).collect()
+    times = Counter(row[0] for row in rows)
+    expected = Counter((doc_id, copy) for doc_id, n in times.items() for copy in range(n))
+    assert Counter((row.doc_id, row.copy) for row in placed) == expected
+    loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in placed)
+    assert len({(row.sequence_id, row.copy % 3) for row in placed}) == len(loads)
+
+
 def test_an_empty_table(spark):
     assert assign_slots(cut_into_pieces(odd_documents(spark, []))).collect() == []
 
