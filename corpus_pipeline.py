@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.exact_dedup import drop_exact_copies
-from starcast.llm.mixing import mix
+from starcast.llm.mixing import STANDARD_MIX, mix
 from starcast.llm.near_dedup import drop_near_copies
-from starcast.llm.packing import assemble_sequences, assign_slots, cut_into_pieces
+from starcast.llm.packing import assemble_sequences, assign_slots, cut_into_pieces, number_copies
 from starcast.llm.queries import LEAST_QUALITY, SOURCE_WEIGHTS, fit_quality_model
 from starcast.llm.tables import read_corpus_table, write_down
 from starcast.session import build_session
@@ -45,10 +45,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of each row of the mix, with its token ids and its place in a sequence."""
-    pieces = cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
-    return assign_slots(pieces).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    """A row per ``doc_id``, ``copy`` and ``piece``, with its token ids and its place in a sequence.
+
+    Second and third copies come after all first ones, like further epochs.
+    """
+    pieces = cut_into_pieces(number_copies(docs), carried=["copy"])
+    placed = assign_slots(pieces, n_layers=STANDARD_MIX.max_copies)
+    return placed.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "copy", "ids"
     )
 
 
@@ -77,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish(spark: SparkSession, data_dir: str, output_dir: str) -> Store:
     """Run all stages, and publish the packed ``sequences`` together with an index of ``pieces``.
 
-    The index tells where each document's tokens went. A rerun replaces both or neither.
+    The index tells where each copy of each document went. A rerun replaces both or neither.
     """
     store = Store(spark, output_dir)
     with scratch_scope(), store.commit() as commit:
