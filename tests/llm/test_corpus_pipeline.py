@@ -35,6 +35,13 @@ def test_the_stages_on_the_sample(spark, small_dir):
     assert Counter((*row[:4], row.ids) for row in pieces) == Counter(expected_pieces(mixed))
     assert gapless_loads((row.sequence_id, row.offset, row.length) for row in pieces)[-1] <= 1024
 
+    assert len({(row.doc_id, row.copy, row.piece) for row in pieces}) == len(pieces)
+    times = Counter(row.doc_id for row in mixed)
+    expected = {(doc_id, copy) for doc_id, n in times.items() for copy in range(n)}
+    assert {(row.doc_id, row.copy) for row in pieces} == expected
+    sequence_ids, copies = zip(*sorted({(row.sequence_id, row.copy) for row in pieces}))
+    assert list(sequence_ids) == list(range(len(copies))) and list(copies) == sorted(copies)
+
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_the_whole_run(spark, tmp_path, rows):
