@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
@@ -41,7 +41,7 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, _STANDARD_BATCH_BYTES)
 
 
-def whole_text(column: str = "text") -> Column:
+def whole_text(column: Column | str = "text") -> Column:
     """A text column with null as empty, and any invalid UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
@@ -54,20 +54,29 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def over_texts(
-    text: Column, work: Callable[[pa.Array], Any], returns: pa.DataType, size: int = SLICE_BYTES
+    text: Column,
+    work: Callable[..., Any],
+    returns: pa.DataType,
+    size: int = SLICE_BYTES,
+    beside: Sequence[Column] = (),
 ) -> Column:
-    """A column that ``work`` computes from slices of the texts, with one value for each text."""
+    """A column that ``work`` computes from slices of the texts, with one value for each text.
+
+    The same rows of any columns ``beside`` the texts are its further arguments.
+    """
     prepare_workers(SparkSession.active())
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(texts, size):
-            parts.append(pa.array(work(part), returns))
+    def run(*columns: pa.Array) -> pa.Array:
+        parts, done = [], 0
+        for part in slices(columns[0], size):
+            others = (column.slice(done, len(part)) for column in columns[1:])
+            parts.append(pa.array(work(part, *others), returns))
+            done += len(part)
             # Workers live long, and Arrow would keep all the memory that they ever needed.
             pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, returns).combine_chunks()
 
-    return F.arrow_udf(run, from_arrow_type(returns))(text)
+    return F.arrow_udf(run, from_arrow_type(returns))(text, *beside)
 
 
 def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from starcast.llm.packing import assign_slots, cut_into_pieces
 from starcast.llm.pseudonyms import pseudonymize
 from starcast.llm.quality import QualityModel
 from starcast.llm.repeated_spans import remove_repeated_spans
+from starcast.llm.secret_examples import starter_forest
+from starcast.llm.secret_scan import SecretForest, redact_secrets
 from starcast.llm.tables import read_corpus_table
 
 # Spark hides settings with "secret" in their name from its logs.
@@ -36,8 +40,10 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     Set ``spark.starcast.pseudonymSecret`` for real data. Without it a published key is used, with
     which anybody can reverse the pseudonyms.
     """
-    key = spark.conf.get(PSEUDONYM_KEY, _DEMONSTRATION_KEY).encode()
-    replaced = pseudonymize(read_corpus_table(spark, data_dir), key)
+    key = spark.conf.get(PSEUDONYM_KEY, _DEMONSTRATION_KEY)
+    if key == _DEMONSTRATION_KEY:
+        warnings.warn(f"{PSEUDONYM_KEY} isn't set: anybody can reverse the result", stacklevel=2)
+    replaced = pseudonymize(read_corpus_table(spark, data_dir), key.encode())
     return replaced.select("doc_id", "text", F.size("pseudonyms").alias("n_replaced"), "pseudonyms")
 
 
@@ -96,6 +102,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_slots(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def secret_findings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every document with its secrets masked, their number and their places.
+
+    The forest is the one saved in ``model_dir``, or else the starter forest. Neither depends on the
+    documents, so each is judged the same in any table. ``redact_secrets`` says how odd rows fare.
+    """
+    forest = SecretForest.load(spark, model_dir) if model_dir else starter_forest(spark)
+    redacted = redact_secrets(read_corpus_table(spark, data_dir), forest)
+    return redacted.select("doc_id", "text", F.size("secrets").alias("n_secrets"), "secrets")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     return remove_repeated_spans(read_corpus_table(spark, data_dir)).selectExpr(

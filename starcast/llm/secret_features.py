@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate, pairwise, product
+import json
+import re
+import string
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,61 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import Words, prepare_workers, slices, whole_text
+from starcast.llm.arrays import owners_of
+from starcast.llm.batches import Words, bytes_of, prepare_workers, slices, whole_text
 from starcast.llm.tables import write_down
+from starcast.llm.tokens import read_definition
 
 # Shorter words turn up in random strings by chance.
 _WORD_LENGTHS = range(4, 13)
 
-# Small letters, capitals, digits and all other characters.
-_CLASSES = "aA0-"
-_HEXADECIMAL = frozenset("0123456789abcdefABCDEF")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_START = re.compile(r"\A(?:[A-Za-z]{2}[-_]|\W|.{4})")
+
+# The places that a candidate's clues come from.
+CLUE_KINDS = ("name", "near", "signs", "start", "value", "path")
+
+
+def _numbered_bytes(groups: Iterable[str]) -> np.ndarray:
+    """For each byte the number of its group, from 1, or 0 if it is in none."""
+    numbers = np.zeros(256, np.int64)
+    for number, characters in enumerate(groups, 1):
+        numbers[list(characters.encode())] = number
+    return numbers
+
+
+_LETTER = _numbered_bytes(letter + letter.upper() for letter in string.ascii_lowercase)
+_CLASS = _numbered_bytes([string.ascii_lowercase, string.ascii_uppercase, string.digits])
+_FLAVOUR = _numbered_bytes([string.hexdigits, "_", "-", ".", "/", "+=", "()[]{}<>", "!@#$%^&*?"])
+
+
+class Dictionary:
+    """Words of 4 to 12 small ASCII letters, each also as a number with five bits to a letter."""
+
+    def __init__(self, words: Iterable[str]):
+        self.words = frozenset(word for word in words if re.fullmatch("[a-z]{4,12}", word))
+        padded = "".join(word.rjust(_WORD_LENGTHS[-1]) for word in ("", *self.words)).encode()
+        letters = _LETTER[np.frombuffer(padded, np.uint8)].reshape(-1, _WORD_LENGTHS[-1])
+        self._codes = np.sort(letters @ 32 ** np.arange(_WORD_LENGTHS[-1])[::-1])
+
+    def covers(self, data: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Whether each byte of some values lies in a word of its value, whatever the case."""
+        letters, reach = np.append(_LETTER[data], 0), np.zeros(len(data), np.int64)
+        owners, starts, codes = np.append(owners, -1), np.arange(len(data)), np.zeros_like(reach)
+        for length in range(1, _WORD_LENGTHS.stop):
+            last = starts + length - 1
+            goes_on = (letters[last] > 0) & (owners[last] == owners[starts])
+            starts, codes = starts[goes_on], (codes << 5 | letters[last])[goes_on]
+            if length in _WORD_LENGTHS:
+                found = starts[self._codes[self._codes.searchsorted(codes, "right") - 1] == codes]
+                reach[found] = found + length
+        return np.maximum.accumulate(reach) > np.arange(len(data))
+
+
+def vocabulary_words(tokenizer_file: str | None = None) -> frozenset[str]:
+    """The words of 4 to 12 small letters that a byte-level tokenizer has as single tokens."""
+    tokens = json.loads(read_definition(tokenizer_file))["model"]["vocab"]
+    return frozenset(token[1:] for token in tokens if re.fullmatch("Ġ[a-z]{4,12}", token))
 
 
 def common_words(docs: DataFrame, n_words: int = 20_000) -> frozenset[str]:
@@ -53,31 +100,49 @@ def _word_counts(texts: pa.Array) -> pa.Table:
     return pa.table({"word": words.vocabulary, "n": counts}).filter(usable)
 
 
-def dictionary_coverage(value: str, dictionary: frozenset[str]) -> float:
-    """The share of a value's characters that lie in some word of the dictionary."""
-    value, covered, reached = value.lower(), 0, 0
-    for start in range(len(value)):
-        fitting = (start + n for n in _WORD_LENGTHS if value[start : start + n] in dictionary)
-        reached = max(reached, max(fitting, default=0))
-        covered += start < reached
-    return covered / max(len(value), 1)
-
-
-def value_features(value: str, dictionary: frozenset[str]) -> list[float]:
-    """Length, entropy, dictionary coverage, and the shares of character classes and transitions."""
-    n = max(len(value), 1)
-    classes = [
-        "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in value
-    ]
-    shares, transitions = Counter(classes), Counter(pairwise(classes))
-    steps = Counter(ord(after) - ord(before) for before, after in pairwise(value))
-    return [
-        len(value),
-        -sum(count / n * math.log2(count / n) for count in Counter(value).values()),
-        dictionary_coverage(value, dictionary),
-        sum(character in _HEXADECIMAL for character in value) / n,
-        steps[0] / n,
-        steps[1] / n,
-        *(shares[kind] / n for kind in _CLASSES),
-        *(transitions[pair] / n for pair in product(_CLASSES, repeat=2)),
-    ]
+def value_features(values: pa.Array, dictionary: Dictionary) -> np.ndarray:
+    """A row per value: its length in bytes, entropy and dictionary coverage, and then shares.
+
+    Those are of character classes, of transitions between classes, and of characters that repeat
+    or count on from the one before.
+    """
+    data, offsets = bytes_of(values)
+    lengths = np.diff(offsets)
+    owners, classes = owners_of(lengths), _CLASS[data]
+    follows = np.flatnonzero(owners[1:] == owners[:-1]) + 1
+
+    def shares(codes: np.ndarray, n_codes: int, of: np.ndarray = owners) -> np.ndarray:
+        counts = np.bincount(of * n_codes + codes, minlength=len(values) * n_codes)
+        return counts.reshape(-1, n_codes) / np.maximum(lengths, 1)[:, None]
+
+    of_bytes, steps = shares(data, 256), np.minimum(data[follows] - data[follows - 1], 2)
+    return np.column_stack(
+        [
+            lengths,
+            -(of_bytes * np.log2(np.where(of_bytes > 0, of_bytes, 1))).sum(axis=1).round(9),
+            shares(dictionary.covers(data, owners), 2)[:, 1],
+            shares(classes, 4),
+            shares(_FLAVOUR[data], _FLAVOUR.max() + 1)[:, 1:],
+            shares(4 * classes[follows - 1] + classes[follows], 16, owners[follows]),
+            shares(steps, 3, owners[follows])[:, :2],
+        ]
+    )
+
+
+def clues(value: str, before: str, after: str, path: str, dictionary: Dictionary) -> list[str]:
+    """The words around and in a candidate, each as ``kind:word``.
+
+    The ``name`` is the last word before it. That, three more before and two after it are ``near``.
+    ``signs`` are the punctuation on its two sides. Of the ``value`` itself only dictionary words
+    count, and the few characters at its ``start``.
+    """
+    leading = _WORD.findall(before)
+    found = (
+        leading[-1:],
+        leading[-4:] + _WORD.findall(after)[:2],
+        [before.rstrip(" \"'")[-1:].strip(string.ascii_letters) + "_", "_" + after[:1]],
+        _START.findall(value),
+        dictionary.words.intersection(map(str.lower, _WORD.findall(value))),
+        _WORD.findall(path),
+    )
+    return sorted({f"{kind}:{w.lower()}" for kind, words in zip(CLUE_KINDS, found) for w in words})

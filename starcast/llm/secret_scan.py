@@ -1,53 +1,75 @@
 """Find credentials in documents: generous patterns propose, and a random forest disposes.
 
 Patterns that catch unknown kinds of keys also catch checksums, identifiers and placeholders. The
-forest (Breiman, 2001) learns to tell them apart from findings that people have labelled. It sees a
-candidate's length, its character transitions, how much of it is dictionary words, the document's
-path and the neighbouring words. Scanning needs no shuffle.
+forest learns to tell them apart from labelled findings. It sees a candidate's length, its character
+transitions and how much of it is dictionary words. The neighbouring words and those of the path are
+*clues*: it sees how strongly the best and the worst of each kind went with secrets in training.
+
+A scan is one pass without a shuffle, and no candidate's value is ever written or collected.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, compress, cycle
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import over_texts, whole_text
-from starcast.llm.secret_features import value_features
-from starcast.llm.tables import bounded_sample, write_down
-from starcast.operators.skew import NO_HOT_KEYS
-from starcast.sources.scratch import IterationState
+from starcast.llm.batches import over_texts, slices, whole_text
+from starcast.llm.forest import Forest
+from starcast.llm.secret_features import CLUE_KINDS, Dictionary, clues, value_features
+from starcast.llm.tables import bounded_sample
+from starcast.sources.filesystem import Folder
 
 _CANDIDATE = re.compile(
     r"""
-      [=:] \ {0,2} ["'] (?P<quoted> [^\s"']{8,} ) (?=["'])
-    | :// [\w.-]{1,64} : (?P<in_url> [^\s/@]{4,} ) (?=@)
+      (?<=[=:]) (?! >? \ {0,2} ["']? [\w+.:-]{1,32} :// ) (?:
+          >? \ {0,2} ["'] (?P<quoted> [^\s"']{8,}+ ) (?=["'])
+        | (?i: (?<=key.) | (?<=pwd.) | (?<=pass.) | (?<=auth.) | (?<=token.) | (?<=secret.)
+             | (?<=passwd.) | (?<=password.) | (?<=passphrase.) | (?<=credential.)
+             | (?<=credentials.) | (?<=\ =) )
+          \ {0,2} (?P<assigned> [^\s"']{8,} )
+      )
+    | -----BEGIN \ [A-Z0-9\ ]{1,40} ----- (?:\s|\\n)++
+      (?P<block> [\w+/=\\]++ (?:\s++[\w+/=\\]++)*+ ) (?=\s*+-----END)
+    | :// [\w.-]{0,64} : (?P<in_url> [^\s/@]{4,}+ ) (?=@)
     | (?<![\w+/-]) (?=[\w+/-]{16}) (?=[\w+/-]*? (?: [A-Za-z][0-9] | [0-9][A-Za-z] | [a-z][A-Z] ))
-      (?P<opaque> [\w+/-]+ (?: \.[\w-]{16,} )* ={0,2} )
-    | [=:] (?i: (?<=key.) | (?<=pwd.) | (?<=token.) | (?<=secret.) | (?<=password.) | (?<=\ =) )
-      \ {0,2} (?P<assigned> [^\s"']{8,} )
+      (?! //[\w.-]{0,64}: ) (?P<opaque> [\w+/-]+ (?: \.[\w-]{16,} )* ={0,2} )
     """,
     re.VERBOSE | re.ASCII,
 )
 
+# Every match has one of these in or before it, and looking for them is many times faster.
+_SIGN_OF_A_CANDIDATE = "[=:]|-----BEGIN|[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]"
 _CONTEXT_CHARACTERS = 48
-_FOUND = pa.struct(
-    {
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "rule": pa.string(),
-        "value": pa.string(),
-        "before": pa.string(),
-        "after": pa.string(),
-    }
-)
-_EVIDENCE = ["value", "before", "after", "path"]
+
+_PLACE = {"start": pa.int64(), "end": pa.int64(), "rule": pa.string()}
+_EVIDENCE = ("value", "before", "after", "path")
+_FOUND = pa.struct(_PLACE | dict.fromkeys(_EVIDENCE[:-1], pa.string()))
+_SCORED = pa.list_(pa.struct(_PLACE | {"score": pa.float64()}))
+_REDACTED = pa.struct({"masked": pa.string(), "secrets": _SCORED})
+_DESCRIBED = pa.struct({"shape": pa.list_(pa.float64()), "clues": pa.list_(pa.string())})
+
+
+class Candidate(NamedTuple):
+    """A string that may be a secret: where it is, the rule that matched, and the text around it."""
+
+    start: int
+    end: int
+    rule: str
+    value: str
+    before: str
+    after: str
 
 
 @dataclass(frozen=True)
@@ -56,14 +78,14 @@ class ForestSettings:
 
     Attributes:
         max_examples: Training uses a repeatable sample of at most this many findings.
-        n_context_words: The forest sees this many of the commonest neighbouring and path words.
+        min_clue_findings: A clue must be in this many of them to be learned.
         n_trees: The number of trees.
         max_depth: The greatest number of splits on the way to a leaf.
         seed: Chooses the sample and each tree's rows and features.
     """
 
     max_examples: int = 10_000
-    n_context_words: int = 128
+    min_clue_findings: int = 10
     n_trees: int = 32
     max_depth: int = 12
     seed: int = 0
@@ -72,17 +94,12 @@ class ForestSettings:
 STANDARD_FOREST = ForestSettings()
 
 
-def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """A row per string that may be a secret: a value assigned or quoted, or a long opaque token.
-
-    Besides ``doc_id``, ``path`` and a key of the row of ``origin``, rows have the ``start`` and
-    exclusive ``end`` in characters, the ``rule`` that matched, the ``value`` and the text
-    ``before`` and ``after`` it. Add a ``label`` to such rows to train a ``SecretForest``.
-    """
+def candidates_in(texts: pa.Array) -> list[list[Candidate]]:
+    """Each text's candidates in order: assigned values, URL passwords, key blocks and tokens."""
 
-    def found_in(text: str) -> list[tuple]:
+    def found_in(text: str) -> list[Candidate]:
         return [
-            (
+            Candidate(
                 *(start, end, match.lastgroup, text[start:end]),
                 text[max(start - _CONTEXT_CHARACTERS, 0) : start],
                 text[end : end + _CONTEXT_CHARACTERS],
@@ -91,73 +108,92 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
             for start, end in [match.span(match.lastgroup)]
         ]
 
-    found = over_texts(whole_text(), lambda t: list(map(found_in, t.to_pylist())), pa.list_(_FOUND))
-    about_row = "doc_id", F.col(path).cast("string").alias("path"), _origin(path)
-    return docs.select(*about_row, F.inline(found))
+    suspects = pc.match_substring_regex(texts, _SIGN_OF_A_CANDIDATE).to_pylist()
+    return [found_in(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)]
 
 
-def _origin(path: str) -> Column:
-    return F.concat_ws(":", "doc_id", F.xxhash64("text", path)).alias("origin")
+def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
+    """A row per ``Candidate``, with its ``doc_id`` and ``path``. Add a ``label`` to train on it."""
+    found = over_texts(whole_text(), candidates_in, pa.list_(_FOUND))
+    rows = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.inline_outer(found))
+    return rows.where("rule IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class SecretForest:
-    """A fitted forest, with the dictionary and the context words that its features come from."""
+    """A fitted forest, with its dictionary and the log odds ratio that it learned for each clue."""
 
-    dictionary: frozenset[str]
-    context_words: CountVectorizerModel | None = None
-    forest: RandomForestClassificationModel | None = None
+    dictionary: Dictionary
+    clue_odds: Mapping[str, float]
+    forest: Forest
 
     @classmethod
     def fit(
-        cls,
-        findings: DataFrame,
-        dictionary: frozenset[str],
-        settings: ForestSettings = STANDARD_FOREST,
+        cls, findings: DataFrame, words: Iterable[str], settings: ForestSettings = STANDARD_FOREST
     ) -> SecretForest:
         """Learn from ``value``, ``before``, ``after``, ``path`` and a ``label``: 1 for a secret.
 
-        Rows without a label are ignored, and other nulls count as empty. Without examples of both
-        labels there is nothing to learn, and the model then rules out no candidate.
+        ``words`` are the dictionary. Rows with another label than 0 or 1 are ignored, and other
+        nulls count as empty. Findings that lack either label, or an empty table, raise an error.
         """
-        labelled = findings.select(*_EVIDENCE, F.col("label").cast("double")).fillna("").dropna()
-        sample = bounded_sample(labelled, settings.max_examples, settings.seed, *labelled.columns)
-        sample = write_down(sample)
-        if sample.select("label").distinct().count() < 2:
-            return cls(dictionary)
-        words = sample.select(F.explode(_context()).alias("word")).groupBy("word").count()
-        commonest = words.orderBy(F.desc("count"), "word").take(settings.n_context_words)
-        context_words = CountVectorizerModel.from_vocabulary(
-            [row.word for row in commonest] or [""], "context", "has_words", binary=True
+        dictionary = Dictionary(words)
+
+        def describe(*evidence: pa.Array) -> list[tuple]:
+            return list(zip(*_describe(_rows(evidence), dictionary)))
+
+        labelled = findings.select(*_EVIDENCE, F.col("label").cast("double"))
+        labelled = labelled.where("label IN (0, 1)").select(
+            "label",
+            F.xxhash64(*labelled.columns).alias("key"),
+            _over(_EVIDENCE, describe, _DESCRIBED).alias("described"),
         )
+        sample = bounded_sample(labelled, settings.max_examples, settings.seed, "key")
+        examples = sample.select("label", "described.*").toArrow()
+        labels, found = examples["label"].to_numpy(), examples["clues"].to_pylist()
+        if len(set(labels)) < 2:
+            raise ValueError("the findings must include both secrets and false alarms")
+        odds = _learn_odds(found, labels, settings.min_clue_findings)
+        features = _features(np.stack(examples["shape"].to_numpy()), _thinned(found), odds)
         learner = RandomForestClassifier(
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             featureSubsetStrategy="onethird",
             seed=settings.seed,
         )
-        examples = cls(dictionary, context_words)._with_features(sample)
-        forest = learner.fit(write_down(examples.select("label", "features")))
-        return cls(dictionary, context_words, forest)
+        return cls(dictionary, odds, Forest.grow(findings.sparkSession, learner, features, labels))
+
+    def probabilities(self, evidence: Sequence[tuple[str, str, str, str]]) -> np.ndarray:
+        """How likely each value, with the text before and after it and its path, is a secret."""
+        if not evidence:
+            return np.empty(0)
+        shapes, found = _describe(evidence, self.dictionary)
+        return self.forest.probabilities(_features(shapes, found, self.clue_odds))
+
+    def findings(self, texts: pa.Array, paths: pa.Array) -> list[list[tuple[int, int, str, float]]]:
+        """The start, end, rule and probability of each text's candidates."""
+        found = candidates_in(texts)
+        evidence = [(*c[3:], path) for own, path in zip(found, paths.to_pylist()) for c in own]
+        scores = iter(self.probabilities(evidence).tolist())
+        return [[(*candidate[:3], next(scores)) for candidate in own] for own in found]
 
-    def _with_features(self, candidates: DataFrame) -> DataFrame:
-        shared = candidates.sparkSession.sparkContext.broadcast(self.dictionary)
-
-        def describe(values: pa.Array) -> list[list[float]]:
-            return [value_features(value, shared.value) for value in values.to_pylist()]
+    def score(self, candidates: DataFrame) -> DataFrame:
+        """Set ``score`` to the probability that each row of ``find_candidates`` is a secret."""
+        shared = candidates.sparkSession.sparkContext.broadcast(self)
+        score = _over(_EVIDENCE, lambda *e: shared.value.probabilities(_rows(e)), pa.float64())
+        return candidates.withColumn("score", score)
 
-        of_value = over_texts(whole_text("value"), describe, pa.list_(pa.float64()))
-        with_words = self.context_words.transform(candidates.withColumn("context", _context()))
-        features = array_to_vector(F.concat(of_value, vector_to_array(F.col("has_words"))))
-        return with_words.withColumn("features", features)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder that doesn't hold one yet."""
+        nodes = {name: values.tolist() for name, values in vars(self.forest).items()}
+        about = {"words": sorted(self.dictionary.words), "odds": self.clue_odds, "nodes": nodes}
+        Folder(spark, path).write_json("secret_forest.json", about)
 
-    def score(self, candidates: DataFrame) -> DataFrame:
-        """Set ``score`` to the forest's probability that each candidate is a secret."""
-        if self.forest is None:
-            return candidates.withColumn("score", F.lit(1.0))
-        rows = candidates.drop("score").select(F.struct("*").alias("row"), *_EVIDENCE)
-        scored = self.forest.transform(self._with_features(rows))
-        return scored.select("row.*", vector_to_array(F.col("probability"))[1].alias("score"))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretForest:
+        """Read a saved model back."""
+        about = Folder(spark, path).read_json("secret_forest.json")
+        forest = Forest(**{name: np.array(values) for name, values in about["nodes"].items()})
+        return cls(Dictionary(about["words"]), about["odds"], forest)
 
 
 def scan_for_secrets(
@@ -165,9 +201,11 @@ def scan_for_secrets(
 ) -> DataFrame:
     """A row per candidate: ``doc_id``, ``start``, ``end``, ``rule``, ``score`` and ``is_secret``.
 
-    Values aren't repeated in the result. A null or empty text has no candidates, a null path has no
+    Places count characters, the end exclusive, and values aren't repeated in the result. A score
+    equal to the threshold is a secret. A null or empty text has no candidates, a null path has no
     words, and texts of any length are searched whole. Each row is scanned alone, so a repeated row
-    repeats its findings, and a null id stays null. Other columns are ignored.
+    repeats its findings, and a null id stays null. Other columns are ignored, and an empty table
+    gives no rows.
     """
     scored = forest.score(find_candidates(docs, path))
     is_secret = (F.col("score") >= threshold).alias("is_secret")
@@ -180,43 +218,70 @@ def redact_secrets(
     """Overwrite each secret in ``text`` with asterisks, and list them in the column ``secrets``.
 
     Rows are scanned as by ``scan_for_secrets``, and a null text stays null. Other columns are kept,
-    but for one named ``secrets``. Texts are only shuffled if the secrets are too many to broadcast.
+    but for one named ``secrets``, and an empty table gives no rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(forest)
 
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        return pa.array((_masked(t.as_py(), s.as_py()) for t, s in zip(texts, secrets)), "string")
-
-    # The candidates' table holds their values, and goes as soon as they are scored.
-    state = IterationState()
-    scored = forest.score(write_down(find_candidates(docs, path), state))
-    confirmed = scored.where(F.col("score") >= threshold)
-    finding = F.struct("start", "end", "rule", "score").alias("finding")
-    findings = write_down(confirmed.select("origin", finding), state)
-    lists = findings.groupBy("origin").agg(F.sort_array(F.collect_set("finding")).alias("secrets"))
-    rows = docs.drop("secrets").select(F.struct("*").alias("row"), _origin(path))
-    affected = F.when(F.size("secrets") > 0, F.make_valid_utf8("text"))
-    return (
-        NO_HOT_KEYS.look_up(rows, lists, "origin", findings.count())
-        .selectExpr("row.*", "nvl(secrets, array()) AS secrets")
-        .withColumn("text", F.coalesce(masked(affected, "secrets"), "text"))
-    )
-
-
-def _masked(text: str | None, secrets: list[dict]) -> str | None:
+    def redact(texts: pa.Array, paths: pa.Array) -> list[tuple]:
+        found = shared.value.findings(texts, paths)
+        secrets = [[finding for finding in own if finding[-1] >= threshold] for own in found]
+        return [(_masked(t.as_py(), own) if own else None, own) for t, own in zip(texts, secrets)]
+
+    result = _over(("text", path), redact, _REDACTED)
+    text = F.coalesce(result["masked"], "text")
+    return docs.withColumns({"text": text, "secrets": result["secrets"]})
+
+
+def _over(columns: Sequence[str], work: Callable, returns: pa.DataType) -> Column:
+    first, *others = (whole_text(F.col(name).cast("string")) for name in columns)
+    return over_texts(first, work, returns, beside=others)
+
+
+def _rows(columns: Sequence[pa.Array]) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in columns)))
+
+
+def _masked(text: str, secrets: Sequence[tuple]) -> str:
     parts, done = [], 0
-    for secret in secrets:
-        parts += [text[done : secret["start"]], "*" * (secret["end"] - secret["start"])]
-        done = secret["end"]
-    return text and "".join([*parts, text[done:]])
+    for start, end, *_ in secrets:
+        parts += [text[done:start], "*" * (end - start)]
+        done = end
+    return "".join([*parts, text[done:]])
+
+
+def _describe(evidence: Sequence[tuple], dictionary: Dictionary) -> tuple[np.ndarray, list]:
+    values = pa.array([value for value, *_ in evidence], pa.string())
+    shapes = np.vstack([value_features(part, dictionary) for part in slices(values)])
+    return shapes, [clues(*row, dictionary) for row in evidence]
+
+
+def _learn_odds(found: Sequence[list[str]], labels: np.ndarray, least: int) -> dict[str, float]:
+    """How much each common clue raises the log odds of a secret, drawn towards no change."""
+    counts, of_secrets = Counter(chain(*found)), Counter(chain(*compress(found, labels)))
+    prior = labels.mean()
+
+    def log_odds(n_secret: int, n: int) -> float:
+        return math.log((n_secret / prior + 2) / ((n - n_secret) / (1 - prior) + 2))
+
+    # With finer steps the trees would tell single words apart, and learn less about their like.
+    common = sorted((clue, n) for clue, n in counts.items() if n >= least)
+    return {clue: round(2 * log_odds(of_secrets[clue], n)) / 2 for clue, n in common}
+
+
+def _thinned(found: Sequence[list[str]]) -> list[list[str]]:
+    """Hide a kind of incidental clue in half the findings: real texts often have no known one."""
+    hidden = cycle(["path", "near", None, None])
+    return [[c for c in own if c.partition(":")[0] != kind] for own, kind in zip(found, hidden)]
 
 
-def _context() -> Column:
-    """The three words before a candidate, the two after it and those of its path, marked apart."""
+def _features(shapes: np.ndarray, found: Sequence[list[str]], odds: Mapping) -> np.ndarray:
+    """Add to each shape the greatest, least and total odds of each kind of clue, and of all."""
 
-    def words(column: str) -> str:
-        split = f"regexp_extract_all(nvl({column}, ''), '[A-Z]?[a-z]+|[A-Z]+(?![a-z])', 0)"
-        return f"transform({split}, word -> concat('{column}:', lower(word)))"
+    def summary(own: list[str]) -> list[float]:
+        known = defaultdict(lambda: [0.0])
+        for clue in odds.keys() & own:
+            known[clue.partition(":")[0]].append(odds[clue])
+        groups = [known[kind] for kind in CLUE_KINDS]
+        return [pick(group) for group in (*groups, [*chain(*groups)]) for pick in (max, min, sum)]
 
-    before, after = f"slice(reverse({words('before')}), 1, 3)", f"slice({words('after')}, 1, 2)"
-    return F.expr(f"concat({before}, {after}, {words('path')})")
+    return np.hstack([shapes, list(map(summary, found))])

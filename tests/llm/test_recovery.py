@@ -18,6 +18,8 @@ SHUFFLING = (
     queries.source_mix,
     queries.packed_pieces,
     queries.repeated_passages,
+    queries.secret_findings,
+    queries.filter_interactions,
 )
 
 

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import string
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
-
-from starcast.llm.secret_features import common_words, dictionary_coverage
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
+
+from starcast.llm import queries
+from starcast.llm.forest import Forest
+from starcast.llm.secret_examples import (
+    FAMILIES,
+    Dice,
+    labelled_findings,
+    planted_texts,
+    starter_forest,
+)
+from starcast.llm.secret_features import Dictionary, common_words, value_features, vocabulary_words
 from starcast.llm.secret_scan import (
     ForestSettings,
     SecretForest,
@@ -15,8 +33,9 @@ from starcast.llm.secret_scan import (
     redact_secrets,
     scan_for_secrets,
 )
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents
-from tests.support import frame, table_of, tuples
+from starcast.llm.tables import read_corpus_table
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
+from tests.support import frame, plan_of, table_of, tuples
 
 WORDS = "account balance change example handler here number request value your".split()
 LABELLED = "doc_id bigint, text string, source string, label int"
@@ -51,12 +70,18 @@ def forest(spark):
     return SecretForest.fit(findings, frozenset(WORDS), ForestSettings(n_trees=12, max_depth=8))
 
 
+@pytest.fixture(scope="module")
+def starter(spark):
+    return starter_forest(spark)
+
+
 def test_what_counts_as_a_candidate(spark):
     texts = {
         f"é see {HEX}.": [("opaque", HEX)],
         "name: 'correct-horse'": [("quoted", "correct-horse")],
         "PASSWORD=hunter2hunter2 next": [("assigned", "hunter2hunter2")],
         "https://me:pa55w0rd@example.com": [("in_url", "pa55w0rd")],
+        'url = "redis://:pa55w0rd@host"': [("in_url", "pa55w0rd")],
         "note: incomprehensibilities are plain words, and x = 1": [],
     }
     found = find_candidates(documents(spark, list(texts)), path="doc_id").collect()
@@ -69,7 +94,94 @@ def test_what_counts_as_a_candidate(spark):
 def test_the_dictionary_and_its_coverage(spark):
     docs = documents(spark, ["Your key, your value; YOUR value!", None, "the the the zebra apple"])
     assert common_words(docs, 3) == {"your", "value", "apple"}
-    assert dictionary_coverage("YourValue_9", frozenset(WORDS)) == 9 / 11
+    assert value_features(pa.array(["YourValue_9"]), Dictionary(WORDS))[0, 2] == 9 / 11
+
+
+def test_features_equal_those_of_a_plain_loop():
+    rng, parts = random.Random(0), [*WORDS, "Your", "HERE", "he", "re", *"aabZ019_-./+(!"]
+    values = ["".join(rng.choices(parts, k=rng.randrange(6))) for _ in range(300)]
+    for value, row in zip(values, value_features(pa.array(values), Dictionary(WORDS))):
+        n, places = max(len(value), 1), product(range(len(value)), WORDS)
+        words = [(i, word) for i, word in places if value.lower().startswith(word, i)]
+        covered = {i + j for i, word in words for j in range(len(word))}
+        entropy = -sum(count / n * math.log2(count / n) for count in Counter(value).values())
+        steps = Counter(pairwise(c.islower() + 2 * c.isupper() + 3 * c.isdigit() for c in value))
+        assert row[:3] == pytest.approx([len(value), entropy, len(covered) / n])
+        assert row[-18:-2].tolist() == [steps[pair] / n for pair in product(range(4), repeat=2)]
+
+
+def test_the_exported_trees_give_the_learners_own_probabilities(spark):
+    rng = np.random.default_rng(0)
+    features = rng.integers(0, 9, (300, 4)) / 2
+    labels = (features[:, 0] * features[:, 1] + rng.normal(size=300) > 3) * 1.0
+    learner = RandomForestClassifier(numTrees=5, maxDepth=4, seed=1)
+    rows = [(Vectors.dense(row), float(label)) for row, label in zip(features, labels)]
+    model = learner.fit(spark.createDataFrame(rows, ["features", "label"]).coalesce(1))
+    on_thresholds = features + 0.25
+    expected = [model.predictProbability(Vectors.dense(row))[1] for row in on_thresholds[:60]]
+    found = Forest.grow(spark, learner, features, labels).probabilities(on_thresholds[:60])
+    assert found == pytest.approx(expected)
+
+
+def test_families_that_training_never_saw_are_told_apart(spark):
+    words = vocabulary_words()
+
+    def outcomes(fold):
+        unseen = dict(list(FAMILIES.items())[fold::6])
+        seen = {name: family for name, family in FAMILIES.items() if name not in unseen}
+        findings = labelled_findings(spark.createDataFrame(planted_texts(words, seen)))
+        trial = planted_texts(words, unseen, each=50, seed=1).combine_chunks()
+        texts, paths = (trial[name].chunk(0) for name in ("text", "source"))
+        found = SecretForest.fit(findings, words).findings(texts, paths)
+        flagged = (any(score >= 0.5 for *_, score in own) for own in found)
+        return Counter(zip(trial["is_secret"].to_pylist(), flagged))
+
+    with ThreadPoolExecutor(3) as pool:
+        counts = sum(pool.map(outcomes, range(6)), Counter())
+    caught, missed, false_alarms = counts[True, True], counts[True, False], counts[False, True]
+    assert caught / (caught + missed) >= 0.9 and caught / (caught + false_alarms) >= 0.9
+
+
+EVERYDAY_FORMS = [
+    (True, 'password = "{}"', lambda d: f"{d.one('summer', 'blue')}Tiger{d.randrange(100)}"),
+    (True, "postgres://app:{}@db.example.com/x", lambda d: f"Dragon{d.randint(1950, 2020)}"),
+    (True, 'credential = "{}"', lambda d: d.randbytes(20).hex()),
+    (True, 'api_key = "{}"', Dice.uuid),
+    (True, "curl -H 'Authorization: Bearer {}'", Dice.web_token),
+    (True, "{}", lambda d: f"ghp_{d.text(36, 36)}"),
+    (False, '<script integrity="sha384-{}">', lambda d: d.base64(48)),
+    (False, "data:image/png;base64,{}", lambda d: d.base64(60, 300)),
+    (False, "request_id={}", lambda d: d.text(24, 32)),
+    (False, "X-Request-Id: {}", Dice.uuid),
+    (False, "commit {}", lambda d: d.randbytes(20).hex()),
+    (False, 'api_key = "{}"', lambda d: d.one("YOUR_API_KEY", "${API_KEY}", "x" * 32)),
+]
+
+
+@pytest.mark.parametrize(("is_secret", "form", "value"), EVERYDAY_FORMS)
+def test_everyday_forms_in_other_prose(starter, is_secret, form, value):
+    values = [value(Dice(seed, WORDS)) for seed in range(20)]
+    texts = [f"{prose(i, 9)} {form.format(v)} {prose(i + 20, 9)}" for i, v in enumerate(values)]
+    found = starter.findings(pa.array(texts), pa.array(["web"] * 20))
+    masked = [[t[a:b] for a, b, _, score in own if score >= 0.5] for t, own in zip(texts, found)]
+    assert masked == [[v] * is_secret for v in values]
+
+
+def test_the_samples_tokens_are_masked_in_one_pass(spark, medium_dir, starter, tmp_path):
+    starter.save(spark, str(tmp_path))
+    result = queries.secret_findings(spark, medium_dir, str(tmp_path))
+    assert [plan_of(result).count(s) for s in ("Scan", "EvalPython", "Exchange")] == [1, 1, 0]
+    token, docs = re.compile(r"\b[0-9a-fA-F]{40}\b"), tuples(read_corpus_table(spark, medium_dir))
+    expected = [(doc_id, *token.subn("*" * 40, text)) for doc_id, text, *_ in docs]
+    assert any(n for *_, n in expected) and tuples(result.drop("secrets")) == expected
+
+
+def test_a_table_of_one_document_gets_the_same_forest(spark, starter, tmp_path):
+    text = f'commit {HEX}12345678 has token = "{HEX}"'
+    odd_documents(spark, [(1, text, None, None, 0)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert row.text == f'commit {HEX}12345678 has token = "{"*" * len(HEX)}"'
+    assert row.secrets == starter.findings(pa.array([text]), pa.array([""]))[0][1:]
 
 
 def test_false_alarms_are_removed_from_unseen_documents(spark, forest):
@@ -97,7 +209,8 @@ def test_redacting_masks_secrets_and_nothing_else(any_spark, forest):
     assert redact_secrets(odd_documents(any_spark, []), forest).collect() == []
 
 
-def test_without_examples_nothing_is_ruled_out(spark):
-    nothing = find_candidates(odd_documents(spark, [])).selectExpr("*", "1 AS label")
-    forest = SecretForest.fit(nothing, common_words(odd_documents(spark, [])))
-    assert scan_for_secrets(documents(spark, [HEX]), forest, "doc_id").first().is_secret
+@pytest.mark.parametrize("texts", [[], [HEX]], ids=["no findings", "one label"])
+def test_findings_of_both_labels_are_needed(spark, texts):
+    findings = find_candidates(documents(spark, texts), "doc_id").selectExpr("*", "1 AS label")
+    with pytest.raises(ValueError, match="both secrets and false alarms"):
+        SecretForest.fit(findings, common_words(odd_documents(spark, [])))
