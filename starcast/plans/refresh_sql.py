@@ -3,6 +3,7 @@
 from starcast.plans.features_sql import PROFILE_COLUMNS
 from starcast.plans.ingest_sql import ACCEPTED_RATINGS, DELIVERED_BUSINESSES, NEWEST_JSON_LINES
 from starcast.plans.ratings_sql import DEDUPE_RATINGS
+from starcast.plans.recommendations_sql import CF_RECOMMENDATIONS
 from starcast.plans.similarity_sql import ITEM_SIMILARITY, SIMILARITY_OF_CELLS
 
 MERGED_RATINGS = f"""
@@ -37,3 +38,17 @@ touched AS ({SIMILARITY_OF_CELLS}
 SELECT touched.*, coalesce(was.co_raters, 0) AS old_co_raters, was.similarity AS old_similarity
 FROM touched LEFT JOIN ({ITEM_SIMILARITY}) was USING (business_a, business_b)
 """
+
+_ALL_RATINGS = f"""(
+FROM train_ratings UNION ALL SELECT user_id, business_id, stars FROM ({ACCEPTED_RATINGS}))"""
+
+REFRESHED_RECOMMENDATIONS = CF_RECOMMENDATIONS.replace("train_ratings", _ALL_RATINGS)
+
+RECOMMENDATION_OUTCOMES = f"""
+WITH was AS ({CF_RECOMMENDATIONS}), now AS ({REFRESHED_RECOMMENDATIONS})
+SELECT user_id, business_id,
+       CASE WHEN was.place IS NULL THEN 'entered' WHEN now.place IS NULL THEN 'dropped'
+            WHEN was.place = now.place THEN 'kept' ELSE 'moved' END AS outcome,
+       was.place AS old_place, was.cf AS old_cf, now.place, now.cf
+FROM was FULL JOIN now USING (user_id, business_id)
+"""
