@@ -84,17 +84,31 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls, ratings: DataFrame, tables: FeatureTables, features: Sequence[str] = FEATURES
+        cls,
+        ratings: DataFrame,
+        tables: FeatureTables,
+        features: Sequence[str] = FEATURES,
+        carried: Sequence[str] = (),
     ) -> TrainingSet:
         """Attach the features to the ratings that have stars, and measure their scales."""
         hot = HotKeys.find(ratings)
         copies = number_rows(labelled(ratings), PAIR, ["stars"], _LOT, hot)
         drawn = copies.withColumn(_LOT, F.xxhash64(*PAIR, _LOT))
-        rows = materialize(tables.attach(drawn, features, hot).select("stars", *features, _LOT))
+        rows = tables.attach(drawn, features, hot).select("stars", *features, *carried, _LOT)
+        return cls._measured(materialize(rows), features, tables.means)
+
+    @classmethod
+    def _measured(
+        cls, rows: DataFrame, features: Sequence[str], means: Mapping[str, float | None]
+    ) -> TrainingSet:
         n_rows = rows.count()
         if not n_rows:
             raise InputError("there are no ratings with stars to learn from")
-        return cls(rows, n_rows, Scaler.fit(rows, features), tables.means)
+        return cls(rows, n_rows, Scaler.fit(rows, features), means)
+
+    def where(self, condition: Column) -> TrainingSet:
+        """Some of the rows, with scales of their own, just as if they had been built alone."""
+        return self._measured(self.rows.where(condition), self.scaler.features, self.means)
 
     def in_fixed_layout(self) -> DataFrame:
         """The rows in partitions, and in an order, that depend on nothing but the rows themselves.

@@ -18,6 +18,7 @@ from starcast.operators.features import FEATURES
 from starcast.operators.ranking import preview
 from starcast.operators.ratings import labelled
 from starcast.operators.scaling import Scaler
+from starcast.operators.word_weights import STANDARD_WORDS, WordSettings, WordWeights, word_shares
 from starcast.session import in_parallel
 from starcast.sources.store import open_store
 from starcast.sources.tables import SideTables, read_table, read_train_and_val
@@ -113,3 +114,23 @@ def standardized_features(
     with open_store(spark, output_dir, "standardized_features").commit() as commit:
         scaler.save(spark, commit.folder("scaler"))
     return scaler.standardize(train.union(val))
+
+
+def learned_sentiment_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: WordSettings = STANDARD_WORDS,
+) -> DataFrame:
+    """Learn word weights from tips and captions, and publish each business's score by them.
+
+    No business's ``text_stars`` has seen the stars of its own fold, so it can serve as a feature.
+    Each fold's ``word_weights`` and ``intercepts`` are published with the ``business_scores``.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("tips", "photos", "businesses"))
+    shares = word_shares(*tables, settings)
+    model = WordWeights.fit(shares, settings)
+    with open_store(spark, output_dir, "learned_sentiment").commit() as commit:
+        commit.replace("word_weights", model.weights)
+        commit.replace("intercepts", model.intercept_table())
+        return commit.replace("business_scores", model.score(shares))

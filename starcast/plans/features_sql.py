@@ -159,3 +159,36 @@ scales AS (SELECT {_SCALES} FROM matrix WHERE dataset = 'train' AND stars IS NOT
 SELECT * REPLACE ({", ".join(f"if(abs({f}) <= 1e-9, 0, {f}) AS {f}" for f in FEATURES)})
 FROM (SELECT dataset, user_id, business_id, stars, {_Z_SCORES} FROM matrix, scales)
 """
+
+LEARNED_SENTIMENT = """
+WITH words AS (
+    SELECT business_id, unnest(string_split(translate(lower(text), '!,.', ''), ' ')) AS word
+    FROM (SELECT business_id, text FROM tips UNION ALL SELECT business_id, caption FROM photos)),
+counts AS (SELECT business_id, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL),
+described AS (
+    SELECT business_id, sum(n)::BIGINT AS n_words, max(stars) FILTER (stars BETWEEN 1 AND 5) stars,
+           (('0x' || md5(business_id)[1:8])::BIGINT % 5)::INT AS fold
+    FROM counts LEFT JOIN businesses USING (business_id) GROUP BY business_id),
+shares AS (
+    SELECT business_id, fold, word, n / (n_words + 20) AS share
+    FROM counts JOIN described USING (business_id)),
+training AS (
+    SELECT held, business_id, stars, stars - avg(stars) OVER (PARTITION BY held) AS excess
+    FROM described, range(5) folds(held) WHERE fold <> held AND stars IS NOT NULL),
+sums AS (
+    SELECT held, word, sum(share * excess) AS total, sum(share) + 0.3 AS evidence
+    FROM training JOIN shares USING (business_id) GROUP BY ALL),
+left_out AS (
+    SELECT held, business_id, stars, sum(share * (total - share * excess) / (evidence - share)) raw
+    FROM training JOIN shares USING (business_id) JOIN sums USING (held, word) GROUP BY ALL),
+lines AS (
+    SELECT held AS fold, if(var_pop(raw) > 1e-18, greatest(regr_slope(stars, raw), 0), 0) AS slope,
+           avg(stars) AS mean_stars, avg(raw) AS mean_raw
+    FROM left_out GROUP BY held),
+scores AS (
+    SELECT business_id, coalesce(sum(share * total / evidence), 0) AS raw
+    FROM shares LEFT JOIN sums ON held = fold AND sums.word = shares.word GROUP BY business_id)
+SELECT described.*,
+       least(greatest(coalesce(mean_stars + slope * (raw - mean_raw), 3), 1), 5) AS text_stars
+FROM described JOIN scores USING (business_id) LEFT JOIN lines USING (fold)
+"""

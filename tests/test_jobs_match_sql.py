@@ -67,6 +67,7 @@ JOBS_AND_SQL = [
     (features.tip_scores, features_sql.TIP_SCORES),
     (features.tip_sentiment, features_sql.TIP_SENTIMENT),
     (features.photo_sentiment, features_sql.PHOTO_SENTIMENT),
+    (features.learned_sentiment_job, features_sql.LEARNED_SENTIMENT),
     (features.checkin_totals, features_sql.CHECKIN_TOTALS),
     (features.top_checkin_businesses, features_sql.TOP_CHECKIN_BUSINESSES),
     (features.imputation_means, features_sql.IMPUTATION_MEANS),
@@ -89,6 +90,7 @@ JOBS_AND_SQL = [
     (refresh.upsert_user_profiles, refresh_sql.MERGED_USER_PROFILES),
     (refresh.refresh_business_profile, refresh_sql.MERGED_BUSINESS_PROFILES),
     (refresh.refresh_item_similarity, refresh_sql.TOUCHED_SIMILARITIES),
+    (refresh.refresh_recommendations_job, refresh_sql.RECOMMENDATION_OUTCOMES),
     (totals.stream_mean_ratings, ratings_sql.MEAN_RATINGS),
     (totals.stream_business_activity, results_sql.BUSINESS_ACTIVITY),
     (totals.stream_monthly_tip_sentiment, results_sql.MONTHLY_TIP_SENTIMENT),
