@@ -113,6 +113,12 @@ class Dice(random.Random):
         """One of some names, now and then after a word that says what it is for."""
         return self.joined(self.words(-1, 1) + self.one(*names).split("_"))
 
+    def chatter(self) -> str:
+        """Unrelated words. As in real code, some are scraps, or the names of other values."""
+        scrap, other = self.hex()[: self.randint(1, 9)], self.one(*_KEYS, *_DIGESTS, *_IDS)
+        words = [*self.words(0, 3), self.one(scrap, other, "", "", "", "")]
+        return " ".join(self.sample(words, len(words))).strip()
+
     def password(self) -> str:
         """What people make up: a word or two, some digits and perhaps a sign."""
         words = "".join(self.choice((word, word.title())) for word in self.words(1, 2))
@@ -259,8 +265,8 @@ def planted_texts(
         if "VALUE" not in setting:
             setting = dice.choice(_ASSIGNMENTS).replace("NAME", dice.name([setting]))
         before, _, after = setting.rpartition("VALUE")
-        before = " ".join(dice.words(0, 5)) + dice.choice(" \n") + before
-        after += dice.choice(" \n") + " ".join(dice.words(0, 4))
+        before = dice.chatter() + dice.choice(" \n") + before
+        after += dice.choice(" \n") + dice.chatter()
         rows.append(
             {
                 "doc_id": len(rows),

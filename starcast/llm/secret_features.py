@@ -22,7 +22,7 @@ from starcast.llm.tokens import read_definition
 # Shorter words turn up in random strings by chance.
 _WORD_LENGTHS = range(4, 13)
 
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]{2,}(?![a-z])")
 _START = re.compile(r"\A(?:[A-Za-z]{2}[-_]|\W|.{4})")
 
 # The places that a candidate's clues come from.

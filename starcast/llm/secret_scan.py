@@ -157,7 +157,7 @@ class SecretForest:
         learner = RandomForestClassifier(
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
-            featureSubsetStrategy="onethird",
+            featureSubsetStrategy="sqrt",
             seed=settings.seed,
         )
         return cls(dictionary, odds, Forest.grow(findings.sparkSession, learner, features, labels))
