@@ -62,7 +62,7 @@ def format_chats(turns: DataFrame, settings: ChatSettings = STANDARD_CHAT) -> Da
     without a ``conv_id`` are one conversation. Other columns are ignored, and an empty table gives
     no rows.
     """
-    segment = ["key", "conv_id", "segment"]
+    segment = ["conv_id", "segment"]
     length = F.length("piece.rendered")
     end = F.sum(length).over(Window.partitionBy(segment).orderBy("number", "position"))
     placed = F.struct((end - length).alias("start"), end.alias("end"), "is_learned", "piece.*")
@@ -102,8 +102,9 @@ def _numbered_turns(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
         F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),
         F.coalesce(*choices, F.array()).alias("pieces"),
     )
-    order = [F.asc_nulls_last("turn"), "role", "pieces"]
-    return number_rows(flat, ["key"], order, "number", HotKeys.find(flat, ["key"]))
+    order, hot = [F.asc_nulls_last("turn"), "role", "pieces"], HotKeys.find(flat, ["key"])
+    # Ranges need a key without nulls. The id itself lets all later steps use the same shuffle.
+    return number_rows(flat, ["key" if hot.values("key") else "conv_id"], order, "number", hot)
 
 
 def _pieces(numbered: DataFrame, settings: ChatSettings) -> DataFrame:

@@ -142,6 +142,6 @@ def test_a_hot_conversation_is_cut_into_segments_that_join_up(skewed_spark):
 def test_the_sample_takes_one_shuffle_and_no_python(spark, medium_dir):
     turns = read_corpus_table(spark, medium_dir, "conversations")
     segments = format_chats(turns)
-    assert plan_of(segments).count("Exchange") == 1
+    assert plan_of(chat_digests(segments)).count("Exchange") == 1
     assert_scalable_plan(plan_of(chat_digests(segments)))
     assert digests(segments) == set(expected_digests(turns.collect()))
