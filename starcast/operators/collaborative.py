@@ -28,6 +28,7 @@ from starcast.operators.similarity import (
     similarity_from_sums,
 )
 from starcast.operators.skew import HotKeys, grid_join
+from starcast.session import in_parallel
 from starcast.sources.buckets import bucketed, narrowed, rows_for, touched_by
 from starcast.sources.bundles import read_tables, write_tables
 from starcast.sources.filesystem import Folder
@@ -252,17 +253,17 @@ class ItemCF:
         most = self.settings.max_neighbours
         return top_neighbours(found, most) if most else found
 
-    def explain(self, pairs: DataFrame) -> DataFrame:
+    def explain(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add ``cf`` and its terms to every row. A repeated pair is only worked out once."""
-        hot = HotKeys.find(pairs)
+        hot = hot or HotKeys.find(pairs)
         with_means = attach_means(pairs, self.user_means, self.business_means, hot)
         evidence = hot.join(with_means, weighted_rating(self.neighbours(pairs, hot)), PAIR)
         terms = ["user_mean", "business_mean", "weighted", "support", "cf"]
         return finish_prediction(evidence, self.settings).select(*pairs.columns, *terms)
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
+    def predict(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add ``cf`` and ``support`` to every row."""
-        return self.explain(pairs).select(*pairs.columns, "cf", "support")
+        return self.explain(pairs, hot).select(*pairs.columns, "cf", "support")
 
     def save(self, path: str) -> None:
         """Write the tables and the settings to a new folder."""
@@ -295,4 +296,9 @@ def predict_item_cf(
     ratings: DataFrame, pairs: DataFrame, settings: CFSettings = STANDARD_CF
 ) -> DataFrame:
     """Add ``cf`` and ``support``, predicted from ``ratings``, to every row of ``pairs``."""
-    return ItemCF.fit(ratings, settings, only_for=pairs).predict(pairs)
+    model, hot = in_parallel(
+        ratings.sparkSession,
+        lambda: ItemCF.fit(ratings, settings, only_for=pairs),
+        lambda: HotKeys.find(pairs),
+    )
+    return model.predict(pairs, hot)

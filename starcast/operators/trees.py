@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from starcast.operators.ranking import number_rows
 from starcast.operators.ratings import labelled
 from starcast.operators.scaling import Scaler
 from starcast.operators.skew import HotKeys
+from starcast.session import in_parallel
 from starcast.sources.filesystem import Folder
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import InputError, SideTables
@@ -101,10 +103,11 @@ class TrainingSet:
     def _measured(
         cls, rows: DataFrame, features: Sequence[str], means: Mapping[str, float | None]
     ) -> TrainingSet:
-        n_rows = rows.count()
+        measure = partial(Scaler.fit, rows, features)
+        n_rows, scaler = in_parallel(rows.sparkSession, rows.count, measure)
         if not n_rows:
             raise InputError("there are no ratings with stars to learn from")
-        return cls(rows, n_rows, Scaler.fit(rows, features), means)
+        return cls(rows, n_rows, scaler, means)
 
     def where(self, condition: Column) -> TrainingSet:
         """Some of the rows, with scales of their own, just as if they had been built alone."""
