@@ -60,7 +60,7 @@ class NearSettings:
 
     @classmethod
     def for_edits(cls, share: float, shingle_words: int = 3) -> NearSettings:
-        """Settings that link a copy in which up to this share of the words is replaced.
+        """Settings that link a copy in which up to about this share of the words is replaced.
 
         The defaults do so up to about 2%. An edit spoils each shingle that it is in, which sets the
         threshold, and there are enough bands to miss one in 10,000 pairs at that threshold.
