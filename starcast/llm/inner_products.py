@@ -2,14 +2,20 @@
 
 Spark divides the vectors into bands of similar length, and large bands into shards. Some of the
 longest give each query a first floor, and a query is only sent to the bands that are long enough to
-reach it. Queries go in blocks, so that neither side is ever broadcast or gathered, and each task
-searches one shard for one block (``norm_buckets``).
+reach it. Queries of similar reach go in blocks, so that neither side is ever broadcast or gathered,
+and a shard is only copied to the blocks that reach it. Each task searches one shard for one block
+(``norm_buckets``).
+
+A vector's *size* is its number of components. Within a shard or block, sizes differ by a factor of
+two at most, so a few vectors of great size don't make the others take more room.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +24,14 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import offsets_of
 from starcast.llm.batches import prepare_workers
-from starcast.llm.norm_buckets import Vectors, search
+from starcast.llm.norm_buckets import Vectors, greatest_size, search
 from starcast.llm.tables import write_down
 from starcast.operators.ranking import top_per_group
 
-# A shard, and a block of queries, holds about this many components.
+# A shard, and a block of queries, holds up to about this many components.
 TILE_CELLS = 1 << 20
 
-# With 64-bit components that makes at most a few hundred bands.
+# With 64-bit components that makes at most a few hundred bands, for each of 31 classes of size.
 _BANDS_PER_DOUBLING = 4
 _SEED_ROWS = 1024
 
@@ -55,52 +61,22 @@ def top_inner_products(
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
-    length = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
     band = F.floor(F.log2(F.greatest("length", F.lit(0.5))) * _BANDS_PER_DOUBLING)
-    vectors = write_down(_usable(vectors).withColumn("length", length).withColumn("band", band))
-    queries = write_down(_usable(queries).distinct())
-
-    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    measures = F.count("*").alias("n"), F.max("length").alias("longest"), F.max(F.size("vector"))
-    bands = sorted(vectors.groupBy("band").agg(*measures).collect(), reverse=True)
-    if not n_queries or not bands:
+    vectors = write_down(_measured(_usable(vectors)).withColumn("band", band))
+    if vectors.isEmpty():
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    names, counts, longest, widths = map(np.array, zip(*bands))
-    width = int(max(*widths, query_width, 1))
-    tile_rows = max(tile_cells // width, 1)
-    n_shards, n_blocks = -(-counts // tile_rows), math.ceil(n_queries / tile_rows)
-    first_shards = offsets_of(n_shards)
-
-    layout = pa.table({"band": names, "first_shard": first_shards[:-1], "n_shards": n_shards})
-    shard = F.expr("first_shard + pmod(xxhash64(id, vector), n_shards)")
-    vectors = vectors.join(F.broadcast(spark.createDataFrame(layout)), "band")
-    each_block = F.expr(f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    shards = vectors.select("id", "vector", shard.alias("shard"), each_block)
-    # Seeds come from the first few shards alone, so that little is gathered to choose them.
-    n_seeds = min(_SEED_ROWS, tile_rows)
-    leading = vectors.where(shard <= int(first_shards[np.cumsum(counts).searchsorted(n_seeds)]))
-    seeds = leading.orderBy(F.desc("length"), "id").limit(n_seeds).toArrow()
-    shared_seeds = spark.sparkContext.broadcast(Vectors.of(seeds, width))
-
-    def set_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            asking, unknown = Vectors.of(batch, width), np.full(len(batch), -np.inf)
-            _, floors = search(asking, unknown, shared_seeds.value, k, skip_own)
-            n_bands = np.searchsorted(-longest * (1 + 1e-9) - 1, -floors / asking.lengths, "right")
-            reach = pa.array(first_shards[np.maximum(n_bands, 1)])
-            yield batch.append_column("floor", pa.array(floors)).append_column("reach", reach)
+    bands = Bands.of(vectors, tile_cells)
+    vectors, queries = bands.with_shards(vectors), _measured(_usable(queries).distinct())
+    queries = write_down(_with_floors(queries, bands.seeds(vectors), bands, k, skip_own))
+    blocks, shards = bands.tiles(queries, vectors)
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        # Components that only one side has add nothing to a product.
+        width = min(greatest_size(block), greatest_size(shard))
         asking, floors = Vectors.of(block, width), block["floor"].to_numpy()
         (rows, ids, scores), _ = search(asking, floors, Vectors.of(shard, width), k, skip_own)
         return pa.table({"query_id": asking.ids[rows], "vec_id": ids, "score": scores})
 
-    blocks = queries.mapInArrow(
-        set_floors, "id bigint, vector array<bigint>, floor double, reach bigint"
-    ).selectExpr(
-        *("id", "vector", "floor", "explode(sequence(0L, reach - 1)) AS shard"),
-        f"pmod(xxhash64(id), {n_blocks}) AS block",
-    )
     found = (
         blocks.groupBy("shard", "block")
         .cogroup(shards.groupBy("shard", "block"))
@@ -113,3 +89,124 @@ def top_inner_products(
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<bigint>) AS vector")
     return typed.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    """Add what places a row. Its ``lot`` also spreads exact copies, and must be written down."""
+    return rows.selectExpr(
+        "*",
+        "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS length",
+        "ceil(log2(greatest(size(vector), 1))) AS size_class",
+        "xxhash64(monotonically_increasing_id()) AS lot",
+    )
+
+
+@dataclass(frozen=True)
+class Bands:
+    """The groups of vectors of like length and size, the longest first, and their shards.
+
+    Attributes:
+        names: Each group's ``band``.
+        size_classes: Its vectors have at most 2 to the power of this many components.
+        counts: Its number of vectors.
+        longest: Their greatest length.
+        first_shards: The number of its first shard, followed by the number of all shards.
+        tile_cells: The number of components in a full shard or block.
+    """
+
+    names: np.ndarray
+    size_classes: np.ndarray
+    counts: np.ndarray
+    longest: np.ndarray
+    first_shards: np.ndarray
+    tile_cells: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, tile_cells: int) -> Bands:
+        """Count the vectors of each group. There must be some."""
+        groups = vectors.groupBy("band", "size_class").agg(F.count("*"), F.max("length")).collect()
+        groups.sort(key=lambda group: group[::-1], reverse=True)
+        names, size_classes, counts, longest = map(np.array, zip(*groups))
+        n_shards = -(-counts // np.maximum(tile_cells >> size_classes, 1))
+        return cls(names, size_classes, counts, longest, offsets_of(n_shards), tile_cells)
+
+    def tile_rows(self, size_class: int) -> int:
+        """How many vectors of a class fill a shard or block."""
+        return max(self.tile_cells >> size_class, 1)
+
+    def with_shards(self, vectors: DataFrame) -> DataFrame:
+        """Add each vector's ``shard`` and its group's ``first_shard``."""
+        columns = self.names, self.size_classes, self.first_shards[:-1], np.diff(self.first_shards)
+        layout = pa.table(list(columns), ["band", "size_class", "first_shard", "n_shards"])
+        layout = F.broadcast(vectors.sparkSession.createDataFrame(layout))
+        shard = F.expr("first_shard + pmod(lot, n_shards)")
+        return vectors.join(layout, ["band", "size_class"]).withColumn("shard", shard)
+
+    def seeds(self, vectors: DataFrame) -> Vectors:
+        """Long vectors of the commonest size, from so few shards that little is gathered."""
+        size_class = int(np.bincount(self.size_classes, self.counts).argmax())
+        so_far = np.cumsum(self.counts * (self.size_classes == size_class))
+        n_seeds = min(_SEED_ROWS, self.tile_rows(size_class), int(so_far[-1]))
+        last_shard = self.first_shards[so_far.searchsorted(n_seeds)]
+        leading = vectors.where(f"size_class = {size_class} AND shard <= {last_shard}")
+        seeds = leading.orderBy(F.desc("length"), "id").limit(n_seeds).toArrow()
+        return Vectors.of(seeds, greatest_size(seeds))
+
+    def reach(self, floors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each query, the number of leading shards whose vectors may reach its floor."""
+        needed = floors / np.maximum(lengths, 1)
+        n_groups = np.searchsorted(-self.longest * (1 + 1e-9) - 1, -needed, "right")
+        return self.first_shards[np.maximum(n_groups, 1)]
+
+    def tiles(self, queries: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The queries and the vectors, with a row for each ``shard`` and ``block`` they meet in.
+
+        The queries of a size class fill consecutive blocks, the farthest-reaching first. So each
+        shard is needed by the first few blocks of each class.
+        """
+        seats, routes, first_block = [], [], 0
+        counted = sorted(queries.groupBy("size_class", "reach").count().collect(), reverse=True)
+        for size_class, groups in groupby(counted, lambda group: group.size_class):
+            _, reaches, counts = map(np.array, zip(*groups))
+            rows = self.tile_rows(size_class)
+            starts = first_block * rows + offsets_of(counts)
+            seats += [(size_class, *group, rows) for group in zip(reaches, starts, counts)]
+            for shard in self.first_shards[self.first_shards < reaches[0]]:
+                last_block = first_block + (counts[reaches > shard].sum() - 1) // rows
+                routes.append((shard, first_block, last_block))
+            first_block += -(-counts.sum() // rows)
+
+        def broadcast(rows: list[tuple], *names: str) -> DataFrame:
+            columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+            return F.broadcast(queries.sparkSession.createDataFrame(pa.table(list(columns), names)))
+
+        seated = broadcast(seats, "size_class", "reach", "start", "n", "tile_rows")
+        blocks = queries.join(seated, ["size_class", "reach"]).selectExpr(
+            *("id", "vector", "floor", "explode(sequence(0L, reach - 1)) AS shard"),
+            "(start + pmod(lot, n)) DIV tile_rows AS block",
+        )
+        routed = broadcast(routes, "first_shard", "first_block", "last_block")
+        shards = vectors.join(routed, "first_shard").selectExpr(
+            "id", "vector", "shard", "explode(sequence(first_block, last_block)) AS block"
+        )
+        return blocks, shards
+
+
+def _with_floors(
+    queries: DataFrame, seeds: Vectors, bands: Bands, k: int, skip_own: bool
+) -> DataFrame:
+    """Add the ``floor`` that the seeds give each query, and its ``reach``."""
+    width = seeds.values.shape[1]
+    n_rows = max(bands.tile_cells // width, 1)
+    shared_seeds = queries.sparkSession.sparkContext.broadcast(seeds)
+
+    def set_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows)):
+                asking, unknown = Vectors.of(part, width), np.full(len(part), -np.inf)
+                _, floors = search(asking, unknown, shared_seeds.value, k, skip_own)
+                reach = pa.array(bands.reach(floors, part["length"].to_numpy()))
+                yield part.append_column("floor", pa.array(floors)).append_column("reach", reach)
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in queries.dtypes)
+    return queries.mapInArrow(set_floors, f"{columns}, floor double, reach bigint")

@@ -21,7 +21,7 @@ from starcast.llm.arrays import owners_of, ranges, run_offsets
 
 _BUCKET_ROWS = 1024
 _QUERIES_AT_ONCE = 256
-_PAIRS_AT_ONCE = 4096
+_PRODUCTS_AT_ONCE = 1 << 18
 
 # From this local threshold on, coordinates prune enough to beat a matrix product.
 _COORDINATE_THRESHOLD = 0.9
@@ -33,6 +33,11 @@ _SLACK = 1e-9
 _SCORES = np.iinfo(np.int64)
 
 
+def greatest_size(rows: pa.Table) -> int:
+    """The greatest number of components in the column ``vector``, and at least 1."""
+    return pc.max(pc.list_value_length(rows["vector"])).as_py() or 1
+
+
 @dataclass(frozen=True)
 class Vectors:
     """Integer vectors as the rows of a matrix, with their ids."""
@@ -42,10 +47,13 @@ class Vectors:
 
     @classmethod
     def of(cls, rows: pa.Table, width: int) -> Vectors:
-        """From the columns ``id`` and ``vector``. Shorter vectors are filled up with zeros."""
-        sizes = pc.list_value_length(rows["vector"]).to_numpy()
+        """From the columns ``id`` and ``vector``, cut or filled up with zeros to one width."""
+        vectors = rows["vector"]
+        if greatest_size(rows) > width:
+            vectors = pc.list_slice(vectors, 0, width)
+        sizes = pc.list_value_length(vectors).to_numpy()
         values = np.zeros((len(rows), width), np.int64)
-        values[np.arange(width) < sizes[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+        values[np.arange(width) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
         return cls(rows["id"].to_numpy(), values)
 
     def __len__(self) -> int:
@@ -139,8 +147,9 @@ def _exact_products(
     queries: Vectors, rows: np.ndarray, bucket: Vectors, members: np.ndarray
 ) -> np.ndarray:
     scores = np.empty(len(rows), np.int64)
-    for start in range(0, len(rows), _PAIRS_AT_ONCE):
-        part = slice(start, start + _PAIRS_AT_ONCE)
+    n_pairs = max(_PRODUCTS_AT_ONCE // bucket.values.shape[1], 1)
+    for start in range(0, len(rows), n_pairs):
+        part = slice(start, start + n_pairs)
         left, right = queries.values[rows[part]], bucket.values[members[part]]
         if queries.lengths[rows[part]].max() * bucket.lengths[0] > _SCORES.max / 2:
             left = left.astype(object)

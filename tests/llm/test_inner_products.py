@@ -8,7 +8,7 @@ import pytest
 from starcast.llm import queries, queries_sql
 from starcast.llm.inner_products import quantize, top_inner_products
 from starcast.llm.norm_buckets import Vectors, candidates, search
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, rows_shuffled, run_sql, tuples
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -63,6 +63,31 @@ def test_many_tiles_with_ties_and_odd_vectors(spark):
     assert tuples(found) == brute_force(asking, rows, 4)
 
 
+def test_a_vector_of_great_size_leaves_the_tiles_of_the_others_as_they_are(spark):
+    rows = list(enumerate(clustered(4, 600, 0).tolist()))
+    outsize = [(600, [3] * 50_000), (601, [0] * 40_000 + [9] * 5000)]
+    shuffled = []
+    for asking, table in ((rows[::10], rows), (rows[::10] + outsize, rows + outsize)):
+        tables = frame(spark, asking, VECTORS), frame(spark, table, VECTORS)
+        found = top_inner_products(*tables, k=3, tile_cells=4096)
+        shuffled.append(rows_shuffled(found))
+        assert tuples(found) == brute_force(asking, table, 3)
+    # Each of the two outsize queries is a block of its own, which costs one copy of the table.
+    assert shuffled[1] < shuffled[0] + 3 * len(rows)
+
+
+def test_short_vectors_only_go_to_the_blocks_that_can_reach_them(spark):
+    rng = np.random.default_rng(5)
+    long = list(enumerate(rng.integers(900, 1000, (200, 4)).tolist()))
+    short = list(enumerate(rng.integers(1, 9, (2000, 4)).tolist(), 200))
+    asking = [*long, (9000, [-1] * 4)]
+    tables = frame(spark, asking, VECTORS), frame(spark, long + short, VECTORS)
+    found = top_inner_products(*tables, k=2, tile_cells=128)
+    # The 201 queries fill seven blocks, and only the one with the negative query needs every shard.
+    assert rows_shuffled(found) < 4 * len(short)
+    assert tuples(found) == brute_force(asking, long + short, 2)
+
+
 def test_few_candidates_negative_scores_and_empty_tables(spark):
     rows = [(0, [9, 9]), (1, [-100, -100]), (2, [-1, 0])]
     vectors, empty = frame(spark, rows, VECTORS), frame(spark, [], VECTORS)
