@@ -29,7 +29,7 @@ from starcast.operators.similarity import (
 )
 from starcast.operators.skew import HotKeys, grid_join
 from starcast.session import in_parallel
-from starcast.sources.buckets import bucketed, narrowed, rows_for, touched_by
+from starcast.sources.buckets import WHOLE_TABLE, Lookup, bucketed
 from starcast.sources.bundles import read_tables, write_tables
 from starcast.sources.filesystem import Folder
 from starcast.sources.scratch import materialize
@@ -192,6 +192,22 @@ def _co_ratings_for(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     return co_ratings(matrix.with_cells(marked), focus="is_target")
 
 
+def _lookups_for(pairs: DataFrame, saved_cells: DataFrame, hot: HotKeys) -> dict[str, Lookup]:
+    """The users, the businesses and the pairs of businesses that it takes to predict some pairs."""
+    users, businesses, hot_pairs = in_parallel(
+        pairs.sparkSession,
+        lambda: Lookup.of(pairs, USER),
+        lambda: Lookup.of(pairs, BUSINESS),
+        lambda: HotKeys.find(pairs),
+    )
+    lookups = {USER: users, BUSINESS: businesses}
+    if users.keys is not None:
+        candidates = neighbour_candidates(pairs, hot_pairs, users.rows(saved_cells), hot)
+        keyed = candidates.select(pair_key(*_SMALLER_ID_FIRST))
+        lookups[PAIR_KEY[0]] = Lookup.of(keyed, PAIR_KEY[0])
+    return lookups
+
+
 @dataclass(frozen=True)
 class ItemCF:
     """A fitted predictor. It consists of tables, none of which is ever collected.
@@ -276,19 +292,12 @@ class ItemCF:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, only_for: DataFrame | None = None) -> ItemCF:
-        """Open a saved predictor. ``only_for`` a few pairs, it reads just what those need."""
+        """Open a saved predictor. ``only_for`` a batch of pairs, it holds just what those need."""
         tables, about = read_tables(spark, path), Folder(spark, path).read_json("model.json")
-        hot, touched = HotKeys(about["hot"]), {}
-        if only_for is not None and (users := touched_by(only_for, USER)) is not None:
-            histories = narrowed(tables["cells"], users)
-            candidates = neighbour_candidates(only_for, HotKeys.find(only_for), histories, hot)
-            pairs = touched_by(candidates.select(pair_key(*_SMALLER_ID_FIRST)), PAIR_KEY[0])
-            touched = {USER: users, PAIR_KEY[0]: pairs}
+        hot = HotKeys(about["hot"])
+        lookups = {} if only_for is None else _lookups_for(only_for, tables["cells"], hot)
         for name, key in _LOOKUP_KEYS.items():
-            if only_for is not None and name in ("user_means", "business_means"):
-                tables[name] = rows_for(tables[name], only_for, key)
-            else:
-                tables[name] = narrowed(tables[name], touched.get(key))
+            tables[name] = lookups.get(key, WHOLE_TABLE).rows(tables[name])
         return cls(CFSettings(**about["settings"]), hot, **tables)
 
 

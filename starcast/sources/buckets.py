@@ -1,20 +1,29 @@
 """Lay stored tables out so that a small delivery or batch only reads the parts that it touches.
 
 Rows are grouped and sorted by a hash of their lookup key. Parquet's statistics then let a filter on
-that hash skip all other row groups and pages.
+that hash skip all other row groups and pages. A longer list of hashes is held against each row
+group's dictionary instead, which skips row groups but no pages.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.session import BROADCAST_ROWS, limit
+from starcast.sources.scratch import materialize
+
 BUCKET = "bucket"
 
 _N_BUCKETS = 1 << 20
 
+# Up to this many buckets are each compared on their own, and any more are looked up in a set.
+_MAX_COMPARED = 256
+
 # Rows with more buckets than this are no small delivery, and simply scan the table.
-_MAX_LISTED = 256
+_MAX_LISTED = 1 << 14
 
 
 def _bucket(*key: str) -> Column:
@@ -34,11 +43,15 @@ def bucketed(rows: DataFrame, *key: str) -> DataFrame:
 def touched_by(rows: DataFrame, *key: str) -> Column | None:
     """A filter for the buckets that some rows' keys fall in, or None if those are too many."""
     buckets = [row[0] for row in rows.select(_bucket(*key)).distinct().take(_MAX_LISTED + 1)]
-    return F.expr(_one_of(buckets or [-1])) if len(buckets) <= _MAX_LISTED else None
+    if len(buckets) > _MAX_LISTED:
+        return None
+    if len(buckets) > _MAX_COMPARED:
+        return F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
+    return F.expr(_one_of(buckets or [-1]))
 
 
 def _one_of(buckets: list[int]) -> str:
-    """A balanced tree of equalities. Of a long ``IN`` list, Parquet only uses the two extremes."""
+    """A balanced tree of equalities. To skip pages, Parquet only uses a set's two extremes."""
     half = len(buckets) // 2
     if not half:
         return f"{BUCKET} = {buckets[0]}"
@@ -58,3 +71,36 @@ def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     keys = batch.select(key).distinct()
     return narrowed(table, touched_by(batch, key)).join(keys, key, "left_semi")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Picks a batch's keys out of bucketed tables as they are read, so that no other row moves.
+
+    Unlike ``rows_for`` it never shuffles a table, which may thus have any number of rows per key.
+
+    Attributes:
+        keys: The distinct keys, or None if there are more than ``spark.starcast.broadcastRows``.
+        touched: The filter for their buckets, if those are few enough.
+    """
+
+    keys: DataFrame | None = None
+    touched: Column | None = None
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str) -> Lookup:
+        """Write down and count the distinct values of a column."""
+        keys = materialize(batch.select(key).distinct())
+        if keys.count() > limit(batch.sparkSession, BROADCAST_ROWS):
+            return cls()
+        return cls(keys, touched_by(keys, key))
+
+    def rows(self, table: DataFrame) -> DataFrame:
+        """The table's rows for the keys, or all its rows if the keys are too many."""
+        rows = narrowed(table, self.touched)
+        if self.keys is None:
+            return rows
+        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+
+
+WHOLE_TABLE = Lookup()

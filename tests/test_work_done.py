@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from starcast.operators.cf_tuning import predict_out_of_fold
 from starcast.operators.collaborative import ItemCF, predict_item_cf
 from starcast.operators.features import OPTIONAL_FEATURES, FeatureTables
 from starcast.operators.similarity_updates import store_similarities, update_similarities
-from starcast.sources.buckets import bucketed, rows_for
+from starcast.session import BROADCAST_ROWS
+from starcast.sources.buckets import Lookup, bucketed, rows_for
 from starcast.sources.scratch import materialize
 from starcast.sources.store import Store
 from starcast.sources.tables import SideTables, read_train_and_val
@@ -25,6 +28,8 @@ from tests.support import (
 
 # Pages as small, against these tables, as the usual ones are against large tables.
 SMALL_PAGES = {"parquet.page.row.count.limit": "100"}
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "400"}
+NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_a_prediction_scans_the_ratings_once(spark, small_dir):
@@ -70,6 +75,37 @@ def test_a_batch_of_many_keys_does_not_shuffle_the_stored_table(spark):
     assert_same_rows(looked_up, batch.join(users, "user_id"))
 
 
+def test_hundreds_of_keys_skip_the_row_groups_of_all_others(spark):
+    rows = spark.range(1_000_000).selectExpr("string(id DIV 100) AS user_id", "id AS fact")
+    with settings(spark, SMALL_ROW_GROUPS):
+        stored = materialize(bucketed(rows, "user_id"))
+    wanted = rows.where("user_id % 25 = 0")
+    found = Lookup.of(wanted, "user_id").rows(stored)
+    assert rows_scanned(found) < stored.count() / 4
+    assert_same_rows(found, wanted)
+
+
+@pytest.mark.parametrize(("n_keys", "n_found"), [(0, 0), (20_000, 20_000), (20_001, 30_000)])
+def test_keys_are_only_broadcast_up_to_the_limit(spark, n_keys, n_found):
+    users = spark.range(30_000).selectExpr("string(id) AS user_id")
+    with settings(spark, {BROADCAST_ROWS: "20000"}):
+        lookup = Lookup.of(users.where(f"user_id < {n_keys}"), "user_id")
+    found = lookup.rows(materialize(bucketed(users, "user_id")))
+    assert (found.count(), rows_shuffled(found)) == (n_found, 0)
+
+
+def test_a_large_batch_only_moves_the_similarities_that_it_needs(spark, medium_dir, tmp_path):
+    train, val = read_train_and_val(spark, medium_dir)
+    ItemCF.fit(train).save(str(tmp_path))
+    pairs = frame(spark, tuples(val)[::8])
+    assert pairs.select("user_id").distinct().count() > 256
+    with settings(spark, NO_AUTOMATIC_BROADCASTS):
+        whole = ItemCF.load(spark, str(tmp_path)).predict(pairs)
+        part = ItemCF.load(spark, str(tmp_path), pairs).predict(pairs)
+        assert rows_shuffled(part) < rows_shuffled(whole) / 2
+    assert_same_rows(part, whole)
+
+
 def test_a_small_delivery_reads_only_its_buckets(spark, small_dir, tmp_path):
     train, val = read_train_and_val(spark, small_dir)
     long_plans = settings(spark, {"spark.sql.maxMetadataStringLength": "1000"})
