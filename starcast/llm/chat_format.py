@@ -6,8 +6,8 @@ Each turn is written as::
     What is in <|image|>?<|im_end|>
 
 Texts are escaped, so that none can open a turn or pose as an attachment, and the turns can be read
-back from the result. It is all built-in expressions, and takes one shuffle unless a conversation is
-hot.
+back from the result. Formatting is all built-in expressions, and takes one shuffle unless a
+conversation is hot.
 """
 
 from __future__ import annotations
@@ -19,12 +19,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.content_parts import MARKUP, TEXT, PartVisitor, piece, unescape
-from starcast.llm.tables import never_null
+from starcast.llm.running_digests import running_sha256
+from starcast.llm.tables import never_null, write_down
 from starcast.operators.ranking import number_rows
-from starcast.operators.skew import HotKeys
+from starcast.operators.skew import NO_HOT_KEYS, HotKeys
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+# The most text that a task joins up to compute one digest.
+MAX_JOINED_BYTES = 64 << 20
+
+_DIGESTS = {"lines": "turns_sha256", "learned": "loss_sha256"}
+_FIGURES = (
+    *("n_turns", "turns_sha256", "loss_chars", "loss_sha256"),
+    *("formatted_chars", "n_attachments", "attachment_tokens"),
+)
+
 
 @dataclass(frozen=True)
 class ChatSettings:
@@ -142,26 +152,46 @@ def learned_text(formatted: str = "formatted", spans: str = "loss_spans") -> Col
     return unescape(F.array_join(F.transform(spans, cut), ""))
 
 
-def chat_digests(segments: DataFrame) -> DataFrame:
+def outsize_conversations(turns: DataFrame, max_bytes: int = MAX_JOINED_BYTES) -> DataFrame:
+    """The ``conv_id`` of each conversation whose turns have more bytes than this, with markup."""
+    contents = (F.col(c).cast("string") for c in ("role", "text", "parts") if c in turns.columns)
+    n_bytes = F.sum(F.octet_length(F.concat_ws("", *contents)) + len(TURN_START + TURN_END))
+    sizes = turns.groupBy("conv_id").agg(n_bytes.alias("n_bytes"))
+    return write_down(sizes.where(F.col("n_bytes") > max_bytes).select("conv_id"))
+
+
+def chat_digests(segments: DataFrame, outsize: DataFrame | None = None) -> DataFrame:
     """Checksums for each conversation of ``format_chats``, to hold the output against its source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and
-    ``loss_sha256`` the learned text. All is read back from the output. A digest runs through a
-    whole conversation, so here, unlike in formatting, each must fit in a task's memory.
+    ``loss_sha256`` the learned text. All is read back from the output.
+
+    Built-in expressions can only hash a conversation that fits in memory. Any that are listed in
+    ``outsize``, as by ``outsize_conversations``, are streamed through Python to the same result.
     """
     lines = "array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), '')"
-
-    def whole(text: str) -> str:
-        return f"array_join(sort_array(collect_list(struct(segment, {text} AS text))).text, '')"
-
-    figures = (
-        "sum(size(turns)) AS n_turns",
-        f"sha2({whole(lines)}, 256) AS turns_sha256",
-        "sum(length(learned)) AS loss_chars",
-        f"sha2({whole('learned')}, 256) AS loss_sha256",
-        "sum(length(formatted)) AS formatted_chars",
-        "sum(size(attachments)) AS n_attachments",
-        "sum(attachment_tokens) AS attachment_tokens",
+    read_back = segments.withColumns({"turns": read_turns(), "learned": learned_text()}).selectExpr(
+        *("conv_id", "segment", f"{lines} AS lines", "learned", "attachment_tokens"),
+        "size(turns) AS n_turns",
+        "length(learned) AS loss_chars",
+        "length(formatted) AS formatted_chars",
+        "size(attachments) AS n_attachments",
     )
-    read_back = segments.withColumns({"turns": read_turns(), "learned": learned_text()})
-    return read_back.groupBy("conv_id").agg(*map(F.expr, figures))
+    totals = [F.sum(name).alias(name) for name in _FIGURES if name in read_back.columns]
+
+    def whole(text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("segment", text)))[text], "")
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        digests = (F.sha2(whole(text), 256).alias(name) for text, name in _DIGESTS.items())
+        return rows.groupBy("conv_id").agg(*totals, *digests).select("conv_id", *_FIGURES)
+
+    if outsize is None or not (n_outsize := outsize.count()):
+        return at_once(read_back)
+    key = never_null("conv_id").alias("key")
+    keyed, keys = write_down(read_back.select("*", key)), outsize.select(key)
+    small = NO_HOT_KEYS.look_up(keyed, keys, "key", n_outsize, "left_anti")
+    large = NO_HOT_KEYS.look_up(keyed, keys, "key", n_outsize, "left_semi")
+    streamed = running_sha256(large, "key", "segment", _DIGESTS)
+    figures = large.groupBy("key", "conv_id").agg(*totals).join(streamed, "key")
+    return at_once(small).union(figures.select("conv_id", *_FIGURES))

@@ -14,12 +14,13 @@ from starcast.llm.chat_format import (
     chat_digests,
     format_chats,
     learned_text,
+    outsize_conversations,
     read_turns,
 )
 from starcast.llm.content_parts import PartVisitor, TokenCosts
 from starcast.llm.tables import read_corpus_table
 from tests.llm.corpus import CLASHING, LONG_TEXT
-from tests.support import assert_scalable_plan, frame, plan_of
+from tests.support import assert_scalable_plan, frame, plan_of, settings, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FIELDS = "type string, text string, uri string, width int, height int, seconds double, pages int"
@@ -97,8 +98,8 @@ def test_a_visitor_can_learn_a_further_type_and_the_mask_other_roles(spark):
 
     parts = [{"type": kind, "seconds": 2.0} for kind in ("video", "audio")] + [text("seen")]
     turns = frame(spark, [(1, 0, "tool", None, parts), (1, 1, "assistant", "a", None)], WITH_PARTS)
-    settings = ChatSettings(("tool",), True, visitor=WithVideo(TokenCosts(tokens_per_second=50)))
-    chat = format_chats(turns, settings).select("attachments.n_tokens", learned_text()).first()
+    custom = ChatSettings(("tool",), True, visitor=WithVideo(TokenCosts(tokens_per_second=50)))
+    chat = format_chats(turns, custom).select("attachments.n_tokens", learned_text()).first()
     assert chat == ([128, 100], "seen<|im_end|>\n")
 
 
@@ -139,9 +140,24 @@ def test_a_hot_conversation_is_cut_into_segments_that_join_up(skewed_spark):
     assert digests(segments) == set(expected_digests(rows))
 
 
+def test_outsize_conversations_are_streamed_to_the_same_digests(any_spark):
+    speakers = ("user", "assistant", None)
+    rows = [((0, None)[i % 2], i // 4, speakers[i % 3], f"<|é😀 {i}<") for i in range(90)]
+    rows += [(1, 0, "assistant", "short"), (2, 0, "user", LONG_TEXT), (2, 1, "user", None)]
+    turns = frame(any_spark, rows, TURNS).repartition(3)
+    outsize = outsize_conversations(turns, max_bytes=500)
+    assert tuples(outsize) == [(None,), (0,), (2,)]
+    segments = format_chats(turns, ChatSettings(segment_turns=4))
+    with settings(any_spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        streamed = tuples(chat_digests(segments, outsize))
+    assert {row[:5] for row in streamed} == set(expected_digests(rows))
+    assert streamed == tuples(chat_digests(segments))
+
+
 def test_the_sample_takes_one_shuffle_and_no_python(spark, medium_dir):
     turns = read_corpus_table(spark, medium_dir, "conversations")
     segments = format_chats(turns)
-    assert plan_of(chat_digests(segments)).count("Exchange") == 1
-    assert_scalable_plan(plan_of(chat_digests(segments)))
+    plan = plan_of(chat_digests(segments, outsize_conversations(turns)))
+    assert plan.count("Exchange") == 1
+    assert_scalable_plan(plan)
     assert digests(segments) == set(expected_digests(turns.collect()))
