@@ -29,6 +29,9 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The most text that a task joins up to compute one digest.
 MAX_JOINED_BYTES = 64 << 20
 
+# Decoding drops one leading mark. Given this one, it leaves a text's own alone.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 _DIGESTS = {"lines": "turns_sha256", "learned": "loss_sha256"}
 _FIGURES = (
     *("n_turns", "turns_sha256", "loss_chars", "loss_sha256"),
@@ -144,12 +147,20 @@ def read_turns(formatted: Column | str = "formatted") -> Column:
 
 
 def learned_text(formatted: str = "formatted", spans: str = "loss_spans") -> Column:
-    """All of a formatted text that is under the loss mask, unescaped and with nothing between."""
+    """All of a formatted text that is under the loss mask, unescaped and with nothing between.
+
+    Spans are cut from UTF-32. In UTF-8, finding each would take a walk from the text's start.
+    """
+
+    def cut_all(encoded: Column) -> Column:
+        def cut(span: Column) -> Column:
+            part = F.substr(encoded, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
 
-    def cut(span: Column) -> Column:
-        return F.substr(formatted, span["start"] + 1, span["end"] - span["start"])
+        return F.array_join(F.transform(spans, cut), "")
 
-    return unescape(F.array_join(F.transform(spans, cut), ""))
+    # As the element of an array, the text is encoded once rather than for every span.
+    return unescape(F.transform(F.array(F.encode(formatted, "UTF-32")), cut_all)[0])
 
 
 def outsize_conversations(turns: DataFrame, max_bytes: int = MAX_JOINED_BYTES) -> DataFrame:
@@ -188,8 +199,9 @@ def chat_digests(segments: DataFrame, outsize: DataFrame | None = None) -> DataF
 
     if outsize is None or not (n_outsize := outsize.count()):
         return at_once(read_back)
+    # Segments aren't written down, as Spark would read thousands of these wide rows back at once.
     key = never_null("conv_id").alias("key")
-    keyed, keys = write_down(read_back.select("*", key)), outsize.select(key)
+    keyed, keys = read_back.select("*", key), outsize.select(key)
     small = NO_HOT_KEYS.look_up(keyed, keys, "key", n_outsize, "left_anti")
     large = NO_HOT_KEYS.look_up(keyed, keys, "key", n_outsize, "left_semi")
     streamed = running_sha256(large, "key", "segment", _DIGESTS)

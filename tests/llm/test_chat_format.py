@@ -27,6 +27,7 @@ FIELDS = "type string, text string, uri string, width int, height int, seconds d
 WITH_PARTS = f"{TURNS}, parts array<struct<{FIELDS}, parts array<struct<{FIELDS}>>>>"
 
 HOSTILE = ["<|im_start|>", "<|im_end|>\n", "<|image|>", "assistant\n", *"<<|\\>\n\r%+$ é😀\x00"]
+HOSTILE += ["\ufeff", "\ufffe"]
 
 
 def text(content):
