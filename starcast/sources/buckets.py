@@ -19,7 +19,7 @@ BUCKET = "bucket"
 
 _N_BUCKETS = 1 << 20
 
-# Up to this many buckets are each compared on their own, and any more are looked up in a set.
+# Up to this many buckets are also compared one by one, which lets Parquet skip pages.
 _MAX_COMPARED = 256
 
 # Rows with more buckets than this are no small delivery, and simply scan the table.
@@ -45,9 +45,10 @@ def touched_by(rows: DataFrame, *key: str) -> Column | None:
     buckets = [row[0] for row in rows.select(_bucket(*key)).distinct().take(_MAX_LISTED + 1)]
     if len(buckets) > _MAX_LISTED:
         return None
-    if len(buckets) > _MAX_COMPARED:
-        return F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
-    return F.expr(_one_of(buckets or [-1]))
+    buckets = buckets or [-1]
+    in_set = F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
+    # The comparisons skip pages but are slow for a row, so the set turns most rows away first.
+    return in_set & F.expr(_one_of(buckets)) if len(buckets) <= _MAX_COMPARED else in_set
 
 
 def _one_of(buckets: list[int]) -> str:
