@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS
 from starcast.operators.merge import newest_records
+from starcast.session import in_parallel
 from starcast.sources.csv_lines import parse_rating_lines
 from starcast.sources.json_lines import FEED_FIELDS, read_json_lines
-from starcast.sources.lines import LINE_COLUMNS, accepted, quarantine
-from starcast.sources.scratch import materialize
+from starcast.sources.lines import accepted, quarantine
 from starcast.sources.store import open_store
 from starcast.sources.tables import read_table
 
@@ -36,14 +36,16 @@ def quarantine_json_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate all delivered JSON lines; publish the rejected ones and the counts per feed."""
-    parsed = read_json_lines(spark, data_dir)
-    verdicts = materialize(parsed.select(*LINE_COLUMNS, "status", "reason"))
+    verdicts = read_json_lines(spark, data_dir, verdicts_only=True)
     counts = verdicts.groupBy("feed").agg(
         F.count_if(F.isnull("reason")).alias("n_accepted"), F.count("reason").alias("n_rejected")
     )
     with open_store(spark, output_dir, "quarantine_json_lines").commit() as commit:
-        quarantine(commit, verdicts)
-        commit.replace("feed_counts", counts)
+        in_parallel(
+            spark,
+            lambda: quarantine(commit, verdicts),
+            lambda: commit.replace("feed_counts", counts),
+        )
         return commit.read("quarantine").drop("raw_line")
 
 
@@ -54,7 +56,7 @@ def ingest_businesses_json(
 
     All accepted versions stay in ``business_lines``, so deliveries may come in any order.
     """
-    parsed = materialize(read_json_lines(spark, data_dir, "business"))
+    parsed = read_json_lines(spark, data_dir, "business")
     with open_store(spark, output_dir, "ingest_businesses").commit() as commit:
         commit.upsert("business_lines", accepted(parsed), _BY_LINE)
         newest = newest_records(commit.read("business_lines"), BUSINESS)
@@ -78,7 +80,7 @@ def ingest_tips_photos_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load delivered tip and photo lines into the tables ``tips`` and ``photos``, texts intact."""
-    parsed = materialize(read_json_lines(spark, data_dir, "tip", "photo"))
+    parsed = read_json_lines(spark, data_dir, "tip", "photo")
     with open_store(spark, output_dir, "ingest_tips_photos").commit() as commit:
         for feed, table in (("tip", "tips"), ("photo", "photos")):
             records = accepted(parsed.where(F.col("feed") == feed))

@@ -13,6 +13,7 @@ from starcast.columns import BUSINESS, USER
 from starcast.functions.outsize_json import may_be_outsize, within_parser_limits
 from starcast.functions.strict_json import as_integer, as_map, as_number, as_text, members
 from starcast.sources.lines import LINE_COLUMNS, is_blank, status_for
+from starcast.sources.scratch import materialize
 from starcast.sources.small_inputs import spread
 from starcast.sources.tables import read_table
 
@@ -63,14 +64,19 @@ def parse_json_lines(lines: DataFrame, *feeds: str) -> DataFrame:
 
     A rejected line has the first reason that applies: ``unknown_feed``, ``blank``, ``not_object``,
     ``no_id`` or ``wrong_type``. Spark repeats the parse inside every filter on these columns, so
-    materialize the result before dividing it into accepted and rejected lines.
+    use ``load_json_lines`` to divide the lines into accepted and rejected ones.
     """
+    return _parse(lines, feeds, cut_down=True)
+
+
+def _parse(lines: DataFrame, feeds: Sequence[str], cut_down: bool) -> DataFrame:
+    """Without ``cut_down`` no Python runs, but lines beyond Spark's parser are rejected."""
     if feeds:
         lines = lines.where(F.col("feed").isin(*feeds))
     feeds = feeds or tuple(FEED_FIELDS)
     names = list(dict.fromkeys(name for feed in feeds for name in FEED_FIELDS[feed]))
     line = F.col("raw_line")
-    if lines.isStreaming or not lines.where(may_be_outsize(line)).isEmpty():
+    if cut_down:
         line = within_parser_limits(line, names)
     typed = lines.select(*LINE_COLUMNS, members(line, names).alias("members")).withColumns(
         {name: _TYPED_FIELDS.get(name, as_text)(F.col(f"members.{name}")) for name in names}
@@ -86,7 +92,29 @@ def parse_json_lines(lines: DataFrame, *feeds: str) -> DataFrame:
     return checked.withColumn("status", status_for("reason"))
 
 
-def read_json_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    """The delivered JSON lines of some feeds, parsed. Only rejected lines keep their raw text."""
-    parsed = parse_json_lines(spread(read_table(spark, data_dir, "json_lines")), *feeds)
-    return parsed.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+def load_json_lines(lines: DataFrame, *feeds: str, verdicts_only: bool = False) -> DataFrame:
+    """The rows of ``parse_json_lines``, materialized. Only rejected lines keep their raw text.
+
+    The lines are read once, without Python. Those that may only have been rejected for their size
+    or depth then get a second look. ``verdicts_only`` leaves the typed fields out.
+    """
+
+    def written(parsed: DataFrame) -> DataFrame:
+        kept = parsed.select(*LINE_COLUMNS, "reason", "status") if verdicts_only else parsed
+        raw_line = F.when(F.isnotnull("reason"), F.col("raw_line"))
+        return materialize(kept.withColumn("raw_line", raw_line))
+
+    judged = written(_parse(lines, feeds, cut_down=False))
+    in_doubt = F.isnotnull("raw_line") & may_be_outsize(F.col("raw_line"))
+    doubtful = judged.where(in_doubt)
+    if doubtful.isEmpty():
+        return judged
+    return judged.where(~in_doubt).unionByName(written(parse_json_lines(doubtful, *feeds)))
+
+
+def read_json_lines(
+    spark: SparkSession, data_dir: str, *feeds: str, verdicts_only: bool = False
+) -> DataFrame:
+    """``load_json_lines`` for the delivered lines in a folder of tables."""
+    lines = spread(read_table(spark, data_dir, "json_lines"))
+    return load_json_lines(lines, *feeds, verdicts_only=verdicts_only)

@@ -10,7 +10,7 @@ from starcast.functions.attributes import checkin_total
 from starcast.operators.merge import add_to_totals, newer_than_stored, newest_records, undelivered
 from starcast.operators.similarity_updates import store_similarities, update_similarities
 from starcast.sources.csv_lines import parse_rating_lines
-from starcast.sources.json_lines import parse_json_lines
+from starcast.sources.json_lines import load_json_lines
 from starcast.sources.lines import ACCEPTED, HEADER, REJECTED, accepted, rejected
 from starcast.sources.scratch import materialize
 from starcast.sources.store import Commit, open_store
@@ -45,8 +45,8 @@ def _checkin_totals(records: DataFrame, counts: str) -> DataFrame:
     return records.select(BUSINESS, "line_id", checkin_total(counts).alias("total"))
 
 
-def _merge_checkin_lines(commit: Commit, parsed: DataFrame) -> None:
-    parsed = materialize(parsed)
+def _merge_checkin_lines(commit: Commit, lines: DataFrame) -> None:
+    parsed = load_json_lines(lines, "checkin")
     delivered = newest_records(_checkin_totals(accepted(parsed), "time"), BUSINESS)
     changes = newer_than_stored(commit.read("checkin_totals"), delivered, BUSINESS)
     commit.upsert("checkin_totals", changes, [BUSINESS])
@@ -60,8 +60,7 @@ def stream_checkin_upsert(
     store = open_store(spark, output_dir, "stream_checkin_upsert")
     checkins = undelivered(read_table(spark, data_dir, "checkins"))
     store.read_or_create("checkin_totals", _checkin_totals(checkins, "time_counts"))
-    parsed = parse_json_lines(stream_table(spark, data_dir, "json_lines"), "checkin")
-    run_stream(parsed, store, _merge_checkin_lines, interval)
+    run_stream(stream_table(spark, data_dir, "json_lines"), store, _merge_checkin_lines, interval)
     return store.read("checkin_totals")
 
 

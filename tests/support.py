@@ -174,8 +174,5 @@ def written_plans() -> Iterator[list[str]]:
 
 
 def assert_scalable_plan(plan: str) -> None:
-    """With automatic broadcasts off, the plan has no broadcast, cross join or Python step.
-
-    The one exception is the step that only sees JSON lines too large for Spark's parser.
-    """
-    assert not re.search(r"Broadcast|CartesianProduct|InPandas|EvalPython(?! \[cut_down)", plan)
+    """With automatic broadcasts off, the plan has no broadcast, cross join or Python step."""
+    assert not re.search("Broadcast|CartesianProduct|InPandas|EvalPython", plan)
