@@ -18,7 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.content_parts import MARKUP, TEXT, PartVisitor, piece, unescape
+from starcast.llm.content_parts import (
+    MARKUP,
+    TEXT,
+    PartVisitor,
+    find_field,
+    holds_parts,
+    piece,
+    unescape,
+)
 from starcast.llm.running_digests import running_sha256
 from starcast.llm.tables import never_null, write_down
 from starcast.operators.ranking import number_rows
@@ -55,6 +63,10 @@ class ChatSettings:
     segment_turns: int = 256
     visitor: PartVisitor = PartVisitor()
 
+    def __post_init__(self) -> None:
+        if self.segment_turns < 1:
+            raise ValueError("a segment must hold at least one turn")
+
 
 STANDARD_CHAT = ChatSettings()
 
@@ -103,13 +115,14 @@ def format_chats(turns: DataFrame, settings: ChatSettings = STANDARD_CHAT) -> Da
 def _numbered_turns(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     """Each turn's flat ``pieces`` and its ``number``. A hot conversation is numbered in ranges."""
     contents = {"parts": F.col("parts"), "text": F.array(F.struct("text"))}
+    present = (parts.alias(n) for n, parts in contents.items() if find_field(turns.schema, n))
     choices = [
-        F.when(F.isnotnull(name), visitor.flatten(parts, turns.select(parts).schema[0].dataType))
-        for name, parts in contents.items()
-        if name in turns.columns and turns.select(parts).dtypes[0][1].startswith("array<struct")
+        F.when(F.isnotnull(field.name), visitor.flatten(contents[field.name], field.dataType))
+        for field in turns.select(*present).schema
+        if holds_parts(field.dataType)
     ]
     if not choices:
-        raise ValueError("turns need a column text, or an array of structs named parts")
+        raise ValueError("turns need a column text, or an array of structs or maps named parts")
     flat = turns.select(
         *(never_null("conv_id").alias("key"), "conv_id", "turn"),
         F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),

@@ -1,6 +1,7 @@
 """The typed parts of a chat turn, flattened by column expressions into text and placeholders.
 
-A part is a struct with a ``type`` and whichever of these fields the table needs:
+A part is a struct or a map with a ``type`` and whichever of these fields the table needs, their
+names in any case:
 
 * ``text``: its ``text``.
 * ``image``: ``uri``, ``width`` and ``height`` in pixels.
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructField, StructType
 
 TEXT, MARKUP = "text", "markup"
 
@@ -72,16 +73,35 @@ def piece(
     return F.array(F.struct(*fields))
 
 
+def holds_parts(kind: DataType) -> bool:
+    """Whether a column of this type is an array of parts."""
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType | MapType)
+
+
+def find_field(schema: StructType, name: str) -> StructField | None:
+    """The field with a lower-case name, in whatever case the schema spells it."""
+    return next((field for field in schema if field.name.lower() == name), None)
+
+
 @dataclass(frozen=True)
 class Part:
-    """An element of an array of parts. A field that its schema lacks reads as null."""
+    """An element of an array of parts. A field that it lacks reads as null."""
 
     value: Column
-    schema: StructType
+    schema: StructType | MapType
+
+    def field(self, name: str) -> tuple[Column, DataType]:
+        """A field and its type. Of a map's keys that differ only in case, the first counts."""
+        if isinstance(self.schema, MapType):
+            named = F.map_filter(self.value, lambda key, _: F.lower(key.cast("string")) == name)
+            return F.get(F.map_values(named), 0), self.schema.valueType
+        found = find_field(self.schema, name)
+        return (self.value[found.name], found.dataType) if found else (F.lit(None), NullType())
 
     def text(self, name: str) -> Column:
         """A field as a string."""
-        return (self.value[name] if name in self.schema.names else F.lit(None)).cast("string")
+        value, _ = self.field(name)
+        return value.cast("string")
 
     def measure(self, name: str, default: float) -> Column:
         """A field as a positive number, or the default if it holds no such number."""
@@ -129,12 +149,14 @@ class PartVisitor:
         return self.attachment("audio", part, n_frames)
 
     def visit_document(self, part: Part) -> Column:
-        """A placeholder for the pages of the document, and then the pieces of its own parts."""
+        """A placeholder for the pages of the document, and then the pieces of its own parts.
+
+        A field ``parts`` that is no array of parts is ignored.
+        """
         n_tokens = F.ceil(part.measure("pages", 1)) * self.costs.tokens_per_page
         pages = self.attachment("document", part, n_tokens)
-        if "parts" not in part.schema.names:
-            return pages
-        return F.concat(pages, self.flatten(part.value["parts"], part.schema["parts"].dataType))
+        parts, kind = part.field("parts")
+        return F.concat(pages, self.flatten(parts, kind)) if holds_parts(kind) else pages
 
     def unknown(self, part: Part) -> Column:
         """A placeholder of one token, so that a part of another type doesn't vanish unnoticed."""

@@ -92,6 +92,36 @@ def test_odd_parts(spark):
         format_chats(turns.drop("text", "parts"))
 
 
+@pytest.mark.parametrize("maker", ["named_struct", "map"])
+@pytest.mark.parametrize("spell", [str.lower, str.title])
+def test_parts_may_be_structs_or_maps_with_names_in_any_case(spark, maker, spell):
+    def part(*values):
+        fields = zip(("type", "text", "uri", "seconds"), values)
+        return f"{maker}({', '.join(f'{spell(name)!r}, {value}' for name, value in fields)})"
+
+    said, heard = part("'text'", "'hear'", "NULL", "NULL"), part("'audio'", "NULL", "'a'", "'2'")
+    turns = spark.sql(f"SELECT 1, 0, 'user', array({said}, NULL, {heard})")
+    chat = format_chats(turns.toDF(*map(spell, ("conv_id", "turn", "role", "parts")))).first()
+    assert chat.formatted == "<|im_start|>user\nhear<|audio|><|im_end|>\n"
+    assert chat.attachments == [(21, "audio", "a", 50)]
+
+
+@pytest.mark.parametrize(
+    ("inner", "extracted"),
+    [("NULL", ""), ("3", ""), ("array('x')", ""), ("array(map('text', 'read'))", "read")],
+)
+def test_a_documents_own_parts_may_be_of_any_type(spark, inner, extracted):
+    parts = f"array(named_struct('type', 'document', 'parts', {inner}))"
+    turns = spark.sql(f"SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, {parts} AS parts")
+    (read_back,) = format_chats(turns).select(read_turns()).first()
+    assert read_back == [("user", f"<|document|>{extracted}")]
+
+
+def test_segments_without_turns_are_refused():
+    with pytest.raises(ValueError, match="at least one turn"):
+        ChatSettings(segment_turns=0)
+
+
 def test_a_visitor_can_learn_a_further_type_and_the_mask_other_roles(spark):
     class WithVideo(PartVisitor):
         def visit_video(self, part):
