@@ -34,6 +34,7 @@ MAX_FILTERS = 7
 
 _OUTCOMES = ("kept", "removed", "redundant", "unique_fails")
 _FIELD = np.dtype("<i8")
+_THEN = ">"
 
 
 def filter_masks(
@@ -66,7 +67,11 @@ def filter_masks(
 
 
 def with_labels(masks: DataFrame, labels: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
-    """Add a flag for each kind, which is true if any label of the row's id meets its condition."""
+    """Set a flag for each kind, which is true if any label of the row's id meets its condition.
+
+    It takes the place of any column with its name, and is null for a row without a label or an id.
+    """
+    masks = masks.drop(*kinds)
     flags = labels.groupBy("doc_id").agg(*(F.bool_or(c).alias(name) for name, c in kinds.items()))
     hot = HotKeys.find(masks, ["doc_id"])
     labelled = hot.join(masks.where("doc_id IS NOT NULL"), flags, ["doc_id"])
@@ -77,7 +82,8 @@ def audit_filters(masks: DataFrame, names: Sequence[str], watched: Sequence[str]
     """A row for each ``part``, ``filter_order`` and ``step`` from 1, with counts of documents.
 
     ``masks`` has a row per document with its ``part`` and ``mask``, whose bits stand for the
-    filters in ``names``. An order is their names joined up. The counts, zeros included, are:
+    filters in ``names``. An order is their names joined up, with ``>`` between them unless each is
+    one character. The counts, zeros included, are:
 
     * ``kept``: left after this step.
     * ``removed``: removed by this step. ``NAME_lost`` counts those with a ``watched`` flag set.
@@ -91,6 +97,9 @@ def audit_filters(masks: DataFrame, names: Sequence[str], watched: Sequence[str]
     """
     if not 0 < len(set(names)) == len(names) <= MAX_FILTERS:
         raise ValueError(f"an audit takes 1 to {MAX_FILTERS} filters with different names")
+    separator = "" if all(len(name) == 1 for name in names) else _THEN
+    if separator and any(separator in name for name in names):
+        raise ValueError(f"a filter's name mustn't hold {separator}")
     n_filters, lost = len(names), [f"{flag}_lost" for flag in watched]
 
     def audit_part(counts: pa.Table) -> pa.Table:
@@ -99,7 +108,7 @@ def audit_filters(masks: DataFrame, names: Sequence[str], watched: Sequence[str]
         everyone, *flagged = (counters.sum(own_masks, counts[n].to_pylist()) for n in ("n", *lost))
         shapley = np.zeros(n_filters, np.int64)
         np.add.at(shapley, orders.ravel(), everyone["removed"])
-        spelt = ["".join(names[number] for number in order) for order in orders]
+        spelt = [separator.join(names[number] for number in order) for order in orders]
         return pa.table(
             {
                 "part": pa.repeat(counts["part"][0], orders.size),

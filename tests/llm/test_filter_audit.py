@@ -7,9 +7,10 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.llm import queries, queries_sql
-from starcast.llm.filter_audit import PackedCounters, audit_filters, filter_masks
+from starcast.llm.filter_audit import PackedCounters, audit_filters, filter_masks, with_labels
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
@@ -97,6 +98,21 @@ def test_rules_of_ones_own(spark):
         audit_filters(report, "ABCDEFGH")
 
 
+def test_orders_of_longer_names_can_be_told_apart(spark):
+    masks = frame(spark, [("p", 0b01)], "part string, mask int")
+    first_steps = audit_filters(masks, ["a", "aa"]).where("step = 1")
+    assert tuples(first_steps.select("filter_order", "removed")) == [("a>aa", 1), ("aa>a", 0)]
+    with pytest.raises(ValueError, match="mustn't hold >"):
+        audit_filters(masks, ["a", "a>a"])
+
+
+def test_a_flag_takes_the_place_of_a_column_with_its_name(spark):
+    rows = [(doc_id, "p", 1, "stale") for doc_id in (1, 2, None)]
+    masks = frame(spark, rows, "doc_id bigint, part string, mask int, good string")
+    flagged = with_labels(masks, frame(spark, [(1, 1, 0)], LABELS), {"good": F.col("quality") == 1})
+    assert tuples(audit_filters(flagged, "A", ["good"]).select("removed", "good_lost")) == [(3, 1)]
+
+
 def test_the_sample_equals_its_sql(spark, medium_dir):
     expected = run_sql(queries_sql.FILTER_INTERACTIONS, medium_dir)
     assert_same_rows(queries.filter_interactions(spark, medium_dir), expected)
