@@ -29,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     # Iterative jobs and streams run the same stages again and again. Keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM only interprets methods above this size, such as the one for all 26 z-scores at once.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
