@@ -20,6 +20,7 @@ from starcast.functions.attributes import (
 from starcast.functions.numeric import LARGEST, finite_mean, ratio, saturated, sql_double
 from starcast.operators.activity import business_totals, checkin_amounts, photo_amounts, tip_amounts
 from starcast.operators.skew import HotKeys
+from starcast.session import in_parallel
 from starcast.sources.scratch import materialize
 from starcast.sources.small_inputs import spread
 from starcast.sources.tables import SideTables
@@ -195,6 +196,16 @@ class FeatureTables:
         users = user_profile(side.user_profiles).withColumnsRenamed(_USER_NAMES)
         return cls(users, business_facts(side.businesses, activity), means)
 
+    @classmethod
+    def prepare(cls, side: SideTables, features: Sequence[str] = FEATURES) -> FeatureTables:
+        """Build and materialize the tables. The facts don't wait for the means."""
+        tables, means = in_parallel(
+            side.businesses.sparkSession,
+            lambda: cls.build(side, means={}).materialized(features),
+            lambda: imputation_means(side.user_profiles, side.businesses).first(),
+        )
+        return replace(tables, means=means.asDict())
+
     def materialized(self, features: Sequence[str] = FEATURES) -> FeatureTables:
         """The tables for some features, with texts scored and attributes parsed once for all uses.
 
@@ -220,9 +231,14 @@ def feature_matrices(
     train: DataFrame, val: DataFrame, side: SideTables
 ) -> tuple[DataFrame, DataFrame]:
     """The training and the validation rows with their features, each named in ``dataset``."""
-    tables = FeatureTables.build(side).materialized()
+    tables, hot_train, hot_val = in_parallel(
+        train.sparkSession,
+        lambda: FeatureTables.prepare(side),
+        lambda: HotKeys.find(train),
+        lambda: HotKeys.find(val),
+    )
 
-    def matrix(name: str, ratings: DataFrame) -> DataFrame:
-        return tables.attach(ratings).select(F.lit(name).alias("dataset"), "*")
+    def matrix(name: str, ratings: DataFrame, hot: HotKeys) -> DataFrame:
+        return tables.attach(ratings, hot=hot).select(F.lit(name).alias("dataset"), "*")
 
-    return matrix("train", train), matrix("val", val)
+    return matrix("train", train, hot_train), matrix("val", val, hot_val)

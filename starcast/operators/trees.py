@@ -91,9 +91,10 @@ class TrainingSet:
         tables: FeatureTables,
         features: Sequence[str] = FEATURES,
         carried: Sequence[str] = (),
+        hot: HotKeys | None = None,
     ) -> TrainingSet:
         """Attach the features to the ratings that have stars, and measure their scales."""
-        hot = HotKeys.find(ratings)
+        hot = hot or HotKeys.find(ratings)
         copies = number_rows(labelled(ratings), PAIR, ["stars"], _LOT, hot)
         drawn = copies.withColumn(_LOT, F.xxhash64(*PAIR, _LOT))
         rows = tables.attach(drawn, features, hot).select("stars", *features, *carried, _LOT)
@@ -160,9 +161,11 @@ class TreeModel:
         vectors = rows.select("*", _vector(self.scaler))
         return self.trees.transform(vectors, names).drop(_VECTOR)
 
-    def score(self, pairs: DataFrame, tables: FeatureTables) -> DataFrame:
+    def score(
+        self, pairs: DataFrame, tables: FeatureTables, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Add ``model`` to pairs, looking their features up in the tables."""
-        rows = tables.attach(pairs, self.scaler.features)
+        rows = tables.attach(pairs, self.scaler.features, hot)
         return self.predict(rows).select(*pairs.columns, "model")
 
     def staged_errors(self, rows: DataFrame) -> list[float]:
@@ -193,5 +196,7 @@ def fit_boosted_trees(
     ratings: DataFrame, side: SideTables, settings: TreeSettings = STANDARD_TREES
 ) -> tuple[TreeModel, FeatureTables]:
     """Fit the standard model, and return it with the feature tables that scoring needs again."""
-    tables = FeatureTables.build(side).materialized()
-    return TreeModel.fit(TrainingSet.build(ratings, tables), settings), tables
+    tables, hot = in_parallel(
+        ratings.sparkSession, partial(FeatureTables.prepare, side), partial(HotKeys.find, ratings)
+    )
+    return TreeModel.fit(TrainingSet.build(ratings, tables, hot=hot), settings), tables

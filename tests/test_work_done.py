@@ -53,6 +53,13 @@ def test_captions_are_only_scored_for_the_feature_that_needs_them(spark, small_d
     assert ["caption" in plan for plan in plans] == [False, True]
 
 
+def test_facts_and_means_are_the_same_when_prepared_side_by_side(spark, awkward_dir):
+    side, (_, val) = SideTables.read(spark, awkward_dir), read_train_and_val(spark, awkward_dir)
+    prepared, built = FeatureTables.prepare(side), FeatureTables.build(side)
+    assert prepared.means == pytest.approx(built.means)
+    assert_same_rows(prepared.attach(val), built.attach(val))
+
+
 def test_a_few_pairs_read_a_small_part_of_a_saved_predictor(spark, medium_dir, tmp_path):
     train, val = read_train_and_val(spark, medium_dir)
     with settings(spark, SMALL_PAGES):
