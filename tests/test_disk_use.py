@@ -91,3 +91,8 @@ def test_a_finished_step_leaves_no_shuffle_files(spark):
     while (left := shuffle_files(spark).keys() - before.keys()) and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not left
+
+
+def test_folds_do_not_move_ids_with_each_co_rating(spark, long_ids_dir):
+    job = collaborative.cf_out_of_fold
+    assert bytes_shuffled(spark, job, spark, long_ids_dir) < 3 * RATINGS_BYTES
