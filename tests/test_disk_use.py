@@ -96,3 +96,10 @@ def test_a_finished_step_leaves_no_shuffle_files(spark):
 def test_folds_do_not_move_ids_with_each_co_rating(spark, long_ids_dir):
     job = collaborative.cf_out_of_fold
     assert bytes_shuffled(spark, job, spark, long_ids_dir) < 3 * RATINGS_BYTES
+
+
+def test_stored_similarities_are_written_where_they_are_summed(spark, long_ids_dir, tmp_path):
+    train, _ = read_train_and_val(spark, long_ids_dir)
+    with Store(spark, str(tmp_path)).commit() as commit, written_plans() as plans:
+        store_similarities(commit, train)
+    assert plans[-1].index("partial_sum") < plans[-1].index("Exchange")
