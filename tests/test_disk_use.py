@@ -103,3 +103,8 @@ def test_stored_similarities_are_written_where_they_are_summed(spark, long_ids_d
     with Store(spark, str(tmp_path)).commit() as commit, written_plans() as plans:
         store_similarities(commit, train)
     assert plans[-1].index("partial_sum") < plans[-1].index("Exchange")
+
+
+def test_similarities_shuffle_no_row_per_pair_of_businesses(spark, long_ids_dir):
+    train, _ = read_train_and_val(spark, long_ids_dir)
+    assert rows_shuffled(item_similarity(train)) < N_CO_RATINGS / 8
