@@ -108,3 +108,16 @@ def test_stored_similarities_are_written_where_they_are_summed(spark, long_ids_d
 def test_similarities_shuffle_no_row_per_pair_of_businesses(spark, long_ids_dir):
     train, _ = read_train_and_val(spark, long_ids_dir)
     assert rows_shuffled(item_similarity(train)) < N_CO_RATINGS / 8
+
+
+def test_a_large_delivery_is_merged_range_by_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "_MAX_LISTED", 0)
+    old, new = frame(spark, random_ratings(1)), frame(spark, random_ratings(2))
+    with Store(spark, str(tmp_path)).commit() as commit:
+        store_similarities(commit, old)
+        size = sum(path.stat().st_size for path in tmp_path.glob("similarities/*/*.parquet"))
+        with settings(spark, {"spark.starcast.mergeBytes": str(size)}), written_plans() as plans:
+            update_similarities(commit, new)
+        expected = item_similarity(old.union(new))
+        assert_same_rows(commit.read("similarities").select(expected.columns), expected)
+    assert sum("old_sum_ab" in plan for plan in plans) == 2
