@@ -121,3 +121,8 @@ def test_a_large_delivery_is_merged_range_by_range(spark, tmp_path, monkeypatch)
         expected = item_similarity(old.union(new))
         assert_same_rows(commit.read("similarities").select(expected.columns), expected)
     assert sum("old_sum_ab" in plan for plan in plans) == 2
+
+
+def test_lists_do_not_move_ids_with_each_candidate(spark, long_ids_dir):
+    job = recommendations.recommend_cf
+    assert bytes_shuffled(spark, job, spark, long_ids_dir) < 3 * RATINGS_BYTES
