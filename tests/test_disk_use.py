@@ -132,3 +132,8 @@ def test_a_saved_similarity_takes_a_few_bytes(spark, long_ids_dir, tmp_path):
     ItemCF.fit(read_train_and_val(spark, long_ids_dir)[0]).save(str(tmp_path))
     size = sum(path.stat().st_size for path in tmp_path.glob("business_pairs/*.parquet"))
     assert size < 8 * ItemCF.load(spark, str(tmp_path)).business_pairs.count()
+
+
+def test_visits_do_not_move_ids_with_each_lead(spark, long_ids_dir):
+    job = recommendations.likely_visits_job
+    assert bytes_shuffled(spark, job, spark, long_ids_dir) < 5 * RATINGS_BYTES
