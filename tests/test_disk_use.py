@@ -137,3 +137,8 @@ def test_a_saved_similarity_takes_a_few_bytes(spark, long_ids_dir, tmp_path):
 def test_visits_do_not_move_ids_with_each_lead(spark, long_ids_dir):
     job = recommendations.likely_visits_job
     assert bytes_shuffled(spark, job, spark, long_ids_dir) < 5 * RATINGS_BYTES
+
+
+def test_hybrid_lists_do_not_move_ids_with_each_candidate(spark, long_ids_dir):
+    job = recommendations.recommend_hybrid
+    assert bytes_shuffled(spark, job, spark, long_ids_dir, trees=FEW_TREES) < 5 * RATINGS_BYTES
