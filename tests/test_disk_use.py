@@ -142,3 +142,27 @@ def test_visits_do_not_move_ids_with_each_lead(spark, long_ids_dir):
 def test_hybrid_lists_do_not_move_ids_with_each_candidate(spark, long_ids_dir):
     job = recommendations.recommend_hybrid
     assert bytes_shuffled(spark, job, spark, long_ids_dir, trees=FEW_TREES) < 5 * RATINGS_BYTES
+
+
+def most_fits_at_once(spark, monkeypatch, n_rows: int, compare: Callable) -> int:
+    running, seen = [], []
+
+    def fit(*_):
+        running.append(None)
+        time.sleep(0.3)
+        seen.append(len(running))
+        running.pop()
+
+    monkeypatch.setattr(TreeModel, "fit", fit)
+    report = frame(spark, [], "max_depth int, rate_pct int, rmse double")
+    training = SimpleNamespace(n_rows=n_rows, only=lambda _: None)
+    compare(SimpleNamespace(training=training, held_out=report, errors=lambda *_: report))
+    return max(seen)
+
+
+def test_tuning_only_overlaps_small_fits(spark, monkeypatch):
+    def compare(split):
+        tree_tuning.tune(split, FEW_TREES)
+
+    assert most_fits_at_once(spark, monkeypatch, 20_000_000, compare) == 1
+    assert most_fits_at_once(spark, monkeypatch, 20_000, compare) > 1
