@@ -166,3 +166,10 @@ def test_tuning_only_overlaps_small_fits(spark, monkeypatch):
 
     assert most_fits_at_once(spark, monkeypatch, 20_000_000, compare) == 1
     assert most_fits_at_once(spark, monkeypatch, 20_000, compare) > 1
+
+
+def test_large_feature_sets_are_fitted_in_turn(spark, monkeypatch):
+    def compare(split):
+        tree_tuning.compare_feature_sets(split, FEW_TREES, {"a": ["x"], "b": ["y"]})
+
+    assert most_fits_at_once(spark, monkeypatch, 20_000_000, compare) == 1
