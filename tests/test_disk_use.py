@@ -173,3 +173,8 @@ def test_large_feature_sets_are_fitted_in_turn(spark, monkeypatch):
         tree_tuning.compare_feature_sets(split, FEW_TREES, {"a": ["x"], "b": ["y"]})
 
     assert most_fits_at_once(spark, monkeypatch, 20_000_000, compare) == 1
+
+
+def test_judging_lists_does_not_move_ids_with_each_candidate(spark, long_ids_dir):
+    job = recommendations.recommendation_evaluation_job
+    assert bytes_shuffled(spark, job, spark, long_ids_dir, trees=FEW_TREES) < 5 * RATINGS_BYTES
