@@ -1,8 +1,8 @@
 """Offsets and latent factors by alternating least squares (Koren, Bell and Volinsky, 2009).
 
 Each step holds one side fixed, joins its estimates to the ratings, and sums per entity of the
-other side what is needed to solve for it. The sums are combined before the shuffle, so a hot
-business costs no task more than any other. MLlib's ALS would hold all its ratings in one task,
+other side what is needed to solve for it. A hot business's sums are divided among tasks, so it
+costs no task more than any other. MLlib's ALS would hold all its ratings in one task,
 has no offsets, and needs 32-bit ids.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.functions.numeric import clamp, sql_double
 from starcast.operators.collaborative import cold_start_fallback, is_cold
-from starcast.operators.id_codes import IdCodes
+from starcast.operators.id_codes import IdCodes, PairCodes
 from starcast.operators.ratings import as_side, labelled, other_side
 from starcast.operators.skew import HotKeys
 from starcast.session import in_parallel
@@ -129,8 +129,9 @@ class FactorModel:
     @classmethod
     def fit(cls, ratings: DataFrame, settings: FactorSettings = STANDARD_FACTORS) -> FactorModel:
         """Learn from all rows with stars, starting from user factors hashed from the ids."""
-        rows, hot = materialize(spread(labelled(ratings))), HotKeys.find(ratings)
-        mean = rows.agg(F.avg("stars")).first()[0]
+        codes = PairCodes.of(ratings)
+        rows = codes.encode(spread(labelled(ratings).select(*PAIR, "stars")))
+        hot, mean = HotKeys.find(rows), rows.agg(F.avg("stars")).first()[0]
 
         # The offset is one more unknown, whose counterpart on the fixed side is always 1.
         inputs = ["1D AS x0", *(f"factors[{i}] AS x{i + 1}" for i in range(settings.rank))]
@@ -141,8 +142,10 @@ class FactorModel:
         states = {key: IterationState() for key in PAIR}
 
         def solve(key: str, with_other_side: DataFrame) -> DataFrame:
+            # A row is far smaller than its products, and most keys have too few rows to combine.
+            terms = with_other_side.selectExpr(*PAIR, "stars", target, *inputs)
             return states[key].advance(
-                with_other_side.selectExpr(key, "stars", target, *inputs)
+                hot.gather(terms, key)
                 .groupBy(key)
                 .agg(F.expr(f"array({', '.join(products)}) AS sums"), F.expr("avg(stars) AS mean"))
                 .select(key, solution.alias("solution"), "mean")
@@ -154,18 +157,19 @@ class FactorModel:
                 )
             )
 
-        guesses = ", ".join(f"hash(user_id, {i}) / pow(2, 32)" for i in range(settings.rank))
-        with_users = rows.selectExpr("*", "0D AS offset", f"array({guesses}) AS factors")
+        guesses = ", ".join(f"hash(id, {i}) / pow(2, 32)" for i in range(settings.rank))
+        start = f"code AS {USER}", "0D AS offset", f"array({guesses}) AS factors"
+        users = codes.users.table.selectExpr(*start)
         squared_length = F.expr("aggregate(factors, offset * offset, (sum, x) -> sum + x * x)")
         size = float("inf")
         for _ in range(settings.iterations):
-            businesses = solve(BUSINESS, with_users)
+            businesses = solve(BUSINESS, hot.join(rows, users, [USER]))
             users = solve(USER, hot.join(rows, businesses, [BUSINESS]))
-            with_users = hot.join(rows, users, [USER])
             before, size = size, users.agg(F.avg(squared_length)).first()[0] or 0.0
             if abs(size - before) < settings.tolerance:
                 break
-        return cls(mean, users, businesses)
+        users = codes.users.decode(users, USER)
+        return cls(mean, users, codes.businesses.decode(businesses, BUSINESS))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``is_cold`` and ``prediction``. Cold pairs get collaborative filtering's fallback."""

@@ -178,3 +178,11 @@ def test_large_feature_sets_are_fitted_in_turn(spark, monkeypatch):
 def test_judging_lists_does_not_move_ids_with_each_candidate(spark, long_ids_dir):
     job = recommendations.recommendation_evaluation_job
     assert bytes_shuffled(spark, job, spark, long_ids_dir, trees=FEW_TREES) < 5 * RATINGS_BYTES
+
+
+def test_factors_do_not_move_ids_in_each_alternation(spark, long_ids_dir):
+    train, _ = read_train_and_val(spark, long_ids_dir)
+    with written_plans() as plans:
+        factors.FactorModel.fit(train, factors.FactorSettings(rank=2, iterations=1))
+    solves = [plan for plan in plans if "ArrowEvalPython" in plan]
+    assert len(solves) == 2 and not any("_id:string" in plan for plan in solves)
