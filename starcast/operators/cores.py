@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, PAIR, USER
+from starcast.operators.id_codes import PairCodes
 from starcast.operators.ratings import ENTITY, SIDES, as_side, by_side, labelled, other_side
 from starcast.operators.skew import HotKeys
 from starcast.session import expose_package
@@ -34,8 +35,19 @@ def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
 
     ``n_core`` counts an entity's distinct ratings within the core and ``n_all`` all of them.
     """
-    hot, state, links, patching = HotKeys.find(ratings), *(IterationState() for _ in range(3))
-    pairs, patches = links.advance(labelled(ratings).select(PAIR).distinct()), None
+    codes = PairCodes.of(ratings)
+    coded = codes.encode(labelled(ratings).select(PAIR))
+    core = _coded_core(coded.selectExpr(*(f"bigint({key}) AS {key}" for key in PAIR)), k)
+    users, businesses = (
+        of_side.decode(core.where(F.col("side") == SIDES[key]), "entity_id")
+        for key, of_side in ((USER, codes.users), (BUSINESS, codes.businesses))
+    )
+    return users.union(businesses).select(core.columns)
+
+
+def _coded_core(rated: DataFrame, k: int) -> DataFrame:
+    hot, state, links, patching = HotKeys.find(rated), *(IterationState() for _ in range(3))
+    pairs, patches = links.advance(rated.distinct()), None
     counts = by_side(pairs).groupBy(ENTITY).count()
     core = state.advance(counts.selectExpr(*ENTITY, "count AS n_core", "count AS n_all"))
     for n_passes in count():
@@ -113,7 +125,7 @@ def _peel_and_grow(pairs: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def _peeled(column: str, k: int) -> Column:
-    @F.arrow_udf("array<struct<side: string, entity_id: string, falls: boolean>>")
+    @F.arrow_udf("array<struct<side: string, entity_id: bigint, falls: boolean>>")
     def peeled(patches: pa.Array) -> pa.Array:
         return pa.array([_peel_patch(members.as_py(), k) for members in patches])
 

@@ -186,3 +186,10 @@ def test_factors_do_not_move_ids_in_each_alternation(spark, long_ids_dir):
         factors.FactorModel.fit(train, factors.FactorSettings(rank=2, iterations=1))
     solves = [plan for plan in plans if "ArrowEvalPython" in plan]
     assert len(solves) == 2 and not any("_id:string" in plan for plan in solves)
+
+
+def test_peeling_does_not_move_ids_in_each_pass(spark):
+    with written_plans() as plans:
+        cores.dense_core(frame(spark, [("u", "a", 3.0), ("u", "b", 3.0)]), 2)
+    passes = [plan for plan in plans if "n_core" in plan]
+    assert len(passes) == 3 and not any("_id:string" in plan for plan in passes)
