@@ -74,7 +74,8 @@ def walk_rank(lists: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     """PageRank (Brin and Page, 1998) over the lists of similar businesses, weighted by similarity.
 
     Lists are short, so the join on a link's source has no hot key. Links that converge on a popular
-    business are summed before the shuffle.
+    business are summed before the shuffle. Scores are never broadcast, which would pass all of them
+    through the driver at every step.
     """
     lists = materialize(lists)
     share = F.col("similarity") / F.sum("similarity").over(Window.partitionBy(BUSINESS))
@@ -93,7 +94,7 @@ def walk_rank(lists: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         if step and step % _WALK_STEPS_PER_CUT == 0:
             scores = state.advance(scores)
         scores = (
-            NO_HOT_KEYS.look_up(links, scores, BUSINESS, n_nodes)
+            links.join(scores.hint("merge"), BUSINESS, "left")
             .groupBy(F.expr("similar_id AS business_id"))
             .agg(F.expr("count(*) - 1 AS in_links"), F.expr(f"{score} AS score"))
         )

@@ -44,7 +44,10 @@ def neighbour_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure that businesses get when people keep following the lists of similar ones."""
-    return graph.walk_rank(similarity.most_similar(_links(spark, data_dir)))
+    train = read_table(spark, data_dir, "train_ratings")
+    matrix, codes = RatingMatrix.of(train).with_business_codes()
+    lists = similarity.most_similar(similarity.trusted_links(matrix))
+    return codes.decode(graph.walk_rank(lists), BUSINESS)
 
 
 def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,3 +193,10 @@ def test_peeling_does_not_move_ids_in_each_pass(spark):
         cores.dense_core(frame(spark, [("u", "a", 3.0), ("u", "b", 3.0)]), 2)
     passes = [plan for plan in plans if "n_core" in plan]
     assert len(passes) == 3 and not any("_id:string" in plan for plan in passes)
+
+
+def test_a_walk_never_sends_its_scores_through_the_driver(spark):
+    schema = "business_id string, place int, similar_id string, similarity double"
+    lists = frame(spark, [("a", 1, "b", 1.0), ("b", 1, "a", 1.0)], schema)
+    with settings(spark, NO_AUTOMATIC_BROADCASTS):
+        assert "Broadcast" not in plan_of(graph.walk_rank(lists, steps=2))
