@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS
-from starcast.functions.numeric import MAX_STARS, MIN_STARS, NOISE, clamp
+from starcast.functions.numeric import MAX_STARS, MIN_STARS, NOISE, clamp, sql_double
 from starcast.functions.sentiment import tokens
 from starcast.functions.splits import N_FOLDS, fold_of
 from starcast.operators.skew import HotKeys, salted_join
@@ -28,7 +28,7 @@ NEUTRAL_STARS = 3.0
 # A score's terms are multiples of one over this, so that their order can't change their sum.
 _TERM_STEPS = 2.0**44
 
-_ABOUT_BUSINESS = [BUSINESS, "n_words", "stars", "fold"]
+_FIGURES = ["n_words", "stars", "fold"]
 
 
 @dataclass(frozen=True)
@@ -55,17 +55,24 @@ def word_shares(
 ) -> DataFrame:
     """A row per business and ``word`` with its ``share``, and the business's figures.
 
-    Those are its ``n_words``, its ``fold``, and its ``stars`` if they are on the scale.
+    Those are its ``n_words``, its ``fold``, and its ``stars`` if they are on the scale. Its
+    ``code`` is a number that stands in for its id wherever these rows are shuffled by word.
     """
     texts = spread(tips.select(BUSINESS, "text").union(photos.select(BUSINESS, "caption")))
     words = texts.select(BUSINESS, F.explode(tokens("text", strip=True)).alias("word"))
-    counts = materialize(words.where("word != ''").groupBy(BUSINESS, "word").count())
+    # A text's words travel together, so the business's id is hardly repeated in the shuffle.
+    splits = HotKeys.find(texts, [BUSINESS]).split_count([BUSINESS])
+    part = F.pmod(F.hash("word"), 1 if splits is None else splits)
+    words = words.where("word != ''").withColumn("part", part).repartition(BUSINESS, "part")
+    counts = words.groupBy(BUSINESS, "part", "word").count().drop("part")
+    counts = materialize(counts.sortWithinPartitions(BUSINESS))
     rated = businesses.select(BUSINESS, "stars").where(F.col("stars").between(MIN_STARS, MAX_STARS))
     totals = counts.groupBy(BUSINESS).agg(F.sum("count").alias("n_words"))
+    totals = materialize(totals.withColumn("code", F.monotonically_increasing_id()))
     about = totals.join(rated, BUSINESS, "left").withColumn("fold", fold_of(BUSINESS))
     share = F.col("count") / (F.col("n_words") + settings.neutral_words)
     joined = HotKeys.find(counts, [BUSINESS]).join(counts, about, [BUSINESS])
-    return materialize(joined.select(*_ABOUT_BUSINESS, "word", share.alias("share")))
+    return materialize(joined.select(BUSINESS, "code", *_FIGURES, "word", share.alias("share")))
 
 
 @dataclass(frozen=True)
@@ -88,11 +95,19 @@ class WordWeights:
         sums = uses.groupBy("fold", "word").agg(F.sum("excess").alias("total"), evidence)
         sums = materialize(sums)
 
-        without_own = F.expr("sum(share * try_divide(total - excess, evidence - share)) AS score")
+        def without_own(fold: int) -> Column:
+            others = f"sums[{fold}].total - share * (stars - {sql_double(means[fold])})"
+            term = f"share * try_divide({others}, sums[{fold}].evidence - share)"
+            return F.expr(f"sum({term}) FILTER (WHERE fold != {fold})")
+
+        by_fold = F.collect_list(F.struct("fold", F.struct("total", "evidence")))
+        by_word = sums.groupBy("word").agg(F.map_from_entries(by_fold).alias("sums"))
         moments = (
-            _join_on_word(uses, sums, HotKeys.find(rated, ["word"]))
-            .groupBy("fold", BUSINESS, "stars")
-            .agg(without_own)
+            HotKeys.find(rated, ["word"])
+            .join(rated, by_word, ["word"])
+            .groupBy("code", "stars")
+            .agg(F.array(*map(without_own, range(N_FOLDS))).alias("scores"))
+            .select("stars", F.posexplode("scores").alias("fold", "score"))
             .groupBy("fold")
             .agg(F.avg("score"), F.var_pop("score"), F.covar_pop("score", "stars"))
         )
@@ -114,7 +129,9 @@ class WordWeights:
         term = F.rint(F.col("share") * F.col("weight") * _TERM_STEPS) / _TERM_STEPS
         stars = F.lit(self.intercepts)[F.col("fold")] + F.coalesce(F.sum(term), F.lit(0))
         weighted = _join_on_word(shares, self.weights, HotKeys.find(shares, ["word"]))
-        return weighted.groupBy(_ABOUT_BUSINESS).agg(clamp(stars).alias("text_stars"))
+        scores = weighted.groupBy("code", *_FIGURES).agg(clamp(stars).alias("text_stars"))
+        ids = shares.select("code", BUSINESS).distinct()
+        return scores.join(ids, "code").select(BUSINESS, *_FIGURES, "text_stars")
 
 
 def _for_other_folds(rows: DataFrame) -> DataFrame:

@@ -200,3 +200,8 @@ def test_a_walk_never_sends_its_scores_through_the_driver(spark):
     lists = frame(spark, [("a", 1, "b", 1.0), ("b", 1, "a", 1.0)], schema)
     with settings(spark, NO_AUTOMATIC_BROADCASTS):
         assert "Broadcast" not in plan_of(graph.walk_rank(lists, steps=2))
+
+
+def test_words_do_not_carry_their_business_id_for_each_fold(spark, long_ids_dir):
+    job = features.learned_sentiment_job
+    assert bytes_shuffled(spark, job, spark, long_ids_dir) < 2.5 * RATINGS_BYTES
