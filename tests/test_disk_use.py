@@ -205,3 +205,8 @@ def test_a_walk_never_sends_its_scores_through_the_driver(spark):
 def test_words_do_not_carry_their_business_id_for_each_fold(spark, long_ids_dir):
     job = features.learned_sentiment_job
     assert bytes_shuffled(spark, job, spark, long_ids_dir) < 2.5 * RATINGS_BYTES
+
+
+def test_nearby_lists_do_not_move_ids_with_each_candidate(spark, long_ids_dir):
+    job = recommendations.new_businesses_nearby_job
+    assert bytes_shuffled(spark, job, spark, long_ids_dir, trees=FEW_TREES) < 5 * RATINGS_BYTES
