@@ -9,6 +9,7 @@ has no offsets, and needs 32-bit ids.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.functions.numeric import clamp, sql_double
 from starcast.operators.collaborative import cold_start_fallback, is_cold
-from starcast.operators.id_codes import IdCodes, PairCodes
+from starcast.operators.id_codes import PairCodes
 from starcast.operators.ratings import as_side, labelled, other_side
-from starcast.operators.skew import HotKeys
+from starcast.operators.skew import HotKeys, scatter
 from starcast.session import in_parallel
 from starcast.sources.bundles import read_tables, write_tables
 from starcast.sources.filesystem import Folder
@@ -37,44 +38,54 @@ def bias_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
     Offsets start at 0, and businesses go first. ``damping`` pulls the offsets of rarely seen
     entities to 0, as that many average ratings would.
     """
-    rows = labelled(ratings)
-    user_codes, business_codes, hot_ids, mean = in_parallel(
-        ratings.sparkSession,
-        lambda: IdCodes.of(rows, USER),
-        lambda: IdCodes.of(rows, BUSINESS),
-        lambda: HotKeys.find(rows),
-        lambda: sql_double(rows.agg(F.avg("stars")).first()[0]),
-    )
-    counts = {USER: user_codes.count, BUSINESS: business_codes.count}
-    coded = business_codes.encode(user_codes.encode(rows, USER, hot_ids), BUSINESS, hot_ids)
-    # With each user's rows stored together, their sums are complete before they are shuffled.
-    coded = hot_ids.cluster(coded, USER).sortWithinPartitions(USER)
-    residuals = materialize(coded.selectExpr(*PAIR, f"stars - {mean} AS residual"))
-    hot = HotKeys.find(residuals)
+    codes = PairCodes.of(ratings)
+    rows = codes.encode(labelled(ratings).select(*PAIR, "stars"))
+    hot, mean = HotKeys.find(rows), sql_double(rows.agg(F.avg("stars")).first()[0])
+    residuals = rows.dropna(subset=PAIR).selectExpr(*PAIR, f"stars - {mean} AS residual")
+    both = (partial(_partner_lists, residuals, key, hot) for key in PAIR)
+    lists = dict(zip(PAIR, in_parallel(ratings.sparkSession, *both)))
+    offset = F.expr(f"(total - explained) / (n + {sql_double(damping)})")
 
     def solve(key: str, known: DataFrame | None) -> DataFrame:
         if known is None:
-            adjusted = residuals.withColumn("offset", F.lit(0.0))
-        else:
-            other = other_side(key)
-            adjusted = hot.look_up(residuals, known.drop("n"), other, counts[other])
-        return adjusted.groupBy(key).agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"sum(residual - offset) / (count(*) + {sql_double(damping)}) AS offset"),
-        )
+            return lists[key].withColumn("explained", F.lit(0.0)).withColumn("offset", offset)
+        return hot.join(lists[key], known.hint("merge"), [key]).withColumn("offset", offset)
+
+    def pass_on(key: str, known: DataFrame | None) -> DataFrame:
+        """Solve for one side, and sum up for the other side what those offsets explain."""
+        other = other_side(key)
+        offsets = solve(key, known).select("offset", F.explode("partners").alias(other))
+        return offsets.groupBy(other).agg(F.sum("offset").alias("explained"))
 
-    state, users = IterationState(), None
+    state, by_users = IterationState(), None
     for iteration in range(1, iterations):
-        users = solve(USER, solve(BUSINESS, users))
-        if iteration % _ITERATIONS_PER_CUT == 0:
-            users = state.advance(users)
-    businesses = materialize(solve(BUSINESS, users))
-    users = user_codes.decode(solve(USER, businesses), USER)
-    businesses = business_codes.decode(businesses, BUSINESS)
-    offsets = as_side(users, USER).union(as_side(businesses, BUSINESS))
+        by_users = pass_on(USER, pass_on(BUSINESS, by_users))
+        if iteration % _ITERATIONS_PER_CUT == 0 or iteration == iterations - 1:
+            by_users = state.advance(by_users)
+    users, businesses = (
+        as_side(of_side.decode(solve(key, known).select(key, "n", "offset").distinct(), key), key)
+        for key, of_side, known in (
+            (USER, codes.users, pass_on(BUSINESS, by_users)),
+            (BUSINESS, codes.businesses, by_users),
+        )
+    )
+    offsets = users.union(businesses)
     return offsets.selectExpr("side", "entity_id", "n", f"{mean} + offset AS adjusted_stars")
 
 
+def _partner_lists(residuals: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Each entity's number of rows ``n``, their ``total`` residual, and their other ends.
+
+    Those ``partners`` are an array, so they cost little to move. A hot entity's take several rows.
+    """
+    splits = hot.split_count([key])
+    part = F.lit(0) if splits is None else F.pmod(scatter(residuals, [key]), splits)
+    partners = F.collect_list(other_side(key)).alias("partners")
+    lists = residuals.withColumn("part", part).groupBy(key, "part").agg(partners).drop("part")
+    totals = residuals.groupBy(key).agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total"))
+    return materialize(hot.join(lists, totals, [key]))
+
+
 @dataclass(frozen=True)
 class FactorSettings:
     """The size of the model, when to stop, and the ridge penalty on each kind of unknown.

@@ -210,3 +210,9 @@ def test_words_do_not_carry_their_business_id_for_each_fold(spark, long_ids_dir)
 def test_nearby_lists_do_not_move_ids_with_each_candidate(spark, long_ids_dir):
     job = recommendations.new_businesses_nearby_job
     assert bytes_shuffled(spark, job, spark, long_ids_dir, trees=FEW_TREES) < 5 * RATINGS_BYTES
+
+
+def test_offsets_do_not_shuffle_the_ratings_in_each_alternation(spark, long_ids_dir):
+    train, _ = read_train_and_val(spark, long_ids_dir)
+    with settings(spark, NO_AUTOMATIC_BROADCASTS | {BROADCAST_ROWS: "0"}):
+        assert rows_shuffled(factors.bias_baseline(train, iterations=1)) < N_USERS * HISTORY
