@@ -53,6 +53,7 @@ def histories_moved(spark, monkeypatch, job: Callable, data_dir: str) -> int:
     "job",
     [
         collaborative.cf_parameter_sweep,
+        collaborative.cf_top_ten_neighbours,
     ],
 )
 def test_a_history_does_not_move_once_per_rating(spark, monkeypatch, towns_dir, job):
