@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import time
 from collections.abc import Callable
 
 import pytest
 
+from starcast.operators import blending
 from starcast.operators.cf_tuning import parameter_sweep
-from starcast.plans import collaborative
+from starcast.operators.collaborative import ItemCF
+from starcast.plans import collaborative, hybrid, models
+from starcast.session import LEARNER_ROWS
 from starcast.sources.tables import read_train_and_val
 from tests.support import add_file, rows_shuffled, settings
 from tests.test_disk_use import NO_AUTOMATIC_BROADCASTS
@@ -65,3 +69,27 @@ def test_more_thresholds_shuffle_no_more_votes(spark, towns_dir):
     with settings(spark, NO_AUTOMATIC_BROADCASTS):
         one, five = (parameter_sweep(train, val, pcts, [50]) for pcts in ([0], [0, 1, 2, 3, 4]))
         assert rows_shuffled(five) < rows_shuffled(one) + val.count() / 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        hybrid.switching_blend,
+    ],
+)
+def test_large_predictors_take_turns(spark, monkeypatch, small_dir, job):
+    running, seen = [], []
+
+    def fit(*_, **__):
+        running.append(None)
+        time.sleep(0.3)
+        seen.append(len(running))
+        running.pop()
+        raise OSError("stopped on purpose")
+
+    monkeypatch.setattr(ItemCF, "fit", fit)
+    monkeypatch.setattr(blending, "fit_boosted_trees", fit)
+    monkeypatch.setattr(models, "predict_out_of_fold", fit)
+    with settings(spark, {LEARNER_ROWS: "1"}), pytest.raises(OSError, match="on purpose"):
+        job(spark, small_dir)
+    assert seen == [1, 1]
