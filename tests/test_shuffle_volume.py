@@ -76,6 +76,7 @@ def test_more_thresholds_shuffle_no_more_votes(spark, towns_dir):
     [
         hybrid.switching_blend,
         hybrid.hybrid_evaluation_job,
+        hybrid.hybrid_rating_job,
     ],
 )
 def test_large_predictors_take_turns(spark, monkeypatch, small_dir, job):
