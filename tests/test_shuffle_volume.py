@@ -8,14 +8,16 @@ from collections.abc import Callable
 
 import pytest
 
-from starcast.operators import blending
+from starcast.operators import blending, homes
 from starcast.operators.cf_tuning import parameter_sweep
 from starcast.operators.collaborative import ItemCF
-from starcast.plans import collaborative, hybrid, models
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.similarity import item_similarity
+from starcast.plans import collaborative, hybrid, models, similarity
 from starcast.session import LEARNER_ROWS
 from starcast.sources.tables import read_train_and_val
-from tests.support import add_file, rows_shuffled, settings
-from tests.test_disk_use import NO_AUTOMATIC_BROADCASTS
+from tests.support import add_file, assert_same_rows, frame, rows_shuffled, settings
+from tests.test_disk_use import NO_AUTOMATIC_BROADCASTS, bytes_shuffled
 
 N_TOWNS, USERS_PER_TOWN, BUSINESSES_PER_TOWN, HISTORY, ID_BYTES = 4, 15, 60, 40, 1000
 N_RATINGS = N_TOWNS * USERS_PER_TOWN * HISTORY
@@ -71,6 +73,30 @@ def test_more_thresholds_shuffle_no_more_votes(spark, towns_dir):
         assert rows_shuffled(five) < rows_shuffled(one) + val.count() / 4
 
 
+def test_a_crowded_home_is_divided_without_changing_a_similarity(spark, monkeypatch):
+    rows = [(f"u{u}", f"b{b}", float(1 + u * b % 5)) for u in range(5) for b in range(40)]
+    ratings = frame(spark, rows)
+
+    def n_homes() -> int:
+        return homes.means_and_homes(RatingMatrix.of(ratings)).select(homes.HOME).distinct().count()
+
+    together = item_similarity(ratings)
+    assert n_homes() == 1
+    monkeypatch.setattr(homes, "_CO_RATINGS_PER_HOME", 1000)
+    assert n_homes() > 4
+    assert_same_rows(item_similarity(ratings), together)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        similarity.item_similarity,
+    ],
+)
+def test_no_id_moves_with_each_pair_of_businesses(spark, towns_dir, job):
+    assert bytes_shuffled(spark, job, spark, towns_dir) < 4.5 * RATINGS_BYTES
+
+
 @pytest.mark.parametrize(
     "job",
     [
