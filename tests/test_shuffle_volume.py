@@ -103,6 +103,7 @@ def test_no_id_moves_with_each_pair_of_businesses(spark, towns_dir, job):
         hybrid.switching_blend,
         hybrid.hybrid_evaluation_job,
         hybrid.hybrid_rating_job,
+        hybrid.rmse_by_support,
     ],
 )
 def test_large_predictors_take_turns(spark, monkeypatch, small_dir, job):
