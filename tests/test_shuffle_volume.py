@@ -13,7 +13,7 @@ from starcast.operators.cf_tuning import parameter_sweep
 from starcast.operators.collaborative import ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import item_similarity
-from starcast.plans import collaborative, hybrid, models, similarity
+from starcast.plans import collaborative, hybrid, models, serving, similarity
 from starcast.session import LEARNER_ROWS
 from starcast.sources.tables import read_train_and_val
 from tests.support import add_file, assert_same_rows, frame, rows_shuffled, settings
@@ -104,6 +104,7 @@ def test_no_id_moves_with_each_pair_of_businesses(spark, towns_dir, job):
         hybrid.hybrid_evaluation_job,
         hybrid.hybrid_rating_job,
         hybrid.rmse_by_support,
+        serving.score_saved_hybrid_job,
     ],
 )
 def test_large_predictors_take_turns(spark, monkeypatch, small_dir, job):
