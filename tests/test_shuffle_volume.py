@@ -105,6 +105,7 @@ def test_no_id_moves_with_each_pair_of_businesses(spark, towns_dir, job):
         hybrid.hybrid_rating_job,
         hybrid.rmse_by_support,
         serving.score_saved_hybrid_job,
+        hybrid.stacked_blend,
     ],
 )
 def test_large_predictors_take_turns(spark, monkeypatch, small_dir, job):
