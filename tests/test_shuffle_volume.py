@@ -106,6 +106,7 @@ def test_no_id_moves_with_each_pair_of_businesses(spark, towns_dir, job):
         hybrid.rmse_by_support,
         serving.score_saved_hybrid_job,
         hybrid.stacked_blend,
+        models.boosted_trees_with_cf,
     ],
 )
 def test_large_predictors_take_turns(spark, monkeypatch, small_dir, job):
