@@ -16,6 +16,7 @@ from starcast.operators.similarity import item_similarity
 from starcast.plans import collaborative, hybrid, models, serving, similarity
 from starcast.session import LEARNER_ROWS
 from starcast.sources.tables import read_train_and_val
+from starcast.streaming import scoring
 from tests.support import add_file, assert_same_rows, frame, rows_shuffled, settings
 from tests.test_disk_use import NO_AUTOMATIC_BROADCASTS, bytes_shuffled
 
@@ -107,6 +108,7 @@ def test_no_id_moves_with_each_pair_of_businesses(spark, towns_dir, job):
         serving.score_saved_hybrid_job,
         hybrid.stacked_blend,
         models.boosted_trees_with_cf,
+        scoring.stream_hybrid_scoring,
     ],
 )
 def test_large_predictors_take_turns(spark, monkeypatch, small_dir, job):
