@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.operators import blending, homes
 from starcast.operators.cf_tuning import parameter_sweep
@@ -127,3 +128,10 @@ def test_large_predictors_take_turns(spark, monkeypatch, small_dir, job):
     with settings(spark, {LEARNER_ROWS: "1"}), pytest.raises(OSError, match="on purpose"):
         job(spark, small_dir)
     assert seen == [1, 1]
+
+
+def test_a_saved_predictor_shuffles_no_row_per_similarity(spark, towns_dir, tmp_path):
+    train, val = read_train_and_val(spark, towns_dir)
+    ItemCF.fit(train.withColumn("stars", F.lit(5.0))).save(str(tmp_path))
+    saved = ItemCF.load(spark, str(tmp_path))
+    assert rows_shuffled(saved.predict(val)) < saved.business_pairs.count() / 2
