@@ -93,6 +93,7 @@ def test_a_crowded_home_is_divided_without_changing_a_similarity(spark, monkeypa
     "job",
     [
         similarity.item_similarity,
+        collaborative.ranked_neighbours,
     ],
 )
 def test_no_id_moves_with_each_pair_of_businesses(spark, towns_dir, job):
