@@ -67,6 +67,7 @@ def histories_moved(spark, monkeypatch, job: Callable, data_dir: str) -> int:
         collaborative.cf_error_by_segment,
         collaborative.item_cf_job,
         collaborative.cf_prediction_terms,
+        collaborative.baseline_rmse,
     ],
 )
 def test_a_history_does_not_move_once_per_rating(spark, monkeypatch, towns_dir, job):
