@@ -18,6 +18,7 @@ from starcast.plans import collaborative, hybrid, models, serving, similarity
 from starcast.session import LEARNER_ROWS
 from starcast.sources.tables import read_train_and_val
 from starcast.streaming import scoring
+from tests.awkward_tables import random_ratings
 from tests.support import add_file, assert_same_rows, frame, rows_shuffled, settings
 from tests.test_disk_use import NO_AUTOMATIC_BROADCASTS, bytes_shuffled
 
@@ -68,6 +69,7 @@ def histories_moved(spark, monkeypatch, job: Callable, data_dir: str) -> int:
         collaborative.item_cf_job,
         collaborative.cf_prediction_terms,
         collaborative.baseline_rmse,
+        collaborative.cf_capped_history,
     ],
 )
 def test_a_history_does_not_move_once_per_rating(spark, monkeypatch, towns_dir, job):
@@ -95,6 +97,13 @@ def test_a_crowded_home_is_divided_without_changing_a_similarity(spark, monkeypa
     assert_same_rows(item_similarity(ratings), together)
 
 
+def test_codes_for_users_change_no_sample(any_spark):
+    matrix = RatingMatrix.of(frame(any_spark, random_ratings(1)))
+    coded, users = matrix.with_user_codes(sample=3)
+    named = users.decode(coded.sampled(3).cells, "user_id").select(matrix.cells.columns)
+    assert_same_rows(named, matrix.sampled(3).cells)
+
+
 @pytest.mark.parametrize(
     "job",
     [
