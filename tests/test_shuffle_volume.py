@@ -70,6 +70,7 @@ def histories_moved(spark, monkeypatch, job: Callable, data_dir: str) -> int:
         collaborative.cf_prediction_terms,
         collaborative.baseline_rmse,
         collaborative.cf_capped_history,
+        collaborative.cf_error_histogram,
     ],
 )
 def test_a_history_does_not_move_once_per_rating(spark, monkeypatch, towns_dir, job):
