@@ -14,7 +14,7 @@ from starcast.operators.cf_tuning import parameter_sweep
 from starcast.operators.collaborative import ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import item_similarity
-from starcast.plans import collaborative, hybrid, models, serving, similarity
+from starcast.plans import collaborative, hybrid, models, recommendations, serving, similarity
 from starcast.session import LEARNER_ROWS
 from starcast.sources.tables import read_train_and_val
 from starcast.streaming import scoring
@@ -64,6 +64,7 @@ def histories_moved(spark, monkeypatch, job: Callable, data_dir: str) -> int:
         collaborative.cf_parameter_sweep,
         collaborative.cf_top_ten_neighbours,
         collaborative.cf_global_centring,
+        recommendations.recommend_cf,
         collaborative.cf_ranking_quality,
         collaborative.cf_error_by_segment,
         collaborative.item_cf_job,
