@@ -111,6 +111,7 @@ def test_codes_for_users_change_no_sample(any_spark):
     [
         similarity.item_similarity,
         collaborative.ranked_neighbours,
+        similarity.item_similarity_global,
     ],
 )
 def test_no_id_moves_with_each_pair_of_businesses(spark, towns_dir, job):
