@@ -154,3 +154,22 @@ def test_a_saved_predictor_shuffles_no_row_per_similarity(spark, towns_dir, tmp_
     ItemCF.fit(train.withColumn("stars", F.lit(5.0))).save(str(tmp_path))
     saved = ItemCF.load(spark, str(tmp_path))
     assert rows_shuffled(saved.predict(val)) < saved.business_pairs.count() / 2
+
+
+def sent_to_tasks(spark, monkeypatch, job: Callable, data_dir: str) -> list:
+    """The tables that a job sends to the tasks that find neighbours."""
+    frames, sent = type(spark.range(0)), []
+    repartition = frames.repartitionById
+
+    def watched(rows, *arguments):
+        sent.append(rows)
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(frames, "repartitionById", watched)
+    job(spark, data_dir)
+    return sent
+
+
+def test_the_closest_neighbours_are_chosen_without_ids(spark, monkeypatch, towns_dir):
+    sent = sent_to_tasks(spark, monkeypatch, collaborative.cf_top_ten_neighbours, towns_dir)
+    assert sent and not any("string" in rows.schema.simpleString() for rows in sent)
