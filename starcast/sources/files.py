@@ -38,6 +38,9 @@ _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 # A file whose ids may hold line breaks can't be split, so each must be small enough for one task.
 _ROWS_PER_CSV = 2_000_000
 
+# Nor can a compressed file, and JSON lines are longer.
+_ROWS_PER_JSON = 250_000
+
 
 @dataclass(frozen=True)
 class InputFiles:
@@ -95,9 +98,10 @@ def read_input_files(spark: SparkSession, folder: str, multiline: bool = False)
     return InputFiles(train, val, SideTables(**side))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files, each with a header."""
-    rows.write.option("maxRecordsPerFile", _ROWS_PER_CSV).csv(path, header=True, **_CSV_OPTIONS)
+    writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_CSV)
+    writer.csv(path, header=True, compression=compression, **_CSV_OPTIONS)
 
 
 def write_predictions(scored: DataFrame, path: str, prediction: str = "prediction") -> None:
@@ -105,15 +109,18 @@ def write_predictions(scored: DataFrame, path: str, prediction: str = "predictio
     write_csv(scored.select(*PAIR, prediction), path)
 
 
-def write_input_files(spark: SparkSession, data_dir: str, folder: str) -> None:
+def write_input_files(
+    spark: SparkSession, data_dir: str, folder: str, compression: str | None = None
+) -> None:
     """Lay the seven input tables out as the files that ``read_input_files`` reads."""
 
     def export(table: str) -> None:
         rows = read_table(spark, data_dir, table)
         if table in CSV_FILES:
-            write_csv(rows, f"{folder}/{CSV_FILES[table]}")
+            write_csv(rows, f"{folder}/{CSV_FILES[table]}", compression)
         else:
             rows = rows.drop("posted_at", "received_at").withColumnRenamed("time_counts", "time")
-            rows.write.json(f"{folder}/{JSON_FILES[table]}", ignoreNullFields=False)
+            writer = rows.write.options(maxRecordsPerFile=_ROWS_PER_JSON, ignoreNullFields=False)
+            writer.json(f"{folder}/{JSON_FILES[table]}", compression=compression)
 
     in_parallel(spark, *(partial(export, table) for table in [*CSV_FILES, *JSON_FILES]))

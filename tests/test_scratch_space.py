@@ -10,6 +10,7 @@ import pytest
 
 from starcast.plans import hybrid
 from starcast.sources import scratch
+from starcast.sources.files import CSV_FILES, JSON_FILES
 from tests.support import FEW_TREES
 
 
@@ -33,3 +34,11 @@ def columns_left(spark, job: Callable, data_dir: str) -> set[str]:
 def test_a_blend_keeps_the_predictions_but_not_the_rating_matrix(spark, small_dir):
     columns = columns_left(spark, hybrid.hybrid_evaluation_job, small_dir)
     assert "cf" in columns and not {"n_rated", "home"} & columns
+
+
+def test_tables_laid_out_as_text_take_little_more_room_than_before(spark, small_dir):
+    folders = folders_left(spark, hybrid.hybrid_rating_job, small_dir)
+    texts = [file for folder in folders for file in folder.glob("*/part-*")]
+    tables = [Path(small_dir, f"{name}.parquet") for name in CSV_FILES | JSON_FILES]
+    assert len({file.parent for file in texts}) == len(tables)
+    assert sum(f.stat().st_size for f in texts) < 1.5 * sum(f.stat().st_size for f in tables)
