@@ -42,3 +42,8 @@ def test_tables_laid_out_as_text_take_little_more_room_than_before(spark, small_
     tables = [Path(small_dir, f"{name}.parquet") for name in CSV_FILES | JSON_FILES]
     assert len({file.parent for file in texts}) == len(tables)
     assert sum(f.stat().st_size for f in texts) < 1.5 * sum(f.stat().st_size for f in tables)
+
+
+def test_training_rows_are_gone_once_the_trees_are_fitted(spark, small_dir):
+    columns = columns_left(spark, hybrid.rmse_by_support, small_dir)
+    assert "business_stars" in columns and "user_avg_stars" not in columns

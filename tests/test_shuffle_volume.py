@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from starcast.operators import blending, homes
@@ -173,3 +174,16 @@ def sent_to_tasks(spark, monkeypatch, job: Callable, data_dir: str) -> list:
 def test_the_closest_neighbours_are_chosen_without_ids(spark, monkeypatch, towns_dir):
     sent = sent_to_tasks(spark, monkeypatch, collaborative.cf_top_ten_neighbours, towns_dir)
     assert sent and not any("string" in rows.schema.simpleString() for rows in sent)
+
+
+def test_the_learner_cannot_repeat_the_shuffle_of_its_rows(spark, monkeypatch, small_dir):
+    shuffled = []
+
+    def fit(_, vectors):
+        shuffled.append(rows_shuffled(vectors.select("stars")))
+        raise OSError("stopped on purpose")
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit)
+    with pytest.raises(OSError, match="on purpose"):
+        hybrid.rmse_by_support(spark, small_dir)
+    assert shuffled == [0]
