@@ -47,3 +47,7 @@ def test_tables_laid_out_as_text_take_little_more_room_than_before(spark, small_
 def test_training_rows_are_gone_once_the_trees_are_fitted(spark, small_dir):
     columns = columns_left(spark, hybrid.rmse_by_support, small_dir)
     assert "business_stars" in columns and "user_avg_stars" not in columns
+
+
+def test_stacking_keeps_only_the_scored_rows(spark, small_dir):
+    assert len(folders_left(spark, hybrid.stacked_blend, small_dir)) == 1
