@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from starcast.plans import hybrid
+from starcast.operators.cf_tuning import predict_out_of_fold
+from starcast.plans import hybrid, models
 from starcast.sources import scratch
 from starcast.sources.files import CSV_FILES, JSON_FILES
-from tests.support import FEW_TREES
+from tests.awkward_tables import random_ratings
+from tests.support import FEW_TREES, assert_same_rows, frame, settings, written_plans
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +53,15 @@ def test_training_rows_are_gone_once_the_trees_are_fitted(spark, small_dir):
 
 def test_stacking_keeps_only_the_scored_rows(spark, small_dir):
     assert len(folders_left(spark, hybrid.stacked_blend, small_dir)) == 1
+
+
+def test_many_ratings_are_predicted_out_of_fold_in_passes(spark, small_dir):
+    with settings(spark, {"spark.starcast.passRows": "1"}), written_plans() as plans:
+        columns = columns_left(spark, models.boosted_trees_with_cf, small_dir)
+    assert sum("fold_a" in plan for plan in plans) == 3
+    assert not {"similarity", "n_rated", "user_avg_stars"} & columns
+
+
+def test_passes_change_no_prediction(any_spark):
+    ratings = frame(any_spark, random_ratings(1))
+    assert_same_rows(predict_out_of_fold(ratings, passes=2), predict_out_of_fold(ratings))
