@@ -12,6 +12,7 @@ from starcast.operators.cf_tuning import predict_out_of_fold
 from starcast.plans import hybrid, models
 from starcast.sources import scratch
 from starcast.sources.files import CSV_FILES, JSON_FILES
+from starcast.streaming import scoring
 from tests.awkward_tables import random_ratings
 from tests.support import FEW_TREES, assert_same_rows, frame, settings, written_plans
 
@@ -65,3 +66,7 @@ def test_many_ratings_are_predicted_out_of_fold_in_passes(spark, small_dir):
 def test_passes_change_no_prediction(any_spark):
     ratings = frame(any_spark, random_ratings(1))
     assert_same_rows(predict_out_of_fold(ratings, passes=2), predict_out_of_fold(ratings))
+
+
+def test_a_stream_keeps_nothing_of_its_training_but_the_saved_model(spark, small_dir):
+    assert not folders_left(spark, scoring.stream_hybrid_scoring, small_dir)
