@@ -20,7 +20,7 @@ from starcast.session import LEARNER_ROWS
 from starcast.sources.tables import read_train_and_val
 from starcast.streaming import scoring
 from tests.awkward_tables import random_ratings
-from tests.support import add_file, assert_same_rows, frame, rows_shuffled, settings
+from tests.support import add_file, assert_same_rows, frame, plan_of, rows_shuffled, settings
 from tests.test_disk_use import NO_AUTOMATIC_BROADCASTS, bytes_shuffled
 
 N_TOWNS, USERS_PER_TOWN, BUSINESSES_PER_TOWN, HISTORY, ID_BYTES = 4, 15, 60, 40, 1000
@@ -187,3 +187,8 @@ def test_the_learner_cannot_repeat_the_shuffle_of_its_rows(spark, monkeypatch, s
     with pytest.raises(OSError, match="on purpose"):
         hybrid.rmse_by_support(spark, small_dir)
     assert shuffled == [0]
+
+
+def test_ranking_does_not_go_back_to_the_held_out_ratings(spark, towns_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "val_ratings" not in plan_of(collaborative.cf_ranking_quality(spark, towns_dir))
