@@ -11,6 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from starcast.operators import blending, homes
+from starcast.operators import collaborative as predictor
 from starcast.operators.cf_tuning import parameter_sweep
 from starcast.operators.collaborative import ItemCF
 from starcast.operators.matrix import RatingMatrix
@@ -192,3 +193,22 @@ def test_the_learner_cannot_repeat_the_shuffle_of_its_rows(spark, monkeypatch, s
 def test_ranking_does_not_go_back_to_the_held_out_ratings(spark, towns_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "val_ratings" not in plan_of(collaborative.cf_ranking_quality(spark, towns_dir))
+
+
+def ids_beside_means(spark, monkeypatch, job: Callable, data_dir: str) -> list[set[str]]:
+    """The ids in each table of pairs with their means that a job writes down."""
+    ids, materialize = [], predictor.materialize
+
+    def watched(rows):
+        if "user_mean" in rows.columns:
+            ids.append({name for name, kind in rows.dtypes if kind == "string"})
+        return materialize(rows)
+
+    monkeypatch.setattr(predictor, "materialize", watched)
+    assert "user_id:string" not in plan_of(job(spark, data_dir))
+    return ids
+
+
+def test_errors_by_segment_leave_user_ids_behind(spark, monkeypatch, towns_dir):
+    job = collaborative.cf_error_by_segment
+    assert ids_beside_means(spark, monkeypatch, job, towns_dir) == [{"business_id"}]
