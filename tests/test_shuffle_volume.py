@@ -21,7 +21,15 @@ from starcast.session import LEARNER_ROWS
 from starcast.sources.tables import read_train_and_val
 from starcast.streaming import scoring
 from tests.awkward_tables import random_ratings
-from tests.support import add_file, assert_same_rows, frame, plan_of, rows_shuffled, settings
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    frame,
+    plan_of,
+    rows_shuffled,
+    settings,
+    written_plans,
+)
 from tests.test_disk_use import NO_AUTOMATIC_BROADCASTS, bytes_shuffled
 
 N_TOWNS, USERS_PER_TOWN, BUSINESSES_PER_TOWN, HISTORY, ID_BYTES = 4, 15, 60, 40, 1000
@@ -212,3 +220,9 @@ def ids_beside_means(spark, monkeypatch, job: Callable, data_dir: str) -> list[s
 def test_errors_by_segment_leave_user_ids_behind(spark, monkeypatch, towns_dir):
     job = collaborative.cf_error_by_segment
     assert ids_beside_means(spark, monkeypatch, job, towns_dir) == [{"business_id"}]
+
+
+def test_businesses_are_not_joined_with_their_own_codes(spark, towns_dir):
+    with written_plans() as plans:
+        collaborative.item_cf_job(spark, towns_dir)
+    assert plans and not any("struct<id:string" in plan for plan in plans)
