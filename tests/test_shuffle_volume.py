@@ -226,3 +226,9 @@ def test_businesses_are_not_joined_with_their_own_codes(spark, towns_dir):
     with written_plans() as plans:
         collaborative.item_cf_job(spark, towns_dir)
     assert plans and not any("struct<id:string" in plan for plan in plans)
+
+
+def test_measuring_histories_does_not_move_user_ids_again(spark):
+    rng = random.Random(0)
+    ratings = frame(spark, [(rng.randbytes(ID_BYTES // 2).hex(), "b", 3.0) for _ in range(1000)])
+    assert bytes_shuffled(spark, lambda: RatingMatrix.of(ratings).cells) < 1.5 * 1000 * ID_BYTES
