@@ -232,3 +232,7 @@ def test_measuring_histories_does_not_move_user_ids_again(spark):
     rng = random.Random(0)
     ratings = frame(spark, [(rng.randbytes(ID_BYTES // 2).hex(), "b", 3.0) for _ in range(1000)])
     assert bytes_shuffled(spark, lambda: RatingMatrix.of(ratings).cells) < 1.5 * 1000 * ID_BYTES
+
+
+def test_baselines_are_compared_without_ids(spark, monkeypatch, towns_dir):
+    assert ids_beside_means(spark, monkeypatch, collaborative.baseline_rmse, towns_dir) == [set()]
