@@ -236,3 +236,10 @@ def test_measuring_histories_does_not_move_user_ids_again(spark):
 
 def test_baselines_are_compared_without_ids(spark, monkeypatch, towns_dir):
     assert ids_beside_means(spark, monkeypatch, collaborative.baseline_rmse, towns_dir) == [set()]
+
+
+def test_sampling_does_not_move_short_histories_again(spark, towns_dir):
+    jobs = collaborative.cf_capped_history, collaborative.cf_prediction_terms
+    with settings(spark, NO_AUTOMATIC_BROADCASTS):
+        sampled, whole = (rows_shuffled(job(spark, towns_dir)) for job in jobs)
+    assert sampled < whole + N_RATINGS / 2
