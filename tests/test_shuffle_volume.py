@@ -243,3 +243,8 @@ def test_sampling_does_not_move_short_histories_again(spark, towns_dir):
     with settings(spark, NO_AUTOMATIC_BROADCASTS):
         sampled, whole = (rows_shuffled(job(spark, towns_dir)) for job in jobs)
     assert sampled < whole + N_RATINGS / 2
+
+
+def test_errors_are_counted_without_ids(spark, monkeypatch, towns_dir):
+    job = collaborative.cf_error_histogram
+    assert ids_beside_means(spark, monkeypatch, job, towns_dir) == [set()]
