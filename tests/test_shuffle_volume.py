@@ -248,3 +248,13 @@ def test_sampling_does_not_move_short_histories_again(spark, towns_dir):
 def test_errors_are_counted_without_ids(spark, monkeypatch, towns_dir):
     job = collaborative.cf_error_histogram
     assert ids_beside_means(spark, monkeypatch, job, towns_dir) == [set()]
+
+
+def test_hot_pairs_meet_centred_similarities_without_ids(spark, monkeypatch, small_dir):
+    job = collaborative.cf_global_centring
+    expected = job(spark, small_dir).toArrow()
+    with settings(spark, NO_AUTOMATIC_BROADCASTS | {"spark.starcast.hotKeyRows": "4"}):
+        sent = sent_to_tasks(
+            spark, monkeypatch, lambda *at: assert_same_rows(job(*at), expected), small_dir
+        )
+    assert sent and not any("string" in rows.schema.simpleString() for rows in sent)
