@@ -17,7 +17,8 @@ from starcast.operators.collaborative import ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import item_similarity
 from starcast.plans import collaborative, hybrid, models, recommendations, serving, similarity
-from starcast.session import LEARNER_ROWS
+from starcast.plans.collaborative_sql import GLOBAL_CENTRING_PREDICTIONS
+from starcast.session import HOT_KEY_ROWS, LEARNER_ROWS, LONG_HISTORY
 from starcast.sources.tables import read_train_and_val
 from starcast.streaming import scoring
 from tests.awkward_tables import random_ratings
@@ -27,6 +28,7 @@ from tests.support import (
     frame,
     plan_of,
     rows_shuffled,
+    run_sql,
     settings,
     written_plans,
 )
@@ -258,3 +260,61 @@ def test_hot_pairs_meet_centred_similarities_without_ids(spark, monkeypatch, sma
             spark, monkeypatch, lambda *at: assert_same_rows(job(*at), expected), small_dir
         )
     assert sent and not any("string" in rows.schema.simpleString() for rows in sent)
+
+
+N_LOCALS, LOCAL_HISTORY, LANDMARKS = 300, 24, ["airport", "stadium"]
+
+
+@pytest.fixture(scope="module")
+def travellers_dir(spark, tmp_path_factory):
+    """Made-up towns whose most active raters are passing through, and two places everyone rates."""
+    folder, rng = tmp_path_factory.mktemp("travellers"), random.Random(0)
+    towns = [[f"b{town}-{i}" for i in range(40)] for town in range(10)]
+    everywhere = [business for town in towns for business in town]
+    visited = {f"local{i}": rng.sample(towns[i % 10], LOCAL_HISTORY) for i in range(N_LOCALS)}
+    visited |= {f"traveller{i}": rng.sample(everywhere, 60 + i) for i in range(20)}
+    pairs = [(user, business) for user, rated in visited.items() for business in rated + LANDMARKS]
+    add_file(folder, "train_ratings", [(*pair, float(rng.randint(1, 5))) for pair in pairs])
+    asked = [business for town in towns for business in town[2:]]
+    val = [(user, b, 3.0) for user in visited for b in (rng.choice(asked), rng.choice(LANDMARKS))]
+    add_file(folder, "val_ratings", val + [("local0", business, 3.0) for business in asked])
+    return str(folder)
+
+
+def without_landmarks(spark, data_dir: str):
+    train, val = read_train_and_val(spark, data_dir)
+    return train.where(~F.col("business_id").isin(LANDMARKS)), val
+
+
+def test_travellers_do_not_scatter_local_histories(spark, monkeypatch, travellers_dir):
+    def job(*at):
+        centred = predictor.CFSettings(centre_on_business=True)
+        return predictor.predict_item_cf(*without_landmarks(*at), centred)
+
+    assert histories_moved(spark, monkeypatch, job, travellers_dir) < 3 * N_LOCALS
+
+
+def test_a_hot_business_is_not_sent_a_row_per_co_rating(spark, monkeypatch, travellers_dir):
+    job = collaborative.cf_global_centring
+    with settings(spark, {HOT_KEY_ROWS: "100"}):
+        moved = histories_moved(spark, monkeypatch, job, travellers_dir)
+    assert moved < len(LANDMARKS) * N_LOCALS * LOCAL_HISTORY / 4
+
+
+@pytest.mark.parametrize("long_history", ["2000", "78"])
+def test_mirrored_co_ratings_change_no_prediction(spark, travellers_dir, tmp_path, long_history):
+    expected = run_sql(GLOBAL_CENTRING_PREDICTIONS, travellers_dir)
+    train, val = read_train_and_val(spark, travellers_dir)
+    with settings(spark, {HOT_KEY_ROWS: "100", LONG_HISTORY: long_history}):
+        assert_same_rows(collaborative.cf_global_centring(spark, travellers_dir), expected)
+        ItemCF.fit(train, predictor.CFSettings(centre_on_business=True)).save(str(tmp_path))
+        assert_same_rows(ItemCF.load(spark, str(tmp_path)).predict(val), expected)
+
+
+def test_one_large_area_is_dealt_evenly_to_all_homes(spark, monkeypatch):
+    monkeypatch.setattr(homes, "_CO_RATINGS_PER_HOME", 50_000)
+    rows = [(f"u{u}", f"b{b}", 3.0) for u in range(3) for b in range(800)]
+    placed = homes.means_and_elected_homes(RatingMatrix.of(frame(spark, rows)), n_homes=8)
+    sizes = dict(placed.groupBy(homes.HOME).count().collect())
+    assert sorted(sizes) == list(range(8)) and sum(sizes.values()) == 800
+    assert max(sizes.values()) < 150
